@@ -1,0 +1,14 @@
+"""Control over how often an expensive expression is evaluated."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    With withColumn, the optimizer copies an expression into every later filter on it, so that a document
+    would be parsed many times. A one-row generator adds the same columns but is never inlined.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

@@ -1,0 +1,95 @@
+"""A run: outputs that share one stamp, and the lasting record of which stages are finished."""
+
+import hashlib
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+from playshelf.session import prepare
+from playshelf.settings import Settings
+from playshelf.sources import filesystem
+from playshelf.sources.quarantine import Quarantine
+
+STAMP_FORMAT = "%Y%m%d-%H%M%S"
+OUTPUT_FORMATS = ("json",)
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Run:
+    spark: SparkSession
+    folder: str
+    stamp: str
+    settings: Settings = Settings()
+    output_format: str = "json"
+
+    def __post_init__(self):
+        if self.output_format not in OUTPUT_FORMATS:
+            raise ValueError(f"unsupported output format {self.output_format!r}; use {', '.join(OUTPUT_FORMATS)}")
+        datetime.strptime(self.stamp, STAMP_FORMAT)
+
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = Settings(),
+        output_format: str = "json",
+        stamp: str | None = None,
+    ) -> "Run":
+        """Start a new run, or take up the one with the given `stamp` where it stopped.
+
+        A new run claims the first unused second from now on, so it never shares names with an earlier one.
+        """
+        moment = datetime.now(UTC)
+        while True:
+            run = cls(prepare(spark), folder, stamp or moment.strftime(STAMP_FORMAT), settings, output_format)
+            if filesystem.create_marker(spark, run._marker("started")) or stamp:
+                logger.info("run %s writes to %s", run.stamp, folder)
+                return run
+            moment += timedelta(seconds=1)
+
+    def path(self, output: str) -> str:
+        return filesystem.join(self.folder, self.settings.output_name(output, self.stamp, self.output_format))
+
+    @property
+    def identity(self) -> str:
+        """Names the run in tables that it shares with runs in other folders, which may have the same stamp."""
+        folder = filesystem.qualify(self.spark, self.folder)
+        return f"{self.stamp}-{hashlib.sha256(folder.encode()).hexdigest()[:8]}"
+
+    @property
+    def quarantine(self) -> Quarantine:
+        return Quarantine(self.path("quarantine"), self.settings.strict)
+
+    def _marker(self, stage: str) -> str:
+        return filesystem.join(self.path("progress"), stage)
+
+    def finished(self, *stages: str) -> bool:
+        return all(filesystem.exists(self.spark, self._marker(stage)) for stage in stages)
+
+    def stage(self, name: str, action: Callable[[], object]) -> None:
+        """Perform a stage unless it is on record as finished. A failure is raised and leaves no record."""
+        if self.finished(name):
+            logger.info("run %s: %s was finished before", self.stamp, name)
+            return
+        action()
+        filesystem.create_marker(self.spark, self._marker(name))
+        logger.info("run %s: %s is finished", self.stamp, name)
+
+    def output(self, name: str, write: Callable[[str], object]) -> None:
+        """A stage that writes one output to the path it is given.
+
+        An output gets its name only when it is complete. If it has its name but no record, the run stopped
+        between the two steps, and only the record is added.
+        """
+
+        def publish() -> None:
+            if not filesystem.exists(self.spark, filesystem.join(self.path(name), filesystem.COMPLETE)):
+                filesystem.publish(self.spark, self.path(name), write)
+
+        self.stage(name, publish)
