@@ -31,7 +31,9 @@ def _solution(triangle: Column, targets: Column, ridge: Column) -> Column:
         rows, columns = np.triu_indices(size)
         left = np.empty((count, size, size))
         left[:, rows, columns] = left[:, columns, rows] = as_matrix(triangles)
-        left += np.asarray(ridges)[:, None, None] * np.eye(size)
+        # Beside enormous sums the ridge would vanish in rounding and leave the equations singular.
+        least_ridge = size * np.finfo(float).eps * np.trace(left, axis1=1, axis2=2)
+        left += np.maximum(np.asarray(ridges), least_ridge)[:, None, None] * np.eye(size)
         solved = np.linalg.solve(left, right[:, :, None])
         return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * size, solved.ravel())
 

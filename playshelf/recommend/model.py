@@ -1,9 +1,11 @@
 """The factor model: a vector for every user and app, whose dot product predicts the rating."""
 
 import json
+import logging
 from dataclasses import asdict, dataclass, replace
 from math import ceil
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ _RATINGS_PER_BLOCK = 1_000_000
 # Spark ML keeps all ratings of one user or app in one task, which is safe up to about this many.
 HOT_KEY_RATINGS = 10_000_000
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -118,17 +122,22 @@ class RatingMatrix:
     def fit(self, training: Training = Training()) -> FactorModel:
         """Alternating least squares, with the users solved last.
 
-        Spark ML does the work unless one key is too hot for it or there are more keys than its 32-bit ids can
-        number. The same loss is then minimised by joins and partial sums, which have neither limit.
+        Spark ML does the work unless one key is too hot for it, there are more keys than its 32-bit ids can
+        number, or an absurd rating makes its equations singular. The same loss is then minimised by joins and
+        partial sums, which have none of these limits.
         """
         if self.count == 0:
             no_factors = F.array().cast("array<double>").alias("factors")
             users, apps = (keys.select(keys.columns[0], "ratings", no_factors) for keys in (self.users, self.apps))
-        elif self.fits_spark_ml:
-            users, apps = self._fit_with_spark_ml(training)
-        else:
-            users, apps = alternate(self.ratings, training)
-        return FactorModel(users, apps, training)
+            return FactorModel(users, apps, training)
+        if self.fits_spark_ml:
+            try:
+                return FactorModel(*self._fit_with_spark_ml(training), training)
+            except Py4JJavaError as error:
+                if "SingularMatrixException" not in str(error):
+                    raise
+                logger.warning("the ratings are too extreme for Spark ML; fitting by partial sums instead")
+        return FactorModel(*alternate(self.ratings, training), training)
 
     def _fit_with_spark_ml(self, training: Training) -> list[DataFrame]:
         blocks = max(_MIN_BLOCKS, ceil(self.count / _RATINGS_PER_BLOCK))
