@@ -1,19 +1,25 @@
 """What the details said over time: versions of each app, and ids that answer as another app."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.operators.graph import follow_pointers
 from playshelf.operators.ranking import latest
 from playshelf.sources.scratch import materialize
+from playshelf.sources.tables import KeyedTable
 
 TRACKED = ("name", "initial_price", "score")
-HISTORY_SCHEMA = (
+_HISTORY_SCHEMA = (
     "steam_appid bigint, version int, name string, initial_price double, score bigint, "
     "valid_from timestamp, valid_to timestamp, runs bigint"
 )
 
 
+def open_history(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored table of app versions, created if absent."""
+    return KeyedTable(spark, path, _HISTORY_SCHEMA, ["steam_appid", "version"])
+
+
 def per_run(details: DataFrame) -> DataFrame:
     """What each run finally said about each app."""
     return latest(details, ["steam_appid", "run_at"], "line_id")

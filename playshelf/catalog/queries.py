@@ -1,4 +1,4 @@
-"""The catalog jobs, run on an archive. Files are written under the shared checkpoint folder."""
+"""The catalog jobs, run on an archive. Those that keep a table keep it in the folder `output`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +8,9 @@ from playshelf.catalog.similar import similar_by_tags
 from playshelf.catalog.tags import count_links, tag_lists, tag_pairs
 from playshelf.functions.links import LinkSelector
 from playshelf.players.inventories import holdings_of
+from playshelf.run import Run
 from playshelf.sources.archive import read_table, restore_csv_files
-from playshelf.sources.quarantine import scratch_quarantine
-from playshelf.sources.scratch import materialize_all, scratch_folder
-from playshelf.sources.tables import KeyedTable
+from playshelf.sources.scratch import materialize_all
 from playshelf.views import Views
 
 
@@ -25,24 +24,28 @@ def page_links(spark: SparkSession, archive: str) -> DataFrame:
     return count_links(Views(spark, archive).documents("pages"), "page_id", LinkSelector("nav"))
 
 
-def app_csv_load(spark: SparkSession, archive: str) -> DataFrame:
-    """Load the old CSV exports into a new app table."""
-    table = store.open_app_table(spark, scratch_folder(spark, "stored_apps"))
-    table.append(store.read_app_csv(spark, restore_csv_files(spark, archive), scratch_quarantine(spark)))
+def app_csv_load(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+    """Append the old CSV exports to the stored app table, which is created if absent."""
+    run = Run.open(spark, output)
+    table = store.open_app_table(spark, run.table_path(run.settings.stored_table))
+    table.append(store.read_app_csv(spark, restore_csv_files(spark, archive), run.quarantine), load=run.identity)
     return table.read()
 
 
-def app_table_upsert(spark: SparkSession, archive: str) -> DataFrame:
-    """Merge the parsed apps into the keyless stored table, leaving one current row per app."""
-    stored = store.repair_repeats(read_table(spark, archive, "stored_apps"), scratch_quarantine(spark))
-    table = store.open_current_apps(spark, scratch_folder(spark, "current_apps"))
+def app_table_upsert(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+    """Merge the parsed apps into the table of current apps, which starts from the archive's keyless table."""
+    run = Run.open(spark, output)
+    table = store.open_current_apps(spark, run.table_path("current_apps"))
+    if table.batches():
+        stored = table.read()
+    else:
+        stored = store.repair_repeats(read_table(spark, archive, "stored_apps"), run.quarantine)
     return store.upsert_apps(stored, Views(spark, archive).apps(), table)
 
 
-def app_history(spark: SparkSession, archive: str) -> DataFrame:
+def app_history(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Store every version of each app's name, price and critic score with the period in which it held."""
-    path = scratch_folder(spark, "app_history")
-    table = KeyedTable(spark, path, history.HISTORY_SCHEMA, ["steam_appid", "version"])
+    table = history.open_history(spark, Run.open(spark, output).table_path("app_history"))
     table.replace(history.app_versions(Views(spark, archive).details()))
     return table.read()
 

@@ -25,21 +25,27 @@ def write_inventories(ids: DataFrame, responses: DataFrame, path: str, quarantin
     write_lines(answered, strict_json.keyed_text(F.col("user_id"), F.col("games_json")), path)
 
 
-def write_details(apps: DataFrame, attempts: DataFrame, path: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Land one details document per app, `null` for a failed fetch, and return (app_id, attempt, line).
+def resolve_details(apps: DataFrame, attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """(app_id, attempt, line) with one details document for every app, and `null` for a failed fetch."""
+    resolved = resolve_attempts(attempts, apps, "details", keep_failed=True, max_attempts=max_attempts)
+    return materialize(resolved.select("app_id", "attempt", F.coalesce("payload", F.lit("null")).alias("line")))
+
+
+def write_details(details: DataFrame, path: str) -> None:
+    """Land resolved details.
 
     Several ids can answer with the same app, and then the later line wins. Lines are therefore written in the
     order of the requested ids, which makes the catalog the same on every run.
     """
-    resolved = resolve_attempts(attempts, apps, "details", keep_failed=True, max_attempts=max_attempts)
-    landed = materialize(resolved.select("app_id", "attempt", F.coalesce("payload", F.lit("null")).alias("line")))
-    write_lines(landed, strict_json.on_one_line(F.col("line")), path, order="app_id")
-    return landed
+    write_lines(details, strict_json.on_one_line(F.col("line")), path, order="app_id")
 
 
-def write_pages(apps: DataFrame, attempts: DataFrame, path: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Land {app id: page} for every app that answered, and return (app_id, attempt, html)."""
+def resolve_pages(apps: DataFrame, attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """(app_id, attempt, html) for every app that answered."""
     resolved = resolve_attempts(attempts, apps, "page", keep_failed=False, max_attempts=max_attempts)
-    landed = resolved.withColumnRenamed("payload", "html")
-    write_keyed_json(landed, "app_id", "html", path)
-    return landed
+    return resolved.withColumnRenamed("payload", "html")
+
+
+def write_pages(pages: DataFrame, path: str) -> None:
+    """Land resolved pages as {app id: page}."""
+    write_keyed_json(pages, "app_id", "html", path)

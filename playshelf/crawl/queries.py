@@ -1,4 +1,6 @@
-"""The crawl jobs, run on an archive. Files are written under the shared checkpoint folder."""
+"""The crawl jobs, run on an archive. Those that write files put them in the folder `output`."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,11 @@ from playshelf.crawl.directory import newest_entries, screen_pieces
 from playshelf.crawl.ids import count_listings, read_user_ids
 from playshelf.crawl.validation import count_runs, summarise_inventories, validate_landings
 from playshelf.crawl.worklists import missing_fetches, users_due
+from playshelf.run import Run
+from playshelf.settings import Settings
 from playshelf.sources.archive import read_table, restore_lines
 from playshelf.sources.lines import read_lines, write_lines
-from playshelf.sources.quarantine import scratch_quarantine
-from playshelf.sources.scratch import materialize, scratch_folder
+from playshelf.sources.scratch import materialize
 from playshelf.views import Views
 
 
@@ -26,53 +29,57 @@ def user_id_list(spark: SparkSession, archive: str) -> DataFrame:
     return count_listings(read_user_ids(spark, restore_lines(spark, archive, "user_id_lines")))
 
 
-def directory_entries(spark: SparkSession, archive: str) -> DataFrame:
+def directory_entries(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Every app of the directory with its newest statistics and estimated owners."""
     pieces = Views(spark, archive).documents("app_directory")
-    return newest_entries(screen_pieces(pieces, scratch_quarantine(spark)))
+    return newest_entries(screen_pieces(pieces, Run.open(spark, output).quarantine))
 
 
-def land_inventories(spark: SparkSession, archive: str) -> DataFrame:
+def land_inventories(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Land the listed users' inventories, and describe each line that was written."""
+    run = Run.open(spark, output)
     ids = read_user_ids(spark, restore_lines(spark, archive, "user_id_lines"))
     responses = Views(spark, archive).documents("inventory_responses")
-    path = scratch_folder(spark, "inventories")
-    landing.write_inventories(ids, responses, path, scratch_quarantine(spark))
+    path = run.output("inventories", partial(landing.write_inventories, ids, responses, quarantine=run.quarantine))
     return summarise_inventories(read_lines(spark, path))
 
 
-def land_app_details(spark: SparkSession, archive: str) -> DataFrame:
+def land_app_details(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Keep the directory as it is and land one details line for each of its apps."""
-    views = Views(spark, archive)
-    read_table(spark, archive, "app_directory").write.parquet(scratch_folder(spark, "directory"))
-    return landing.write_details(views.directory(), views.documents("fetch_attempts"), scratch_folder(spark, "details"))
+    views, run = Views(spark, archive), Run.open(spark, output)
+    run.output("directory", read_table(spark, archive, "app_directory").write.parquet)
+    details = landing.resolve_details(views.directory(), views.documents("fetch_attempts"))
+    run.output("details", partial(landing.write_details, details))
+    return details
 
 
-def land_app_pages(spark: SparkSession, archive: str) -> DataFrame:
+def land_app_pages(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Land the page of every directory app that answered."""
-    views = Views(spark, archive)
-    return landing.write_pages(views.directory(), views.documents("fetch_attempts"), scratch_folder(spark, "pages"))
+    views, run = Views(spark, archive), Run.open(spark, output)
+    pages = landing.resolve_pages(views.directory(), views.documents("fetch_attempts"))
+    run.output("pages", partial(landing.write_pages, pages))
+    return pages
 
 
-def fetch_worklist(spark: SparkSession, archive: str) -> DataFrame:
+def fetch_worklist(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Write the details and page requests that are still to be made, so that a stopped crawl can go on."""
-    views, path = Views(spark, archive), scratch_folder(spark, "fetch_worklist")
+    views, run = Views(spark, archive), Run.open(spark, output)
     requests = missing_fetches(views.directory(), views.documents("detail_lines"), views.documents("page_lines"))
-    requests.write.json(path)
-    return spark.read.schema(requests.schema).json(path)
+    return spark.read.schema(requests.schema).json(run.output("fetch_worklist", requests.write.json))
 
 
-def user_recrawl_worklist(spark: SparkSession, archive: str) -> DataFrame:
+def user_recrawl_worklist(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Write the ids whose inventory is missing or stale as the next crawl's id file."""
-    views = Views(spark, archive)
+    views, run = Views(spark, archive), Run.open(spark, output)
     due = materialize(users_due(views.user_ids(), views.documents("inventory_lines")))
-    write_lines(due, F.col("user_id"), scratch_folder(spark, "user_recrawl_worklist"))
+    run.output("user_worklist", partial(write_lines, due, F.col("user_id")))
     return due
 
 
-def landing_quarantine(spark: SparkSession, archive: str) -> DataFrame:
-    """Set the bad lines of all three landings aside, each with its reason."""
-    return validate_landings(_landings(Views(spark, archive)), scratch_quarantine(spark))
+def landing_quarantine(spark: SparkSession, archive: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """Set the bad lines of all three landings aside, each with its reason. When `strict`, any of them fails it."""
+    run = Run.open(spark, output, Settings(strict=strict))
+    return validate_landings(_landings(Views(spark, archive)), run.quarantine)
 
 
 def landing_run_counters(spark: SparkSession, archive: str) -> DataFrame:

@@ -8,7 +8,7 @@ from playshelf.catalog.apps import APP_COLUMNS, current_apps, parse_details
 from playshelf.catalog.matrix import TagColumns, master_rows
 from playshelf.catalog.store import open_app_table, read_app_csv
 from playshelf.catalog.tags import distinct_tags, parse_pages, tag_lists
-from playshelf.plans.run import Run
+from playshelf.run import Run
 from playshelf.session import concurrently
 from playshelf.settings import Settings
 from playshelf.sources import filesystem
@@ -34,7 +34,7 @@ def export(run: Run, name: str, rows: DataFrame) -> None:
 
 
 def stored_table(run: Run) -> AppendTable:
-    return open_app_table(run.spark, filesystem.resolve(run.folder, run.settings.stored_table))
+    return open_app_table(run.spark, run.table_path(run.settings.stored_table))
 
 
 def _load(run: Run) -> None:
@@ -71,7 +71,7 @@ def run_catalog(
     spark: SparkSession,
     details: str,
     pages: str,
-    output: str,
+    output: str | None,
     settings: Settings = Settings(),
     stamp: str | None = None,
 ) -> Run:

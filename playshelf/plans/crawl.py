@@ -10,7 +10,7 @@ from playshelf.crawl import landing
 from playshelf.crawl.directory import read_pieces, screen_pieces
 from playshelf.crawl.ids import read_user_ids
 from playshelf.functions.text import trim_white_space
-from playshelf.plans.run import Run
+from playshelf.run import Run
 from playshelf.session import concurrently
 from playshelf.settings import Settings
 from playshelf.sources import filesystem
@@ -48,17 +48,27 @@ def land_apps(run: Run, inputs: CrawlInputs) -> None:
     pieces = read_pieces(run.spark, inputs.directory)
     apps = screen_pieces(pieces, run.quarantine)
     attempts = spread(read_parquet(run.spark, inputs.attempts, "fetch_attempts"))
-    limit = run.settings.max_attempts
+
+    def write_details(path: str) -> None:
+        landing.write_details(landing.resolve_details(apps, attempts, run.settings.max_attempts), path)
+
+    def write_pages(path: str) -> None:
+        landing.write_pages(landing.resolve_pages(apps, attempts, run.settings.max_attempts), path)
+
     concurrently(
         run.spark,
         partial(run.output, "directory", pieces.write.parquet),
-        partial(run.output, "details", lambda path: landing.write_details(apps, attempts, path, limit)),
-        partial(run.output, "pages", lambda path: landing.write_pages(apps, attempts, path, limit)),
+        partial(run.output, "details", write_details),
+        partial(run.output, "pages", write_pages),
     )
 
 
 def run_crawl(
-    spark: SparkSession, inputs: CrawlInputs, output: str, settings: Settings = Settings(), stamp: str | None = None
+    spark: SparkSession,
+    inputs: CrawlInputs,
+    output: str | None,
+    settings: Settings = Settings(),
+    stamp: str | None = None,
 ) -> Run:
     """Land one crawl in the folder `output`. With the `stamp` of a stopped run, finish that run."""
     inputs.require(spark)

@@ -10,7 +10,7 @@ from playshelf.catalog.store import type_app_cells
 from playshelf.plans.catalog import build_catalog, stored_table
 from playshelf.plans.crawl import CrawlInputs, land_apps, land_users
 from playshelf.plans.recommend import build_recommendations, read_scores
-from playshelf.plans.run import Run
+from playshelf.run import Run
 from playshelf.session import concurrently
 from playshelf.settings import Settings
 from playshelf.sources.csv_files import read_csv
@@ -22,7 +22,7 @@ STEPS = ("crawl", "catalog", "recommend")
 def run_all(
     spark: SparkSession,
     inputs: CrawlInputs,
-    output: str,
+    output: str | None,
     settings: Settings = Settings(),
     output_format: str = "json",
     stamp: str | None = None,

@@ -1,4 +1,4 @@
-"""The runs, replayed on an archive. Each gets a new output folder under the shared checkpoint folder."""
+"""The runs, replayed on an archive. Each writes its stamped outputs to the folder `output`."""
 
 from functools import partial
 
@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from playshelf.catalog.apps import APP_COLUMNS
 from playshelf.catalog.matrix import TagColumns, master_rows
-from playshelf.catalog.store import open_app_table, type_app_cells
+from playshelf.catalog.store import type_app_cells
 from playshelf.plans import catalog, crawl, full, recommend
-from playshelf.plans.run import Run
+from playshelf.run import Run
 from playshelf.session import concurrently
-from playshelf.settings import Settings
 from playshelf.sources.archive import read_documents, read_table, restore_lines, table_path
-from playshelf.sources.scratch import scratch_folder
 
 
 def _crawl_inputs(spark: SparkSession, archive: str) -> crawl.CrawlInputs:
@@ -33,49 +31,50 @@ def _restored_tag_lists(run: Run, archive: str) -> DataFrame:
     return catalog.read_tag_lists(run, restore_lines(run.spark, archive, "page_lines"))
 
 
-def full_run(spark: SparkSession, archive: str) -> DataFrame:
+def full_run(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Land the newest crawl, build and load its catalog, and recommend ten named games per user."""
-    run = full.run_all(spark, _crawl_inputs(spark, archive), scratch_folder(spark, "full_run"))
+    run = full.run_all(spark, _crawl_inputs(spark, archive), output)
     return full.named_recommendations(run)
 
 
-def full_run_resume(spark: SparkSession, archive: str) -> DataFrame:
+def full_run_resume(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """A full run in two sittings, stopped once the catalog is loaded; counts the records of its outputs."""
-    inputs, output = _crawl_inputs(spark, archive), scratch_folder(spark, "full_run")
+    inputs = _crawl_inputs(spark, archive)
     stopped = full.run_all(spark, inputs, output, until="catalog")
-    return full.count_outputs(full.run_all(spark, inputs, output, stamp=stopped.stamp))
+    return full.count_outputs(full.run_all(spark, inputs, stopped.folder, stamp=stopped.stamp))
 
 
-def crawl_run(spark: SparkSession, archive: str) -> DataFrame:
+def crawl_run(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Land the newest crawl and report how many users and apps were processed."""
     inputs = _crawl_inputs(spark, archive)
-    return crawl.crawl_report(crawl.run_crawl(spark, inputs, scratch_folder(spark, "crawl_run")), inputs)
+    return crawl.crawl_report(crawl.run_crawl(spark, inputs, output), inputs)
 
 
-def catalog_run(spark: SparkSession, archive: str) -> DataFrame:
-    """Export the catalog of all landings and append it to a copy of the archived app table."""
-    output, settings = scratch_folder(spark, "catalog_run"), Settings()
-    table = open_app_table(spark, f"{output}/{settings.stored_table}")
+def catalog_run(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+    """Export the catalog of all landings and append it to the stored table, which starts as the archived one."""
+    run = Run.open(spark, output)
+    table = catalog.stored_table(run)
     details, pages, _ = concurrently(
         spark,
         partial(restore_lines, spark, archive, "detail_lines"),
         partial(restore_lines, spark, archive, "page_lines"),
         partial(table.append, read_table(spark, archive, "stored_apps"), "archive"),
     )
-    return catalog.stored_table(catalog.run_catalog(spark, details, pages, output, settings)).read()
+    catalog.run_catalog(spark, details, pages, run.folder, stamp=run.stamp)
+    return table.read()
 
 
-def app_table(spark: SparkSession, archive: str) -> DataFrame:
+def app_table(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Export only the app table: one flat row per app."""
-    run = Run.open(spark, scratch_folder(spark, "app_table"))
+    run = Run.open(spark, output)
     apps = _restored_apps(run, archive)
     catalog.export(run, "app_table", apps)
     return apps
 
 
-def tag_matrix(spark: SparkSession, archive: str) -> DataFrame:
+def tag_matrix(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Export only the one-hot tag matrix, and read each row back as its tags and its number of empty cells."""
-    run = Run.open(spark, scratch_folder(spark, "tag_matrix"))
+    run = Run.open(spark, output)
     lists = _restored_tag_lists(run, archive)
     columns = TagColumns.of(lists)
     catalog.export(run, "tag_matrix", columns.widen(lists))
@@ -83,25 +82,25 @@ def tag_matrix(spark: SparkSession, archive: str) -> DataFrame:
     return written.withColumn("steam_appid", F.col("steam_appid").cast("bigint"))
 
 
-def master_table(spark: SparkSession, archive: str) -> DataFrame:
+def master_table(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Export only the wide master table, and read each row back as the app columns and a list of tags."""
-    run = Run.open(spark, scratch_folder(spark, "master_table"))
+    run = Run.open(spark, output)
     apps, lists = concurrently(spark, partial(_restored_apps, run, archive), partial(_restored_tag_lists, run, archive))
     columns = TagColumns.of(lists)
     catalog.export(run, "master_table", columns.widen(master_rows(apps, lists)))
     return type_app_cells(columns.read(spark, run.path("master_table"), APP_COLUMNS)).drop("empty_cells")
 
 
-def recommend_games(spark: SparkSession, archive: str) -> DataFrame:
+def recommend_games(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Train on all landed inventories and write each user's ten best games as JSON."""
     inventories = restore_lines(spark, archive, "inventory_lines")
-    return recommend.read_scores(recommend.run_recommendations(spark, inventories, scratch_folder(spark, "recommend_run")))
+    return recommend.read_scores(recommend.run_recommendations(spark, inventories, output))
 
 
-def recommendation_refresh(spark: SparkSession, archive: str) -> DataFrame:
+def recommendation_refresh(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Publish the lists as they were a week before the newest landing, then today's, and compare them."""
-    lines, output = read_documents(spark, archive, "inventory_lines"), scratch_folder(spark, "refresh")
-    earlier, later = Run.open(spark, output), Run.open(spark, output)
+    lines, earlier = read_documents(spark, archive, "inventory_lines"), Run.open(spark, output)
+    later = Run.open(spark, earlier.folder)
     concurrently(
         spark,
         partial(recommend.build_recommendations, earlier, recommend.without_last(lines, recommend.REFRESH_PERIOD)),

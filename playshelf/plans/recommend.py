@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import micros
-from playshelf.plans.run import Run
 from playshelf.players.inventories import chosen_lines, holdings_of, parse_inventories, ratings_of
 from playshelf.recommend.evaluation import compare_lists
 from playshelf.recommend.model import RatingMatrix
-from playshelf.recommend.serving import read_lists, recommend, write_lists
+from playshelf.recommend.serving import as_lists, recommend, write_lists
+from playshelf.run import Run
 from playshelf.settings import Settings
 from playshelf.sources import filesystem
 from playshelf.sources.lines import read_lines
@@ -38,13 +38,13 @@ def build_recommendations(run: Run, inventory_lines: DataFrame) -> None:
         recommend(model, settings.list_length, owned).write.parquet(path)
 
     run.output("scores", write_scores)
-    run.output("recommendations", lambda path: write_lists(read_scores(run), path))
+    run.output("recommendations", lambda path: write_lists(read_scores(run), path, settings.single_document))
 
 
 def run_recommendations(
     spark: SparkSession,
     inventories: str,
-    output: str,
+    output: str | None,
     settings: Settings = Settings(),
     output_format: str = "json",
     stamp: str | None = None,
@@ -71,5 +71,5 @@ def published_lists(spark: SparkSession, output: str) -> KeyedTable:
 def publish_lists(run: Run) -> DataFrame:
     """Replace all published lists at once by those of the run, and return how each user's list changed."""
     table = published_lists(run.spark, run.folder)
-    table.replace(read_lists(run.spark, run.path("recommendations")), batch=run.identity)
+    table.replace(as_lists(read_scores(run)), batch=run.identity)
     return compare_lists(table.read(before=run.identity), table.read())

@@ -1,4 +1,4 @@
-"""The player jobs, run on an archive. Files are written under the shared checkpoint folder."""
+"""The player jobs, run on an archive. Those that write files put them in the folder `output`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,15 +6,15 @@ from playshelf.players import engagement, inventories, profiles, readings
 from playshelf.players.lookalikes import lookalike_users
 from playshelf.players.ratings_store import RatingsStore, lines_of_month, months_of
 from playshelf.players.segments import segment_players
-from playshelf.sources.quarantine import scratch_quarantine
-from playshelf.sources.scratch import materialize, materialize_all, scratch_folder
+from playshelf.run import Run
+from playshelf.sources.scratch import materialize, materialize_all
 from playshelf.views import Views
 
 
-def inventory_ratings(spark: SparkSession, archive: str) -> DataFrame:
+def inventory_ratings(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """The (user, app, playtime) ratings that the model trains on."""
     lines = Views(spark, archive).documents("inventory_lines")
-    valid = inventories.parse_inventories(lines, scratch_quarantine(spark))
+    valid = inventories.parse_inventories(lines, Run.open(spark, output).quarantine)
     return inventories.ratings_of(inventories.chosen_lines(valid))
 
 
@@ -23,9 +23,9 @@ def user_index(spark: SparkSession, archive: str) -> DataFrame:
     return inventories.index_users(Views(spark, archive).inventories())
 
 
-def ratings_incremental_merge(spark: SparkSession, archive: str) -> DataFrame:
+def ratings_incremental_merge(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Fill a ratings table month by month, with a restart after the first and a second delivery of it."""
-    lines, path = Views(spark, archive).documents("inventory_lines"), scratch_folder(spark, "ratings")
+    lines, path = Views(spark, archive).documents("inventory_lines"), Run.open(spark, output).table_path("ratings")
     months = months_of(lines)
     RatingsStore(spark, path).catch_up(lines, months[:1])
     restarted = RatingsStore(spark, path)
@@ -80,11 +80,12 @@ def impossible_playtime(spark: SparkSession, archive: str) -> DataFrame:
     return readings.suspicious_users(Views(spark, archive).readings())
 
 
-def approx_tag_reach(spark: SparkSession, archive: str) -> DataFrame:
+def approx_tag_reach(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Estimated distinct players per tag, weekly and overall, from stored weekly sketches."""
     views = Views(spark, archive)
     sketches = engagement.weekly_player_sketches(views.readings(), views.tags())
-    return engagement.tag_reach(materialize(sketches, "weekly_player_sketches"))
+    stored = Run.open(spark, output).output("player_sketches", sketches.write.parquet)
+    return engagement.tag_reach(spark.read.schema(sketches.schema).parquet(stored))
 
 
 def approx_playtime_quantiles(spark: SparkSession, archive: str) -> DataFrame:
@@ -97,9 +98,9 @@ def approx_lookalike_users(spark: SparkSession, archive: str) -> DataFrame:
     return lookalike_users(materialize(readings.holdings_in(Views(spark, archive).readings())))
 
 
-def player_segments(spark: SparkSession, archive: str) -> DataFrame:
+def player_segments(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Eight taste segments of players; their centres are stored by tag."""
     views = Views(spark, archive)
     members, centres = segment_players(*materialize_all(views.plays(), views.tags()))
-    centres.write.parquet(scratch_folder(spark, "segment_centres"))
+    Run.open(spark, output).output("segment_centres", centres.write.parquet)
     return members

@@ -1,6 +1,11 @@
-"""The model jobs, run on an archive. Files are written under the shared checkpoint folder."""
+"""The model jobs, run on an archive.
+
+Those that write files put them in the folder `output`. Those that serve from the playtime model take the path
+of a saved `model`, as als_factors writes it, and train one first only if none is given.
+"""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,107 +15,105 @@ from playshelf.players.inventories import chosen_lines, holdings_of, ratings_of
 from playshelf.players.readings import holdings_in
 from playshelf.recommend import evaluation, fallbacks, hybrid, serving
 from playshelf.recommend.baseline import playtime_effects
-from playshelf.recommend.model import FactorModel, RatingMatrix, add_new_users, both_sides
+from playshelf.recommend.model import FactorModel, add_new_users, both_sides
+from playshelf.run import Run
 from playshelf.session import concurrently
-from playshelf.sources.quarantine import scratch_quarantine
-from playshelf.sources.scratch import materialize, materialize_all, scratch_folder
+from playshelf.sources.scratch import materialize, materialize_all
 from playshelf.views import Views
 
 logger = logging.getLogger(__name__)
 
 
-def playtime_model(spark: SparkSession, archive: str) -> FactorModel:
-    """The explicit playtime model of all landed inventories."""
-    return RatingMatrix(materialize(Views(spark, archive).ratings())).fit()
-
-
-def _saved_model(spark: SparkSession, archive: str) -> str:
-    path = scratch_folder(spark, "model")
-    playtime_model(spark, archive).save(path)
-    return path
+def _train_and_save(views: Views, run: Run) -> str:
+    return run.output("model", views.playtime_model().save)
 
 
-def _model_and_holdings(spark: SparkSession, archive: str) -> tuple[FactorModel, DataFrame]:
-    chosen = materialize(Views(spark, archive).chosen_lines())
-    return RatingMatrix(ratings_of(chosen)).fit(), holdings_of(chosen)
+def _model_and_holdings(views: Views, saved: str | None) -> tuple[FactorModel, DataFrame]:
+    chosen = materialize(views.chosen_lines())
+    return views.playtime_model(saved, ratings_of(chosen)), holdings_of(chosen)
 
 
-def _written(ranked: DataFrame, name: str) -> DataFrame:
+def _written(ranked: DataFrame, run: Run) -> DataFrame:
     """Write the lists as JSON and return the very rows that were written."""
     ranked = materialize(ranked)
-    serving.write_lists(ranked, scratch_folder(ranked.sparkSession, name))
+    run.output("recommendations", partial(serving.write_lists, ranked))
     return ranked
 
 
-def als_factors(spark: SparkSession, archive: str) -> DataFrame:
+def als_factors(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Train and save the playtime model; returns its user and app vectors as they are stored."""
-    model = FactorModel.load(spark, _saved_model(spark, archive))
-    return both_sides(model.users, model.apps)
+    stored = FactorModel.load(spark, _train_and_save(Views(spark, archive), Run.open(spark, output)))
+    return both_sides(stored.users, stored.apps)
 
 
-def als_fold_in(spark: SparkSession, archive: str) -> DataFrame:
+def als_fold_in(spark: SparkSession, archive: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Add the newest crawl's unknown users to the saved model, without retraining it."""
-    responses = Views(spark, archive).documents("inventory_responses")
-    usable, model_path = concurrently(
+    views, run = Views(spark, archive), Run.open(spark, output)
+    usable, saved = concurrently(
         spark,
-        lambda: screen_responses(responses, "games", scratch_quarantine(spark)),
-        lambda: _saved_model(spark, archive),
+        lambda: screen_responses(views.documents("inventory_responses"), "games", run.quarantine),
+        lambda: model or _train_and_save(views, run),
     )
-    return add_new_users(ratings_of(deciding_responses(usable)), model_path)
+    return add_new_users(ratings_of(deciding_responses(usable)), saved)
 
 
-def backlog_scores(spark: SparkSession, archive: str) -> DataFrame:
+def backlog_scores(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """Predicted playtime for games that a user owns but never played."""
-    return serving.score_backlog(*_model_and_holdings(spark, archive))
+    return serving.score_backlog(*_model_and_holdings(Views(spark, archive), model))
 
 
-def recommend_listed_users(spark: SparkSession, archive: str) -> DataFrame:
+def recommend_listed_users(
+    spark: SparkSession, archive: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Serve lists for the id file from the saved model, skipping users it does not know."""
-    model = FactorModel.load(spark, _saved_model(spark, archive))
-    return _written(serving.recommend(model.for_users(Views(spark, archive).user_ids())), "listed_users")
+    views, run = Views(spark, archive), Run.open(spark, output)
+    stored = FactorModel.load(spark, model or _train_and_save(views, run))
+    return _written(serving.recommend(stored.for_users(views.user_ids())), run)
 
 
-def recommend_unowned(spark: SparkSession, archive: str) -> DataFrame:
+def recommend_unowned(
+    spark: SparkSession, archive: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Each user's ten best games among those they do not own yet."""
-    model, holdings = _model_and_holdings(spark, archive)
-    return _written(serving.recommend(model, owned=holdings), "unowned")
+    fitted, holdings = _model_and_holdings(Views(spark, archive), model)
+    return _written(serving.recommend(fitted, owned=holdings), Run.open(spark, output))
 
 
-def approx_recommend_games(spark: SparkSession, archive: str) -> DataFrame:
+def approx_recommend_games(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """Nearly the ten best games per user: none that is left out scores a tenth above the last one listed."""
-    return serving.recommend(playtime_model(spark, archive), slack=0.1)
+    return serving.recommend(Views(spark, archive).playtime_model(model), slack=0.1)
 
 
-def recommend_by_platform(spark: SparkSession, archive: str) -> DataFrame:
+def recommend_by_platform(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """One list per user and platform, of released full games that run there."""
-    model, apps = concurrently(
-        spark, lambda: playtime_model(spark, archive), lambda: materialize(Views(spark, archive).apps())
-    )
-    return serving.recommend_per_platform(model, apps)
+    views = Views(spark, archive)
+    fitted, apps = concurrently(spark, partial(views.playtime_model, model), lambda: materialize(views.apps()))
+    return serving.recommend_per_platform(fitted, apps)
 
 
-def app_audiences(spark: SparkSession, archive: str) -> DataFrame:
+def app_audiences(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """For each game, the ten users who do not own it and are predicted to play it most."""
-    return serving.audiences(*_model_and_holdings(spark, archive))
+    return serving.audiences(*_model_and_holdings(Views(spark, archive), model))
 
 
-def similar_games_by_factors(spark: SparkSession, archive: str) -> DataFrame:
+def similar_games_by_factors(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """Each game's ten nearest games in the learned factor space."""
-    return serving.nearest_apps(playtime_model(spark, archive))
+    return serving.nearest_apps(Views(spark, archive).playtime_model(model))
 
 
-def recommend_implicit(spark: SparkSession, archive: str) -> DataFrame:
+def recommend_implicit(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Ten unowned games per user from a model that takes playtime as confidence, not as a rating."""
     holdings = materialize(holdings_in(Views(spark, archive).readings()))
-    return _written(serving.recommend(serving.fit_preferences(holdings), owned=holdings), "implicit")
+    return _written(serving.recommend(serving.fit_preferences(holdings), owned=holdings), Run.open(spark, output))
 
 
-def cold_user_fallback(spark: SparkSession, archive: str) -> DataFrame:
+def cold_user_fallback(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """The most played games for listed users about whom the model knows nothing."""
     views = Views(spark, archive)
     inventories = materialize(views.inventories())
     ratings = materialize(ratings_of(chosen_lines(inventories)))
-    return _written(fallbacks.for_cold_users(views.user_ids(), ratings, holdings_of(inventories)), "cold_users")
+    picks = fallbacks.for_cold_users(views.user_ids(), ratings, holdings_of(inventories))
+    return _written(picks, Run.open(spark, output))
 
 
 def favourite_tag_picks(spark: SparkSession, archive: str) -> DataFrame:
@@ -136,18 +139,19 @@ def als_convergence(spark: SparkSession, archive: str) -> DataFrame:
     return evaluation.convergence(materialize(Views(spark, archive).ratings()))
 
 
-def als_holdout(spark: SparkSession, archive: str) -> DataFrame:
+def als_holdout(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Predictions for ratings that the model did not see; the overall errors are stored and logged."""
     predictions = materialize(evaluation.holdout_predictions(Views(spark, archive).ratings()))
-    errors = materialize(evaluation.holdout_errors(predictions), "holdout_errors").first()
-    logger.info("%s held-out pairs: RMSE %s for the model, %s for the baseline", *errors)
+    errors = evaluation.holdout_errors(predictions)
+    report = spark.read.schema(errors.schema).json(Run.open(spark, output).output("holdout_errors", errors.write.json))
+    logger.info("%s held-out pairs: RMSE %s for the model, %s for the baseline", *report.first())
     return predictions
 
 
-def als_tuning(spark: SparkSession, archive: str) -> DataFrame:
+def als_tuning(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Compare six model settings on held-out log playtime and save the best model."""
     report, best = evaluation.tune(Views(spark, archive).ratings())
-    best.save(scratch_folder(spark, "best_model"))
+    Run.open(spark, output).output("model", best.save)
     return report.withColumn("regularisation", F.col("regularisation").cast("decimal(3,2)"))
 
 
@@ -156,7 +160,8 @@ def ranking_backtest(spark: SparkSession, archive: str) -> DataFrame:
     return evaluation.backtest(Views(spark, archive).readings())
 
 
-def recommendation_exposure(spark: SparkSession, archive: str) -> DataFrame:
+def recommendation_exposure(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """How the recommendations spread over the catalog."""
-    ratings = materialize(Views(spark, archive).ratings())
-    return evaluation.exposure(serving.recommend(RatingMatrix(ratings).fit()), ratings)
+    views = Views(spark, archive)
+    ratings = materialize(views.ratings())
+    return evaluation.exposure(serving.recommend(views.playtime_model(model, ratings)), ratings)

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.catalog.apps import PLATFORMS, by_appid, full_games
@@ -11,7 +11,7 @@ from playshelf.operators.retrieval import best_matches
 from playshelf.recommend.model import FactorModel, RatingMatrix
 from playshelf.session import concurrently
 from playshelf.settings import LIST_LENGTH, Training
-from playshelf.sources.lines import read_lines, write_keyed_json
+from playshelf.sources.lines import write_json_document, write_keyed_json
 from playshelf.sources.scratch import materialize
 
 IMPLICIT_TRAINING = Training(factors=16, iterations=8, regularisation=0.1, confidence=2.0)
@@ -74,12 +74,9 @@ def as_lists(ranked: DataFrame) -> DataFrame:
     return ranked.groupBy("user_id").agg(in_order["appid"].alias("appids"))
 
 
-def write_lists(ranked: DataFrame, path: str) -> None:
-    """Write one JSON line {user id: [appid, ...]} per user, best first."""
-    write_keyed_json(as_lists(ranked), "user_id", "appids", path)
-
-
-def read_lists(spark: SparkSession, path: str) -> DataFrame:
-    """(user_id, appids) from what write_lists wrote."""
-    keyed = F.from_json("raw_line", "map<string,array<bigint>>")
-    return read_lines(spark, path).select(F.explode(keyed).alias("user_id", "appids"))
+def write_lists(ranked: DataFrame, path: str, single_document: bool = False) -> None:
+    """Write {user id: [appid, ...]}, best first, as one JSON line per user or as the parts of one document."""
+    if single_document:
+        write_json_document(materialize(as_lists(ranked)), "user_id", "appids", path)
+    else:
+        write_keyed_json(as_lists(ranked), "user_id", "appids", path)

@@ -12,6 +12,7 @@ from playshelf.session import prepare
 from playshelf.settings import Settings
 from playshelf.sources import filesystem
 from playshelf.sources.quarantine import Quarantine
+from playshelf.sources.scratch import scratch_folder
 
 STAMP_FORMAT = "%Y%m%d-%H%M%S"
 OUTPUT_FORMATS = ("json",)
@@ -21,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
+    """One execution of a job in an output folder, which any number of runs may share."""
+
     spark: SparkSession
     folder: str
     stamp: str
@@ -36,7 +39,7 @@ class Run:
     def open(
         cls,
         spark: SparkSession,
-        folder: str,
+        folder: str | None,
         settings: Settings = Settings(),
         output_format: str = "json",
         stamp: str | None = None,
@@ -44,8 +47,9 @@ class Run:
         """Start a new run, or take up the one with the given `stamp` where it stopped.
 
         A new run claims the first unused second from now on, so it never shares names with an earlier one.
+        Without a `folder`, the outputs go to a new one in the scratch space.
         """
-        moment = datetime.now(UTC)
+        folder, moment = folder or scratch_folder(spark, "output"), datetime.now(UTC)
         while True:
             run = cls(prepare(spark), folder, stamp or moment.strftime(STAMP_FORMAT), settings, output_format)
             if filesystem.create_marker(spark, run._marker("started")) or stamp:
@@ -56,6 +60,10 @@ class Run:
     def path(self, output: str) -> str:
         return filesystem.join(self.folder, self.settings.output_name(output, self.stamp, self.output_format))
 
+    def table_path(self, table: str) -> str:
+        """Where a stored table lives. Unlike an output it has no stamp: all runs of the folder maintain it."""
+        return filesystem.resolve(self.folder, table)
+
     @property
     def identity(self) -> str:
         """Names the run in tables that it shares with runs in other folders, which may have the same stamp."""
@@ -81,8 +89,8 @@ class Run:
         filesystem.create_marker(self.spark, self._marker(name))
         logger.info("run %s: %s is finished", self.stamp, name)
 
-    def output(self, name: str, write: Callable[[str], object]) -> None:
-        """A stage that writes one output to the path it is given.
+    def output(self, name: str, write: Callable[[str], object]) -> str:
+        """A stage that writes one output to the path it is given. Returns where the output ends up.
 
         An output gets its name only when it is complete. If it has its name but no record, the run stopped
         between the two steps, and only the record is added.
@@ -93,3 +101,4 @@ class Run:
                 filesystem.publish(self.spark, self.path(name), write)
 
         self.stage(name, publish)
+        return self.path(name)

@@ -25,6 +25,13 @@ _PREFERRED = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen when a session starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Make an existing session ready for the library. Every reader calls this; repeating it is harmless."""
@@ -40,10 +47,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A prepared session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("playshelf").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("playshelf").config(map={**_AT_START, **(conf or {})})
     if master:
         builder = builder.master(master)
-    return prepare(builder.config(map=conf or {}).getOrCreate())
+    return prepare(builder.getOrCreate())
 
 
 def task_count(spark: SparkSession) -> int:

@@ -24,6 +24,12 @@ OUTPUT_NAMES = {
     "master_table": "master_table_[timestamp].csv",
     "scores": "scores_[timestamp].parquet",
     "recommendations": "recommendations_[timestamp].[format]",
+    "fetch_worklist": "fetch_worklist_[timestamp].jsonl",
+    "user_worklist": "user_worklist_[timestamp].txt",
+    "model": "model_[timestamp]",
+    "holdout_errors": "holdout_errors_[timestamp].jsonl",
+    "player_sketches": "player_sketches_[timestamp].parquet",
+    "segment_centres": "segment_centres_[timestamp].parquet",
     "quarantine": "quarantine_[timestamp]",
     "progress": "progress_[timestamp]",
 }
@@ -43,6 +49,10 @@ class Training:
     confidence: float | None = None
     seed: int = 7
 
+    def __post_init__(self):
+        if min(self.factors, self.iterations) < 1 or self.regularisation <= 0:
+            raise ValueError("factors, iterations and regularisation must be positive")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,11 +61,15 @@ class Settings:
     The stored app table lives at `stored_table`, a path relative to the output folder or an absolute one. It
     can also be registered with Spark SQL as `stored_table_name`, and copied to a database that `jdbc`
     describes with the options of Spark's JDBC writer.
+
+    Recommendations are written as one JSON line per user, or with `single_document` as the parts of one JSON
+    object. When `strict`, any bad input fails the run instead of only going to the quarantine.
     """
 
     max_attempts: int = MAX_ATTEMPTS
     list_length: int = LIST_LENGTH
     exclude_owned: bool = False
+    single_document: bool = False
     strict: bool = False
     training: Training = Training()
     stored_table: str = "stored_apps"

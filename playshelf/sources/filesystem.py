@@ -6,6 +6,7 @@ from collections.abc import Callable
 from contextlib import closing
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMPLETE = "_SUCCESS"
@@ -20,26 +21,27 @@ def resolve(folder: str, path: str) -> str:
     return path if urlparse(path).scheme else join(folder, path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's FileSystem and Path for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The one spelling of a path: absolute, with its file system, and without a final slash."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def require(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if an input is missing. A path may be a glob."""
     for path in paths:
-        system, location = _locate(spark, path)
+        system, location = locate(spark, path)
         if not system.globStatus(location):
             raise FileNotFoundError(f"input does not exist: {path}")
 
@@ -52,7 +54,7 @@ def file_size(spark: SparkSession, uri: str) -> int:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the ones that Spark hides; empty if there is no such folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -60,25 +62,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file; False if it was there already."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.createNewFile(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file of settings."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
@@ -89,11 +91,11 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> N
     `write` fills a hidden folder beside it, which is then renamed. A failure leaves only that hidden folder,
     which no reader looks at. Nothing is ever overwritten.
     """
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     if system.exists(target):
         raise FileExistsError(f"output exists already: {path}")
     draft = join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
     write(draft)
     create_marker(spark, join(draft, COMPLETE))
-    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
+    if system.exists(target) or not system.rename(locate(spark, draft)[1], target):
         raise OSError(f"could not publish {draft} as {path}")

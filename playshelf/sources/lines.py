@@ -32,6 +32,27 @@ def write_lines(rows: DataFrame, line: Column, path: str, order: str | None = No
     rows.select(line).write.text(path)
 
 
+def _keyed_json(key: str, value: str) -> Column:
+    return F.to_json(F.create_map(F.col(key).cast("string"), F.col(value)))
+
+
 def write_keyed_json(rows: DataFrame, key: str, value: str, path: str) -> None:
     """Write one {key: value} object per line; a null value is kept as JSON null."""
-    write_lines(rows, F.to_json(F.create_map(F.col(key).cast("string"), F.col(value))), path)
+    write_lines(rows, _keyed_json(key, value), path)
+
+
+def write_json_document(rows: DataFrame, key: str, value: str, path: str) -> None:
+    """Write rows with distinct keys as one JSON object, cut into files that give it when joined in name order.
+
+    Every task writes its own range of keys; the lowest key opens the object and the highest closes it.
+    `rows` is read several times.
+    """
+    lowest, highest = rows.select(F.min(key), F.max(key)).first()
+    if lowest is None:
+        write_lines(rows.sparkSession.range(1), F.lit("{}"), path)
+        return
+    entry = _keyed_json(key, value)
+    member = F.substring(entry, 2, F.length(entry) - 2)
+    opening = F.when(F.col(key) == lowest, "{").otherwise(" ")
+    closing = F.when(F.col(key) == highest, "}").otherwise(",")
+    write_lines(rows, F.concat(opening, member, closing), path, order=key)

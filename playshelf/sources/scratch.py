@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playshelf.session import concurrently
 from playshelf.sources import filesystem
 
+# The folders of the temporary_scratch blocks that are open, innermost last.
+_open_blocks: list[str] = []
+
 
 @cache
 def _local_root() -> str:
@@ -28,18 +33,37 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path that nothing has used yet, under playshelf/<application id> in the shared folder."""
-    application = spark.sparkContext.applicationId
-    return filesystem.join(_shared_root(spark), "playshelf", application, f"{name}-{uuid.uuid4().hex[:12]}")
+    unique = f"{name}-{uuid.uuid4().hex}"
+    if _open_blocks:
+        return filesystem.join(_open_blocks[-1], unique)
+    return filesystem.join(_shared_root(spark), "playshelf", spark.sparkContext.applicationId, unique)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the working files of a block in a folder of their own, and remove that folder when the block ends.
+
+    The frames that jobs return read from working files, so write or collect them inside the block.
+    """
+    own_folder = scratch_folder(spark, "block")
+    system, location = filesystem.locate(spark, own_folder)
+    system.mkdirs(location)
+    _open_blocks.append(own_folder)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(own_folder)
+        system.delete(location, True)
 
 
-def materialize(rows: DataFrame, name: str = "step") -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and continue from a written copy.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the copy has a true
     size, so Spark broadcasts it only if it really is small, and later steps read just the columns they need.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, name)
+    path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,8 +1,11 @@
-"""The streaming jobs, run until they have caught up with an archive. Each returns its stored table."""
+"""The streaming jobs, run until they have caught up with an archive. Each returns its stored table.
+
+Tables and checkpoints live in the folder `output`. Run again on it, a job reads only the files that are new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.recommend.queries import playtime_model
+from playshelf.sources import filesystem
 from playshelf.sources.archive import stream_table
 from playshelf.sources.scratch import materialize, scratch_folder
 from playshelf.streaming.fetches import FetchHealth, FetchOutcomes
@@ -12,49 +15,55 @@ from playshelf.streaming.recommendations import FreshLists
 from playshelf.views import Views
 
 
-def stream_user_libraries(spark: SparkSession, archive: str) -> DataFrame:
+def _folder(spark: SparkSession, output: str | None, name: str) -> str:
+    return filesystem.join(output, name) if output else scratch_folder(spark, name)
+
+
+def stream_user_libraries(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Each user's profile state and training inventory."""
-    job = UserLibraries(spark, scratch_folder(spark, "user_libraries"))
+    job = UserLibraries(spark, _folder(spark, output, "user_libraries"))
     return job.catch_up(stream_table(spark, archive, "inventory_lines"))
 
 
-def stream_app_table(spark: SparkSession, archive: str) -> DataFrame:
+def stream_app_table(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """The app table, upserted as details arrive."""
-    job = AppTable(spark, scratch_folder(spark, "live_apps"))
+    job = AppTable(spark, _folder(spark, output, "live_apps"))
     return job.catch_up(stream_table(spark, archive, "detail_lines"))
 
 
-def stream_master_table(spark: SparkSession, archive: str) -> DataFrame:
+def stream_master_table(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Apps joined with their tags, from two independent streams."""
-    job = MasterTable(spark, scratch_folder(spark, "live_master"))
+    job = MasterTable(spark, _folder(spark, output, "live_master"))
     return job.catch_up(stream_table(spark, archive, "detail_lines"), stream_table(spark, archive, "page_lines"))
 
 
-def stream_fetch_outcomes(spark: SparkSession, archive: str) -> DataFrame:
+def stream_fetch_outcomes(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Which fetches are done, have failed for good or await a retry."""
-    job = FetchOutcomes(spark, scratch_folder(spark, "fetch_outcomes"))
+    job = FetchOutcomes(spark, _folder(spark, output, "fetch_outcomes"))
     return job.catch_up(stream_table(spark, archive, "fetch_attempts"))
 
 
-def stream_fetch_health(spark: SparkSession, archive: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Calls, retries and errors in sliding five-minute windows."""
-    job = FetchHealth(spark, scratch_folder(spark, "fetch_health"))
+    job = FetchHealth(spark, _folder(spark, output, "fetch_health"))
     return job.catch_up(stream_table(spark, archive, "fetch_attempts"))
 
 
-def stream_daily_players(spark: SparkSession, archive: str) -> DataFrame:
+def stream_daily_players(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Each game's daily seen and first-time players."""
-    job = DailyPlayers(spark, scratch_folder(spark, "daily_players"))
+    job = DailyPlayers(spark, _folder(spark, output, "daily_players"))
     return job.catch_up(stream_table(spark, archive, "playtime_readings"))
 
 
-def stream_tag_playtime(spark: SparkSession, archive: str) -> DataFrame:
+def stream_tag_playtime(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Live playtime totals per tag."""
-    job = TagPlaytime(spark, scratch_folder(spark, "tag_playtime"), materialize(Views(spark, archive).tags()))
+    job = TagPlaytime(spark, _folder(spark, output, "tag_playtime"), materialize(Views(spark, archive).tags()))
     return job.catch_up(stream_table(spark, archive, "playtime_readings"))
 
 
-def stream_recommendations(spark: SparkSession, archive: str) -> DataFrame:
+def stream_recommendations(
+    spark: SparkSession, archive: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Ten games for each fresh inventory response, from fixed app vectors."""
-    job = FreshLists(spark, scratch_folder(spark, "fresh_lists"), playtime_model(spark, archive))
+    job = FreshLists(spark, _folder(spark, output, "fresh_lists"), Views(spark, archive).playtime_model(model))
     return job.catch_up(stream_table(spark, archive, "inventory_responses"))

@@ -10,13 +10,15 @@ from playshelf.crawl.directory import check_pieces, newest_entries
 from playshelf.crawl.ids import listed_ids
 from playshelf.players.inventories import chosen_lines, parse_inventories, ratings_of
 from playshelf.players.readings import plays_in
+from playshelf.recommend.model import FactorModel, RatingMatrix
 from playshelf.sources.archive import read_documents, read_table
 from playshelf.sources.quarantine import accepted
+from playshelf.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Views:
-    """Every method returns a plan, not data; materialize one that is needed more than once."""
+    """The frames are plans, not data; materialize one that is needed more than once."""
 
     spark: SparkSession
     archive: str
@@ -49,6 +51,12 @@ class Views:
     def ratings(self) -> DataFrame:
         return ratings_of(self.chosen_lines())
 
+    def playtime_model(self, saved: str | None = None, ratings: DataFrame | None = None) -> FactorModel:
+        """The model at the path `saved`, or else one trained now. Pass `ratings` if they are materialized already."""
+        if saved:
+            return FactorModel.load(self.spark, saved)
+        return RatingMatrix(materialize(self.ratings()) if ratings is None else ratings).fit()
+
     def readings(self) -> DataFrame:
         return read_table(self.spark, self.archive, "playtime_readings")
 
