@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf.catalog.apps import APP_COLUMNS
 from playshelf.functions.literals import array_literal
+from playshelf.operators.evaluation import evaluate_once
 from playshelf.sources.csv_files import read_csv
 
 
@@ -49,7 +50,8 @@ class TagColumns:
     def read(self, spark: SparkSession, path: str, leading: Sequence[str]) -> DataFrame:
         """A written wide table in compact form: its `leading` columns as text, `tags` and `empty_cells`."""
         cells = [f"cell_{i}" for i in range(len(self.tags))]
-        rows = read_csv(spark, path, [*leading, *cells]).selectExpr(*leading, f"array({', '.join(cells)}) AS cells")
+        written = read_csv(spark, path, [*leading, *cells])
+        rows = evaluate_once(written, cells=F.expr(f"array({', '.join(cells)})"))
         tags = F.filter(self._vocabulary(), lambda _, i: F.get("cells", i) == "1")
         empty_cells = F.size("cells") - F.size(F.array_compact("cells"))
         return rows.select(*leading, tags.alias("tags"), empty_cells.alias("empty_cells"))

@@ -29,7 +29,7 @@ def check_pieces(pieces: DataFrame) -> DataFrame:
     """One row per top-level key of a piece, and one per unreadable piece; `reason` marks the bad ones."""
     parsed = evaluate_once(
         pieces,
-        texts=strict_json.parse_entries(F.col("body"), "string"),
+        texts=strict_json.member_texts(F.col("body")),
         values=F.map_values(F.from_json("body", "map<string,variant>")),
     )
     # The body is dropped before the explosion, or it would be carried along with each of its keys.

@@ -29,13 +29,14 @@ def check_responses(responses: DataFrame) -> DataFrame:
     )
     # Printing the variant instead would turn 5.0 into 5, and so a faulty entry into a good one.
     games_json = F.from_json("body", "response struct<games:string>")["response"]["games"]
-    return parsed.select(
+    has_games = strict_json.is_list(document, "$.response.games")
+    return evaluate_once(parsed, games_json=F.when(has_games, games_json), reason=reason).select(
         "response_id",
         user_id.alias("user_id"),
-        game_entries(document, "$.response.games").alias("games"),
-        F.when(strict_json.is_list(document, "$.response.games"), games_json).alias("games_json"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("body")).alias("raw_line"),
+        game_entries(F.col("games_json")).alias("games"),
+        "games_json",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("raw_line"),
     )
 
 

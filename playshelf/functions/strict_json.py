@@ -16,6 +16,12 @@ _NO_LENIENCY = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# Well-formed JSON of one common shape: a list of objects whose members are scalars, with no braces in strings.
+_STRING = r'"(?:[^"\\{}\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_MEMBER = rf'"\w++": ?(?:-?(?:0|[1-9][0-9]{{0,18}}+)(?:\.[0-9]{{1,18}}+)?|{_STRING}|true|false|null)'
+_FLAT_OBJECT = rf"\{{(?:{_MEMBER}(?:, ?{_MEMBER})*+)?\}}"
+FLAT_LIST = rf"\[(?:{_FLAT_OBJECT}(?:, ?{_FLAT_OBJECT})*+)?\]"
+
 
 def parse(text: Column) -> Column:
     """`text` as a variant, or SQL null unless it is exactly one well-formed JSON value."""
@@ -25,15 +31,12 @@ def parse(text: Column) -> Column:
     return member(F.get(intact, 0), "$[0]")
 
 
-def parse_entries(text: Column, value_type: str) -> Column:
-    """An object's (key, value) entries in text order; null unless all of it fits `value_type` without fault.
-
-    This is several times faster than taking a variant apart.
-    """
+def member_texts(text: Column) -> Column:
+    """An object's (key, value) entries in text order, each value as text; null unless `text` is one object."""
     seal = F.xxhash64(text).cast("string")
     marker = F.concat(F.lit('{"'), seal, F.lit('":null}'))
     sealed = F.concat(F.lit('{"items":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
-    parsed = F.from_json(sealed, f"items array<map<string,{value_type}>>, fault string", _NO_LENIENCY)
+    parsed = F.from_json(sealed, "items array<map<string,string>>, fault string", _NO_LENIENCY)
 
     def entries_if_intact(document: Column) -> Column:
         opening, content, closing = (F.get(document["items"], position) for position in range(3))
@@ -43,6 +46,14 @@ def parse_entries(text: Column, value_type: str) -> Column:
     return F.transform(F.array(parsed), entries_if_intact)[0]
 
 
+def flat_list_integers(text: Column, name: str) -> Column:
+    """The member `name` of every object in a FLAT_LIST; null where it is missing or not an integer.
+
+    Picking the numbers out of the text takes about a third of the time of parsing it.
+    """
+    return F.regexp_extract_all(text, F.lit(rf'\{{(?:[^}}]*"{name}": ?([^,}}]*+))?')).try_cast("array<bigint>")
+
+
 def member(value: Column, path: str) -> Column:
     """The variant at `path`; SQL null if the path leads nowhere."""
     return F.try_variant_get(value, path, "variant")

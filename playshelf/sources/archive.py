@@ -7,6 +7,7 @@ crawler wrote, so that an archived crawl can be replayed through the jobs that t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.functions.text import matches
 from playshelf.session import prepare
 from playshelf.sources import filesystem
 from playshelf.sources.lines import write_lines
@@ -37,7 +38,11 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-_SMALL_BYTES_PER_CORE = 16 << 20
+# Spark gives a scan task at least 4 MB, so with less than this per core, half of the cores get nothing.
+_SMALL_BYTES_PER_CORE = 2 << 20
+
+# A CSV text with a plain header, no carriage returns, and quotes only around whole cells.
+_REGULAR_CSV = r'\w[^"\r\n]*+\n(?:[^"\r]++|(?<=[,\n])"(?:[^"\r]++|"")*+"(?=[,\n]|\z))*+'
 
 
 def table_path(archive: str, name: str) -> str:
@@ -95,8 +100,15 @@ def restore_lines(spark: SparkSession, archive: str, name: str) -> str:
 
 
 def restore_csv_files(spark: SparkSession, archive: str) -> str:
-    """Write every archived CSV export back to a file of its own and return their folder."""
-    path = scratch_folder(spark, "app_csv_files")
+    """Write the archived CSV exports back to CSV files and return their folder.
+
+    Exports are many and small, so those of one task share a file and the header of the first. Only an export
+    with irregular quotes or line ends, which could spoil the ones after it, gets a file of its own.
+    """
+    path, text = scratch_folder(spark, "app_csv_files"), F.col("csv_text")
     exports = read_documents(spark, archive, "app_csv_files")
-    exports.select("csv_text").write.option("maxRecordsPerFile", 1).text(path)
+    is_regular, opens_file = matches(text, _REGULAR_CSV), F.monotonically_increasing_id() % 2**33 == 0
+    joined = F.when(opens_file, text).otherwise(F.substr(text, F.instr(text, "\n") + 1))
+    exports.where(is_regular).select(joined).write.option("maxRecordsPerFile", 0).text(path)
+    exports.where(~is_regular).select(text).write.option("maxRecordsPerFile", 1).mode("append").text(path)
     return path

@@ -9,24 +9,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import strict_json
-from playshelf.functions.text import numeric_id, trim_white_space
+from playshelf.functions.text import matches, numeric_id, trim_white_space
 from playshelf.operators.evaluation import evaluate_once
 
 GAMES_TYPE = "array<struct<appid:bigint,playtime_forever:bigint>>"
 
+_GAME_MEMBERS = ("appid", "playtime_forever")
+_PLAIN_INVENTORY = rf'\A\{{"\w++": ?({strict_json.FLAT_LIST})\}}\z'
 
-def game_entries(value: Column, path: str = "$") -> Column:
-    """A JSON list of games as GAMES_TYPE, with null for whatever is not an integer; null if not a list."""
-    entries = F.try_variant_get(value, path, "array<struct<appid:variant,playtime_forever:variant>>")
+
+def _flat_games(text: Column) -> Column:
+    return F.arrays_zip(*(strict_json.flat_list_integers(text, name).alias(name) for name in _GAME_MEMBERS))
+
+
+def _parsed_games(value: Column) -> Column:
+    entries = F.try_variant_get(value, "$", GAMES_TYPE.replace("bigint", "variant"))
     return F.transform(
-        entries,
-        lambda entry: F.struct(
-            strict_json.integer(entry["appid"]).alias("appid"),
-            strict_json.integer(entry["playtime_forever"]).alias("playtime_forever"),
-        ),
+        entries, lambda entry: F.struct(*(strict_json.integer(entry[name]).alias(name) for name in _GAME_MEMBERS))
     )
 
 
+def game_entries(text: Column) -> Column:
+    """A well-formed JSON list of games as GAMES_TYPE, with null for whatever is not an integer."""
+    is_flat = matches(text, strict_json.FLAT_LIST)
+    return F.when(is_flat, _flat_games(text)).otherwise(_parsed_games(F.try_parse_json(text)))
+
+
 def _split(lines: DataFrame, text: Column) -> DataFrame:
     """Add the `key` and `value` of `text`, and a `reason` if it is not a one-key object."""
     parsed = evaluate_once(lines, document=strict_json.parse(text))
@@ -41,11 +49,11 @@ def _split(lines: DataFrame, text: Column) -> DataFrame:
     return parsed.withColumns({"reason": reason, "key": entry["key"], "value": entry["value"]})
 
 
-def _finish(lines: DataFrame, checked: DataFrame, reason: Column, **content: Column) -> DataFrame:
+def _finish(lines: DataFrame, checked: DataFrame, reason: Column, *content: Column | str) -> DataFrame:
     kept = [name for name in lines.columns if name != "raw_line"]
     return evaluate_once(checked, verdict=reason).select(
         *kept,
-        *(column.alias(name) for name, column in content.items()),
+        *content,
         F.col("verdict").alias("reason"),
         F.when(F.col("verdict").isNotNull(), F.col("raw_line")).alias("raw_line"),
     )
@@ -54,22 +62,19 @@ def _finish(lines: DataFrame, checked: DataFrame, reason: Column, **content: Col
 def check_inventories(lines: DataFrame) -> DataFrame:
     """Lines {user id: [game, ...]} as user_id and games; games is null for a private profile.
 
-    This is the largest landing, so lines are first read with their schema. Only the few that do not fit it
-    are taken apart value by value.
+    This is the largest landing, and nearly all of its lines have one plain shape that a pattern can vouch for.
+    Only the others are parsed and taken apart value by value.
     """
-    typed = evaluate_once(lines, typed=strict_json.parse_entries(F.col("raw_line"), GAMES_TYPE))
-    typed = typed.withColumn("clean", F.when(F.size("typed") == 1, F.get("typed", 0)))
-    is_odd = F.col("clean").isNull()
-    checked = _split(typed, F.when(is_odd, F.col("raw_line")))
-    user_id = F.coalesce("clean.key", "key")
-    value = F.col("value")
-    reason = (
-        F.when(is_odd & F.col("reason").isNotNull(), F.col("reason"))
-        .when(user_id == "", "bad_key")
-        .when(is_odd & ~strict_json.is_list(value) & ~F.is_variant_null(value), "bad_value")
+    line, value, is_plain = F.col("raw_line"), F.col("value"), F.col("flat_list") != ""
+    matched = evaluate_once(lines, flat_list=F.regexp_extract(line, _PLAIN_INVENTORY, 1))
+    checked = evaluate_once(
+        _split(matched, F.when(~is_plain, line)),
+        user_id=F.when(is_plain, F.substr(F.substring_index(line, '"', 2), F.lit(3))).otherwise(F.col("key")),
+        games=F.when(is_plain, _flat_games(F.col("flat_list"))).otherwise(_parsed_games(value)),
     )
-    games = F.coalesce("clean.value", game_entries(value))
-    return _finish(lines, checked, reason, user_id=user_id, games=games)
+    is_library = strict_json.is_list(value) | F.is_variant_null(value)
+    reason = F.coalesce("reason", F.when(F.col("key") == "", "bad_key").when(~is_library, "bad_value"))
+    return _finish(lines, checked, F.when(~is_plain, reason), "user_id", "games")
 
 
 def check_details(lines: DataFrame) -> DataFrame:
@@ -87,8 +92,8 @@ def check_details(lines: DataFrame) -> DataFrame:
         .when(~strict_json.is_object(value), "bad_value")
         .when(F.col("success") & F.col("steam_appid").isNull(), "no_app_id"),
     )
-    content = {name: F.col(name) for name in ("requested_id", "success", "steam_appid")}
-    return _finish(lines, checked, reason, **content, data=strict_json.member(value, "$.data"))
+    data = strict_json.member(value, "$.data").alias("data")
+    return _finish(lines, checked, reason, "requested_id", "success", "steam_appid", data)
 
 
 def check_pages(lines: DataFrame) -> DataFrame:
@@ -101,4 +106,4 @@ def check_pages(lines: DataFrame) -> DataFrame:
     reason = F.coalesce(
         "reason", F.when(F.col("steam_appid").isNull(), "bad_key").when(F.col("html").isNull(), "bad_value")
     )
-    return _finish(lines, checked, reason, steam_appid=F.col("steam_appid"), html=F.col("html"))
+    return _finish(lines, checked, reason, "steam_appid", "html")
