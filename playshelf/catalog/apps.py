@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions import strict_json
 from playshelf.functions.dates import parse_release_date
 from playshelf.functions.text import blank_to_null
 from playshelf.sources.landings import check_details
@@ -26,35 +25,37 @@ APP_COLUMNS = list(APP_TYPES)
 APP_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in APP_TYPES.items())
 PLATFORMS = ("windows", "mac", "linux")
 
+# What is read from the `data` of a details document.
+_MEMBERS = {
+    "name": "string",
+    "type": "string",
+    "is_free": "boolean",
+    "price_overview": "struct<initial:bigint>",
+    "release_date": "struct<coming_soon:boolean,date:string>",
+    "metacritic": "struct<score:bigint>",
+    "recommendations": "struct<total:bigint>",
+    "platforms": "struct<windows:boolean,mac:boolean,linux:boolean>",
+    "header_image": "string",
+}
+
 
 def _flatten(lines: DataFrame) -> DataFrame:
     """The checked lines with the app columns in place of the document."""
-    data = F.col("data")
-
-    def text(path: str) -> Column:
-        return blank_to_null(strict_json.string(data, path))
-
-    def is_true(path: str) -> Column:
-        return strict_json.boolean(data, path).eqNullSafe(True)
-
-    cents = F.when(is_true("$.is_free"), 0).otherwise(strict_json.integer(data, "$.price_overview.initial"))
     # A missing flag does not say that the app is out, so only an explicit false lets the date count.
-    is_released = ~strict_json.boolean(data, "$.release_date.coming_soon")
+    is_released = ~F.col("data.release_date.coming_soon")
     fields = {
-        "name": text("$.name"),
-        "type": text("$.type"),
-        "price_cents": cents,
-        "release_text": F.when(is_released, text("$.release_date.date")),
-        "score": strict_json.integer(data, "$.metacritic.score"),
-        "recommendation": strict_json.integer(data, "$.recommendations.total"),
-        **{platform: is_true(f"$.platforms.{platform}").cast("int") for platform in PLATFORMS},
-        "header_image": text("$.header_image"),
+        **{name: blank_to_null(F.col(f"data.{name}")) for name in ("name", "type", "header_image")},
+        "price_cents": F.when(F.col("data.is_free"), 0).otherwise(F.col("data.price_overview.initial")),
+        "release_text": F.when(is_released, blank_to_null(F.col("data.release_date.date"))),
+        "score": F.col("data.metacritic.score"),
+        "recommendation": F.col("data.recommendations.total"),
+        **{platform: F.zeroifnull(F.col(f"data.platforms.{platform}").cast("int")) for platform in PLATFORMS},
     }
     derived = {
         "initial_price": F.col("price_cents") / 100,
         "release_date": parse_release_date(F.col("release_text")),
     }
-    return check_details(lines).withColumns(fields).withColumns(derived).drop("data")
+    return check_details(lines, _MEMBERS).withColumns(fields).withColumns(derived).drop("data")
 
 
 def has_unreadable_date() -> Column:

@@ -12,11 +12,15 @@ from playshelf.functions.literals import array_literal
 from playshelf.functions.text import is_held_out
 from playshelf.operators.joins import lookup
 from playshelf.operators.ranking import top_k
+from playshelf.operators.tally import tally
 from playshelf.sources.scratch import materialize, materialize_all
 
 # With at most 4,096 features Spark ML solves a regression exactly, in one pass over the data.
 _MAX_TOKENS = 4000
 
+# A player's taste is described by this many tags.
+_FAVOURITE_TAGS = 10
+
 
 def _log_amount(column: str) -> Column:
     return F.log1p(F.greatest(column, F.lit(0)))
@@ -59,26 +63,20 @@ def estimate_critic_scores(master: DataFrame, prior_weight: float = 1000.0) -> D
 def suggest_tags(plays: DataFrame, tags: DataFrame, k: int = 3, min_players: int = 5) -> DataFrame:
     """(appid, rank, tag) for the apps that have `min_players` in `plays` but no row in `tags`.
 
-    Every player spreads one vote over the tagged games they play, more of it to niche games, which say more
-    about taste than hits do. An app gets the tags for which its players voted most; where votes run out, the
-    commonest tags fill up. Both inputs should be materialized.
+    Every player votes for their favourite tags, each by the share of their games that have it. Niche games
+    count for more, as they say more about taste than hits do. An app gets the tags for which its players voted
+    most; where votes run out, the commonest tags fill up. Both inputs should be materialized.
     """
     games, lists = materialize_all(
-        plays.groupBy("appid").agg(F.count("*").alias("players")), by_appid(tag_lists(tags), "tags")
+        plays.groupBy("appid").agg(F.count("*").alias("players")), tag_lists(tags).toDF("appid", "items")
     )
-    targets = games.where(F.col("players") >= min_players).join(lists, "appid", "left_anti").select("appid")
-    weighted = lookup(plays, games.join(lists, "appid").withColumn("weight", 1 / F.log1p("players")), "appid")
-    totals = weighted.groupBy("user_id").agg(F.sum("weight").alias("total"))
-    tastes = (
-        weighted.select("user_id", "weight", F.explode("tags").alias("tag"))
-        .groupBy("user_id", "tag")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("tag", "weight")).alias("taste"))
-        .join(totals, "user_id")
+    targets, known = materialize_all(
+        games.where(F.col("players") >= min_players).join(lists, "appid", "left_anti").select("appid"),
+        games.join(lists, "appid").withColumn("weight", 1 / F.log1p("players")),
     )
-    ballots = lookup(lookup(plays, targets, "appid"), tastes, "user_id").select("appid", "total", F.inline("taste"))
-    votes = ballots.select("appid", "tag", (F.col("weight") / F.col("total")).alias("votes"))
+    tastes = tally(plays.join(known, "appid"), "user_id", _FAVOURITE_TAGS)
+    ballots = lookup(plays.join(targets, "appid"), tastes, "user_id").select("appid", "total", F.inline("tally"))
+    votes = ballots.select("appid", F.col("item").alias("tag"), (F.col("weight") / F.col("total")).alias("votes"))
 
     frequency = materialize(tags.groupBy("tag").count())
     commonest = [row.tag for row in frequency.orderBy(F.desc("count"), "tag").take(k)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf.catalog.apps import APP_COLUMNS
 from playshelf.functions.literals import array_literal
-from playshelf.operators.evaluation import evaluate_once
+from playshelf.functions.reuse import evaluate_once
 from playshelf.sources.csv_files import read_csv
 
 

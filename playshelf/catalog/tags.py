@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.links import LinkSelector, link_texts
+from playshelf.functions.reuse import evaluate_once
 from playshelf.functions.text import normalise_tag
-from playshelf.operators.evaluation import evaluate_once
 from playshelf.sources.landings import check_pages
 from playshelf.sources.quarantine import Quarantine, accepted
 from playshelf.sources.scratch import materialize

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions import strict_json
 from playshelf.functions.dates import micros, period_number
-from playshelf.operators.evaluation import evaluate_once
+from playshelf.functions.reuse import evaluate_once
 from playshelf.operators.ranking import top_k
 from playshelf.settings import MAX_ATTEMPTS
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import strict_json
+from playshelf.functions.reuse import evaluate_once
 from playshelf.functions.text import numeric_id
 from playshelf.operators.charts import with_position
-from playshelf.operators.evaluation import evaluate_once
 from playshelf.operators.ranking import top_k
 from playshelf.session import prepare
 from playshelf.sources.archive import read_parquet, spread
@@ -39,13 +39,13 @@ def check_pieces(pieces: DataFrame) -> DataFrame:
     )
     key, value = F.col("mention.texts.key"), F.col("mention.values")
     # Read as text, a value is its JSON with the numbers' types intact; only a string loses its quotes.
-    stats_json = F.when(strict_json.string(value).isNotNull(), F.to_json(value))
+    stats_json = F.when(strict_json.scalar(value, "string").isNotNull(), F.to_json(value))
     return mentions.select(
         "piece_id",
         "position",
         key.alias("key"),
         numeric_id(key).alias("app_id"),
-        strict_json.integer(value, "$.owners").alias("owners"),
+        strict_json.scalar(F.try_variant_get(value, "$.owners", "variant"), "bigint").alias("owners"),
         stats_json.otherwise(F.col("mention.texts.value")).alias("stats_json"),
         F.when(key.isNull(), "unreadable").when(numeric_id(key).isNull(), "bad_key").alias("reason"),
         "raw_line",

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.crawl.attempts import resolve_attempts
-from playshelf.crawl.responses import deciding_responses, screen_responses
+from playshelf.crawl.responses import deciding_responses, responses_with_json
 from playshelf.functions import strict_json
-from playshelf.operators.joins import lookup
 from playshelf.settings import MAX_ATTEMPTS
 from playshelf.sources.lines import write_keyed_json, write_lines
 from playshelf.sources.quarantine import Quarantine
@@ -18,11 +17,10 @@ def write_inventories(ids: DataFrame, responses: DataFrame, path: str, quarantin
 
     Unusable responses, and listed ids that are left without an answer, go to the quarantine.
     """
-    usable = screen_responses(responses, "games_json", quarantine)
-    unanswered = ids.distinct().join(usable, "user_id", "left_anti")
+    answers = materialize(deciding_responses(responses_with_json(responses, quarantine)))
+    unanswered = ids.distinct().join(answers, "user_id", "left_anti")
     quarantine.keep(unanswered.withColumn("reason", F.lit("no_usable_response")), "user_ids", ["user_id"])
-    answered = lookup(ids, deciding_responses(usable), "user_id")
-    write_lines(answered, strict_json.keyed_text(F.col("user_id"), F.col("games_json")), path)
+    write_lines(ids.join(answers, "user_id"), strict_json.keyed_text(F.col("user_id"), F.col("games_json")), path)
 
 
 def resolve_details(apps: DataFrame, attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:

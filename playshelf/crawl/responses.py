@@ -1,49 +1,48 @@
-"""Answers to owned-games requests, shaped {"response": {"games": [...]}}."""
+"""Answers to owned-games requests, shaped {"response": {"games": [...]}}.
 
-from pyspark.sql import DataFrame
+The HTTP status is ignored: the body alone says whether an answer is usable. A private profile gives a usable
+answer without games.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import strict_json
+from playshelf.functions.reuse import evaluate_once
 from playshelf.functions.text import trim_white_space
-from playshelf.operators.evaluation import evaluate_once
 from playshelf.operators.ranking import latest
-from playshelf.sources.landings import game_entries
+from playshelf.sources.landings import GAMES_TYPE, read_games
 from playshelf.sources.quarantine import Quarantine
 
-_EVIDENCE = ("response_id", "user_id", "raw_line")
-
-
-def check_responses(responses: DataFrame) -> DataFrame:
-    """One row per response, with the trimmed user_id and a `reason` if the response is unusable.
-
-    The list of games comes typed, as `games`, and with all of its content, as `games_json`. Both are null
-    for a private profile. The HTTP status is ignored: the body alone says whether an answer is good.
-    """
-    parsed = evaluate_once(responses, document=strict_json.parse(F.col("body")))
-    document, user_id = F.col("document"), trim_white_space(F.col("user_id"))
-    reason = (
-        F.when(user_id == "", "blank_id")
-        .when(F.col("body").isNull(), "no_answer")
-        .when(document.isNull(), "malformed")
-        .when(~strict_json.is_object(document, "$.response"), "no_response")
-    )
-    # Printing the variant instead would turn 5.0 into 5, and so a faulty entry into a good one.
-    games_json = F.from_json("body", "response struct<games:string>")["response"]["games"]
-    has_games = strict_json.is_list(document, "$.response.games")
-    return evaluate_once(parsed, games_json=F.when(has_games, games_json), reason=reason).select(
-        "response_id",
-        user_id.alias("user_id"),
-        game_entries(F.col("games_json")).alias("games"),
-        "games_json",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("body")).alias("raw_line"),
-    )
-
-
-def screen_responses(responses: DataFrame, content: str, quarantine: Quarantine) -> DataFrame:
-    """The usable responses with their `content` column; the others go to the quarantine."""
-    checked = check_responses(responses).select(*_EVIDENCE, content, "reason")
-    return quarantine.screen(checked, "responses", _EVIDENCE)
+
+def _body_type(games_type: str) -> str:
+    return f"struct<response:struct<games:{games_type}>>"
+
+
+def _screen(responses: DataFrame, document: Column, content: Column, quarantine: Quarantine) -> DataFrame:
+    """The usable responses with the trimmed user_id and `content`, which may refer to `document` by that name."""
+    body, user_id = F.col("body"), trim_white_space(F.col("user_id"))
+    fault = F.when(body.isNull(), "no_answer").when(strict_json.parse(body).isNull(), "malformed")
+    reason = F.when(user_id == "", "blank_id").when(F.col("document.response").isNull(), fault.otherwise("no_response"))
+    checked = evaluate_once(responses, document=document).withColumn("reason", reason)
+    raw_line = F.when(F.col("reason").isNotNull(), body).alias("raw_line")
+    described = checked.select("response_id", user_id.alias("user_id"), content, "reason", raw_line)
+    return quarantine.screen(described, "responses", ("response_id", "user_id", "raw_line"))
+
+
+def responses_with_games(responses: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """(response_id, user_id, games) of the usable responses; the others go to the quarantine."""
+    document = read_games(F.col("body"), _body_type(GAMES_TYPE))
+    return _screen(responses, document, F.col("document.response.games"), quarantine)
+
+
+def responses_with_json(responses: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """(response_id, user_id, games_json) of the usable responses, with all that their lists of games hold."""
+    outline = strict_json.parse(F.col("body"), _body_type("array<struct<>>"))
+    # Printing a variant instead would turn 5.0 into 5, and so a faulty entry into a good one.
+    games_json = F.from_json("body", _body_type("string"))["response"]["games"]
+    content = F.when(F.col("document.response.games").isNotNull(), games_json).alias("games_json")
+    return _screen(responses, outline, content, quarantine)
 
 
 def deciding_responses(usable: DataFrame) -> DataFrame:

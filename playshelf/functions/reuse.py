@@ -1,9 +1,16 @@
-"""Control over how often an expensive expression is evaluated."""
+"""Using an expensive expression several times while evaluating it once."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

@@ -3,12 +3,15 @@
 Spark's own JSON functions forgive trailing text and convert between strings and numbers. Crawled data needs
 the opposite: a damaged document must be noticed, and a mistyped member must become null on its own.
 
-Spark stops reading after the first complete value, so the parsers here put the text in a list together with
+Spark stops reading after the first complete value, so the functions here put the text in a list together with
 a seal, the text's own hash. The seal turns up in its place only if the text was exactly one value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from playshelf.functions.reuse import let
 
 _NO_LENIENCY = {
     "allowSingleQuotes": "false",
@@ -16,79 +19,71 @@ _NO_LENIENCY = {
     "columnNameOfCorruptRecord": "fault",
 }
 
-# Well-formed JSON of one common shape: a list of objects whose members are scalars, with no braces in strings.
-_STRING = r'"(?:[^"\\{}\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_MEMBER = rf'"\w++": ?(?:-?(?:0|[1-9][0-9]{{0,18}}+)(?:\.[0-9]{{1,18}}+)?|{_STRING}|true|false|null)'
-_FLAT_OBJECT = rf"\{{(?:{_MEMBER}(?:, ?{_MEMBER})*+)?\}}"
-FLAT_LIST = rf"\[(?:{_FLAT_OBJECT}(?:, ?{_FLAT_OBJECT})*+)?\]"
 
+def parse(text: Column, schema: str = "variant") -> Column:
+    """`text` cast to `schema`, or SQL null unless it is exactly one well-formed JSON value.
 
-def parse(text: Column) -> Column:
-    """`text` as a variant, or SQL null unless it is exactly one well-formed JSON value."""
+    The cast converts between scalars, such as "7" to 7. Use `read` where that must not happen.
+    """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda items: F.try_variant_get(items, "$[1]", "bigint") == seal)
-    return member(F.get(intact, 0), "$[0]")
-
-
-def member_texts(text: Column) -> Column:
-    """An object's (key, value) entries in text order, each value as text; null unless `text` is one object."""
-    seal = F.xxhash64(text).cast("string")
-    marker = F.concat(F.lit('{"'), seal, F.lit('":null}'))
-    sealed = F.concat(F.lit('{"items":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
-    parsed = F.from_json(sealed, "items array<map<string,string>>, fault string", _NO_LENIENCY)
 
-    def entries_if_intact(document: Column) -> Column:
-        opening, content, closing = (F.get(document["items"], position) for position in range(3))
-        intact = F.map_contains_key(opening, seal) & F.map_contains_key(closing, seal)
-        return F.when(document["fault"].isNull() & intact, F.map_entries(content))
+    def content_if_intact(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, "$[1]", "bigint") == seal, F.try_variant_get(items, "$[0]", schema))
 
-    return F.transform(F.array(parsed), entries_if_intact)[0]
+    return let(sealed, content_if_intact)
 
 
-def flat_list_integers(text: Column, name: str) -> Column:
-    """The member `name` of every object in a FLAT_LIST; null where it is missing or not an integer.
+def scalar(value: Column, sql_type: str) -> Column:
+    """A variant as 'string', 'boolean' or 'bigint' if JSON itself gives it that type; nothing is converted.
 
-    Picking the numbers out of the text takes about a third of the time of parsing it.
+    A bigint is a number without fraction or exponent that fits 64 bits.
     """
-    return F.regexp_extract_all(text, F.lit(rf'\{{(?:[^}}]*"{name}": ?([^,}}]*+))?')).try_cast("array<bigint>")
-
+    return F.when(F.schema_of_variant(value) == sql_type.upper(), F.try_variant_get(value, "$", sql_type))
 
-def member(value: Column, path: str) -> Column:
-    """The variant at `path`; SQL null if the path leads nowhere."""
-    return F.try_variant_get(value, path, "variant")
 
+def _with_variant_scalars(wanted: T.DataType) -> T.DataType:
+    match wanted:
+        case T.MapType():
+            return T.MapType(wanted.keyType, _with_variant_scalars(wanted.valueType))
+        case T.ArrayType():
+            return T.ArrayType(_with_variant_scalars(wanted.elementType))
+        case T.StructType():
+            return T.StructType([T.StructField(field.name, _with_variant_scalars(field.dataType)) for field in wanted])
+    return T.VariantType()
 
-def members(value: Column) -> Column:
-    """An object as a map from names to variants; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
 
+def _with_typed_scalars(value: Column, wanted: T.DataType) -> Column:
+    match wanted:
+        case T.MapType():
+            return F.transform_values(value, lambda _, item: _with_typed_scalars(item, wanted.valueType))
+        case T.ArrayType():
+            return F.transform(value, lambda item: _with_typed_scalars(item, wanted.elementType))
+        case T.StructType():
+            fields = (_with_typed_scalars(value[field.name], field.dataType).alias(field.name) for field in wanted)
+            return F.when(value.isNotNull(), F.struct(*fields))
+    return scalar(value, wanted.simpleString())
 
-def is_object(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
 
+def read(text: Column, schema: str) -> Column:
+    """Like from_json, but null for damaged text, and null in the place of any value that has another type."""
+    wanted = T.DataType.fromDDL(schema)
+    untyped = parse(text, _with_variant_scalars(wanted).simpleString())
+    return let(untyped, lambda document: _with_typed_scalars(document, wanted))
 
-def is_list(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "array<struct<>>").isNotNull()
 
+def member_texts(text: Column) -> Column:
+    """An object's (key, value) entries in text order, each value as text; null unless `text` is one object."""
+    seal = F.xxhash64(text).cast("string")
+    marker = F.concat(F.lit('{"'), seal, F.lit('":null}'))
+    sealed = F.concat(F.lit('{"items":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
 
-def _of_type(value: Column, path: str, sql_type: str) -> Column:
-    """The value at `path` if JSON itself gives it that type; nothing is converted."""
-    found_type = F.schema_of_variant(member(value, path))
-    return F.when(found_type == sql_type, F.try_variant_get(value, path, sql_type))
-
-
-def integer(value: Column, path: str = "$") -> Column:
-    """A number without fraction or exponent that fits 64 bits."""
-    return _of_type(value, path, "BIGINT")
-
-
-def string(value: Column, path: str = "$") -> Column:
-    return _of_type(value, path, "STRING")
-
+    def entries_if_intact(document: Column) -> Column:
+        opening, content, closing = (F.get(document["items"], position) for position in range(3))
+        intact = F.map_contains_key(opening, seal) & F.map_contains_key(closing, seal)
+        return F.when(document["fault"].isNull() & intact, F.map_entries(content))
 
-def boolean(value: Column, path: str = "$") -> Column:
-    return _of_type(value, path, "BOOLEAN")
+    return let(F.from_json(sealed, "items array<map<string,string>>, fault string", _NO_LENIENCY), entries_if_intact)
 
 
 def on_one_line(json_text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.operators.evaluation import evaluate_once
+from playshelf.functions.reuse import evaluate_once
 from playshelf.operators.ordered import id_slice, with_previous
 from playshelf.operators.ranking import dense_index, latest
 from playshelf.sources.landings import check_inventories

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.catalog.apps import by_appid
+from playshelf.catalog.tags import tag_lists
 from playshelf.operators.joins import lookup
-from playshelf.operators.ranking import latest, top_k
-from playshelf.players.engagement import per_tag
+from playshelf.operators.ranking import latest
+from playshelf.operators.tally import tally
 from playshelf.players.inventories import visible_lines
-from playshelf.sources.scratch import materialize
 
 
 def value_libraries(inventories: DataFrame, apps: DataFrame) -> DataFrame:
@@ -32,18 +32,19 @@ def value_libraries(inventories: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
-def top_tags(holdings: DataFrame, tags: DataFrame, k: int = 5) -> DataFrame:
+def top_tags(plays: DataFrame, tags: DataFrame, k: int = 5) -> DataFrame:
     """(user_id, rank, tag, minutes, games, share) for the `k` tags on which each user spent most time.
 
     An app gives all of its minutes to each of its tags. The share is of all the user's minutes, tagged or not.
+    `plays` should be materialized; rows without minutes are ignored.
     """
-    plays = materialize(holdings.where(F.col("minutes") > 0))
-    by_tag = (
-        per_tag(plays, tags)
-        .groupBy("user_id", "tag")
-        .agg(F.sum("minutes").alias("minutes"), F.count("*").alias("games"))
+    tagged = lookup(plays.where(F.col("minutes") > 0), by_appid(tag_lists(tags), "tags"), "appid", "left")
+    users = tally(tagged.withColumnsRenamed({"tags": "items", "minutes": "weight"}), "user_id", k)
+    return users.select("user_id", "total", F.posexplode("tally").alias("position", "entry")).select(
+        "user_id",
+        (F.col("position") + 1).alias("rank"),
+        F.col("entry.item").alias("tag"),
+        F.col("entry.weight").alias("minutes"),
+        F.col("entry.count").alias("games"),
+        (F.col("entry.weight") / F.col("total")).alias("share"),
     )
-    totals = plays.groupBy("user_id").agg(F.sum("minutes").alias("total"))
-    best = top_k(by_tag, ["user_id"], [F.desc("minutes"), "tag"], k).join(totals, "user_id")
-    share = F.col("minutes") / F.col("total")
-    return best.select("user_id", "rank", "tag", "minutes", "games", share.alias("share"))

@@ -49,7 +49,7 @@ def library_value(spark: SparkSession, archive: str) -> DataFrame:
 def user_top_tags(spark: SparkSession, archive: str) -> DataFrame:
     """The five tags on which each user spent most time."""
     views = Views(spark, archive)
-    return profiles.top_tags(inventories.holdings_of(views.chosen_lines()), views.tags())
+    return profiles.top_tags(*materialize_all(inventories.holdings_of(views.chosen_lines()), views.tags()))
 
 
 def app_engagement(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,70 +1,63 @@
 """Taste segments: players clustered by the tags of the games they play."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playshelf.catalog.apps import by_appid
 from playshelf.operators.joins import lookup
 from playshelf.operators.ranking import dense_index
-from playshelf.players.engagement import per_tag
-from playshelf.session import task_count
-from playshelf.sources.scratch import materialize, materialize_all
+from playshelf.operators.tally import tally
+from playshelf.sources.scratch import materialize
 
 
-def _sparse_vector(entries: Column, size: int) -> Column:
-    """Sorted (position, weight) entries as a Spark ML vector. JSON is the one way there without Python."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": entries["position"], "values": entries["weight"]}
-    wrapped = F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector"))
-    return F.from_json(F.to_json(wrapped), T.StructType().add("vector", VectorUDT()))["vector"]
+def _sum_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def _profiles(plays: DataFrame, tags: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(user_id, profile): the games played per tag, as (position, weight) entries scaled to length 1."""
-    numbered = tags.join(vocabulary, "tag").select("steam_appid", F.col("position").alias("tag"))
-    counts = per_tag(plays, numbered).groupBy("user_id", F.col("tag").alias("position")).count()
-    length = F.sqrt(F.sum(F.col("count") ** 2).over(Window.partitionBy("user_id")))
-    by_user = counts.repartition(task_count(plays.sparkSession), "user_id")
-    scaled = by_user.withColumn("weight", F.col("count") / length)
-    return scaled.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("position", "weight"))).alias("profile"))
+    """(user_id, tagged_games, features): the games played per tag, as a sparse vector of length 1."""
+    numbered = by_appid(tags.join(vocabulary, "tag"), "position")
+    lists = numbered.groupBy("appid").agg(F.collect_list(F.col("position").cast("int")).alias("items"))
+    users = tally(lookup(plays, lists, "appid").withColumn("weight", F.lit(1.0)), "user_id")
+    # This is how Spark ML stores a sparse vector, so the written copy can be read back as one.
+    stored_vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(vocabulary.count()).alias("size"),
+        F.col("tally.item").alias("indices"),
+        F.col("tally.weight").alias("values"),
+    )
+    counts = users.select("user_id", F.col("rows").alias("tagged_games"), stored_vector.alias("games"))
+    vectors = materialize(counts, games=VectorUDT())
+    return Normalizer(inputCol="games", outputCol="features").transform(vectors).drop("games")
 
 
-def segment_players(
-    plays: DataFrame, tags: DataFrame, segments: int = 8, seed: int = 7
-) -> tuple[DataFrame, DataFrame]:
+def segment_players(plays: DataFrame, tags: DataFrame, segments: int = 8, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Cluster the players of tagged games with k-means. Both inputs should be materialized.
 
     Returns (user_id, tagged_games, segment, distance), with the squared distance from the user's profile to
     the mean profile of the segment, and those centres as (segment, tag, weight).
     """
-    vocabulary = dense_index(materialize(tags.select("tag").distinct()), "tag", "position")
-    profiles, games = materialize_all(
-        _profiles(plays, tags, vocabulary),
-        lookup(plays, by_appid(tags).distinct(), "appid").groupBy("user_id").agg(F.count("*").alias("tagged_games")),
-    )
+    vocabulary = materialize(dense_index(tags.select("tag").distinct(), "tag", "position"))
+    profiles = _profiles(plays, tags, vocabulary)
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        points = profiles.withColumn("features", _sparse_vector(F.col("profile"), vocabulary.count()))
-        clusters = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
-        assigned = materialize(clusters.transform(points).drop("features"))
+        clusters = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(profiles)
+        assigned = clusters.transform(profiles)
 
-    entries = assigned.select("user_id", "segment", F.inline("profile"))
-    sums = entries.groupBy("segment", "position").agg(F.sum("weight").alias("total"))
-    means = sums.join(assigned.groupBy("segment").count(), "segment").withColumn("centre", F.col("total") / F.col("count"))
-    squared_length = F.sum(F.col("centre") ** 2).over(Window.partitionBy("segment"))
-    centres = materialize(means.select("segment", "position", "centre", squared_length.alias("squared_length")))
+    means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
+    centres = materialize(means.withColumn("squared_length", _sum_of(F.transform("centre", lambda x: x * x))))
+    placed = assigned.withColumn("profile", F.unwrap_udt("features")).join(centres, "segment")
     # For a profile p of length 1 and a centre c, |p - c|^2 is 1 - 2 p.c + |c|^2, which needs only p's own tags.
-    distance = 1 - 2 * F.sum(F.col("weight") * F.col("centre")) + F.max("squared_length")
-    members = (
-        entries.join(centres, ["segment", "position"])
-        .groupBy("user_id", "segment")
-        .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
-        .join(games, "user_id")
-    )
+    products = F.zip_with("profile.indices", "profile.values", lambda tag, weight: F.col("centre")[tag] * weight)
+    distance = F.greatest(1 - 2 * _sum_of(products) + F.col("squared_length"), F.lit(0.0))
+    weights = centres.select("segment", F.posexplode("centre").alias("position", "weight")).where("weight > 0")
     return (
-        members.select("user_id", "tagged_games", "segment", "distance"),
-        centres.join(vocabulary, "position").select("segment", "tag", F.col("centre").alias("weight")),
+        placed.select("user_id", "tagged_games", "segment", distance.alias("distance")),
+        weights.join(vocabulary, "position").select("segment", "tag", "weight"),
     )

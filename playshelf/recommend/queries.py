@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.crawl.responses import deciding_responses, screen_responses
+from playshelf.crawl.responses import deciding_responses, responses_with_games
 from playshelf.players.inventories import chosen_lines, holdings_of, ratings_of
 from playshelf.players.readings import holdings_in
 from playshelf.recommend import evaluation, fallbacks, hybrid, serving
@@ -51,7 +51,7 @@ def als_fold_in(spark: SparkSession, archive: str, output: str | None = None, mo
     views, run = Views(spark, archive), Run.open(spark, output)
     usable, saved = concurrently(
         spark,
-        lambda: screen_responses(views.documents("inventory_responses"), "games", run.quarantine),
+        lambda: responses_with_games(views.documents("inventory_responses"), run.quarantine),
         lambda: model or _train_and_save(views, run),
     )
     return add_new_users(ratings_of(deciding_responses(usable)), saved)

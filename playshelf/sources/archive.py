@@ -4,6 +4,8 @@ Archived text keeps its order in an id column. The restore functions turn it bac
 crawler wrote, so that an archived crawl can be replayed through the jobs that take paths.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-# Spark gives a scan task at least 4 MB, so with less than this per core, half of the cores get nothing.
-_SMALL_BYTES_PER_CORE = 2 << 20
+# Spark gives a scan task at least 4 MB, so with less than this per core, some cores get nothing.
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 # A CSV text with a plain header, no carriage returns, and quotes only around whole cells.
 _REGULAR_CSV = r'\w[^"\r\n]*+\n(?:[^"\r]++|(?<=[,\n])"(?:[^"\r]++|"")*+"(?=[,\n]|\z))*+'
@@ -58,19 +60,23 @@ def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(archive, name), name)
 
 
+def _is_small(table: DataFrame) -> bool:
+    spark = table.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
+    sizes = accumulate(filesystem.file_size(spark, uri) for uri in files)
+    return len(files) < cores and all(size <= cores * _SMALL_BYTES_PER_CORE for size in sizes)
+
+
+def _over_all_cores(documents: DataFrame) -> DataFrame:
+    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, documents.columns[0])
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Share a small input of documents among all cores; a large one is left as its scan splits it.
 
     Compressed text is small on disk but slow to parse, so a few small files would leave most cores idle.
     """
-    spark = documents.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = documents.inputFiles()
-    if len(files) >= cores:
-        return documents
-    if sum(filesystem.file_size(spark, uri) for uri in files) > cores * _SMALL_BYTES_PER_CORE:
-        return documents
-    return documents.repartition(cores, documents.columns[0])
+    return _over_all_cores(documents) if _is_small(documents) else documents
 
 
 def read_documents(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -90,11 +96,19 @@ def stream_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return stream_parquet(spark, filesystem.join(archive, f"{{{name}.parquet}}"), name)
 
 
+def stream_documents(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    """An archive table whose text is about to be parsed, as a stream."""
+    stream = stream_table(spark, archive, name)
+    return _over_all_cores(stream) if _is_small(read_table(spark, archive, name)) else stream
+
+
 def restore_lines(spark: SparkSession, archive: str, name: str) -> str:
     """Write an archived table of lines back to text files, in line order, and return their folder."""
     path = scratch_folder(spark, name)
     # A line feed would split the line. To JSON and to trimming, a carriage return means the same.
     line = F.replace("raw_line", F.lit("\n"), F.lit("\r"))
+    # A reader drops a byte order mark that happens to open a file; behind a space it stays part of its line.
+    line = F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
     write_lines(read_table(spark, archive, name), line, path, order="line_id")
     return path
 

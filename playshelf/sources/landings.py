@@ -5,53 +5,50 @@ input columns, the line's content, and `reason`. For a bad line, `reason` names
 and raw_line is kept; for a good line both are null.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import strict_json
-from playshelf.functions.text import matches, numeric_id, trim_white_space
-from playshelf.operators.evaluation import evaluate_once
+from playshelf.functions.reuse import evaluate_once
+from playshelf.functions.text import numeric_id, trim_white_space
 
 GAMES_TYPE = "array<struct<appid:bigint,playtime_forever:bigint>>"
 
-_GAME_MEMBERS = ("appid", "playtime_forever")
-_PLAIN_INVENTORY = rf'\A\{{"\w++": ?({strict_json.FLAT_LIST})\}}\z'
-
-
-def _flat_games(text: Column) -> Column:
-    return F.arrays_zip(*(strict_json.flat_list_integers(text, name).alias(name) for name in _GAME_MEMBERS))
-
-
-def _parsed_games(value: Column) -> Column:
-    entries = F.try_variant_get(value, "$", GAMES_TYPE.replace("bigint", "variant"))
-    return F.transform(
-        entries, lambda entry: F.struct(*(strict_json.integer(entry[name]).alias(name) for name in _GAME_MEMBERS))
-    )
+# What follows a member's name when its value is plainly a 64-bit integer or null.
+_PLAIN_INTEGER = r": ?(?:-?[0-9]{1,18}+|null)[,}]"
 
 
-def game_entries(text: Column) -> Column:
-    """A well-formed JSON list of games as GAMES_TYPE, with null for whatever is not an integer."""
-    is_flat = matches(text, strict_json.FLAT_LIST)
-    return F.when(is_flat, _flat_games(text)).otherwise(_parsed_games(F.try_parse_json(text)))
+def read_games(text: Column, schema: str) -> Column:
+    """Strictly read a document whose `schema` has no scalars but those of GAMES_TYPE.
 
-
-def _split(lines: DataFrame, text: Column) -> DataFrame:
-    """Add the `key` and `value` of `text`, and a `reason` if it is not a one-key object."""
-    parsed = evaluate_once(lines, document=strict_json.parse(text))
-    parsed = evaluate_once(parsed, entries=F.map_entries(strict_json.members(F.col("document"))))
-    unreadable = F.when(trim_white_space(text) == "", "blank").otherwise("malformed")
-    reason = (
-        F.when(F.col("document").isNull(), unreadable)
-        .when(F.is_variant_null("document"), "null_line")
-        .when(~F.size("entries").eqNullSafe(1), "not_single_key")
+    Games are the bulk of a crawl. Where the text shows that a cast has nothing to convert, which is nearly
+    everywhere, the check of each value's type is skipped.
+    """
+    doubtful = text.contains("\\")
+    for member in ("appid", "playtime_forever"):
+        doubtful |= text.rlike(f'"{member}"(?!{_PLAIN_INTEGER})')
+    return F.when(doubtful, strict_json.read(text, schema)).otherwise(strict_json.parse(text, schema))
+
+
+def _split(lines: DataFrame, document: Column) -> DataFrame:
+    """Add the `key` and `value` of each line's `document`, a map, and a `reason` unless it has one entry."""
+    line, entry = F.col("raw_line"), F.get("entries", 0)
+    fault = (
+        F.when(trim_white_space(line) == "", "blank")
+        .when(strict_json.parse(line).isNull(), "malformed")
+        .when(trim_white_space(line) == "null", "null_line")
+        .otherwise("not_single_key")
     )
-    entry = F.get("entries", 0)
+    reason = F.when(~F.array_size("entries").eqNullSafe(1), fault)
+    parsed = evaluate_once(lines, entries=F.map_entries(document))
     return parsed.withColumns({"reason": reason, "key": entry["key"], "value": entry["value"]})
 
 
-def _finish(lines: DataFrame, checked: DataFrame, reason: Column, *content: Column | str) -> DataFrame:
+def _finish(lines: DataFrame, checked: DataFrame, further_reason: Column, *content: str) -> DataFrame:
     kept = [name for name in lines.columns if name != "raw_line"]
-    return evaluate_once(checked, verdict=reason).select(
+    return evaluate_once(checked, verdict=F.coalesce("reason", further_reason)).select(
         *kept,
         *content,
         F.col("verdict").alias("reason"),
@@ -60,50 +57,38 @@ def _finish(lines: DataFrame, checked: DataFrame, reason: Column, *content: Colu
 
 
 def check_inventories(lines: DataFrame) -> DataFrame:
-    """Lines {user id: [game, ...]} as user_id and games; games is null for a private profile.
+    """Lines {user id: [game, ...]} as user_id and games; games is null for a private profile."""
+    line = F.col("raw_line")
+    checked = _split(lines, read_games(line, f"map<string,{GAMES_TYPE}>"))
+    is_library = F.col("games").isNotNull() | line.rlike(r"null\s*\}\s*\z")
+    reason = F.when(F.col("user_id") == "", "bad_key").when(~is_library, "bad_value")
+    return _finish(lines, checked.withColumnsRenamed({"key": "user_id", "value": "games"}), reason, "user_id", "games")
+
 
-    This is the largest landing, and nearly all of its lines have one plain shape that a pattern can vouch for.
-    Only the others are parsed and taken apart value by value.
+def check_details(lines: DataFrame, members: Mapping[str, str] | None = None) -> DataFrame:
+    """Lines {requested id: {success, data}} as requested_id, success, steam_appid and data.
+
+    `members` gives the names and types of what is to be read from `data` besides its id.
     """
-    line, value, is_plain = F.col("raw_line"), F.col("value"), F.col("flat_list") != ""
-    matched = evaluate_once(lines, flat_list=F.regexp_extract(line, _PLAIN_INVENTORY, 1))
-    checked = evaluate_once(
-        _split(matched, F.when(~is_plain, line)),
-        user_id=F.when(is_plain, F.substr(F.substring_index(line, '"', 2), F.lit(3))).otherwise(F.col("key")),
-        games=F.when(is_plain, _flat_games(F.col("flat_list"))).otherwise(_parsed_games(value)),
-    )
-    is_library = strict_json.is_list(value) | F.is_variant_null(value)
-    reason = F.coalesce("reason", F.when(F.col("key") == "", "bad_key").when(~is_library, "bad_value"))
-    return _finish(lines, checked, F.when(~is_plain, reason), "user_id", "games")
-
-
-def check_details(lines: DataFrame) -> DataFrame:
-    """Lines {requested id: {success, data}} as requested_id, success, steam_appid and the variant data."""
-    value = F.col("value")
-    checked = evaluate_once(
-        _split(lines, F.col("raw_line")),
-        requested_id=numeric_id(F.col("key")),
-        success=strict_json.boolean(value, "$.success").eqNullSafe(True),
-        steam_appid=strict_json.integer(value, "$.data.steam_appid"),
-    )
-    reason = F.coalesce(
-        "reason",
+    fields = ",".join(f"{name}:{sql_type}" for name, sql_type in {"steam_appid": "bigint", **(members or {})}.items())
+    document = strict_json.read(F.col("raw_line"), f"map<string,struct<success:boolean,data:struct<{fields}>>>")
+    content = {
+        "requested_id": numeric_id(F.col("key")),
+        "success": F.col("value.success").eqNullSafe(True),
+        "steam_appid": F.col("value.data.steam_appid"),
+        "data": F.col("value.data"),
+    }
+    reason = (
         F.when(F.col("requested_id").isNull(), "bad_key")
-        .when(~strict_json.is_object(value), "bad_value")
-        .when(F.col("success") & F.col("steam_appid").isNull(), "no_app_id"),
+        .when(F.col("value").isNull(), "bad_value")
+        .when(F.col("success") & F.col("steam_appid").isNull(), "no_app_id")
     )
-    data = strict_json.member(value, "$.data").alias("data")
-    return _finish(lines, checked, reason, "requested_id", "success", "steam_appid", data)
+    return _finish(lines, _split(lines, document).withColumns(content), reason, *content)
 
 
 def check_pages(lines: DataFrame) -> DataFrame:
     """Lines {app id: page} as steam_appid and html."""
-    checked = evaluate_once(
-        _split(lines, F.col("raw_line")),
-        steam_appid=numeric_id(F.col("key")),
-        html=strict_json.string(F.col("value")),
-    )
-    reason = F.coalesce(
-        "reason", F.when(F.col("steam_appid").isNull(), "bad_key").when(F.col("html").isNull(), "bad_value")
-    )
-    return _finish(lines, checked, reason, "steam_appid", "html")
+    document = strict_json.read(F.col("raw_line"), "map<string,string>")
+    content = {"steam_appid": numeric_id(F.col("key")), "html": F.col("value")}
+    reason = F.when(F.col("steam_appid").isNull(), "bad_key").when(F.col("html").isNull(), "bad_value")
+    return _finish(lines, _split(lines, document).withColumns(content), reason, *content)

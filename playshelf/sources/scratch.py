@@ -4,15 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from playshelf.session import concurrently
 from playshelf.sources import filesystem
 
-# The folders of the temporary_scratch blocks that are open, innermost last.
-_open_blocks: list[str] = []
+# The folder of the innermost temporary_scratch block that the calling thread is in.
+_open_block: ContextVar[str | None] = ContextVar("open_block", default=None)
 
 
 @cache
@@ -34,8 +36,8 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path that nothing has used yet, under playshelf/<application id> in the shared folder."""
     unique = f"{name}-{uuid.uuid4().hex}"
-    if _open_blocks:
-        return filesystem.join(_open_blocks[-1], unique)
+    if block := _open_block.get():
+        return filesystem.join(block, unique)
     return filesystem.join(_shared_root(spark), "playshelf", spark.sparkContext.applicationId, unique)
 
 
@@ -48,16 +50,16 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     own_folder = scratch_folder(spark, "block")
     system, location = filesystem.locate(spark, own_folder)
     system.mkdirs(location)
-    _open_blocks.append(own_folder)
+    outer = _open_block.set(own_folder)
     try:
         yield
     finally:
-        _open_blocks.remove(own_folder)
+        _open_block.reset(outer)
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and continue from a written copy.
+def materialize(rows: DataFrame, **read_as: T.DataType) -> DataFrame:
+    """Compute `rows` now and continue from a written copy, in which columns may be `read_as` another type.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the copy has a true
     size, so Spark broadcasts it only if it really is small, and later steps read just the columns they need.
@@ -65,7 +67,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    columns = [T.StructField(column.name, read_as.get(column.name, column.dataType)) for column in rows.schema]
+    return spark.read.schema(T.StructType(columns)).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

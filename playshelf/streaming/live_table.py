@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playshelf.session import prepare
 from playshelf.sources import filesystem
 from playshelf.sources.quarantine import Quarantine
+from playshelf.sources.scratch import temporary_scratch
 from playshelf.sources.tables import KeyedTable
 
 
@@ -52,7 +53,8 @@ class LiveTable:
             # The table has this batch, but Spark saves its own state only if the rows are computed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.apply(rows, str(batch_id))
+            with temporary_scratch(self.spark):
+                self.apply(rows, str(batch_id))
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start a batch `every` so often, such as '1 minute'; by default, stop when the input is used up."""

@@ -1,6 +1,6 @@
 """Totals kept current from the stream of playtime readings.
 
-Both jobs remember one value per user and app in a side table. A batch is compared with what that table held
+Both jobs remember one row per user and app in a side table. A batch is compared with what that table held
 before it, and only the differences are added to the totals.
 """
 
@@ -24,24 +24,27 @@ class DailyPlayers(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.first_days = self.open_table("first_days", "user_id string, appid bigint, day date", _PAIR)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return played_readings(stream).select(*_PAIR, utc_day("read_at").alias("day")).dropDuplicates()
+        self.visits = self.open_table("visits", "user_id string, appid bigint, days array<date>", _PAIR)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        visits = materialize(rows)
-        earliest = visits.groupBy(*_PAIR).agg(F.min("day").alias("day"))
-        known = self.first_days.read(only=earliest, before=batch).withColumnRenamed("day", "known_day")
-        is_new = F.col("known_day").isNull()
-        moved = materialize(earliest.join(known, [*_PAIR], "left").where(is_new | (F.col("day") < F.col("known_day"))))
+        seen = materialize(played_readings(rows).groupBy(*_PAIR).agg(F.collect_set(utc_day("read_at")).alias("seen")))
+        stored = self.visits.read(only=seen, before=batch)
+        known = F.coalesce("days", F.array())
+        pairs = seen.join(stored, [*_PAIR], "left").select(
+            *_PAIR,
+            F.array_union(known, "seen").alias("days"),
+            F.array_except("seen", known).alias("new_days"),
+            F.array_min(known).alias("former_first_day"),
+        )
+        changed = materialize(pairs.where(F.size("new_days") > 0))
+        # Each changed pair takes its first day back and claims it anew; where it did not move, the two cancel.
         differences = (
-            visits.select("day", "appid", F.lit(1).alias("players"), F.lit(0).alias("new_players"))
-            .union(moved.select("day", "appid", F.lit(0), F.lit(1)))
-            .union(moved.where(~is_new).select("known_day", "appid", F.lit(0), F.lit(-1)))
+            changed.select(F.explode("new_days"), "appid", F.lit(1), F.lit(0))
+            .union(changed.select(F.array_min("days"), "appid", F.lit(0), F.lit(1)))
+            .union(changed.select("former_first_day", "appid", F.lit(0), F.lit(-1)).dropna())
         )
-        self.first_days.upsert(moved, batch)
-        self.table.merge(differences, self._combine, batch)
+        self.visits.upsert(changed, batch)
+        self.table.merge(differences.toDF("day", "appid", "players", "new_players"), self._combine, batch)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

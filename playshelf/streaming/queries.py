@@ -6,7 +6,7 @@ Tables and checkpoints live in the folder `output`. Run again on it, a job reads
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.sources import filesystem
-from playshelf.sources.archive import stream_table
+from playshelf.sources.archive import stream_documents, stream_table
 from playshelf.sources.scratch import materialize, scratch_folder
 from playshelf.streaming.fetches import FetchHealth, FetchOutcomes
 from playshelf.streaming.landings import AppTable, MasterTable, UserLibraries
@@ -22,19 +22,19 @@ def _folder(spark: SparkSession, output: str | None, name: str) -> str:
 def stream_user_libraries(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Each user's profile state and training inventory."""
     job = UserLibraries(spark, _folder(spark, output, "user_libraries"))
-    return job.catch_up(stream_table(spark, archive, "inventory_lines"))
+    return job.catch_up(stream_documents(spark, archive, "inventory_lines"))
 
 
 def stream_app_table(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """The app table, upserted as details arrive."""
     job = AppTable(spark, _folder(spark, output, "live_apps"))
-    return job.catch_up(stream_table(spark, archive, "detail_lines"))
+    return job.catch_up(stream_documents(spark, archive, "detail_lines"))
 
 
 def stream_master_table(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Apps joined with their tags, from two independent streams."""
     job = MasterTable(spark, _folder(spark, output, "live_master"))
-    return job.catch_up(stream_table(spark, archive, "detail_lines"), stream_table(spark, archive, "page_lines"))
+    return job.catch_up(*(stream_documents(spark, archive, name) for name in ("detail_lines", "page_lines")))
 
 
 def stream_fetch_outcomes(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
@@ -66,4 +66,4 @@ def stream_recommendations(
 ) -> DataFrame:
     """Ten games for each fresh inventory response, from fixed app vectors."""
     job = FreshLists(spark, _folder(spark, output, "fresh_lists"), Views(spark, archive).playtime_model(model))
-    return job.catch_up(stream_table(spark, archive, "inventory_responses"))
+    return job.catch_up(stream_documents(spark, archive, "inventory_responses"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.crawl.responses import deciding_responses, screen_responses
+from playshelf.crawl.responses import deciding_responses, responses_with_games
 from playshelf.players.inventories import ratings_of
 from playshelf.recommend.model import FactorModel
 from playshelf.recommend.serving import recommend
@@ -28,7 +28,7 @@ class FreshLists(LiveTable):
         self.k = k
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        responses = deciding_responses(screen_responses(rows, "games", self.quarantine(batch)))
+        responses = deciding_responses(responses_with_games(rows, self.quarantine(batch)))
         users = materialize(self.model.fold_in(ratings_of(responses)))
         ranked = recommend(FactorModel(users, self.model.apps, self.model.training), self.k)
         picks = F.sort_array(F.collect_list(F.struct("rank", "appid", "score"))).alias("picks")
