@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playshelf.catalog.apps import APP_COLUMNS
 from playshelf.functions.literals import array_literal
 from playshelf.functions.reuse import evaluate_once
+from playshelf.session import task_count
 from playshelf.sources.csv_files import read_csv
 
 
@@ -45,7 +46,9 @@ class TagColumns:
         kept = [name for name in rows.columns if name != "tags"]
         positions = F.transform("tags", lambda tag: F.array_position(self._vocabulary(), tag).cast("int") - 1)
         cells = (f"if(array_contains(positions, {i}), 1, null)" for i in range(len(self.tags)))
-        return rows.withColumn("positions", positions).selectExpr(*kept, *cells).toDF(*kept, *self.names)
+        # The compact rows are so small that Spark would leave the wide work to very few tasks.
+        spread = rows.repartition(task_count(rows.sparkSession), "steam_appid")
+        return spread.withColumn("positions", positions).selectExpr(*kept, *cells).toDF(*kept, *self.names)
 
     def read(self, spark: SparkSession, path: str, leading: Sequence[str]) -> DataFrame:
         """A written wide table in compact form: its `leading` columns as text, `tags` and `empty_cells`."""

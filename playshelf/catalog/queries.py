@@ -28,7 +28,8 @@ def app_csv_load(spark: SparkSession, archive: str, output: str | None = None) -
     """Append the old CSV exports to the stored app table, which is created if absent."""
     run = Run.open(spark, output)
     table = store.open_app_table(spark, run.table_path(run.settings.stored_table))
-    table.append(store.read_app_csv(spark, restore_csv_files(spark, archive), run.quarantine), load=run.identity)
+    apps = store.read_app_csv(spark, restore_csv_files(spark, archive), run.quarantine, line_end=None)
+    table.append(apps, load=run.identity)
     return table.read()
 
 

@@ -48,7 +48,8 @@ def similar_by_tags(tags: DataFrame, k: int = 10, min_jaccard: float = 0.5, chea
     for band_length in _band_lengths(signed, min_jaccard, cheap_bucket):
         seekers = signed.join(bars.where(F.col("bar") < settled_from), "set_id")
         pairs = minhash.candidate_pairs(seekers, signed, band_length, F.col("a.set_id") != F.col("b.set_id"))
-        described = pairs.join(sets.drop("members"), "set_id").join(sets.toDF("other_id", "other", "members"), "other_id")
+        with_own_tags = pairs.join(sets.drop("members"), "set_id")
+        described = with_own_tags.join(sets.toDF("other_id", "other", "members"), "other_id")
         shared = F.size(F.array_intersect("tags", "other"))
         verified = described.withColumn("jaccard", shared / (F.size("tags") + F.size("other") - shared))
         found = verified.where(F.col("jaccard") >= min_jaccard).select("set_id", F.explode("members"), "jaccard")

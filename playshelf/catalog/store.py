@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playshelf.catalog.apps import APP_COLUMNS, APP_SCHEMA, APP_TYPES, has_unreadable_date
 from playshelf.functions.text import blank_to_null
 from playshelf.operators.ranking import latest
-from playshelf.sources.csv_files import BAD_RECORD, read_csv
+from playshelf.sources.csv_files import BAD_RECORD, LINE_END, read_csv
 from playshelf.sources.quarantine import Quarantine
 from playshelf.sources.scratch import materialize
 from playshelf.sources.tables import AppendTable, KeyedTable
@@ -36,9 +36,9 @@ def type_app_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumns({name: _typed_cell(name, sql_type) for name, sql_type in APP_TYPES.items()})
 
 
-def read_app_csv(spark: SparkSession, path: str, quarantine: Quarantine) -> DataFrame:
+def read_app_csv(spark: SparkSession, path: str, quarantine: Quarantine, line_end: str | None = LINE_END) -> DataFrame:
     """The typed rows of exported app tables. Records without exactly eleven cells go to the quarantine."""
-    records = type_app_cells(read_csv(spark, path, APP_COLUMNS)).select(
+    records = type_app_cells(read_csv(spark, path, APP_COLUMNS, line_end)).select(
         *APP_COLUMNS,
         F.col("_metadata.file_path").alias("file"),
         F.when(F.col(BAD_RECORD).isNotNull(), "wrong_field_count").alias("reason"),

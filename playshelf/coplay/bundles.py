@@ -83,6 +83,5 @@ def frequent_sets(
     members = reduce(DataFrame.union, levels).withColumn("appid", F.explode("appids")).join(overlaps.games, "appid")
     sets = members.groupBy("appids", "users").agg(F.product(F.col("players") / players).alias("by_chance"))
     support = F.col("users") / players
-    return sets.select(
-        F.sort_array("appids").alias("appids"), "users", support.alias("support"), (support / F.col("by_chance")).alias("lift")
-    )
+    lift = support / F.col("by_chance")
+    return sets.select(F.sort_array("appids").alias("appids"), "users", support.alias("support"), lift.alias("lift"))

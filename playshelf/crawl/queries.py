@@ -9,7 +9,7 @@ from playshelf.crawl import landing
 from playshelf.crawl.attempts import audit_rate_limit
 from playshelf.crawl.directory import newest_entries, screen_pieces
 from playshelf.crawl.ids import count_listings, read_user_ids
-from playshelf.crawl.validation import count_runs, summarise_inventories, validate_landings
+from playshelf.crawl.validation import count_runs, count_verdicts, judge_lines, set_aside, summarise_inventories
 from playshelf.crawl.worklists import missing_fetches, users_due
 from playshelf.run import Run
 from playshelf.settings import Settings
@@ -77,9 +77,11 @@ def user_recrawl_worklist(spark: SparkSession, archive: str, output: str | None
 
 
 def landing_quarantine(spark: SparkSession, archive: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Set the bad lines of all three landings aside, each with its reason. When `strict`, any of them fails it."""
+    """Set the bad lines of the three landings aside and account for all lines. When `strict`, a bad one fails it."""
     run = Run.open(spark, output, Settings(strict=strict))
-    return validate_landings(_landings(Views(spark, archive)), run.quarantine)
+    judged = judge_lines(_landings(Views(spark, archive)))
+    run.output("line_counts", count_verdicts(judged).write.json)
+    return set_aside(judged, run.quarantine)
 
 
 def landing_run_counters(spark: SparkSession, archive: str) -> DataFrame:

@@ -19,12 +19,28 @@ _LANDINGS = {
 }
 
 
-def validate_landings(landings: Mapping[str, DataFrame], quarantine: Quarantine) -> DataFrame:
-    """Quarantine the bad lines of landings given by source; return (source, line_id, reason, raw_line)."""
-    spark = next(iter(landings.values())).sparkSession
-    checks = (partial(quarantine.keep, _LANDINGS[source][0](lines), source) for source, lines in landings.items())
-    concurrently(spark, *checks)
-    return spark.read.parquet(*map(quarantine.path, landings))
+def judge_lines(landings: Mapping[str, DataFrame]) -> DataFrame:
+    """(source, line_id, reason, raw_line) for every line of landings given by source, computed once."""
+
+    def verdicts(source: str) -> DataFrame:
+        check, _ = _LANDINGS[source]
+        return check(landings[source]).select(F.lit(source).alias("source"), "line_id", "reason", "raw_line")
+
+    return materialize(reduce(DataFrame.union, map(verdicts, landings)))
+
+
+def count_verdicts(judged: DataFrame) -> DataFrame:
+    """(source, verdict, lines): how many lines were 'accepted', and how many set aside for each reason."""
+    verdict = F.coalesce("reason", F.lit("accepted")).alias("verdict")
+    return judged.groupBy("source", verdict).agg(F.count("*").alias("lines"))
+
+
+def set_aside(judged: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """Store the bad lines of each landing in the quarantine, and return them from there."""
+    spark = judged.sparkSession
+    by_source = {source: judged.where(F.col("source") == source) for source in _LANDINGS}
+    concurrently(spark, *(partial(quarantine.keep, lines, source) for source, lines in by_source.items()))
+    return spark.read.schema(judged.schema).parquet(*map(quarantine.path, by_source))
 
 
 def count_runs(landings: Mapping[str, DataFrame]) -> DataFrame:

@@ -24,5 +24,6 @@ def _inputs(name: str) -> dict[str, list[str]]:
 
 def definition(name: str) -> str:
     """The statement of that name as one query that needs only the archive's tables."""
-    steps = (f"{step} AS MATERIALIZED (\n{_statements()[step]})" for step in TopologicalSorter(_inputs(name)).static_order())
+    order = TopologicalSorter(_inputs(name)).static_order()
+    steps = (f"{step} AS MATERIALIZED (\n{_statements()[step]})" for step in order)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -33,7 +33,8 @@ def _move(edges: DataFrame, nodes: DataFrame, penalty: float, turn: int) -> Data
     wishes = ties.join(volumes, "option").join(nodes, "src").groupBy("src", "label", "degree").agg(best)
     order = F.lit(turn // 2)
     allowed = (F.xxhash64(order, "best") < F.xxhash64(order, "label")) == (turn % 2 == 0)
-    return materialize(wishes.select("src", F.when(allowed, F.col("best")).otherwise(F.col("label")).alias("label"), "degree"))
+    label = F.when(allowed, F.col("best")).otherwise(F.col("label"))
+    return materialize(wishes.select("src", label.alias("label"), "degree"))
 
 
 def _modularity_of_singletons(edges: DataFrame, resolution: float) -> tuple[DataFrame, float, float]:

@@ -17,6 +17,8 @@ from playshelf.sources.lines import read_lines
 from playshelf.sources.scratch import materialize
 from playshelf.sources.tables import AppendTable
 
+EXPORTS = ("app_table", "tag_matrix", "master_table")
+
 
 def read_apps(run: Run, details: str) -> DataFrame:
     """The app table of the details landing at that path."""
@@ -53,7 +55,7 @@ def _copy_to_database(run: Run) -> None:
 
 def build_catalog(run: Run, details: str, pages: str) -> None:
     """The stages 'app_table', 'tag_matrix', 'master_table', 'stored_table' and, if configured, 'database'."""
-    if not run.finished("app_table", "tag_matrix", "master_table"):
+    if not run.finished(*EXPORTS):
         apps, lists = concurrently(run.spark, partial(read_apps, run, details), partial(read_tag_lists, run, pages))
         columns = TagColumns.of(lists)
         concurrently(

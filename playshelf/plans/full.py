@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.catalog.apps import APP_COLUMNS, by_appid
 from playshelf.catalog.store import type_app_cells
-from playshelf.plans.catalog import build_catalog, stored_table
+from playshelf.plans.catalog import EXPORTS, build_catalog, stored_table
 from playshelf.plans.crawl import CrawlInputs, land_apps, land_users
 from playshelf.plans.recommend import build_recommendations, read_scores
 from playshelf.run import Run
@@ -60,9 +60,10 @@ def named_recommendations(run: Run) -> DataFrame:
 
 def count_outputs(run: Run) -> DataFrame:
     """(output, records), counted from what a finished run has stored."""
+    line_files = ("inventories", "details", "pages", "recommendations")
     stored = {
-        **{name: read_lines(run.spark, run.path(name)) for name in ("inventories", "details", "pages", "recommendations")},
-        **{name: read_csv(run.spark, run.path(name), ["steam_appid"]) for name in ("app_table", "tag_matrix", "master_table")},
+        **{name: read_lines(run.spark, run.path(name)) for name in line_files},
+        **{name: read_csv(run.spark, run.path(name), ["steam_appid"]) for name in EXPORTS},
         "stored_table": stored_table(run).read(),
     }
     counts = (rows.select(F.lit(name).alias("output"), F.count("*").alias("records")) for name, rows in stored.items())

@@ -21,7 +21,7 @@ def _similar_libraries(holdings: DataFrame, libraries: DataFrame, min_jaccard: f
     in_both = candidates.join(items, "set_id").join(items.toDF("other_id", "other_size", "item"), ["other_id", "item"])
     counted = in_both.groupBy("set_id", "other_id", "size", "other_size").agg(F.count("*").alias("shared"))
     jaccard = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    return counted.select("set_id", "other_id", "shared", jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
+    return counted.where(jaccard >= min_jaccard).select("set_id", "other_id", "shared", jaccard.alias("jaccard"))
 
 
 def lookalike_users(holdings: DataFrame, min_jaccard: float = 0.8, min_apps: int = 10) -> DataFrame:

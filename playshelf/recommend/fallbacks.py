@@ -24,7 +24,8 @@ def most_played(users: DataFrame, ratings: DataFrame, owned: DataFrame, k: int =
 
 def for_cold_users(ids: DataFrame, ratings: DataFrame, owned: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The most played apps for the listed users without a rating: private, idle or never landed."""
-    return most_played(ids.distinct().join(ratings.select("user_id").distinct(), "user_id", "left_anti"), ratings, owned, k)
+    cold = ids.distinct().join(ratings.select("user_id").distinct(), "user_id", "left_anti")
+    return most_played(cold, ratings, owned, k)
 
 
 def by_favourite_tag(holdings: DataFrame, tags: DataFrame, apps: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

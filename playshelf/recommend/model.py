@@ -21,11 +21,11 @@ from playshelf.sources.tables import AppendTable
 
 _USER_SCHEMA = "user_id string, ratings bigint, factors array<double>"
 _APP_SCHEMA = "appid bigint, ratings bigint, factors array<double>"
-_MIN_BLOCKS = 4
-_RATINGS_PER_BLOCK = 1_000_000
 
 # Spark ML keeps all ratings of one user or app in one task, which is safe up to about this many.
 HOT_KEY_RATINGS = 10_000_000
+# It also gives each task a buffer for every two blocks, which limits the number of blocks.
+_MAX_BLOCKS = 1000
 
 logger = logging.getLogger(__name__)
 
@@ -100,6 +100,11 @@ def both_sides(users: DataFrame, apps: DataFrame) -> DataFrame:
     return labelled("user", users).union(labelled("app", apps))
 
 
+def _block_count(ratings: int) -> int:
+    """Blocks of a million ratings, or smaller ones while that would leave too few to share among the cores."""
+    return max(4, min(ceil(ratings / 100_000), 32), ceil(ratings / 1_000_000))
+
+
 class RatingMatrix:
     """Ratings made ready for training, once for any number of models.
 
@@ -114,7 +119,10 @@ class RatingMatrix:
         keys = self.users.select("ratings", "user").union(self.apps.select("ratings", "item"))
         twice_all, hottest, top_number = keys.select(F.sum("ratings"), F.max("ratings"), F.max("user")).first()
         self.count = (twice_all or 0) // 2
-        self.fits_spark_ml = self.count > 0 and hottest <= hot_key_ratings and top_number < 2**31
+        self.blocks = _block_count(self.count)
+        self.fits_spark_ml = (
+            self.count > 0 and self.blocks <= _MAX_BLOCKS and hottest <= hot_key_ratings and top_number < 2**31
+        )
 
     def _numbered(self, key: str, number: str) -> DataFrame:
         return compact_index(self.ratings.groupBy(key).agg(F.count("*").alias("ratings")), key, number)
@@ -122,12 +130,12 @@ class RatingMatrix:
     def fit(self, training: Training = Training()) -> FactorModel:
         """Alternating least squares, with the users solved last.
 
-        Spark ML does the work unless one key is too hot for it, there are more keys than its 32-bit ids can
-        number, or an absurd rating makes its equations singular. The same loss is then minimised by joins and
+        Spark ML does the work unless one key is too hot for it, the input outgrows its blocks or its 32-bit
+        ids, or an absurd rating makes its equations singular. The same loss is then minimised by joins and
         partial sums, which have none of these limits.
         """
         if self.count == 0:
-            no_factors = F.array().cast("array<double>").alias("factors")
+            no_factors = F.lit(None).cast("array<double>").alias("factors")
             users, apps = (keys.select(keys.columns[0], "ratings", no_factors) for keys in (self.users, self.apps))
             return FactorModel(users, apps, training)
         if self.fits_spark_ml:
@@ -140,7 +148,6 @@ class RatingMatrix:
         return FactorModel(*alternate(self.ratings, training), training)
 
     def _fit_with_spark_ml(self, training: Training) -> list[DataFrame]:
-        blocks = max(_MIN_BLOCKS, ceil(self.count / _RATINGS_PER_BLOCK))
         numbered = (
             self.ratings.join(self.users, "user_id")
             .join(self.apps, "appid")
@@ -152,14 +159,15 @@ class RatingMatrix:
             regParam=training.regularisation,
             implicitPrefs=training.confidence is not None,
             alpha=training.confidence or 0.0,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numUserBlocks=self.blocks,
+            numItemBlocks=self.blocks,
             seed=training.seed,
-        ).fit(numbered.repartitionById(blocks, "user").sortWithinPartitions(numbered.columns))
+        ).fit(numbered.repartitionById(self.blocks, "user").sortWithinPartitions(numbered.columns))
 
         def with_factors(keys: DataFrame, factors: DataFrame) -> DataFrame:
             key, _, number = keys.columns
             typed = factors.select(F.col("id").alias(number), F.col("features").cast("array<double>").alias("factors"))
             return keys.join(typed, number).select(key, "ratings", "factors")
 
-        return materialize_all(with_factors(self.users, fitted.userFactors), with_factors(self.apps, fitted.itemFactors))
+        users, apps = with_factors(self.users, fitted.userFactors), with_factors(self.apps, fitted.itemFactors)
+        return materialize_all(users, apps)

@@ -30,6 +30,7 @@ OUTPUT_NAMES = {
     "holdout_errors": "holdout_errors_[timestamp].jsonl",
     "player_sketches": "player_sketches_[timestamp].parquet",
     "segment_centres": "segment_centres_[timestamp].parquet",
+    "line_counts": "line_counts_[timestamp].jsonl",
     "quarantine": "quarantine_[timestamp]",
     "progress": "progress_[timestamp]",
 }

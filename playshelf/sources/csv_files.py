@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from playshelf.session import prepare
 
 BAD_RECORD = "bad_record"
+LINE_END = "\n"
 
 # Spark's defaults escape with a backslash and trim white space, which would both change values.
 _DIALECT = {
@@ -21,15 +22,18 @@ _SPARE_COLUMNS = 20_480
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with the header."""
-    rows.write.options(**_DIALECT, emptyValue="", maxColumns=len(rows.columns) + _SPARE_COLUMNS).csv(path)
+    writer = rows.write.options(**_DIALECT, maxColumns=len(rows.columns) + _SPARE_COLUMNS)
+    writer.csv(path, emptyValue="", lineSep=LINE_END)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str], line_end: str | None = LINE_END) -> DataFrame:
     """Read cells as text, by position. A record with another number of cells has its text in BAD_RECORD.
 
-    Spark counts a record's cells only when all of them are read, so materialize the result before looking
-    at BAD_RECORD on its own.
+    Without a `line_end`, the first line break of each file says how its records end. Spark counts a record's
+    cells only when all of them are read, so materialize the result before looking at BAD_RECORD on its own.
     """
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*columns, BAD_RECORD)])
     reader = prepare(spark).read.schema(schema).options(**_DIALECT, maxColumns=len(columns) + _SPARE_COLUMNS)
-    return reader.csv(path, multiLine=True, columnNameOfCorruptRecord=BAD_RECORD)
+    # Left at its default, NUL, this option makes the parser drop that character before a quote.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
+    return reader.csv(path, multiLine=True, lineSep=line_end, columnNameOfCorruptRecord=BAD_RECORD)

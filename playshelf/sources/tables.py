@@ -103,6 +103,11 @@ class KeyedTable(_ParquetTable):
         """The names of the batches applied so far, oldest first. They are the table's record of progress."""
         return [version.batch for version in self._versions()]
 
+    def superseded(self) -> list[str]:
+        """The folders that the current rows no longer depend on, for whoever manages retention."""
+        current = self._current()
+        return [filesystem.join(self.path, version.name) for version in self._versions() if version not in current]
+
     def read(self, only: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows, optionally for `only` the keys in that frame, or as they were `before` a batch."""
 

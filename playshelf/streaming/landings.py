@@ -64,7 +64,9 @@ class MasterTable(LiveTable):
     time. Here both streams feed one aggregation, whose state is a single row per app.
     """
 
-    schema = "steam_appid bigint, name string, type string, initial_price double, tags array<string>, tagged_at timestamp"
+    schema = (
+        "steam_appid bigint, name string, type string, initial_price double, tags array<string>, tagged_at timestamp"
+    )
     keys = ("steam_appid",)
 
     def transform(self, detail_lines: DataFrame, page_lines: DataFrame) -> DataFrame:

@@ -83,5 +83,7 @@ class TagPlaytime(LiveTable):
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("tag").agg(
-            F.sum("plays").alias("plays"), F.sum("minutes").alias("minutes"), F.max("last_read_at").alias("last_read_at")
+            F.sum("plays").alias("plays"),
+            F.sum("minutes").alias("minutes"),
+            F.max("last_read_at").alias("last_read_at"),
         )

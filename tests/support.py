@@ -1,8 +1,10 @@
 """Helpers shared by the tests. All users, apps and pages that the tests build are made up."""
 
+import csv
 import json
 import math
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +46,45 @@ def write_table(path: Path, name: str, rows) -> None:
     pq.write_table(arrow_table(rows, SCHEMAS[name]), path)
 
 
+def write_archive(folder: Path, **tables) -> str:
+    """An archive with the given rows; its other tables are empty."""
+    for name in SCHEMAS:
+        write_table(folder / "archive" / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder / "archive")
+
+
+def text_of(folder: Path) -> str:
+    """The files that Spark wrote to the folder, joined in name order."""
+    return "".join(path.read_text(encoding="utf-8") for path in sorted(folder.glob("part-*")))
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """A written CSV export as another tool reads it."""
+    rows = []
+    for path in folder.glob("part-*"):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+@contextmanager
+def spark_setting(spark: SparkSession, key: str, value: str):
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+        if previous is not None:
+            spark.conf.set(key, previous)
+
+
+def evaluate(spark: SparkSession, function, texts) -> list:
+    """What a column function makes of each text."""
+    rows = frame(spark, enumerate(texts), "number int, text string")
+    return [value for _, value in sorted(tuples(rows.select("number", function(F.col("text")).alias("value"))))]
+
+
 def landing(spark: SparkSession, *lines: str) -> DataFrame:
     """Lines numbered from 0 and landed a day apart."""
     return table(spark, "inventory_lines", [(number, at(days=number), line) for number, line in enumerate(lines)])

@@ -163,7 +163,8 @@ def test_test_scores_do_not_reach_the_critic_model(spark, archive):
     views = Views(spark, archive)
     master = master_rows(views.apps(), tag_lists(views.tags()))
     changed = master.withColumn("score", F.when(is_held_out("steam_appid"), 1).otherwise(F.col("score")))
-    one, other = (dict(tuples(estimates.estimate_critic_scores(rows)["steam_appid", "predicted"])) for rows in (master, changed))
+    estimated = map(estimates.estimate_critic_scores, (master, changed))
+    one, other = (dict(tuples(rows.select("steam_appid", "predicted"))) for rows in estimated)
     assert one == pytest.approx(other)
 
 
@@ -189,7 +190,8 @@ def test_backtest_figures_and_quality(spark, large_archive, fortnight):
         gains = [1 / math.log2(rank + 2) for rank, app in enumerate(row["appids"]) if app in targets]
         ideal = sum(1 / math.log2(rank + 2) for rank in range(min(10, len(targets))))
         assert len(set(row["appids"]) - owned[row["user_id"]]) == 10
-        assert (row["targets"], row["hits"], row["ndcg"]) == pytest.approx((len(targets), len(gains), sum(gains) / ideal))
+        assert (row["targets"], row["hits"]) == (len(targets), len(gains))
+        assert row["ndcg"] == pytest.approx(sum(gains) / ideal)
     assert sum(row["hits"] for row in rows) >= 0.9 * sum(row["baseline_hits"] for row in rows)
 
 
@@ -220,20 +222,23 @@ def test_hybrid_lists_are_full_and_hold_nothing_owned(spark, archive):
 
 
 def test_diversifying_moves_another_kind_of_game_up(spark):
-    rows = [("u", 1, 0.9, "racer"), ("u", 2, 0.8, "racer"), ("u", 3, 0.7, "puzzler"), ("u", 4, 0.5, None), ("u", 5, 0.45, None)]
-    scored = frame(spark, rows, "user_id string, appid bigint, score double, main_tag string")
-    assert [entry["appid"] for entry in ranked_lists(hybrid.diversify(scored, 5, 0.5), "user_id")["u"]] == [1, 3, 4, 5, 2]
+    games = [(1, 0.9, "racer"), (2, 0.8, "racer"), (3, 0.7, "puzzler"), (4, 0.5, None), (5, 0.45, None)]
+    scored = frame(spark, games, "appid bigint, score double, main_tag string").withColumn("user_id", F.lit("u"))
+    entries = ranked_lists(hybrid.diversify(scored, 5, 0.5), "user_id")["u"]
+    assert [entry["appid"] for entry in entries] == [1, 3, 4, 5, 2]
 
 
 def test_communities_gather_games_with_similar_tags(spark, large_archive, plays, tags):
     rows = tuples(game_communities(spark, large_archive))
     assert {app: count for app, _, _, count in rows} == {app: count for _, app, _, count in plays}
     members = grouped((community, app) for app, community, _, _ in rows)
-    assert all(community == min(members[community]) and size == len(members[community]) for _, community, size, _ in rows)
+    for _, community, size, _ in rows:
+        assert (community, size) == (min(members[community]), len(members[community]))
 
     def mean_shared_tags(groups) -> float:
         tagged = [group & tags.keys() for group in groups]
-        shared = sum(math.comb(n, 2) for group in tagged for n in Counter(t for app in group for t in tags[app]).values())
+        counts = (Counter(tag for app in group for tag in tags[app]) for group in tagged)
+        shared = sum(math.comb(apps, 2) for count in counts for apps in count.values())
         return shared / sum(math.comb(len(group), 2) for group in tagged)
 
     assert mean_shared_tags(members.values()) >= 2 * mean_shared_tags([set().union(*members.values())])

@@ -241,7 +241,9 @@ def test_refresh_compares_two_publications(spark, archive, users, apps):
     for user, is_new, old, new, retained in rows:
         assert is_new == (old is None) == (user not in known)
         assert retained == len(set(old or []) & set(new))
-    lists = {user: [{"appid": app, "score": round(users[user] @ apps[app], 6)} for app in new] for user, _, _, new, _ in rows}
+    lists = {
+        user: [{"appid": app, "score": round(users[user] @ apps[app], 6)} for app in new] for user, _, _, new, _ in rows
+    }
     assert_best(lists, users, apps)
 
 
