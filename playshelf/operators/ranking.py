@@ -26,6 +26,18 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return top_k(rows, keys, [F.desc(order)], 1).drop("rank")
 
 
+def place_in_task() -> Column:
+    """How many rows the task has seen before this one: the lower 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % 2**33
+
+
+def rows_before(rows: DataFrame, part: Column) -> Column:
+    """How many of `rows` have a lower `part`, a small number from 0. One count per part is collected."""
+    sizes = dict(rows.groupBy(part).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return array_literal(starts, "bigint")[part]
+
+
 def _numbering_bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(key), _NUMBERING_BUCKETS).cast("int")
 
@@ -48,7 +60,4 @@ def dense_index(rows: DataFrame, key: str, name: str) -> DataFrame:
     Keys are numbered within fixed hash buckets and shifted by the sizes of the buckets before, so no task
     sees all of them. Only the bucket sizes are collected.
     """
-    sizes = dict(rows.groupBy(_numbering_bucket(key)).count().collect())
-    starts = accumulate((sizes.get(bucket, 0) for bucket in range(_NUMBERING_BUCKETS)), initial=0)
-    start = array_literal(starts, "bigint")[_numbering_bucket(key)]
-    return rows.withColumn(name, start + _place_in_bucket(key))
+    return rows.withColumn(name, rows_before(rows, _numbering_bucket(key)) + _place_in_bucket(key))

@@ -68,8 +68,9 @@ def weekly_player_sketches(readings: DataFrame, tags: DataFrame, precision: int
     Sketches of any weeks can be combined later without the readings. The default precision gives a standard
     error below 1% in about 8 KB.
     """
-    seen = played_readings(readings).select("user_id", "appid", utc_week("read_at").alias("week_start"))
-    by_app = seen.groupBy("appid", "week_start").agg(F.hll_sketch_agg("user_id", precision).alias("sketch"))
+    # A sketch ignores empty text, but not the hash of it.
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), precision).alias("sketch")
+    by_app = played_readings(readings).groupBy("appid", utc_week("read_at").alias("week_start")).agg(sketch)
     return per_tag(by_app, tags).groupBy("tag", "week_start").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.text import matches
+from playshelf.operators.ranking import place_in_task
 from playshelf.session import prepare
 from playshelf.sources import filesystem
 from playshelf.sources.lines import write_lines
@@ -121,7 +122,7 @@ def restore_csv_files(spark: SparkSession, archive: str) -> str:
     """
     path, text = scratch_folder(spark, "app_csv_files"), F.col("csv_text")
     exports = read_documents(spark, archive, "app_csv_files")
-    is_regular, opens_file = matches(text, _REGULAR_CSV), F.monotonically_increasing_id() % 2**33 == 0
+    is_regular, opens_file = matches(text, _REGULAR_CSV), place_in_task() == 0
     joined = F.when(opens_file, text).otherwise(F.substr(text, F.instr(text, "\n") + 1))
     exports.where(is_regular).select(joined).write.option("maxRecordsPerFile", 0).text(path)
     exports.where(~is_regular).select(text).write.option("maxRecordsPerFile", 1).mode("append").text(path)
