@@ -85,3 +85,20 @@ def frequent_sets(
     support = F.col("users") / players
     lift = support / F.col("by_chance")
     return sets.select(F.sort_array("appids").alias("appids"), "users", support.alias("support"), lift.alias("lift"))
+
+
+def association_rules(sets: DataFrame, plays: DataFrame, min_confidence: float = 0.5) -> DataFrame:
+    """(played, appid, users, confidence, lift): the game that completes a frequent set for most who play the rest.
+
+    The confidence is the share of those who play all of `played` that play `appid` too, and the lift compares it
+    with that share among all players. Both inputs should be materialized.
+    """
+    games = materialize(plays.groupBy("appid").agg(F.count("*").alias("players")))
+    everyone = plays.select(F.count_distinct("user_id")).scalar()
+    audiences = sets.select("appids", "users").union(games.select(F.array("appid"), "players"))
+    members = sets.withColumn("appid", F.explode("appids"))
+    splits = members.withColumn("played", F.array_remove("appids", F.col("appid")))
+    confidence = F.col("users") / F.col("audience")
+    rules = splits.join(audiences.toDF("played", "audience"), "played").where(confidence >= min_confidence)
+    lift = (confidence * everyone / F.col("players")).alias("lift")
+    return rules.join(games, "appid").select("played", "appid", "users", confidence.alias("confidence"), lift)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.coplay import neighbours
-from playshelf.coplay.bundles import frequent_sets
+from playshelf.coplay.bundles import association_rules, frequent_sets
 from playshelf.coplay.overlap import Overlaps
 from playshelf.players.readings import holdings_in
 from playshelf.sources.scratch import materialize
@@ -32,6 +32,12 @@ def frequent_game_sets(spark: SparkSession, archive: str) -> DataFrame:
     return frequent_sets(_plays(spark, archive))
 
 
+def bundle_rules(spark: SparkSession, archive: str) -> DataFrame:
+    """Rules of the form 'most who play these games also play that one', for offers that complete a bundle."""
+    plays = _plays(spark, archive)
+    return association_rules(materialize(frequent_sets(plays)), plays)
+
+
 def game_pagerank(spark: SparkSession, archive: str) -> DataFrame:
     """Games ranked by how often the also-played links lead to them."""
     return neighbours.rank_games(coplay_neighbours(spark, archive))

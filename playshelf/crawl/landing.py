@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.crawl.attempts import resolve_attempts
+from playshelf.crawl.ids import count_listings
 from playshelf.crawl.responses import deciding_responses, responses_with_json
 from playshelf.functions import strict_json
+from playshelf.operators.joins import numbered_copies
 from playshelf.settings import MAX_ATTEMPTS
 from playshelf.sources.lines import write_keyed_json, write_lines
-from playshelf.sources.quarantine import Quarantine
+from playshelf.sources.quarantine import Quarantine, accepted
 from playshelf.sources.scratch import materialize
 
 
@@ -17,10 +19,12 @@ def write_inventories(ids: DataFrame, responses: DataFrame, path: str, quarantin
 
     Unusable responses, and listed ids that are left without an answer, go to the quarantine.
     """
-    answers = materialize(deciding_responses(responses_with_json(responses, quarantine)))
-    unanswered = ids.distinct().join(answers, "user_id", "left_anti")
-    quarantine.keep(unanswered.withColumn("reason", F.lit("no_usable_response")), "user_ids", ["user_id"])
-    write_lines(ids.join(answers, "user_id"), strict_json.keyed_text(F.col("user_id"), F.col("games_json")), path)
+    answers = deciding_responses(responses_with_json(responses, quarantine))
+    listed = materialize(count_listings(ids).join(answers, "user_id", "left"))
+    checked = listed.withColumn("reason", F.when(F.col("response_id").isNull(), "no_usable_response"))
+    quarantine.keep(checked, "user_ids", ["user_id"])
+    lines = numbered_copies(accepted(checked), F.col("lines"), "copy")
+    write_lines(lines, strict_json.keyed_text(F.col("user_id"), F.col("games_json")), path)
 
 
 def resolve_details(apps: DataFrame, attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Equi-joins that share a hot key among many tasks."""
+"""Joins and expansions that share a hot key among many tasks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from playshelf.session import task_count
 from playshelf.sources.scratch import materialize
 
 TILE_SIDE = 1024
+COPIES_AT_ONCE = 512
 
 
 def lookup(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -19,6 +20,19 @@ def lookup(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return facts.join(materialize(summary), on, how)
 
 
+def numbered_copies(rows: DataFrame, times: Column, name: str, at_once: int = COPIES_AT_ONCE) -> DataFrame:
+    """Each row `times` times, at least once, with the copies numbered from 1 in the column `name`.
+
+    A row with very many copies is first sent to several tasks, which each make `at_once` of them. The other
+    rows are not shuffled. `rows` is read twice.
+    """
+    start = F.col("_start")
+    few = rows.where(times <= at_once).withColumn("_start", F.lit(1))
+    many = rows.where(times > at_once).withColumn("_start", F.explode(F.sequence(F.lit(1), times, F.lit(at_once))))
+    shared_out = few.union(many.repartition(task_count(rows.sparkSession), rows.columns[0], "_start"))
+    return shared_out.withColumn(name, F.explode(F.sequence(start, F.least(start + at_once - 1, times)))).drop("_start")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, group: str, member: str, condition: Column, side: int = TILE_SIDE
 ) -> DataFrame:

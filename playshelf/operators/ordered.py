@@ -54,9 +54,9 @@ def _running(
     return sliced.join(carried, [*keys, "_slice"]).withColumn("running", running).drop("_slice", "_carried")
 
 
-def running_sum(rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column, column: str) -> DataFrame:
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, column: str) -> DataFrame:
     """Add `running`, the sum of `column` over the key's rows up to this one. The input is read twice."""
-    return _running(rows, keys, [order], slice_by, column, F.sum, lambda before, here: F.zeroifnull(before) + here)
+    return _running(rows, keys, order, slice_by, column, F.sum, lambda before, here: F.zeroifnull(before) + here)
 
 
 def as_of_join(

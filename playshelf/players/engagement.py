@@ -38,7 +38,7 @@ def engagement(holdings: DataFrame, apps: DataFrame) -> DataFrame:
             F.sum(F.col("minutes") * F.col("users")).alias("total_minutes"),
         )
     )
-    cumulated = running_sum(histogram.where(is_played), ["appid"], "minutes", id_slice("minutes"), "users")
+    cumulated = running_sum(histogram.where(is_played), ["appid"], ["minutes"], id_slice("minutes"), "users")
     at_middle = F.col("players").between(2 * (F.col("running") - F.col("users")), 2 * F.col("running"))
     middles = cumulated.join(totals, "appid").where(at_middle)
     medians = middles.groupBy("appid").agg(F.avg("minutes").alias("median_minutes"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.reuse import evaluate_once
+from playshelf.operators.joins import lookup
 from playshelf.operators.ordered import id_slice, with_previous
 from playshelf.operators.ranking import dense_index, latest
 from playshelf.sources.landings import check_inventories
@@ -56,6 +57,17 @@ def holdings_of(lines: DataFrame) -> DataFrame:
     return entries.groupBy("user_id", "appid").agg(F.greatest(F.max("playtime_forever"), F.lit(0)).alias("minutes"))
 
 
+def merge_editions(holdings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(user_id, appid, playtime, editions): the played holdings, added up under the app each finally stands for.
+
+    `aliases` has one canonical_id per requested_id; any other app stands for itself.
+    """
+    canonical = aliases.select(F.col("requested_id").alias("appid"), "canonical_id").where("appid != canonical_id")
+    played = lookup(holdings.where(F.col("minutes") > 0), canonical, "appid", "left")
+    games = played.groupBy("user_id", F.coalesce("canonical_id", "appid").alias("appid"))
+    return games.agg(F.sum("minutes").alias("playtime"), F.count("*").alias("editions"))
+
+
 def index_users(inventories: DataFrame) -> DataFrame:
     """(user_id, user_idx, lines, has_ratings) for every landed user, numbered densely from 0."""
     users = inventories.groupBy("user_id").agg(

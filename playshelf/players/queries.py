@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.players import engagement, inventories, profiles, readings
+from playshelf.catalog.history import resolve_aliases
+from playshelf.players import acquisitions, engagement, inventories, profiles, readings
 from playshelf.players.lookalikes import lookalike_users
 from playshelf.players.ratings_store import RatingsStore, lines_of_month, months_of
 from playshelf.players.segments import segment_players
@@ -18,6 +19,12 @@ def inventory_ratings(spark: SparkSession, archive: str, output: str | None = No
     return inventories.ratings_of(inventories.chosen_lines(valid))
 
 
+def edition_ratings(spark: SparkSession, archive: str) -> DataFrame:
+    """The ratings with all editions of a game merged, so that a model sees one game and not several."""
+    views = Views(spark, archive)
+    return inventories.merge_editions(inventories.holdings_of(views.chosen_lines()), resolve_aliases(views.details()))
+
+
 def user_index(spark: SparkSession, archive: str) -> DataFrame:
     """A dense number for every landed user."""
     return inventories.index_users(Views(spark, archive).inventories())
@@ -69,10 +76,21 @@ def weekly_trending_games(spark: SparkSession, archive: str) -> DataFrame:
     return readings.trending_games(Views(spark, archive).readings())
 
 
+def player_retention(spark: SparkSession, archive: str) -> DataFrame:
+    """For each game and starting week, the share of its players who still play in each later week."""
+    return readings.retention(Views(spark, archive).readings())
+
+
 def acquisition_prices(spark: SparkSession, archive: str) -> DataFrame:
     """Games that users newly acquired, with the list price known at that moment."""
     views = Views(spark, archive)
-    return readings.priced_acquisitions(views.readings(), views.details())
+    return acquisitions.priced_acquisitions(views.readings(), views.details())
+
+
+def price_change_response(spark: SparkSession, archive: str) -> DataFrame:
+    """Every change of a list price, with the game's acquisitions in the week before and the week after."""
+    views = Views(spark, archive)
+    return acquisitions.price_responses(views.readings(), views.details())
 
 
 def impossible_playtime(spark: SparkSession, archive: str) -> DataFrame:

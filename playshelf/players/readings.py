@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.catalog.apps import by_appid
-from playshelf.catalog.history import per_run
 from playshelf.functions.dates import utc_day, utc_week
-from playshelf.operators.joins import lookup
-from playshelf.operators.ordered import as_of_join, with_previous
+from playshelf.operators.ordered import with_previous
 from playshelf.operators.ranking import top_k
-from playshelf.sources.scratch import materialize, materialize_all
 
 _PAIR = ["user_id", "appid"]
 _MICROS_PER_MINUTE = 60_000_000
@@ -34,8 +30,8 @@ def _counters(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("appid").isNotNull() & (F.col("playtime_forever") >= 0))
 
 
-def weekly_minutes(readings: DataFrame) -> DataFrame:
-    """(week_start, appid, minutes, players): what the counters gained in each UTC week.
+def _weekly_gains(readings: DataFrame) -> DataFrame:
+    """(user_id, appid, week_start, gain) for each UTC week in which a counter gained.
 
     A counter only gains by passing its highest earlier value, so one that falls to 0 and returns gains
     nothing. A week's gains add up to its highest value less the highest before, which lets the readings be
@@ -49,8 +45,27 @@ def weekly_minutes(readings: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy(_PAIR).orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
     gain = F.col("highest") - F.coalesce(F.max("highest").over(earlier), "opening")
-    gains = weeks.withColumn("gain", gain).where(F.col("gain") > 0)
-    return gains.groupBy("week_start", "appid").agg(F.sum("gain").alias("minutes"), F.count("*").alias("players"))
+    return weeks.select(*_PAIR, "week_start", gain.alias("gain")).where(F.col("gain") > 0)
+
+
+def weekly_minutes(readings: DataFrame) -> DataFrame:
+    """(week_start, appid, minutes, players): how much each app was played in each UTC week."""
+    weeks = _weekly_gains(readings).groupBy("week_start", "appid")
+    return weeks.agg(F.sum("gain").alias("minutes"), F.count("*").alias("players"))
+
+
+def retention(readings: DataFrame) -> DataFrame:
+    """(appid, cohort_week, weeks_later, players, retention): how many of a cohort play again in later weeks.
+
+    A cohort is the users first seen to play the app in the same week. A week in which none of them played has
+    no row.
+    """
+    cohort_week = F.min("week_start").over(Window.partitionBy(_PAIR))
+    weeks_later = (F.date_diff("week_start", "cohort_week") / 7).cast("int").alias("weeks_later")
+    cohorts = _weekly_gains(readings).withColumn("cohort_week", cohort_week)
+    weeks = cohorts.groupBy("appid", "cohort_week", weeks_later).agg(F.count("*").alias("players"))
+    cohort_size = F.max("players").over(Window.partitionBy("appid", "cohort_week"))
+    return weeks.withColumn("retention", F.col("players") / cohort_size)
 
 
 def trending_games(readings: DataFrame, k: int = 20) -> DataFrame:
@@ -78,18 +93,3 @@ def suspicious_users(readings: DataFrame, slack_minutes: int = 1) -> DataFrame:
         F.count_if(F.col("too_fast") + F.col("drops") > 0).alias("apps"),
     )
     return users.where(F.col("apps") > 0)
-
-
-def acquisitions(readings: DataFrame) -> DataFrame:
-    """(user_id, appid, first_seen) for apps that appeared after the user's first reading."""
-    owned = readings.where(F.col("appid").isNotNull())
-    pairs = materialize(owned.groupBy(_PAIR).agg(F.min("read_at").alias("first_seen")))
-    watched = pairs.groupBy("user_id").agg(F.min("first_seen").alias("watched_since"))
-    return lookup(pairs, watched, "user_id").where(F.col("first_seen") > F.col("watched_since")).drop("watched_since")
-
-
-def priced_acquisitions(readings: DataFrame, details: DataFrame) -> DataFrame:
-    """Acquisitions with the list price known at that moment and `priced_at`, the run that landed it."""
-    prices = by_appid(per_run(details), "run_at", "initial_price").withColumnRenamed("run_at", "priced_at")
-    acquired, prices = materialize_all(acquisitions(readings), prices)
-    return as_of_join(acquired, prices, ["appid"], "first_seen", "priced_at")

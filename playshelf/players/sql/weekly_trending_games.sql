@@ -1,12 +1,6 @@
-WITH gains AS (
-    SELECT user_id, appid, date_trunc('week', make_timestamp(epoch_us(read_at)))::DATE AS week_start,
-        counter - max(counter) OVER earlier AS gain
-    FROM read_counters
-    WINDOW earlier AS (PARTITION BY user_id, appid ORDER BY read_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-), weeks AS (
+WITH weeks AS (
     SELECT week_start, appid, sum(gain)::BIGINT AS minutes, count(DISTINCT user_id) AS players
-    FROM gains
-    WHERE gain > 0
+    FROM read_gains
     GROUP BY week_start, appid
 ), rises AS (
     SELECT this.*, this.minutes - coalesce(previous.minutes, 0) AS rise

@@ -46,6 +46,7 @@ EXACT_JOBS = [
     catalog.owner_estimate_bias,
     catalog.tag_cooccurrence,
     players.inventory_ratings,
+    players.edition_ratings,
     players.ratings_incremental_merge,
     players.inventory_changes,
     players.library_value,
@@ -53,11 +54,14 @@ EXACT_JOBS = [
     players.app_engagement,
     players.top_games_per_tag,
     players.weekly_trending_games,
+    players.player_retention,
     players.acquisition_prices,
+    players.price_change_response,
     players.impossible_playtime,
     coplay.coplay_neighbours,
     coplay.coplay_recommendations,
     coplay.frequent_game_sets,
+    coplay.bundle_rules,
     coplay.game_pagerank,
     coplay.game_families,
     recommend.cold_user_fallback,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playshelf.operators import graph
 from playshelf.operators.charts import first_not_owned, with_position
 from playshelf.operators.communities import find_communities
-from playshelf.operators.joins import tiled_join
+from playshelf.operators.joins import numbered_copies, tiled_join
 from playshelf.operators.ordered import as_of_join, running_sum, with_previous
 from playshelf.operators.retrieval import best_matches
 from playshelf.operators.tally import tally
@@ -75,6 +75,12 @@ def test_a_tiled_join_meets_every_pair_once(spark):
     assert_rows(met.select("a.club", "a.member", F.col("b.member").alias("other")), wanted)
 
 
+def test_numbered_copies(spark):
+    counts = [1, 4, 5, 8, 23]
+    copies = numbered_copies(frame(spark, zip(counts), "times bigint"), F.col("times"), "copy", at_once=4)
+    assert_rows(copies, [(times, copy + 1) for times in counts for copy in range(times)])
+
+
 def test_windows_carry_their_state_across_slices(spark):
     chance = random.Random(6)
     series = {key: sorted(chance.sample(range(-100, 100), size)) for key, size in {"a": 120, "b": 9, "c": 1}.items()}

@@ -3,7 +3,7 @@
 from datetime import date
 
 from playshelf.catalog.apps import current_apps, parse_details
-from playshelf.players import engagement, inventories, profiles, readings
+from playshelf.players import acquisitions, engagement, inventories, profiles, readings
 from playshelf.players.ratings_store import RatingsStore, months_of
 from playshelf.sources.quarantine import Quarantine
 from tests.support import assert_rows, at, details, frame, inventory, landing, table, tuples
@@ -100,13 +100,32 @@ def test_an_acquisition_takes_the_price_known_at_that_moment(spark):
     landed = [(at(days=2), {"initial": 100}), (at(days=2), {"initial": 200}), (at(days=4), None)]
     lines = [(number, run_at, details(1, price_overview=price)) for number, (run_at, price) in enumerate(landed)]
     seen = [(f"day{day}", app, None, at(days=day * app)) for day in (0, 1, 2, 5) for app in (0, 1)]
-    priced = readings.priced_acquisitions(
+    priced = acquisitions.priced_acquisitions(
         table(spark, "playtime_readings", seen), parse_details(table(spark, "detail_lines", lines))
     )
     wanted = [("day1", None, None), ("day2", at(days=2), 2.0), ("day5", at(days=4), None)]
     assert_rows(priced.select("user_id", "priced_at", "initial_price"), wanted)
 
 
+def test_acquisitions_around_a_price_change(spark):
+    landed = [(at(), {"initial": 2000}), (at(days=5), None), (at(days=10), {"initial": 500})]
+    lines = [(number, run_at, details(1, price_overview=price)) for number, (run_at, price) in enumerate(landed)]
+    moments = [at(days=day, microseconds=early) for day in (3, 10, 17) for early in (-1, 0)] + [at(days=10)]
+    seen = [(f"user{n}", app, 0, moment if app else at()) for n, moment in enumerate(moments) for app in (0, 1)]
+    responses = acquisitions.price_responses(
+        table(spark, "playtime_readings", seen), parse_details(table(spark, "detail_lines", lines))
+    )
+    assert_rows(responses, [(1, at(days=10), 20.0, 5.0, 2, 3)])
+
+
+def test_retention_counts_from_the_first_week_with_a_gain(spark):
+    counters = {"loyal": [0, 5, 6, 7], "returns": [9, 12, 12, 13], "idle": [4, 4, 4, 4], "later": [0, 0, 0, 1]}
+    rows = [(user, 1, value, at(weeks=week)) for user in counters for week, value in enumerate(counters[user])]
+    second, fourth = date(2024, 1, 8), date(2024, 1, 22)
+    wanted = [(1, second, 0, 2, 1.0), (1, second, 1, 1, 0.5), (1, second, 2, 2, 1.0), (1, fourth, 0, 1, 1.0)]
+    assert_rows(readings.retention(table(spark, "playtime_readings", rows)), wanted)
+
+
 def test_the_ratings_store_keeps_the_higher_line_and_its_progress(spark, tmp_path):
     rows = [
         (5, at(days=31, microseconds=-1), inventory("late", [(1, 1)])),

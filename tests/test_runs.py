@@ -5,6 +5,7 @@ from dataclasses import astuple, replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playshelf import cli
 from playshelf.jobs import JOBS
@@ -163,6 +164,15 @@ def test_catalog_runs_append_to_a_registered_table(spark, finished, tmp_path):
         assert_rows(spark.sql("SELECT name FROM loaded_apps"), runs * [("One, again",), ("Two",)])
 
 
+def test_the_database_copy_is_offered_once_per_run(spark, finished, tmp_path, monkeypatch):
+    calls, jdbc = [], {"url": "jdbc:made-up://db.example.com/games", "dbtable": "apps"}
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: calls.append(options))
+    landings = finished.path("details"), finished.path("pages")
+    for _ in range(2):
+        catalog.run_catalog(spark, *landings, str(tmp_path), Settings(jdbc=jdbc), STAMP)
+    assert calls == [{"format": "jdbc", "mode": "append", **jdbc}]
+
+
 def test_the_recommend_command_follows_its_configuration(spark, finished, tmp_path):
     config = tmp_path / "settings.toml"
     config.write_text(
