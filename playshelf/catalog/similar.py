@@ -16,13 +16,16 @@ from playshelf.sources.scratch import materialize
 
 _BAND_LENGTHS = (10, 8, 6, 5, 4, 3, 2, 1)
 _RECALL = 0.94
+_PROBED_BANDS = 6
 
 
 def _band_lengths(signed: DataFrame, min_jaccard: float, cheap_bucket: int) -> list[int]:
     """From the shortest length whose buckets are still small to the first that reaches `min_jaccard`."""
     last = next((n for n in _BAND_LENGTHS if minhash.reliable_from(n, _RECALL) <= min_jaccard), 1)
     lengths = [n for n in _BAND_LENGTHS if n >= last]
-    buckets = signed.select(F.posexplode(F.array(*map(minhash.bucket, lengths)))).groupBy("pos", "col").count()
+    # All bands are drawn alike, so a few of them show how full the buckets get.
+    probed = signed.where(F.col("band") <= _PROBED_BANDS)
+    buckets = probed.select(F.posexplode(F.array(*map(minhash.bucket, lengths)))).groupBy("pos", "col").count()
     # The bucket size that an average set meets, one row per length.
     met = buckets.groupBy("pos").agg(F.sum(F.col("count") ** 2) / F.sum("count")).collect()
     return lengths[max((position for position, size in met if size <= cheap_bucket), default=0) :]

@@ -1,8 +1,11 @@
-"""Arithmetic on short arrays of known length, unrolled so that it stays in generated code."""
+"""Short vectors of known length: arithmetic unrolled for generated code, and their form in NumPy."""
 
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +22,11 @@ def unit(vector: Column, size: int) -> Column:
     """The vector scaled to length 1; a zero vector stays as it is."""
     norm = length(vector, size)
     return F.array(*(F.coalesce(F.try_divide(vector[i], norm), F.lit(0.0)) for i in range(size)))
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

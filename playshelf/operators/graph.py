@@ -4,7 +4,11 @@ No step gathers a node's neighbours in one place, so a hub costs no more than it
 the shared folder between passes.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.operators.joins import lookup
@@ -47,19 +51,38 @@ def name_by_lowest_node(labels: DataFrame) -> DataFrame:
     return lookup(labels, groups, "label").select("node", F.col("lowest").alias("label"), "size")
 
 
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by edges from every node to the first, by priority, that the batch links it to."""
+    for batch in batches:
+        ids, priorities = (np.concatenate([batch[f"src{part}"], batch[f"dst{part}"]]) for part in ("", "_priority"))
+        _, first, ends = np.unique(priorities, return_index=True, return_inverse=True)
+        root = np.arange(len(first))
+        while np.not_equal(*(linked := root[ends].reshape(2, -1))).any():
+            np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"src": ids[first], "dst": ids[first][root]})
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, label, size) for a column of nodes; the label is the lowest node of the component.
+    """(node, label, size) for a column of bigint nodes; the label is the lowest node of the component.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the
     lowest hash, itself included, and the graph of those groups is contracted again. It shrinks by a constant
-    factor each time, so even a long chain takes a logarithmic number of passes.
+    factor each time, so even a long chain takes a logarithmic number of passes. Before each pass, whatever is
+    connected within one batch of edges is drawn together, which saves most of the passes.
     """
     levels = [nodes.toDF("node").withColumn("label", F.col("node"))]
     edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
+
+    def priority(node: str) -> Column:
+        """A new order in every pass. On one 64-bit number this hash has no collisions."""
+        return F.xxhash64(F.lit(len(levels)), node).alias(f"{node}_priority")
+
     while not edges.isEmpty():
-        choices = both_ways(edges).select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("label"))
-        priority = F.xxhash64("label", F.lit(len(levels)))
-        levels.append(materialize(choices.groupBy("node").agg(F.min_by("label", priority).alias("label"))))
+        stars = edges.select("*", priority("src"), priority("dst")).mapInArrow(_to_stars, "src bigint, dst bigint")
+        choices = stars.groupBy(F.col("src").alias("node")).agg(F.min_by("dst", priority("dst")).alias("label"))
+        levels.append(materialize(choices))
         between = relabel(edges, levels[-1]).where(F.col("src") != F.col("dst"))
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         edges = materialize(between.select(*ends).distinct())

@@ -1,79 +1,120 @@
 """The best vector for each user or app, given the vectors of the other side.
 
-A vector depends on its ratings only through a few sums. These are added up within each task before the
-shuffle, so the ratings of one key never have to meet in one place.
+A vector depends on its ratings only through a few sums, its normal equations. The ratings of a hot key are
+therefore summed in many parts, and only those sums meet in one place.
 """
 
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import vectors
-from playshelf.functions.inner_products import as_matrix
+from playshelf.operators.joins import lookup
+from playshelf.session import task_count
 from playshelf.settings import Training
 from playshelf.sources.scratch import materialize
 
+RATINGS_PER_PART = 10_000
 
-def _upper_triangle(size: int, weight: str = "1") -> Column:
-    """The weighted sum of the outer products of `factors`, row by row from the diagonal on."""
-    cells = (f"sum({weight} * factors[{i}] * factors[{j}])" for i, j in combinations_with_replacement(range(size), 2))
-    return F.expr(f"array({', '.join(cells)})")
 
+def _equations(rated: Column, confidence: float | None) -> Column:
+    """The normal equations of a list of (rating, factors): a square matrix and its right side, row by row."""
 
-def _solution(triangle: Column, targets: Column, ridge: Column) -> Column:
     @F.arrow_udf("array<double>")
-    def solve(triangles: pa.Array, right_sides: pa.Array, ridges: pa.Array) -> pa.Array:
-        right = as_matrix(right_sides)
-        count, size = right.shape
-        rows, columns = np.triu_indices(size)
-        left = np.empty((count, size, size))
-        left[:, rows, columns] = left[:, columns, rows] = as_matrix(triangles)
+    def normal_equations(lists: pa.Array) -> pa.Array:
+        entries = lists.flatten()
+        known, rating = vectors.as_matrix(entries.field("factors")), np.asarray(entries.field("rating"))[:, None]
+        if confidence is None:
+            terms = np.hstack([known, rating])
+        else:
+            terms = np.hstack([confidence * rating * known, 1 + confidence * rating])
+        starts = np.asarray(lists.offsets)[:-1] - lists.offsets[0].as_py()
+        return vectors.as_lists(np.hstack([np.add.reduceat(factor[:, None] * terms, starts) for factor in known.T]))
+
+    return normal_equations(rated)
+
+
+def _solution(equations: Column, common: np.ndarray, ridge: Column) -> Column:
+    """Solve normal equations after adding the `common` matrix, and the `ridge` to its diagonal."""
+    size = len(common)
+
+    @F.arrow_udf("array<double>")
+    def solve(systems: pa.Array, ridges: pa.Array) -> pa.Array:
+        augmented = vectors.as_matrix(systems).reshape(-1, size, size + 1)
+        left, right = augmented[:, :, :size] + common, augmented[:, :, size:]
         # Beside enormous sums the ridge would vanish in rounding and leave the equations singular.
         least_ridge = size * np.finfo(float).eps * np.trace(left, axis1=1, axis2=2)
         left += np.maximum(np.asarray(ridges), least_ridge)[:, None, None] * np.eye(size)
-        solved = np.linalg.solve(left, right[:, :, None])
-        return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * size, solved.ravel())
+        return vectors.as_lists(np.linalg.solve(left, right)[:, :, 0])
+
+    return solve(equations, ridge)
+
+
+def _sum_of_arrays(column: str) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column)))).alias(column)
+
 
-    return solve(triangle, targets, ridge)
+def _outer_products(fixed: DataFrame, size: int) -> np.ndarray:
+    """The sum of the outer products of all vectors with themselves."""
 
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = vectors.as_matrix(batch["factors"])
+            yield pa.record_batch({"cell": np.arange(size * size), "value": (known.T @ known).ravel()})
 
-def solve_vectors(ratings: DataFrame, key: str, fixed: DataFrame, training: Training) -> DataFrame:
+    cells = fixed.select("factors").mapInArrow(per_batch, "cell bigint, value double")
+    sums = dict(cells.groupBy("cell").sum("value").collect())
+    return np.array([sums.get(cell, 0.0) for cell in range(size * size)]).reshape(size, size)
+
+
+def solve_vectors(
+    ratings: DataFrame, key: str, fixed: DataFrame, training: Training, part: str | None = None
+) -> DataFrame:
     """(key, ratings, factors) that minimise the training loss while the vectors in `fixed` stay as they are.
 
-    `ratings` has `key`, the key of `fixed` and `rating`. Ratings without a vector in `fixed` are not used.
+    `ratings` has `key`, the key of `fixed` and `rating`; those without a vector in `fixed` are not used. A key's
+    ratings are gathered in one list, unless the column `part` is not null and so cuts them into several.
     """
     size, other_key = training.factors, fixed.columns[0]
-    if training.confidence is None:
-        target, triangle = "rating", _upper_triangle(size)
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        joined = rows.join(fixed.select(other_key, "factors"), other_key)
+        rated = F.collect_list(F.struct(F.col("rating").cast("double").alias("rating"), "factors"))
+        groups = joined.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+        return groups.agg(F.count("*").alias("ratings"), _equations(rated, training.confidence).alias("equations"))
+
+    if part is None:
+        systems = summed(ratings, key)
     else:
-        extra_weight = f"{training.confidence!r}D * rating"
-        target, triangle = f"(1 + {extra_weight})", _upper_triangle(size, extra_weight)
-    sums = (
-        ratings.join(fixed.select(other_key, "factors"), other_key)
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("ratings"),
-            triangle.alias("triangle"),
-            F.array(*(F.expr(f"sum({target} * factors[{i}])") for i in range(size))).alias("targets"),
-        )
-    )
-    if training.confidence is not None:
-        # Every pair, rated or not, has at least weight 1; that part is the same for all keys.
-        sums = sums.withColumn("common", fixed.select(_upper_triangle(size)).scalar())
-        sums = sums.withColumn("triangle", F.zip_with("triangle", "common", lambda own, common: own + common))
-    factors = _solution(F.col("triangle"), F.col("targets"), F.col("ratings") * float(training.regularisation))
-    return sums.select(key, "ratings", factors.alias("factors"))
-
-
-def alternate(ratings: DataFrame, training: Training) -> tuple[DataFrame, DataFrame]:
+        parts = summed(ratings.where(F.col(part).isNotNull()), key, part)
+        merged = parts.groupBy(key).agg(F.sum("ratings"), _sum_of_arrays("equations"))
+        systems = summed(ratings.where(F.col(part).isNull()), key).union(merged)
+    # With implicit feedback every pair, rated or not, has at least weight 1; that share is the same for all keys.
+    common = np.zeros((size, size)) if training.confidence is None else _outer_products(fixed, size)
+    factors = _solution(F.col("equations"), common, F.col("ratings") * float(training.regularisation))
+    return systems.select(key, "ratings", factors.alias("factors"))
+
+
+def _with_parts(ratings: DataFrame, key: str, name: str, per_part: int) -> DataFrame:
+    """Add the column `name`, which cuts a hot key's ratings into parts and is null for other keys."""
+    hot = ratings.groupBy(key).agg(F.ceil(F.count("*") / per_part).alias("parts")).where(F.col("parts") > 1)
+    part = F.pmod(F.xxhash64("user_id", "appid", "rating"), "parts")
+    return lookup(ratings, hot, key, "left").withColumn(name, part).drop("parts")
+
+
+def alternate(ratings: DataFrame, training: Training, per_part: int = RATINGS_PER_PART) -> tuple[DataFrame, DataFrame]:
     """User and app vectors from solving the two sides in turn, starting from hashes of the user ids."""
     size = training.factors
+    cut_by_user = _with_parts(ratings, "user_id", "user_part", per_part)
+    cut = materialize(_with_parts(cut_by_user, "appid", "app_part", per_part))
     noise = F.array(*(F.xxhash64("user_id", F.lit(training.seed), F.lit(i)) / 2.0**63 for i in range(size)))
-    users = materialize(ratings.select("user_id").distinct().withColumn("factors", vectors.unit(noise, size)))
+    users = materialize(ratings.select("user_id").distinct().withColumn("factors", noise))
     for _ in range(training.iterations):
-        apps = materialize(solve_vectors(ratings, "appid", users, training))
-        users = materialize(solve_vectors(ratings, "user_id", apps, training))
+        apps = materialize(solve_vectors(cut, "appid", users, training, "app_part"))
+        users = materialize(solve_vectors(cut, "user_id", apps, training, "user_part"))
     return users, apps

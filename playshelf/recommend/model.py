@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions import vectors
 from playshelf.operators.ranking import compact_index
-from playshelf.recommend.least_squares import alternate, solve_vectors
+from playshelf.recommend.least_squares import RATINGS_PER_PART, alternate, solve_vectors
 from playshelf.session import concurrently, prepare
 from playshelf.settings import Training
 from playshelf.sources import filesystem
@@ -47,7 +47,7 @@ class FactorModel:
         return joined.select(*pairs.columns, score.alias("score"))
 
     def fold_in(self, ratings: DataFrame, rating: str = "playtime") -> DataFrame:
-        """Vectors, shaped like `users`, for whoever rates a known app in `ratings`. Nothing is retrained."""
+        """Vectors, shaped like `users`, from the `ratings` of one inventory each. Nothing is retrained."""
         return solve_vectors(ratings.withColumn("rating", F.col(rating)), "user_id", self.apps, self.training)
 
     def for_users(self, ids: DataFrame) -> "FactorModel":
@@ -119,6 +119,7 @@ class RatingMatrix:
         keys = self.users.select("ratings", "user").union(self.apps.select("ratings", "item"))
         twice_all, hottest, top_number = keys.select(F.sum("ratings"), F.max("ratings"), F.max("user")).first()
         self.count = (twice_all or 0) // 2
+        self.per_part = min(RATINGS_PER_PART, hot_key_ratings)
         self.blocks = _block_count(self.count)
         self.fits_spark_ml = (
             self.count > 0 and self.blocks <= _MAX_BLOCKS and hottest <= hot_key_ratings and top_number < 2**31
@@ -145,7 +146,7 @@ class RatingMatrix:
                 if "SingularMatrixException" not in str(error):
                     raise
                 logger.warning("the ratings are too extreme for Spark ML; fitting by partial sums instead")
-        return FactorModel(*alternate(self.ratings, training), training)
+        return FactorModel(*alternate(self.ratings, training, self.per_part), training)
 
     def _fit_with_spark_ml(self, training: Training) -> list[DataFrame]:
         numbered = (

@@ -89,7 +89,7 @@ def test_windows_carry_their_state_across_slices(spark):
     previous = with_previous(rows, ["key"], "step", tens, ["step"]).selectExpr("key", "step", "previous.step AS before")
     assert_rows(previous, [(key, *pair) for key, steps in series.items() for pair in zip(steps, [None, *steps])])
     sums = [(key, *pair) for key, steps in series.items() for pair in zip(steps, accumulate(steps))]
-    assert_rows(running_sum(rows, ["key"], "step", tens, "step"), sums)
+    assert_rows(running_sum(rows, ["key"], ["step"], tens, "step"), sums)
 
 
 def test_as_of_join(spark):
@@ -134,12 +134,14 @@ def test_first_not_owned_reaches_past_any_library(spark):
     assert lists == {"none": [1, 2, 3], "top": [26, 27, 28], "nearly all": [1], "some": [1, 4, 5]}
 
 
-def test_components_of_a_chain_a_star_and_a_loner(spark):
+@pytest.mark.parametrize("batch_size", ["3", "10000"])
+def test_components_of_a_chain_a_star_and_a_loner(spark, batch_size):
     chain, star = random.Random(8).sample(range(100), 100), range(100, 160)
     edges = [*zip(chain, chain[1:]), *((159, leaf) for leaf in star), (200, 200)]
     nodes = frame(spark, zip([*chain, *star, 200]), "id bigint")
     wanted = [*((node, 0, 100) for node in chain), *((node, 100, 60) for node in star), (200, 200, 1)]
-    assert_rows(graph.connected_components(nodes, frame(spark, edges, EDGES)), wanted)
+    with spark_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_size):
+        assert_rows(graph.connected_components(nodes, frame(spark, edges, EDGES)), wanted)
 
 
 def test_pointers_are_followed_through_long_chains_and_loops(spark):
