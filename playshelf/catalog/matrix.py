@@ -6,8 +6,9 @@ Jobs join and shuffle the compact form, one list of tags per app. It is widened
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playshelf.catalog.apps import APP_COLUMNS
 from playshelf.functions.literals import array_literal
@@ -38,23 +39,24 @@ class TagColumns:
         """A tag spelled like an app column is written as tag-<name>; no real tag has a hyphen."""
         return [f"tag-{tag}" if tag in APP_COLUMNS else tag for tag in self.tags]
 
-    def _vocabulary(self) -> Column:
-        return array_literal(self.tags, "string")
-
     def widen(self, rows: DataFrame) -> DataFrame:
-        """Replace the `tags` list by one column per tag, 1 where the row has the tag and null elsewhere."""
+        """Replace the `tags` list by one column per tag, 1 where the row has the tag and null elsewhere.
+
+        Reading {tag: 1} into a struct fills all cells with one expression, where a pivot needs one per column.
+        """
         kept = [name for name in rows.columns if name != "tags"]
-        positions = F.transform("tags", lambda tag: F.array_position(self._vocabulary(), tag).cast("int") - 1)
-        cells = (f"if(array_contains(positions, {i}), 1, null)" for i in range(len(self.tags)))
+        ones = F.map_from_arrays("tags", F.array_repeat(F.lit(1), F.size("tags")))
+        layout = T.ArrayType(T.StructType([T.StructField(tag, T.IntegerType()) for tag in self.tags]))
+        cells = F.inline(F.from_json(F.to_json(ones), layout, {"columnNameOfCorruptRecord": "not-a-tag"}))
         # The compact rows are so small that Spark would leave the wide work to very few tasks.
         spread = rows.repartition(task_count(rows.sparkSession), "steam_appid")
-        return spread.withColumn("positions", positions).selectExpr(*kept, *cells).toDF(*kept, *self.names)
+        return spread.select(*kept, cells).toDF(*kept, *self.names) if self.tags else rows.select(kept)
 
     def read(self, spark: SparkSession, path: str, leading: Sequence[str]) -> DataFrame:
         """A written wide table in compact form: its `leading` columns as text, `tags` and `empty_cells`."""
         cells = [f"cell_{i}" for i in range(len(self.tags))]
         written = read_csv(spark, path, [*leading, *cells])
         rows = evaluate_once(written, cells=F.expr(f"array({', '.join(cells)})"))
-        tags = F.filter(self._vocabulary(), lambda _, i: F.get("cells", i) == "1")
+        tags = F.filter(array_literal(self.tags, "string"), lambda _, i: F.get("cells", i) == "1")
         empty_cells = F.size("cells") - F.size(F.array_compact("cells"))
         return rows.select(*leading, tags.alias("tags"), empty_cells.alias("empty_cells"))

@@ -12,7 +12,7 @@ from playshelf.plans.catalog import run_catalog
 from playshelf.plans.crawl import CrawlInputs, crawl_report, run_crawl
 from playshelf.plans.full import STEPS, run_all
 from playshelf.plans.recommend import publish_lists, run_recommendations
-from playshelf.run import OUTPUT_FORMATS
+from playshelf.run import OUTPUT_FORMATS, Run
 from playshelf.session import build_session
 from playshelf.settings import Settings
 from playshelf.sources import filesystem
@@ -37,6 +37,12 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     return Settings.from_toml(arguments.config) if arguments.config else Settings()
 
 
+def _require_run_to_resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """A mistyped stamp would start a second run, which would load the stored table again."""
+    if stamp := getattr(arguments, "resume", None):
+        filesystem.require(spark, Run(spark, arguments.output, stamp, _settings(arguments)).path("progress"))
+
+
 def _crawl_inputs(arguments: argparse.Namespace) -> CrawlInputs:
     return CrawlInputs(**{name: getattr(arguments, name) for name in _CRAWL_INPUTS})
 
@@ -123,5 +129,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playshelf").setLevel(logging.INFO)
     spark = build_session(arguments.master)
+    _require_run_to_resume(spark, arguments)
     with temporary_scratch(spark):
         arguments.action(spark, arguments)

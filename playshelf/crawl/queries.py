@@ -56,7 +56,7 @@ def land_app_details(spark: SparkSession, archive: str, output: str | None = Non
 def land_app_pages(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Land the page of every directory app that answered."""
     views, run = Views(spark, archive), Run.open(spark, output)
-    pages = landing.resolve_pages(views.directory(), views.documents("fetch_attempts"))
+    pages = materialize(landing.resolve_pages(views.directory(), views.documents("fetch_attempts")))
     run.output("pages", partial(landing.write_pages, pages))
     return pages
 

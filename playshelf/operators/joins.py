@@ -1,5 +1,7 @@
 """Joins and expansions that share a hot key among many tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ TILE_SIDE = 1024
 COPIES_AT_ONCE = 512
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """(*keys, count) for the groups of more than `limit` rows, computed now."""
+    return materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
+
+
 def lookup(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join `facts`, in which a key may be hot, to an aggregate.
 
@@ -43,8 +50,7 @@ def tiled_join(
     every combination is examined exactly once and no task examines many more than side * side per tile.
     `left` should be `right` or a part of it, and `right` is read twice.
     """
-    sizes = right.groupBy(group).count().where(F.col("count") > side)
-    large = materialize(sizes.select(group, F.ceil(F.col("count") / side).alias("_cuts")))
+    large = large_groups(right, [group], side).select(group, F.ceil(F.col("count") / side).alias("_cuts"))
     tasks = task_count(left.sparkSession)
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:

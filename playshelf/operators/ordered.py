@@ -19,10 +19,15 @@ def id_slice(column: str) -> Column:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column, columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column | None, columns: Sequence[str]
 ) -> DataFrame:
-    """Add `previous`, a struct of `columns` from the key's row before this one; null for its first row."""
+    """Add `previous`, a struct of `columns` from the key's row before this one; null for its first row.
+
+    A caller that knows all keys to be small can do without slices, which saves a shuffle.
+    """
     value = F.struct(*columns)
+    if slice_by is None:
+        return rows.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys).orderBy(order)))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
     local = rows.withColumn("_slice", slice_by).withColumns(
         {"previous": F.lag(value).over(in_slice), "_next": F.lead(order).over(in_slice)}

@@ -1,6 +1,7 @@
 """The recommendation run: from landed inventories to each user's best games."""
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from playshelf.functions.dates import micros
 from playshelf.players.inventories import chosen_lines, holdings_of, parse_inventories, ratings_of
 from playshelf.recommend.evaluation import compare_lists
-from playshelf.recommend.model import RatingMatrix
+from playshelf.recommend.model import FactorModel, RatingMatrix
 from playshelf.recommend.serving import as_lists, recommend, write_lists
 from playshelf.run import Run
 from playshelf.settings import Settings
@@ -28,15 +29,21 @@ def read_scores(run: Run) -> DataFrame:
 
 
 def build_recommendations(run: Run, inventory_lines: DataFrame) -> None:
-    """The stages 'scores', which trains the model and ranks the apps, and 'recommendations', their JSON."""
+    """The stages 'model', 'scores', which ranks the apps for every user, and 'recommendations', their JSON."""
     settings = run.settings
 
+    @cache
+    def libraries() -> DataFrame:
+        return chosen_lines(parse_inventories(inventory_lines, run.quarantine))
+
+    def write_model(path: str) -> None:
+        RatingMatrix(materialize(ratings_of(libraries()))).fit(settings.training).save(path)
+
     def write_scores(path: str) -> None:
-        chosen = chosen_lines(parse_inventories(inventory_lines, run.quarantine))
-        model = RatingMatrix(materialize(ratings_of(chosen))).fit(settings.training)
-        owned = holdings_of(chosen) if settings.exclude_owned else None
-        recommend(model, settings.list_length, owned).write.parquet(path)
+        owned = holdings_of(libraries()) if settings.exclude_owned else None
+        recommend(FactorModel.load(run.spark, run.path("model")), settings.list_length, owned).write.parquet(path)
 
+    run.output("model", write_model)
     run.output("scores", write_scores)
     run.output("recommendations", lambda path: write_lists(read_scores(run), path, settings.single_document))
 

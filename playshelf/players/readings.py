@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import utc_day, utc_week
+from playshelf.operators.joins import large_groups
 from playshelf.operators.ordered import with_previous
 from playshelf.operators.ranking import top_k
 
@@ -77,10 +78,17 @@ def trending_games(readings: DataFrame, k: int = 20) -> DataFrame:
     return chart.select("week_start", "rank", "appid", "minutes", "players", "rise")
 
 
-def suspicious_users(readings: DataFrame, slack_minutes: int = 1) -> DataFrame:
-    """(user_id, steps, too_fast, drops, apps) for users with a counter that outran the clock or fell."""
-    counters = _counters(readings).groupBy(*_PAIR, "read_at").agg(F.max("playtime_forever").alias("minutes"))
-    steps = with_previous(counters, _PAIR, "read_at", utc_day("read_at"), ["read_at", "minutes"])
+def suspicious_users(readings: DataFrame, slack_minutes: int = 1, hot_pair: int = 20_000) -> DataFrame:
+    """(user_id, steps, too_fast, drops, apps) for users with a counter that outran the clock or fell.
+
+    One shuffle brings each counter's readings together. If any counter has more than `hot_pair` of them, they
+    are compared day by day instead.
+    """
+    values, slices = _counters(readings), utc_day("read_at")
+    if large_groups(values, _PAIR, hot_pair).isEmpty():
+        values, slices = values.repartition(*_PAIR), None
+    counters = values.groupBy(*_PAIR, "read_at").agg(F.max("playtime_forever").alias("minutes"))
+    steps = with_previous(counters, _PAIR, "read_at", slices, ["read_at", "minutes"])
     rise = F.col("minutes") - F.col("previous.minutes")
     elapsed = (F.unix_micros("read_at") - F.unix_micros("previous.read_at")) / _MICROS_PER_MINUTE
     per_app = steps.groupBy(_PAIR).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import vectors
-from playshelf.operators.joins import lookup
+from playshelf.operators.joins import large_groups
 from playshelf.session import task_count
 from playshelf.settings import Training
 from playshelf.sources.scratch import materialize
@@ -102,9 +102,8 @@ def solve_vectors(
 
 def _with_parts(ratings: DataFrame, key: str, name: str, per_part: int) -> DataFrame:
     """Add the column `name`, which cuts a hot key's ratings into parts and is null for other keys."""
-    hot = ratings.groupBy(key).agg(F.ceil(F.count("*") / per_part).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("user_id", "appid", "rating"), "parts")
-    return lookup(ratings, hot, key, "left").withColumn(name, part).drop("parts")
+    part = F.pmod(F.xxhash64("user_id", "appid", "rating"), F.ceil(F.col("count") / per_part))
+    return ratings.join(large_groups(ratings, [key], per_part), key, "left").withColumn(name, part).drop("count")
 
 
 def alternate(ratings: DataFrame, training: Training, per_part: int = RATINGS_PER_PART) -> tuple[DataFrame, DataFrame]:

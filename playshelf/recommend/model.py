@@ -101,8 +101,8 @@ def both_sides(users: DataFrame, apps: DataFrame) -> DataFrame:
 
 
 def _block_count(ratings: int) -> int:
-    """Blocks of a million ratings, or smaller ones while that would leave too few to share among the cores."""
-    return max(4, min(ceil(ratings / 100_000), 32), ceil(ratings / 1_000_000))
+    """Blocks of a million ratings, and a few smaller ones for less. More blocks mean more copies of each vector."""
+    return max(4 if ratings < 400_000 else 8, ceil(ratings / 1_000_000))
 
 
 class RatingMatrix:

@@ -37,6 +37,14 @@ def test_tally(spark, k, large_group):
         assert row["total"] == pytest.approx(sum(weight for _, weight in own))
 
 
+@pytest.mark.parametrize("large_group", [1000, 2], ids=["gathered", "reduced_first"])
+def test_tally_with_amounts_names_the_source_that_gave_most(spark, large_group):
+    rows = [(1, [7, 8], [5, -1], 1, 30), (1, [7], [1], 5, 20), (1, [8, 7], [-4, 2], 1, 10), (2, [7], [0], 1, 40)]
+    schema = "key int, items array<bigint>, amounts array<bigint>, weight int, source bigint"
+    found = tally(frame(spark, rows, schema), "key", large_group=large_group).select("key", F.inline("tally"))
+    assert_rows(found, [(1, 7, 12, 3, 20), (1, 8, -5, 2, 30), (2, 7, 0, 1, 40)])
+
+
 @pytest.mark.parametrize("slack", [0.0, 0.3])
 @pytest.mark.parametrize("block_values", [10_000, 300], ids=["one_block", "sharded"])
 def test_best_matches(spark, block_values, slack):

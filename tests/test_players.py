@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from playshelf.catalog.apps import current_apps, parse_details
 from playshelf.players import acquisitions, engagement, inventories, profiles, readings
 from playshelf.players.ratings_store import RatingsStore, months_of
@@ -87,13 +89,14 @@ def test_a_counter_that_falls_and_returns_gains_nothing(spark):
     assert_rows(readings.trending_games(log).select("rise"), [(10,), (5,)])
 
 
-def test_a_counter_may_run_one_minute_ahead(spark):
+@pytest.mark.parametrize("hot_pair", [100, 1], ids=["whole", "day_by_day"])
+def test_a_counter_may_run_one_minute_ahead(spark, hot_pair):
     log = counter(
         spark,
         *[(at(minutes=-5), 0), (at(minutes=5), 11), (at(minutes=5), 3), (at(minutes=6), -1)],
         *[(at(minutes=15, microseconds=-1), 22), (at(days=3), 21)],
     )
-    assert_rows(readings.suspicious_users(log), [("u", 3, 1, 1, 1)])
+    assert_rows(readings.suspicious_users(log, hot_pair=hot_pair), [("u", 3, 1, 1, 1)])
 
 
 def test_an_acquisition_takes_the_price_known_at_that_moment(spark):

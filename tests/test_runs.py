@@ -147,6 +147,8 @@ def test_bad_requests_are_refused_before_anything_is_written(spark, inputs, fini
         recommend.run_recommendations(spark, finished.path("inventories"), output, output_format="xml")
     with pytest.raises(ValueError, match="format"):
         full.run_all(spark, inputs, output, output_format="html")
+    with pytest.raises(FileNotFoundError, match=STAMP):
+        cli.main(["run", *astuple(inputs), "--output", output, "--resume", STAMP])
     assert not Path(output).exists()
 
 
