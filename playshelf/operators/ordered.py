@@ -14,7 +14,7 @@ from playshelf.functions.dates import utc_day
 
 
 def id_slice(column: str) -> Column:
-    """Slices of at most 65,536 different values of an integer column."""
+    """Slices of at most 65,536 different values of an integer column whose values come in dense stretches."""
     return F.shiftright(column, 16)
 
 

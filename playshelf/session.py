@@ -34,11 +34,18 @@ _AT_START = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Make an existing session ready for the library. Every reader calls this; repeating it is harmless."""
     for key, value in _REQUIRED.items():
         spark.conf.set(key, value)
-    for key, value in _PREFERRED.items():
+    # On one machine, Spark's default of 200 partitions adds files and state stores but no parallelism.
+    sized = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    for key, value in (_PREFERRED | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     # The Arrow helpers travel with their tasks, so executors need no installed copy of the package.

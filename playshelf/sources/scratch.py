@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from playshelf.session import concurrently
+from playshelf.session import concurrently, is_local
 from playshelf.sources import filesystem
 
 # The folder of the innermost temporary_scratch block that the calling thread is in.
@@ -27,7 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(_local_root())
     return context.getCheckpointDir()
