@@ -4,7 +4,7 @@ A vector depends on its ratings only through a few sums, its normal equations. T
 therefore summed in many parts, and only those sums meet in one place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -100,20 +100,21 @@ def solve_vectors(
     return systems.select(key, "ratings", factors.alias("factors"))
 
 
-def _with_parts(ratings: DataFrame, key: str, name: str, per_part: int) -> DataFrame:
-    """Add the column `name`, which cuts a hot key's ratings into parts and is null for other keys."""
-    part = F.pmod(F.xxhash64("user_id", "appid", "rating"), F.ceil(F.col("count") / per_part))
-    return ratings.join(large_groups(ratings, [key], per_part), key, "left").withColumn(name, part).drop("count")
+def _side_solver(ratings: DataFrame, key: str, training: Training, per_part: int) -> Callable[[DataFrame], DataFrame]:
+    """A function from the other side's vectors to those of `key`. Hot keys are cut into parts once for all calls."""
+    hot, part = large_groups(ratings, [key], per_part), None
+    if not hot.isEmpty():
+        part, number = "part", F.pmod(F.xxhash64("user_id", "appid", "rating"), F.ceil(F.col("count") / per_part))
+        ratings = materialize(ratings.join(hot, key, "left").withColumn(part, number).drop("count"))
+    return lambda fixed: materialize(solve_vectors(ratings, key, fixed, training, part))
 
 
 def alternate(ratings: DataFrame, training: Training, per_part: int = RATINGS_PER_PART) -> tuple[DataFrame, DataFrame]:
     """User and app vectors from solving the two sides in turn, starting from hashes of the user ids."""
-    size = training.factors
-    cut_by_user = _with_parts(ratings, "user_id", "user_part", per_part)
-    cut = materialize(_with_parts(cut_by_user, "appid", "app_part", per_part))
-    noise = F.array(*(F.xxhash64("user_id", F.lit(training.seed), F.lit(i)) / 2.0**63 for i in range(size)))
-    users = materialize(ratings.select("user_id").distinct().withColumn("factors", noise))
+    solve_users, solve_apps = (_side_solver(ratings, key, training, per_part) for key in ("user_id", "appid"))
+    hashes = (F.xxhash64("user_id", F.lit(training.seed), F.lit(i)) / 2.0**63 for i in range(training.factors))
+    users = materialize(ratings.select("user_id").distinct().withColumn("factors", F.array(*hashes)))
     for _ in range(training.iterations):
-        apps = materialize(solve_vectors(cut, "appid", users, training, "app_part"))
-        users = materialize(solve_vectors(cut, "user_id", apps, training, "user_part"))
+        apps = solve_apps(users)
+        users = solve_users(apps)
     return users, apps
