@@ -51,28 +51,33 @@ def name_by_lowest_node(labels: DataFrame) -> DataFrame:
     return lookup(labels, groups, "label").select("node", F.col("lowest").alias("label"), "size")
 
 
+def unite(root: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given the same for earlier links and more `links` as two rows of nodes."""
+    while np.not_equal(*(linked := root[links])).any():
+        np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of edges by edges from every node to the first, by priority, that the batch links it to."""
     for batch in batches:
         ids, priorities = (np.concatenate([batch[f"src{part}"], batch[f"dst{part}"]]) for part in ("", "_priority"))
         _, first, ends = np.unique(priorities, return_index=True, return_inverse=True)
-        root = np.arange(len(first))
-        while np.not_equal(*(linked := root[ends].reshape(2, -1))).any():
-            np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
+        root = unite(np.arange(len(first)), ends.reshape(2, -1))
         yield pa.record_batch({"src": ids[first], "dst": ids[first][root]})
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, label, size) for a column of bigint nodes; the label is the lowest node of the component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) for the bigint nodes that are linked to another; the label is some node of the component.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the
     lowest hash, itself included, and the graph of those groups is contracted again. It shrinks by a constant
     factor each time, so even a long chain takes a logarithmic number of passes. Before each pass, whatever is
     connected within one batch of edges is drawn together, which saves most of the passes.
     """
-    levels = [nodes.toDF("node").withColumn("label", F.col("node"))]
+    levels = []
     edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
 
     def priority(node: str) -> Column:
@@ -86,7 +91,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         between = relabel(edges, levels[-1]).where(F.col("src") != F.col("dst"))
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         edges = materialize(between.select(*ends).distinct())
-    return name_by_lowest_node(chain_labels(levels))
+    return chain_labels(levels) if levels else edges.toDF("node", "label")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, label, size) for a column of bigint nodes; the label is the lowest node of the component."""
+    alone = nodes.toDF("node").withColumn("label", F.col("node"))
+    return name_by_lowest_node(chain_labels([alone, component_labels(edges)]))
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

@@ -58,6 +58,21 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    They would otherwise stay until the driver collects its garbage, and those of successive steps would add up.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def materialize(rows: DataFrame, **read_as: T.DataType) -> DataFrame:
     """Compute `rows` now and continue from a written copy, in which columns may be `read_as` another type.
 
