@@ -46,14 +46,6 @@ def _place_in_bucket(key: str) -> Column:
     return F.row_number().over(Window.partitionBy(_numbering_bucket(key)).orderBy(key)).cast("bigint") - 1
 
 
-def compact_index(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Give distinct keys small distinct numbers in one pass. There are gaps, but few once keys are many.
-
-    Keys are numbered within fixed hash buckets, so the numbers depend on the set of keys alone.
-    """
-    return rows.withColumn(name, _place_in_bucket(key) * _NUMBERING_BUCKETS + _numbering_bucket(key))
-
-
 def dense_index(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Number n distinct keys from 0 to n - 1. The input is read twice.
 

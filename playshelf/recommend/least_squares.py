@@ -1,120 +1,144 @@
-"""The best vector for each user or app, given the vectors of the other side.
+"""Alternating least squares: the best vector for each user or app, given the vectors of the other side.
 
-A vector depends on its ratings only through a few sums, its normal equations. The ratings of a hot key are
-therefore summed in many parts, and only those sums meet in one place.
+The ratings are dealt into blocks once for each side. After that only vectors move, one copy to each block that
+needs them. A vector depends on its ratings only through a few sums, its normal equations, so the ratings of a hot
+key are summed in many blocks and only those sums meet in one place.
+
+Spark ML's ALS cannot divide a hot key, needs 32-bit ids, and fails on extreme playtimes. It also starts from
+vectors that depend on its number of blocks, whereas here they depend on the ratings and the seed alone.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import vectors
-from playshelf.operators.joins import large_groups
 from playshelf.session import task_count
 from playshelf.settings import Training
 from playshelf.sources.scratch import materialize
 
-RATINGS_PER_PART = 10_000
-
+RATINGS_PER_BLOCK = 250_000
 
-def _equations(rated: Column, confidence: float | None) -> Column:
-    """The normal equations of a list of (rating, factors): a square matrix and its right side, row by row."""
-
-    @F.arrow_udf("array<double>")
-    def normal_equations(lists: pa.Array) -> pa.Array:
-        entries = lists.flatten()
-        known, rating = vectors.as_matrix(entries.field("factors")), np.asarray(entries.field("rating"))[:, None]
-        if confidence is None:
-            terms = np.hstack([known, rating])
-        else:
-            terms = np.hstack([confidence * rating * known, 1 + confidence * rating])
-        starts = np.asarray(lists.offsets)[:-1] - lists.offsets[0].as_py()
-        return vectors.as_lists(np.hstack([np.add.reduceat(factor[:, None] * terms, starts) for factor in known.T]))
+_ITERATIONS_PER_WRITE = 5
+_EQUATIONS = "ratings bigint, equations array<double>"
+_VECTORS = "ratings bigint, factors array<double>"
 
-    return normal_equations(rated)
 
+def _equations(ratings: pa.Table, fixed: pa.Table, confidence: float | None) -> pa.RecordBatch:
+    """(key, ratings, equations) from (key, other, rating) and (other, factors).
 
-def _solution(equations: Column, common: np.ndarray, ridge: Column) -> Column:
-    """Solve normal equations after adding the `common` matrix, and the `ridge` to its diagonal."""
+    The equations are a square matrix and its right side, row by row. Terms are added in a fixed order, so the
+    rounding does not depend on how the rows arrived.
+    """
+    fixed, keys = fixed.sort_by("other"), ratings["key"].combine_chunks().dictionary_encode()
+    key, rating = np.asarray(keys.indices), np.asarray(ratings["rating"])
+    other = np.asarray(pc.index_in(ratings["other"], fixed["other"].combine_chunks()))
+    order, counts = np.lexsort((rating, other, key)), np.bincount(key)
+    known, rating = vectors.as_matrix(fixed["factors"]).T.take(other[order], axis=1), rating[order]
+    terms = np.vstack([known, rating] if confidence is None else [confidence * rating * known, 1 + confidence * rating])
+    sums = np.vstack([np.add.reduceat(factor * terms, counts.cumsum() - counts, axis=1) for factor in known])
+    return pa.record_batch({"key": keys.dictionary, "ratings": counts, "equations": vectors.as_lists(sums.T)})
+
+
+def _solve(systems: pa.RecordBatch, common: np.ndarray, regularisation: float) -> pa.RecordBatch:
+    """(key, ratings, factors) from normal equations, to each of which the `common` matrix and a ridge are added."""
     size = len(common)
+    augmented = vectors.as_matrix(systems["equations"]).reshape(-1, size, size + 1)
+    left, right = augmented[:, :, :size] + common, augmented[:, :, size:]
+    # Beside enormous sums the ridge would vanish in rounding and leave the equations singular.
+    least_ridge = size * np.finfo(float).eps * np.trace(left, axis1=1, axis2=2)
+    left += np.maximum(regularisation * np.asarray(systems["ratings"]), least_ridge)[:, None, None] * np.eye(size)
+    return systems.drop_columns("equations").append_column("factors", vectors.as_lists(np.linalg.solve(left, right)))
 
-    @F.arrow_udf("array<double>")
-    def solve(systems: pa.Array, ridges: pa.Array) -> pa.Array:
-        augmented = vectors.as_matrix(systems).reshape(-1, size, size + 1)
-        left, right = augmented[:, :, :size] + common, augmented[:, :, size:]
-        # Beside enormous sums the ridge would vanish in rounding and leave the equations singular.
-        least_ridge = size * np.finfo(float).eps * np.trace(left, axis1=1, axis2=2)
-        left += np.maximum(np.asarray(ridges), least_ridge)[:, None, None] * np.eye(size)
-        return vectors.as_lists(np.linalg.solve(left, right)[:, :, 0])
 
-    return solve(equations, ridge)
+def _outer_products(fixed: DataFrame, size: int) -> np.ndarray:
+    """The sum of the outer products of all vectors with themselves."""
+    entries = fixed.select("factors", F.posexplode("factors").alias("row", "factor"))
+    products = F.expr(f"array({', '.join(f'sum(factor * factors[{column}])' for column in range(size))})")
+    rows = dict(entries.groupBy("row").agg(products).collect())
+    return np.array([rows.get(row, [0.0] * size) for row in range(size)])
 
 
-def _sum_of_arrays(column: str) -> Column:
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column)))).alias(column)
+class Side:
+    """Ratings (user_id, appid, rating), arranged for finding the vectors of `key`, one of the two ids.
 
+    `ratings` is read several times, so it should be materialized. `per_block` bounds the memory of a task and
+    changes the vectors by no more than rounding.
+    """
+
+    def __init__(self, ratings: DataFrame, key: str, per_block: int = RATINGS_PER_BLOCK):
+        self.key, self._key_type = key, ratings.schema[key].dataType.simpleString()
+        self._tasks = task_count(ratings.sparkSession)
+        rows = ratings.select(key, "appid" if key == "user_id" else "user_id", "rating").toDF("key", "other", "rating")
+        sizes = rows.groupBy("key").count()
+        total, hottest = sizes.select(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+        self._has_hot_keys, part = hottest > per_block, F.lit(0)
+        if self._has_hot_keys:
+            rows = rows.join(materialize(sizes.where(F.col("count") > per_block)), "key", "left")
+            part = F.pmod(F.xxhash64("other", "rating"), F.ceil(F.col("count") / per_block))
+        # With several blocks for each task, hashing them to tasks comes out about even.
+        block = F.pmod(F.xxhash64("key", part), max(ceil(total / per_block), 2 * self._tasks))
+        self._blocks = rows.select(block.alias("block"), "key", "other", "rating")
+        self._routes = materialize(self._blocks.select("block", "other").distinct())
+
+    def solve(self, fixed: DataFrame, training: Training) -> DataFrame:
+        """(key, ratings, factors) that minimise the training loss while the other side's vectors stay as they are.
+
+        `fixed` has its key first, and a vector for every rating. With implicit feedback it is read twice.
+        """
+        size, confidence = training.factors, training.confidence
+        # With implicit feedback every pair, rated or not, has at least weight 1; that share is the same for all keys.
+        common = np.zeros((size, size)) if confidence is None else _outer_products(fixed, size)
+        solve = partial(_solve, common=common, regularisation=training.regularisation)
+        sent = fixed.select(F.col(fixed.columns[0]).alias("other"), "factors").join(self._routes, "other")
+        left, right = (rows.repartition(self._tasks, "block").toDF(*rows.columns) for rows in (self._blocks, sent))
+        blocks, key = left.groupBy("block").cogroup(right.groupBy("block")), f"key {self._key_type}"
+
+        def equations(ratings: pa.Table, known: pa.Table) -> pa.Table:
+            return pa.table(_equations(ratings, known, confidence))
+
+        def solutions(ratings: pa.Table, known: pa.Table) -> pa.Table:
+            return pa.table(solve(_equations(ratings, known, confidence)))
+
+        if self._has_hot_keys:
+            added = vector_to_array(Summarizer.sum(array_to_vector(F.col("equations"))))
+            parts = blocks.applyInArrow(equations, f"{key}, {_EQUATIONS}")
+            systems = parts.groupBy("key").agg(F.sum("ratings").alias("ratings"), added.alias("equations"))
+            solved = systems.mapInArrow(lambda batches: map(solve, batches), f"{key}, {_VECTORS}")
+        else:
+            solved = blocks.applyInArrow(solutions, f"{key}, {_VECTORS}")
+        return solved.withColumnRenamed("key", self.key)
 
-def _outer_products(fixed: DataFrame, size: int) -> np.ndarray:
-    """The sum of the outer products of all vectors with themselves."""
 
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = vectors.as_matrix(batch["factors"])
-            yield pa.record_batch({"cell": np.arange(size * size), "value": (known.T @ known).ravel()})
+def _start(ratings: DataFrame, training: Training) -> DataFrame:
+    """User vectors from hashes of the ids, about as long as the root of the user's highest target.
 
-    cells = fixed.select("factors").mapInArrow(per_batch, "cell bigint, value double")
-    sums = dict(cells.groupBy("cell").sum("value").collect())
-    return np.array([sums.get(cell, 0.0) for cell in range(size * size)]).reshape(size, size)
+    The apps' vectors then come out as long as the users', which keeps the equations well conditioned.
+    """
+    target = F.max(F.abs("rating")) if training.confidence is None else F.lit(1.0)
+    hashes = (F.xxhash64("user_id", F.lit(training.seed), F.lit(i)) / 2.0**64 + 0.5 for i in range(training.factors))
+    factors = F.array(*(share * F.sqrt(target / training.factors) for share in hashes))
+    return ratings.groupBy("user_id").agg(factors.alias("factors"))
 
 
-def solve_vectors(
-    ratings: DataFrame, key: str, fixed: DataFrame, training: Training, part: str | None = None
-) -> DataFrame:
-    """(key, ratings, factors) that minimise the training loss while the vectors in `fixed` stay as they are.
+def alternate(ratings: DataFrame, by_user: Side, by_app: Side, training: Training) -> tuple[DataFrame, DataFrame]:
+    """User and app vectors from solving the two sides of the `ratings` in turn.
 
-    `ratings` has `key`, the key of `fixed` and `rating`; those without a vector in `fixed` are not used. A key's
-    ratings are gathered in one list, unless the column `part` is not null and so cuts them into several.
+    Several iterations make up one query, within which Spark shuffles each side's blocks only once.
     """
-    size, other_key = training.factors, fixed.columns[0]
-
-    def summed(rows: DataFrame, *keys: str) -> DataFrame:
-        joined = rows.join(fixed.select(other_key, "factors"), other_key)
-        rated = F.collect_list(F.struct(F.col("rating").cast("double").alias("rating"), "factors"))
-        groups = joined.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
-        return groups.agg(F.count("*").alias("ratings"), _equations(rated, training.confidence).alias("equations"))
-
-    if part is None:
-        systems = summed(ratings, key)
-    else:
-        parts = summed(ratings.where(F.col(part).isNotNull()), key, part)
-        merged = parts.groupBy(key).agg(F.sum("ratings"), _sum_of_arrays("equations"))
-        systems = summed(ratings.where(F.col(part).isNull()), key).union(merged)
-    # With implicit feedback every pair, rated or not, has at least weight 1; that share is the same for all keys.
-    common = np.zeros((size, size)) if training.confidence is None else _outer_products(fixed, size)
-    factors = _solution(F.col("equations"), common, F.col("ratings") * float(training.regularisation))
-    return systems.select(key, "ratings", factors.alias("factors"))
-
-
-def _side_solver(ratings: DataFrame, key: str, training: Training, per_part: int) -> Callable[[DataFrame], DataFrame]:
-    """A function from the other side's vectors to those of `key`. Hot keys are cut into parts once for all calls."""
-    hot, part = large_groups(ratings, [key], per_part), None
-    if not hot.isEmpty():
-        part, number = "part", F.pmod(F.xxhash64("user_id", "appid", "rating"), F.ceil(F.col("count") / per_part))
-        ratings = materialize(ratings.join(hot, key, "left").withColumn(part, number).drop("count"))
-    return lambda fixed: materialize(solve_vectors(ratings, key, fixed, training, part))
-
-
-def alternate(ratings: DataFrame, training: Training, per_part: int = RATINGS_PER_PART) -> tuple[DataFrame, DataFrame]:
-    """User and app vectors from solving the two sides in turn, starting from hashes of the user ids."""
-    solve_users, solve_apps = (_side_solver(ratings, key, training, per_part) for key in ("user_id", "appid"))
-    hashes = (F.xxhash64("user_id", F.lit(training.seed), F.lit(i)) / 2.0**63 for i in range(training.factors))
-    users = materialize(ratings.select("user_id").distinct().withColumn("factors", F.array(*hashes)))
-    for _ in range(training.iterations):
-        apps = solve_apps(users)
-        users = solve_users(apps)
+    users, is_read_twice = _start(ratings, training), training.confidence is not None
+    for remaining in reversed(range(training.iterations)):
+        apps = by_app.solve(users, training)
+        if is_read_twice or remaining % _ITERATIONS_PER_WRITE == 0:
+            apps = materialize(apps)
+        users = by_user.solve(apps, training)
+        if is_read_twice or remaining == 0:
+            users = materialize(users)
     return users, apps

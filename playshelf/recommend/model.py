@@ -1,34 +1,23 @@
 """The factor model: a vector for every user and app, whose dot product predicts the rating."""
 
 import json
-import logging
 from dataclasses import asdict, dataclass, replace
-from math import ceil
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import vectors
-from playshelf.operators.ranking import compact_index
-from playshelf.recommend.least_squares import RATINGS_PER_PART, alternate, solve_vectors
+from playshelf.recommend.least_squares import RATINGS_PER_BLOCK, Side, alternate
 from playshelf.session import concurrently, prepare
 from playshelf.settings import Training
 from playshelf.sources import filesystem
-from playshelf.sources.scratch import materialize, materialize_all
+from playshelf.sources.scratch import materialize
 from playshelf.sources.tables import AppendTable
 
 _USER_SCHEMA = "user_id string, ratings bigint, factors array<double>"
 _APP_SCHEMA = "appid bigint, ratings bigint, factors array<double>"
 
-# Spark ML keeps all ratings of one user or app in one task, which is safe up to about this many.
-HOT_KEY_RATINGS = 10_000_000
-# It also gives each task a buffer for every two blocks, which limits the number of blocks.
-_MAX_BLOCKS = 1000
-
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -48,7 +37,8 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame, rating: str = "playtime") -> DataFrame:
         """Vectors, shaped like `users`, from the `ratings` of one inventory each. Nothing is retrained."""
-        return solve_vectors(ratings.withColumn("rating", F.col(rating)), "user_id", self.apps, self.training)
+        known = materialize(_as_ratings(ratings.join(self.apps, "appid", "left_semi"), rating))
+        return Side(known, "user_id").solve(self.apps, self.training)
 
     def for_users(self, ids: DataFrame) -> "FactorModel":
         """The model restricted to the user ids in `ids`. Unknown ids are ignored."""
@@ -100,75 +90,22 @@ def both_sides(users: DataFrame, apps: DataFrame) -> DataFrame:
     return labelled("user", users).union(labelled("app", apps))
 
 
-def _block_count(ratings: int) -> int:
-    """Blocks of a million ratings, and a few smaller ones for less. More blocks mean more copies of each vector."""
-    return max(4 if ratings < 400_000 else 8, ceil(ratings / 1_000_000))
+def _as_ratings(rows: DataFrame, rating: str) -> DataFrame:
+    return rows.select("user_id", "appid", F.col(rating).cast("double").alias("rating"))
 
 
 class RatingMatrix:
     """Ratings made ready for training, once for any number of models.
 
     `ratings` has user_id, appid and the `rating` column, and is read several times, so it should be
-    materialized. Numbering, blocks and row order depend on the ratings alone, which makes a model
-    reproducible whatever the layout of the input.
+    materialized. A model depends on the ratings and its settings alone, not on their layout or the cluster.
     """
 
-    def __init__(self, ratings: DataFrame, rating: str = "playtime", hot_key_ratings: int = HOT_KEY_RATINGS):
-        self.ratings = ratings.select("user_id", "appid", F.col(rating).cast("double").alias("rating"))
-        self.users, self.apps = materialize_all(self._numbered("user_id", "user"), self._numbered("appid", "item"))
-        keys = self.users.select("ratings", "user").union(self.apps.select("ratings", "item"))
-        twice_all, hottest, top_number = keys.select(F.sum("ratings"), F.max("ratings"), F.max("user")).first()
-        self.count = (twice_all or 0) // 2
-        self.per_part = min(RATINGS_PER_PART, hot_key_ratings)
-        self.blocks = _block_count(self.count)
-        self.fits_spark_ml = (
-            self.count > 0 and self.blocks <= _MAX_BLOCKS and hottest <= hot_key_ratings and top_number < 2**31
-        )
-
-    def _numbered(self, key: str, number: str) -> DataFrame:
-        return compact_index(self.ratings.groupBy(key).agg(F.count("*").alias("ratings")), key, number)
+    def __init__(self, ratings: DataFrame, rating: str = "playtime", per_block: int = RATINGS_PER_BLOCK):
+        self.ratings = _as_ratings(ratings, rating)
+        sides = (partial(Side, self.ratings, key, per_block) for key in ("user_id", "appid"))
+        self._by_user, self._by_app = concurrently(ratings.sparkSession, *sides)
 
     def fit(self, training: Training = Training()) -> FactorModel:
-        """Alternating least squares, with the users solved last.
-
-        Spark ML does the work unless one key is too hot for it, the input outgrows its blocks or its 32-bit
-        ids, or an absurd rating makes its equations singular. The same loss is then minimised by joins and
-        partial sums, which have none of these limits.
-        """
-        if self.count == 0:
-            no_factors = F.lit(None).cast("array<double>").alias("factors")
-            users, apps = (keys.select(keys.columns[0], "ratings", no_factors) for keys in (self.users, self.apps))
-            return FactorModel(users, apps, training)
-        if self.fits_spark_ml:
-            try:
-                return FactorModel(*self._fit_with_spark_ml(training), training)
-            except Py4JJavaError as error:
-                if "SingularMatrixException" not in str(error):
-                    raise
-                logger.warning("the ratings are too extreme for Spark ML; fitting by partial sums instead")
-        return FactorModel(*alternate(self.ratings, training, self.per_part), training)
-
-    def _fit_with_spark_ml(self, training: Training) -> list[DataFrame]:
-        numbered = (
-            self.ratings.join(self.users, "user_id")
-            .join(self.apps, "appid")
-            .select(F.col("user").cast("int"), F.col("item").cast("int"), "rating")
-        )
-        fitted = ALS(
-            rank=training.factors,
-            maxIter=training.iterations,
-            regParam=training.regularisation,
-            implicitPrefs=training.confidence is not None,
-            alpha=training.confidence or 0.0,
-            numUserBlocks=self.blocks,
-            numItemBlocks=self.blocks,
-            seed=training.seed,
-        ).fit(numbered.repartitionById(self.blocks, "user").sortWithinPartitions(numbered.columns))
-
-        def with_factors(keys: DataFrame, factors: DataFrame) -> DataFrame:
-            key, _, number = keys.columns
-            typed = factors.select(F.col("id").alias(number), F.col("features").cast("array<double>").alias("factors"))
-            return keys.join(typed, number).select(key, "ratings", "factors")
-
-        users, apps = with_factors(self.users, fitted.userFactors), with_factors(self.apps, fitted.itemFactors)
-        return materialize_all(users, apps)
+        """Alternating least squares, with the users solved last."""
+        return FactorModel(*alternate(self.ratings, self._by_user, self._by_app, training), training)

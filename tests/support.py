@@ -79,6 +79,15 @@ def spark_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, previous)
 
 
+def without_broadcasts(spark: SparkSession):
+    """Plans as they are for inputs of any size."""
+    return spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+
+
 def evaluate(spark: SparkSession, function, texts) -> list:
     """What a column function makes of each text."""
     rows = frame(spark, enumerate(texts), "number int, text string")

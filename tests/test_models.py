@@ -15,7 +15,18 @@ from playshelf.recommend.model import FactorModel, RatingMatrix, add_new_users
 from playshelf.settings import Training
 from playshelf.sources.scratch import materialize
 from playshelf.streaming.queries import stream_recommendations
-from tests.support import assert_rows, by_definition, expected, frame, grouped, ranked_lists, records, tuples
+from tests.support import (
+    assert_rows,
+    by_definition,
+    expected,
+    frame,
+    grouped,
+    ranked_lists,
+    records,
+    spark_setting,
+    tuples,
+    without_broadcasts,
+)
 
 RATINGS = "user_id string, appid bigint, playtime bigint"
 
@@ -129,6 +140,27 @@ def test_the_model_does_not_depend_on_the_layout_of_its_input(spark, ratings, us
         assert_near(vector, users[user], 1e-9)
 
 
+@pytest.mark.parametrize(("per_block", "partitions"), [(100, "8"), (3_000, "11")])
+def test_the_model_does_not_depend_on_blocks_or_partitions(spark, ratings, users, per_block, partitions):
+    with spark_setting(spark, "spark.sql.shuffle.partitions", partitions), without_broadcasts(spark):
+        model = RatingMatrix(materialize(frame(spark, ratings, RATINGS)), per_block=per_block).fit()
+    for user, vector in vectors_of(model.users).items():
+        assert_near(vector, users[user], 1e-5)
+
+
+def test_implicit_lists_are_the_best_under_an_optimal_model(spark, small_archive):
+    holdings = [(*row[:2], max(row[2] or 0, 0)) for row in expected(small_archive, "read_holdings")]
+    model = serving.fit_preferences(frame(spark, holdings, "user_id string, appid bigint, minutes bigint"))
+    users, apps, training = vectors_of(model.users), vectors_of(model.apps), model.training
+    matrix, minutes = np.array(list(apps.values())), {(user, app): value for user, app, value in holdings}
+    for user, vector in users.items():
+        strength = np.log1p([minutes.get((user, app), 0) for app in apps])
+        weighted, ridge = matrix.T * (1 + training.confidence * strength), training.regularisation * sum(strength > 0)
+        assert_near(vector, np.linalg.solve(weighted @ matrix + ridge * np.eye(len(vector)), weighted @ (strength > 0)))
+    lists = ranked_lists(queries.recommend_implicit(spark, small_archive), "user_id")
+    assert_best(lists, users, apps, barred=grouped(holdings))
+
+
 def test_recommend_games(spark, archive, users, apps):
     assert_best(ranked_lists(plans.recommend_games(spark, archive), "user_id"), users, apps)
 
@@ -247,20 +279,20 @@ def test_refresh_compares_two_publications(spark, archive, users, apps):
     assert_best(lists, users, apps)
 
 
-@pytest.mark.parametrize("hot_key_ratings", [1_000, 1], ids=["spark_ml", "partial_sums"])
-def test_both_solvers_end_with_optimal_user_vectors(spark, hot_key_ratings):
+@pytest.mark.parametrize("per_block", [1_000, 4], ids=["whole_keys", "divided_keys"])
+def test_training_ends_with_optimal_user_vectors(spark, per_block):
     stored, rows = two_tastes(spark)
-    model = RatingMatrix(stored, hot_key_ratings=hot_key_ratings).fit(Training(factors=3, iterations=2))
+    model = RatingMatrix(stored, per_block=per_block).fit(Training(factors=3, iterations=2))
     app_vectors = vectors_of(model.apps)
     for user, vector in vectors_of(model.users).items():
         assert_near(vector, best_vector([(app, minutes) for name, app, minutes in rows if name == user], app_vectors))
 
 
-@pytest.mark.parametrize("hot_key_ratings", [1_000, 1], ids=["spark_ml", "partial_sums"])
-def test_both_solvers_recover_planted_tastes_from_implicit_feedback(spark, hot_key_ratings):
+@pytest.mark.parametrize("per_block", [1_000, 4], ids=["whole_keys", "divided_keys"])
+def test_planted_tastes_are_recovered_from_implicit_feedback(spark, per_block):
     stored, rows = two_tastes(spark)
     training = Training(factors=2, iterations=3, regularisation=0.05, confidence=0.05)
-    model = RatingMatrix(stored, hot_key_ratings=hot_key_ratings).fit(training)
+    model = RatingMatrix(stored, per_block=per_block).fit(training)
     for user, _, app, _ in tuples(serving.recommend(model, k=2, owned=stored)):
         assert (app - 2**40) // 100 == int(user.removeprefix("user")) % 2
 
