@@ -15,11 +15,8 @@ from playshelf.operators.ranking import top_k
 from playshelf.operators.tally import tally
 from playshelf.sources.scratch import materialize, materialize_all
 
-# With at most 4,096 features Spark ML solves a regression exactly, in one pass over the data.
-_MAX_TOKENS = 4000
-
-# A player's taste is described by this many tags.
-_FAVOURITE_TAGS = 10
+# CountVectorizer would otherwise keep only the commonest tokens.
+_ALL_TOKENS = 2**31 - 1
 
 
 def _log_amount(column: str) -> Column:
@@ -49,7 +46,7 @@ def estimate_critic_scores(master: DataFrame, prior_weight: float = 1000.0) -> D
     train = apps.where(F.col("split") == "train")
     if examples := train.count():
         stages = [
-            CountVectorizer(inputCol="tokens", outputCol="indicators", binary=True, vocabSize=_MAX_TOKENS),
+            CountVectorizer(inputCol="tokens", outputCol="indicators", binary=True, vocabSize=_ALL_TOKENS),
             VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
             LinearRegression(labelCol="score", regParam=prior_weight / examples, standardization=False),
         ]
@@ -63,7 +60,7 @@ def estimate_critic_scores(master: DataFrame, prior_weight: float = 1000.0) -> D
 def suggest_tags(plays: DataFrame, tags: DataFrame, k: int = 3, min_players: int = 5) -> DataFrame:
     """(appid, rank, tag) for the apps that have `min_players` in `plays` but no row in `tags`.
 
-    Every player votes for their favourite tags, each by the share of their games that have it. Niche games
+    Every player votes for all tags that they play, each by the share of their games that have it. Niche games
     count for more, as they say more about taste than hits do. An app gets the tags for which its players voted
     most; where votes run out, the commonest tags fill up. Both inputs should be materialized.
     """
@@ -74,9 +71,10 @@ def suggest_tags(plays: DataFrame, tags: DataFrame, k: int = 3, min_players: int
         games.where(F.col("players") >= min_players).join(lists, "appid", "left_anti").select("appid"),
         games.join(lists, "appid").withColumn("weight", 1 / F.log1p("players")),
     )
-    tastes = tally(plays.join(known, "appid"), "user_id", _FAVOURITE_TAGS)
-    ballots = lookup(plays.join(targets, "appid"), tastes, "user_id").select("appid", "total", F.inline("tally"))
-    votes = ballots.select("appid", F.col("item").alias("tag"), (F.col("weight") / F.col("total")).alias("votes"))
+    tastes = tally(plays.join(known, "appid"), "user_id").select("user_id", "tally.item", "tally.weight", "total")
+    ballots = lookup(plays.join(targets, "appid"), tastes.toDF("user_id", "items", "amounts", "total"), "user_id")
+    counted = tally(ballots.withColumn("weight", 1 / F.col("total")), "appid").select("appid", F.inline("tally"))
+    votes = counted.select("appid", F.col("item").alias("tag"), F.col("weight").alias("votes"))
 
     frequency = materialize(tags.groupBy("tag").count())
     commonest = [row.tag for row in frequency.orderBy(F.desc("count"), "tag").take(k)]

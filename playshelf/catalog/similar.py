@@ -14,24 +14,17 @@ from playshelf.operators import minhash
 from playshelf.operators.ranking import top_k
 from playshelf.sources.scratch import materialize
 
-_BAND_LENGTHS = (10, 8, 6, 5, 4, 3, 2, 1)
+_BAND_LENGTHS = (10, 6, 4, 3, 2, 1)
 _RECALL = 0.94
-_PROBED_BANDS = 6
 
 
-def _band_lengths(signed: DataFrame, min_jaccard: float, cheap_bucket: int) -> list[int]:
-    """From the shortest length whose buckets are still small to the first that reaches `min_jaccard`."""
+def _band_lengths(min_jaccard: float) -> list[int]:
+    """From the longest bands to the first that reach `min_jaccard`."""
     last = next((n for n in _BAND_LENGTHS if minhash.reliable_from(n, _RECALL) <= min_jaccard), 1)
-    lengths = [n for n in _BAND_LENGTHS if n >= last]
-    # All bands are drawn alike, so a few of them show how full the buckets get.
-    probed = signed.where(F.col("band") <= _PROBED_BANDS)
-    buckets = probed.select(F.posexplode(F.array(*map(minhash.bucket, lengths)))).groupBy("pos", "col").count()
-    # The bucket size that an average set meets, one row per length.
-    met = buckets.groupBy("pos").agg(F.sum(F.col("count") ** 2) / F.sum("count")).collect()
-    return lengths[max((position for position, size in met if size <= cheap_bucket), default=0) :]
+    return [n for n in _BAND_LENGTHS if n >= last]
 
 
-def similar_by_tags(tags: DataFrame, k: int = 10, min_jaccard: float = 0.5, cheap_bucket: int = 64) -> DataFrame:
+def similar_by_tags(tags: DataFrame, k: int = 10, min_jaccard: float = 0.5) -> DataFrame:
     """(steam_appid, rank, neighbour, jaccard): up to `k` other apps with the most similar tag sets.
 
     Similarities are exact. Each true neighbour is found with a probability of at least 94%, and far more
@@ -48,7 +41,7 @@ def similar_by_tags(tags: DataFrame, k: int = 10, min_jaccard: float = 0.5, chea
     best = sets.select("set_id", F.explode("members").alias("neighbour"), F.lit(1.0).alias("jaccard"))
     bars = sets.select("set_id", F.when(F.size("members") > k, 1.0).otherwise(min_jaccard).alias("bar"))
     settled_from = 1.0
-    for band_length in _band_lengths(signed, min_jaccard, cheap_bucket):
+    for band_length in _band_lengths(min_jaccard):
         seekers = signed.join(bars.where(F.col("bar") < settled_from), "set_id")
         pairs = minhash.candidate_pairs(seekers, signed, band_length, F.col("a.set_id") != F.col("b.set_id"))
         with_own_tags = pairs.join(sets.drop("members"), "set_id")

@@ -113,15 +113,14 @@ def test_lookalikes_in_a_farm_of_copies(spark):
     assert_rows(lookalike_users(frame(spark, rows, "user_id string, appid bigint")), brute_force_lookalikes(libraries))
 
 
-@pytest.mark.parametrize("cheap_bucket", [64, 0], ids=["one_band_length", "all_band_lengths"])
-def test_similar_by_tags_finds_nearly_all_true_neighbours(spark, large_archive, tags, cheap_bucket):
+def test_similar_by_tags_finds_nearly_all_true_neighbours(spark, large_archive, tags):
     vocabulary = sorted(set().union(*tags.values()))
     matrix = np.array([[tag in own for tag in vocabulary] for own in tags.values()], dtype=float)
     shared, sizes = matrix @ matrix.T, matrix.sum(axis=1)
     jaccard = shared / (sizes[:, None] + sizes - shared) - np.eye(len(tags))
     truth = {app: np.sort(row[row >= 0.5])[-10:] for app, row in zip(tags, jaccard)}
 
-    found = similar_by_tags(Views(spark, large_archive).tags(), cheap_bucket=cheap_bucket)
+    found = similar_by_tags(Views(spark, large_archive).tags())
     good = 0
     for app, entries in ranked_lists(found, "steam_appid").items():
         order = [(-entry["jaccard"], entry["neighbour"]) for entry in entries]
