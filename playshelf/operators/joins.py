@@ -10,6 +10,7 @@ from playshelf.sources.scratch import materialize
 
 TILE_SIDE = 1024
 COPIES_AT_ONCE = 512
+PAIRED_AT_ONCE = 256
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -65,3 +66,25 @@ def tiled_join(
     same_tile = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (group, "_row", "_column")]
     across, down = tiles(left, "_row", "_column"), tiles(right, "_column", "_row")
     return across.alias("a").join(down.alias("b").hint("merge"), [*same_tile, condition])
+
+
+def member_pairs(links: DataFrame, members: DataFrame, side: int = PAIRED_AT_ONCE) -> DataFrame:
+    """Each of `links` (src_group, dst_group, ...) once for every member of the one group with every one of the other.
+
+    `members` has the group as its first column and is read twice. Its other columns become the structs `src` and
+    `dst`. Groups are cut into slices of about `side` members, and each two slices are a tile that can go to any
+    task, so the pairs of one large group are made all over the cluster.
+    """
+    group, *described = members.columns
+    members = members.select(F.col(group).alias("group"), F.struct(*described).alias("member"))
+    cuts = materialize(members.groupBy("group").agg(F.ceil(F.count("*") / side).alias("cuts")))
+    placed = members.join(cuts, "group").withColumn("slice", F.pmod(F.xxhash64("member"), "cuts"))
+    slices = materialize(placed.groupBy("group", "slice").agg(F.collect_list("member").alias("members")))
+    tasks, tiles, tile = task_count(links.sparkSession), links, []
+    for end in ("src", "dst"):
+        keys = [f"{end}_group", f"{end}_slice"]
+        tiles = tiles.join(cuts.toDF(keys[0], "cuts"), keys[0])
+        tiles = tiles.withColumn(keys[1], F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).drop("cuts")
+        tiles, tile = tiles.repartition(tasks, *keys).join(slices.toDF(*keys, end), keys), tile + keys
+    pairs = tiles.repartition(tasks, *tile).withColumn("src", F.explode("src")).withColumn("dst", F.explode("dst"))
+    return pairs.select(*links.columns, "src", "dst")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.sets import bitmap, fingerprint
 from playshelf.operators import minhash
-from playshelf.session import task_count
+from playshelf.operators.joins import member_pairs
 from playshelf.sources.scratch import materialize
 
 _RECALL = 0.999
@@ -36,12 +36,8 @@ def lookalike_users(holdings: DataFrame, min_jaccard: float = 0.8, min_apps: int
     users = materialize(summaries.where(F.col("size") >= min_apps))
     libraries = materialize(users.groupBy("set_id", "size", "bitmap").agg(F.min("user_id").alias("user_id")))
     equal = libraries.select("set_id", "set_id", "size", F.lit(1.0))
-    pairs = _similar_libraries(holdings, libraries, min_jaccard).union(equal)
-    # Spreading by the first user shares out the pairs of a large farm, which are all part of the result.
-    one_side = pairs.join(users.select("set_id", F.col("user_id").alias("one")), "set_id")
-    both_sides = one_side.repartition(task_count(holdings.sparkSession), "one").join(
-        users.select(F.col("set_id").alias("other_id"), F.col("user_id").alias("other")), "other_id"
-    )
-    return both_sides.where((F.col("set_id") != F.col("other_id")) | (F.col("one") < F.col("other"))).select(
-        F.least("one", "other").alias("user_a"), F.greatest("one", "other").alias("user_b"), "shared", "jaccard"
-    )
+    similar = _similar_libraries(holdings, libraries, min_jaccard).union(equal)
+    pairs = member_pairs(similar.toDF("src_group", "dst_group", "shared", "jaccard"), users.select("set_id", "user_id"))
+    one, other = F.col("src.user_id"), F.col("dst.user_id")
+    once = pairs.where((F.col("src_group") != F.col("dst_group")) | (one < other))
+    return once.select(F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b"), "shared", "jaccard")
