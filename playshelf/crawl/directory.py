@@ -1,16 +1,20 @@
 """The directory of all apps, fetched in pieces that are each one JSON object {app id: statistics}."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import strict_json
 from playshelf.functions.reuse import evaluate_once
 from playshelf.functions.text import numeric_id
 from playshelf.operators.charts import with_position
+from playshelf.operators.joins import lookup
 from playshelf.operators.ranking import top_k
 from playshelf.session import prepare
+from playshelf.sources import filesystem
 from playshelf.sources.archive import read_parquet, spread
+from playshelf.sources.lines import read_lines, write_lines
 from playshelf.sources.quarantine import Quarantine
+from playshelf.sources.scratch import materialize
 
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -27,18 +31,22 @@ def read_pieces(spark: SparkSession, path: str) -> DataFrame:
 
 def check_pieces(pieces: DataFrame) -> DataFrame:
     """One row per top-level key of a piece, and one per unreadable piece; `reason` marks the bad ones."""
+    seal = F.xxhash64("body").cast("string")
     parsed = evaluate_once(
         pieces,
-        texts=strict_json.member_texts(F.col("body")),
+        seal=seal,
+        texts=strict_json.member_texts(strict_json.shield_numbers(F.col("body"), seal)),
         values=F.map_values(F.from_json("body", "map<string,variant>")),
     )
     # The body is dropped before the explosion, or it would be carried along with each of its keys.
     parsed = evaluate_once(parsed, raw_line=F.when(F.col("texts").isNull(), F.col("body")))
     mentions = parsed.select(
-        "piece_id", "raw_line", F.posexplode_outer(F.arrays_zip("texts", "values")).alias("position", "mention")
+        "piece_id", "seal", "raw_line", F.posexplode_outer(F.arrays_zip("texts", "values")).alias("position", "mention")
     )
     key, value = F.col("mention.texts.key"), F.col("mention.values")
-    # Read as text, a value is its JSON with the numbers' types intact; only a string loses its quotes.
+    # Read as text, a value is its JSON. Only a string loses its quotes, and so does a number that is shielded as one.
+    text = F.col("mention.texts.value")
+    text = F.when(text.startswith("#"), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
     stats_json = F.when(strict_json.scalar(value, "string").isNotNull(), F.to_json(value))
     return mentions.select(
         "piece_id",
@@ -46,12 +54,22 @@ def check_pieces(pieces: DataFrame) -> DataFrame:
         key.alias("key"),
         numeric_id(key).alias("app_id"),
         strict_json.scalar(F.try_variant_get(value, "$.owners", "variant"), "bigint").alias("owners"),
-        stats_json.otherwise(F.col("mention.texts.value")).alias("stats_json"),
+        stats_json.otherwise(strict_json.restore_numbers(text, F.col("seal"))).alias("stats_json"),
         F.when(key.isNull(), "unreadable").when(numeric_id(key).isNull(), "bad_key").alias("reason"),
         "raw_line",
     ).where(F.col("key").isNotNull() | F.col("raw_line").isNotNull())
 
 
+def _app_ids(body: Column) -> Column:
+    """The distinct ids among a piece's keys; null if the piece is unreadable."""
+    return F.array_distinct(F.array_compact(F.transform(strict_json.member_texts(body)["key"], numeric_id)))
+
+
+def listed_apps(pieces: DataFrame) -> DataFrame:
+    """The distinct app_id of all readable pieces."""
+    return evaluate_once(pieces, ids=_app_ids(F.col("body"))).select(F.explode("ids").alias("app_id")).distinct()
+
+
 def screen_pieces(pieces: DataFrame, quarantine: Quarantine) -> DataFrame:
     """The good mentions of apps; unreadable pieces and keys that are no ids go to the quarantine."""
     return quarantine.screen(check_pieces(pieces), "directory", ("piece_id", "key", "raw_line"))
@@ -61,3 +79,26 @@ def newest_entries(mentions: DataFrame) -> DataFrame:
     """(app_id, piece_id, owners, stats_json) from the last mention of each app."""
     newest = top_k(mentions, ["app_id"], [F.desc("piece_id"), F.desc("position")], 1)
     return newest.select("app_id", "piece_id", "owners", "stats_json")
+
+
+def write_documents(pieces: DataFrame, quarantine: Quarantine, path: str) -> None:
+    """Land every piece that is a JSON object as one line of text under `documents`, changed only in white space.
+
+    The JSON lines under `manifest` account for all pieces, and name each one's document by its SHA-256.
+    """
+    apps = F.array_size(_app_ids(F.col("body"))).cast("bigint")
+    counted = materialize(pieces.select("piece_id", "body", apps.alias("apps")))
+    landed, document = F.col("apps").isNotNull(), strict_json.on_one_line(F.col("body"))
+    quarantine.keep(counted.withColumn("reason", F.when(~landed, "unreadable")), "directory", ("piece_id", "body"))
+    write_lines(counted.where(landed), document, filesystem.join(path, "documents"))
+    manifest = counted.select("piece_id", "apps", F.when(landed, F.sha2(document, 256)).alias("sha256"))
+    manifest.write.json(filesystem.join(path, "manifest"))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """(piece_id, landed, apps, document) for every piece that was offered to `write_documents`."""
+    manifest = spark.read.schema("piece_id bigint, apps bigint, sha256 string").json(filesystem.join(path, "manifest"))
+    lines = read_lines(spark, filesystem.join(path, "documents"))
+    documents = lines.groupBy(F.sha2("raw_line", 256).alias("sha256")).agg(F.first("raw_line").alias("document"))
+    landed = F.col("document").isNotNull().alias("landed")
+    return lookup(manifest, documents, "sha256", "left").select("piece_id", landed, "apps", "document")

@@ -12,14 +12,14 @@ from playshelf.functions.reuse import evaluate_once
 from playshelf.functions.text import trim_white_space
 from playshelf.operators.ranking import latest
 from playshelf.sources.landings import GAMES_TYPE, read_games
-from playshelf.sources.quarantine import Quarantine
+from playshelf.sources.quarantine import Quarantine, accepted
 
 
 def _body_type(games_type: str) -> str:
     return f"struct<response:struct<games:{games_type}>>"
 
 
-def _screen(responses: DataFrame, document: Column, content: Column, quarantine: Quarantine) -> DataFrame:
+def _screen(responses: DataFrame, document: Column, content: Column, quarantine: Quarantine | None) -> DataFrame:
     """The usable responses with the trimmed user_id and `content`, which may refer to `document` by that name."""
     body, user_id = F.col("body"), trim_white_space(F.col("user_id"))
     fault = F.when(body.isNull(), "no_answer").when(strict_json.parse(body).isNull(), "malformed")
@@ -27,11 +27,13 @@ def _screen(responses: DataFrame, document: Column, content: Column, quarantine:
     checked = evaluate_once(responses, document=document).withColumn("reason", reason)
     raw_line = F.when(F.col("reason").isNotNull(), body).alias("raw_line")
     described = checked.select("response_id", user_id.alias("user_id"), content, "reason", raw_line)
+    if quarantine is None:
+        return accepted(described)
     return quarantine.screen(described, "responses", ("response_id", "user_id", "raw_line"))
 
 
-def responses_with_games(responses: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """(response_id, user_id, games) of the usable responses; the others go to the quarantine."""
+def responses_with_games(responses: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
+    """(response_id, user_id, games) of the usable responses; the others go to the quarantine, if there is one."""
     document = read_games(F.col("body"), _body_type(GAMES_TYPE))
     return _screen(responses, document, F.col("document.response.games"), quarantine)
 
@@ -40,7 +42,7 @@ def responses_with_json(responses: DataFrame, quarantine: Quarantine) -> DataFra
     """(response_id, user_id, games_json) of the usable responses, with all that their lists of games hold."""
     outline = strict_json.parse(F.col("body"), _body_type("array<struct<>>"))
     # Printing a variant instead would turn 5.0 into 5, and so a faulty entry into a good one.
-    games_json = F.from_json("body", _body_type("string"))["response"]["games"]
+    games_json = strict_json.value_text(F.col("body"), "response", "games")
     content = F.when(F.col("document.response.games").isNotNull(), games_json).alias("games_json")
     return _screen(responses, outline, content, quarantine)
 

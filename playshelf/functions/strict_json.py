@@ -17,8 +17,18 @@ _NO_LENIENCY = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    "maxStringLen": str(2**31 - 1),
 }
 
+# try_parse_json refuses a string longer than this and, unlike from_json, has no option to allow it.
+_LONGEST_PLAIN_STRING = 20_000_000
+
+# From the end of the last match: all up to the next number with a fraction or an exponent, and that number.
+_UP_TO_A_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
+)
+
 
 def parse(text: Column, schema: str = "variant") -> Column:
     """`text` cast to `schema`, or SQL null unless it is exactly one well-formed JSON value.
@@ -26,12 +36,15 @@ def parse(text: Column, schema: str = "variant") -> Column:
     The cast converts between scalars, such as "7" to 7. Use `read` where that must not happen.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), seal.cast("string"), F.lit(","), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    unlimited = F.from_json(F.concat(F.lit('{"items":'), sealed, F.lit("}")), "items variant", _NO_LENIENCY)["items"]
+    parsed = F.when(F.octet_length(text) > _LONGEST_PLAIN_STRING, unlimited).otherwise(F.try_parse_json(sealed))
 
     def content_if_intact(items: Column) -> Column:
-        return F.when(F.try_variant_get(items, "$[1]", "bigint") == seal, F.try_variant_get(items, "$[0]", schema))
+        opening, closing = (F.try_variant_get(items, path, "bigint") for path in ("$[0]", "$[2]"))
+        return F.when((opening == seal) & (closing == opening), F.try_variant_get(items, "$[1]", schema))
 
-    return let(sealed, content_if_intact)
+    return let(parsed, content_if_intact)
 
 
 def scalar(value: Column, sql_type: str) -> Column:
@@ -72,6 +85,32 @@ def read(text: Column, schema: str) -> Column:
     return let(untyped, lambda document: _with_typed_scalars(document, wanted))
 
 
+def shield_numbers(text: Column, seal: Column) -> Column:
+    """JSON with each fraction or exponent number as a string that starts with `seal`, a hash of the document.
+
+    Spark prints such a number as a double when it reads a value as text. Damaged JSON stays damaged.
+    """
+    return F.regexp_replace(text, F.lit(_UP_TO_A_FRACTION), F.concat(F.lit('$1"#'), seal, F.lit('#$2"')))
+
+
+def restore_numbers(text: Column, seal: Column) -> Column:
+    """Undo `shield_numbers` in any part of its result."""
+    # JSON cannot hold a raw control character, so one can stand for the seal in a pattern for all rows.
+    marked = F.replace(text, F.concat(F.lit('"#'), seal, F.lit("#")), F.lit("\x01"))
+    return F.regexp_replace(marked, '\x01([^"]*)"', "$1")
+
+
+def value_text(text: Column, *path: str) -> Column:
+    """The list or object under a path of member names in well-formed `text`, with its numbers as they are spelled."""
+    seal, schema = F.xxhash64(text).cast("string"), "string"
+    for name in reversed(path):
+        schema = f"struct<{name}:{schema}>"
+    value = F.from_json(shield_numbers(text, seal), schema, _NO_LENIENCY)
+    for name in path:
+        value = value[name]
+    return restore_numbers(value, seal)
+
+
 def member_texts(text: Column) -> Column:
     """An object's (key, value) entries in text order, each value as text; null unless `text` is one object."""
     seal = F.xxhash64(text).cast("string")

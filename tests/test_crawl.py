@@ -53,6 +53,13 @@ def test_each_id_line_lands_its_newest_usable_response(spark, tmp_path):
     assert_rows(unusable, [(2, "malformed"), (4, "no_response"), (5, "no_answer"), (7, "blank_id")])
 
 
+def test_numbers_in_the_directory_keep_their_spelling(spark, tmp_path):
+    values = ['{"a":1e999,"b":[0.12345678901234567890123]}', "1.50", '"#1.50"']
+    body = "{" + ",".join(f'"{app}":{value}' for app, value in enumerate(values)) + "}"
+    entries = newest_entries(screen_pieces(table(spark, "app_directory", [(1, body)]), Quarantine(str(tmp_path))))
+    assert_rows(entries.select("app_id", "stats_json"), enumerate(values))
+
+
 def test_the_last_mention_in_the_directory_counts(spark, tmp_path):
     documents = [
         '{"1": {"owners": 1}, "2": {"owners": "many"}, "x": {}, "4": "text"}',

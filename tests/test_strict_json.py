@@ -99,3 +99,22 @@ def test_keyed_text_escapes_its_key(spark):
     keys = ['a"b', "line\nbreak", "null}", "é😀"]
     found = evaluate(spark, lambda key: strict_json.keyed_text(key, F.when(key != "null}", "[1]")), keys)
     assert [json.loads(line) for line in found] == [{key: None if key == "null}" else [1]} for key in keys]
+
+
+def test_shielding_numbers_keeps_their_spelling_and_any_damage(spark):
+    seal = F.lit("-12")
+    numbers = ['{"a\\\"1.5": [1e999, -0.0, 7, 0.12345678901234567890123], "b": 2E-3}']
+    texts = DOCUMENTS + NEARLY_JSON + ["{1.5: 2}", "01.5", "1.5.2"] + numbers + damaged_copies(numbers, 600)
+    shielded = evaluate(spark, lambda text: strict_json.shield_numbers(text, seal), texts)
+    assert [bool(loaded(text)) for text in shielded] == [bool(loaded(text)) for text in texts]
+    assert evaluate(spark, lambda text: strict_json.restore_numbers(text, seal), shielded) == texts
+    inner = evaluate(spark, lambda text: strict_json.value_text(text, "x", "y"), [f'{{"x": {{"y": {numbers[0]}}}}}'])
+    assert inner == [numbers[0].replace(" ", "")]
+
+
+def test_a_string_may_have_over_twenty_million_characters(spark):
+    def length_of_page(ending):
+        line = F.concat(F.lit('{"7": "'), F.lpad(ending, 21_000_000 + F.length(ending), "x"))
+        return F.length(strict_json.read(line, "map<string,string>")["7"])
+
+    assert evaluate(spark, length_of_page, ['"}', '"', '"}}', '"}],"items":[1']) == [21_000_000, None, None, None]
