@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.catalog.apps import by_appid
@@ -30,8 +30,8 @@ def list_prices(details: DataFrame) -> DataFrame:
 
 
 def price_changes(details: DataFrame) -> DataFrame:
-    """(appid, changed_at, old_price, new_price). A run that shows no price is passed over."""
-    known = list_prices(details).dropna().toDF("appid", "changed_at", "new_price")
+    """(appid, changed_at, old_price, new_price). A run that shows no price, or a negative one, is passed over."""
+    known = list_prices(details).where("initial_price >= 0").toDF("appid", "changed_at", "new_price")
     old_price = F.lag("new_price").over(Window.partitionBy("appid").orderBy("changed_at")).alias("old_price")
     return known.select("appid", "changed_at", old_price, "new_price").where(F.col("old_price") != F.col("new_price"))
 
@@ -49,6 +49,9 @@ def priced_acquisitions(readings: DataFrame, details: DataFrame) -> DataFrame:
 def price_responses(readings: DataFrame, details: DataFrame, period: timedelta = RESPONSE_PERIOD) -> DataFrame:
     """Every price change with the app's acquisitions in the `period` before it and in the one from it on.
 
+    `days_before` and `days_after` tell how much of each period the readings cover. Near their start and end
+    the two counts are comparable only as rates.
+
     A range join would pair every change with every acquisition of its app. Instead, a running count of the
     acquisitions is read at three moments: one period before the change, at the change, and one period after.
     """
@@ -62,6 +65,16 @@ def price_responses(readings: DataFrame, details: DataFrame, period: timedelta =
     # With its count of 0, a moment sorts before the acquisitions made at that very time.
     counted = running_sum(timeline, ["appid"], ["at", "count"], utc_day("at"), "count").where(step.isNotNull())
     at_change = F.max(F.when(step == 0, running))
-    return counted.groupBy(changes.columns).agg(
+    responses = counted.groupBy(changes.columns).agg(
         (at_change - F.min(running)).alias("acquired_before"), (F.max(running) - at_change).alias("acquired_after")
     )
+    read_at = F.unix_micros("read_at")
+    first, last = readings.dropna(subset="appid").select(F.min(read_at), F.max(read_at)).first()
+
+    def days_covered(start: Column) -> Column:
+        overlap = F.least(start + micros(period), F.lit(last or 0)) - F.greatest(start, F.lit(first or 0))
+        return F.greatest(overlap, F.lit(0)) / micros(timedelta(days=1))
+
+    moment = F.unix_micros("changed_at")
+    covered = {"days_before": days_covered(moment - micros(period)), "days_after": days_covered(moment)}
+    return responses.withColumns(covered)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import utc_day, utc_week
-from playshelf.operators.joins import large_groups
+from playshelf.operators.joins import large_groups, lookup
 from playshelf.operators.ordered import with_previous
 from playshelf.operators.ranking import top_k
+from playshelf.sources.scratch import materialize
 
 _PAIR = ["user_id", "appid"]
 _MICROS_PER_MINUTE = 60_000_000
@@ -55,18 +56,38 @@ def weekly_minutes(readings: DataFrame) -> DataFrame:
     return weeks.agg(F.sum("gain").alias("minutes"), F.count("*").alias("players"))
 
 
+def _first_tries(readings: DataFrame) -> DataFrame:
+    """(user_id, appid, week_start) for games that appeared after the user's first reading with minutes on them."""
+    value = F.col("playtime_forever")
+    pairs = readings.where(F.col("appid").isNotNull()).groupBy(_PAIR).agg(
+        F.min("read_at").alias("first_seen"),
+        F.min(F.when(value >= 0, F.col("read_at"))).alias("first_counted"),
+        F.min(F.when(value > 0, F.col("read_at"))).alias("first_played"),
+    )
+    pairs = materialize(pairs)
+    watched = lookup(pairs, pairs.groupBy("user_id").agg(F.min("first_seen").alias("watched_since")), "user_id")
+    tried = watched.where("first_seen > watched_since AND first_played = first_counted")
+    return tried.select(*_PAIR, utc_week("first_played").alias("week_start"))
+
+
 def retention(readings: DataFrame) -> DataFrame:
     """(appid, cohort_week, weeks_later, players, retention): how many of a cohort play again in later weeks.
 
-    A cohort is the users first seen to play the app in the same week. A week in which none of them played has
-    no row.
+    A cohort is the users first seen to play the app in the same week: their counter gained, or the game was new to
+    their library and already had minutes. Minutes from before a user was watched belong to no week. A cohort has a
+    row for every week up to the last one with readings, also if nobody played.
     """
-    cohort_week = F.min("week_start").over(Window.partitionBy(_PAIR))
-    weeks_later = (F.date_diff("week_start", "cohort_week") / 7).cast("int").alias("weeks_later")
-    cohorts = _weekly_gains(readings).withColumn("cohort_week", cohort_week)
-    weeks = cohorts.groupBy("appid", "cohort_week", weeks_later).agg(F.count("*").alias("players"))
-    cohort_size = F.max("players").over(Window.partitionBy("appid", "cohort_week"))
-    return weeks.withColumn("retention", F.col("players") / cohort_size)
+    active = _weekly_gains(readings).drop("gain").union(_first_tries(readings)).repartition(*_PAIR).distinct()
+    cohorts = active.withColumn("cohort_week", F.min("week_start").over(Window.partitionBy(_PAIR)))
+    weeks = cohorts.groupBy("appid", "cohort_week", "week_start").count()
+    by_week = F.map_from_entries(F.collect_list(F.struct("week_start", "count")))
+    last_week = F.lit(_counters(readings).select(utc_week(F.max("read_at"))).first()[0]).cast("date")
+    observed = F.sequence(F.lit(0), (F.date_diff(last_week, "cohort_week") / 7).cast("int"))
+    rows = weeks.groupBy("appid", "cohort_week").agg(by_week.alias("by_week"))
+    players = F.zeroifnull(F.col("by_week")[F.date_add("cohort_week", 7 * F.col("weeks_later"))])
+    share = players / F.col("by_week")[F.col("cohort_week")]
+    rows = rows.withColumn("weeks_later", F.explode(observed))
+    return rows.withColumns({"players": players, "retention": share}).drop("by_week")
 
 
 def trending_games(readings: DataFrame, k: int = 20) -> DataFrame:
