@@ -78,6 +78,8 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job on a crawl archive."""
     filesystem.require(spark, arguments.archive)
     options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
+    if getattr(arguments, "config", None):
+        options["settings"] = _settings(arguments)
     rows = JOBS[arguments.job](spark, arguments.archive, **options)
     if arguments.result:
         filesystem.publish(spark, arguments.result, rows.write.parquet)
@@ -117,9 +119,12 @@ def build_parser() -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=function.__doc__, description=function.__doc__)
         job.add_argument("archive", help="folder with one <table>.parquet for each kind of raw data")
         job.add_argument("--result", metavar="PATH", help="write the rows here as Parquet instead of showing a few")
+        parameters = inspect.signature(function).parameters
         for option, details in _JOB_OPTIONS.items():
-            if option in inspect.signature(function).parameters:
+            if option in parameters:
                 job.add_argument(f"--{option}", **details)
+        if "settings" in parameters:
+            job.add_argument("-c", "--config", metavar="FILE", help="TOML file of settings")
     return parser
 
 

@@ -1,7 +1,8 @@
 """The model jobs, run on an archive.
 
 Those that write files put them in the folder `output`. Those that serve from the playtime model take the path
-of a saved `model`, as als_factors writes it, and train one first only if none is given.
+of a saved `model`, as als_factors writes it, and train one first only if none is given. The `settings`
+say how that model is trained and how long the lists are.
 """
 
 import logging
@@ -18,6 +19,7 @@ from playshelf.recommend.baseline import playtime_effects
 from playshelf.recommend.model import FactorModel, add_new_users, both_sides
 from playshelf.run import Run
 from playshelf.session import concurrently
+from playshelf.settings import DEFAULTS, Settings
 from playshelf.sources.scratch import materialize, materialize_all
 from playshelf.views import Views
 
@@ -40,15 +42,24 @@ def _written(ranked: DataFrame, run: Run) -> DataFrame:
     return ranked
 
 
-def als_factors(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def als_factors(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train and save the playtime model; returns its user and app vectors as they are stored."""
-    stored = FactorModel.load(spark, _train_and_save(Views(spark, archive), Run.open(spark, output)))
+    views, run = Views(spark, archive, settings.training), Run.open(spark, output, settings)
+    stored = FactorModel.load(spark, _train_and_save(views, run))
     return both_sides(stored.users, stored.apps)
 
 
-def als_fold_in(spark: SparkSession, archive: str, output: str | None = None, model: str | None = None) -> DataFrame:
+def als_fold_in(
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    model: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Add the newest crawl's unknown users to the saved model, without retraining it."""
-    views, run = Views(spark, archive), Run.open(spark, output)
+    views, run = Views(spark, archive, settings.training), Run.open(spark, output, settings)
     usable, saved = concurrently(
         spark,
         lambda: responses_with_games(views.documents("inventory_responses"), run.quarantine),
@@ -57,63 +68,88 @@ def als_fold_in(spark: SparkSession, archive: str, output: str | None = None, mo
     return add_new_users(ratings_of(deciding_responses(usable)), saved)
 
 
-def backlog_scores(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+def backlog_scores(
+    spark: SparkSession, archive: str, model: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predicted playtime for games that a user owns but never played."""
-    return serving.score_backlog(*_model_and_holdings(Views(spark, archive), model))
+    return serving.score_backlog(*_model_and_holdings(Views(spark, archive, settings.training), model))
 
 
 def recommend_listed_users(
-    spark: SparkSession, archive: str, output: str | None = None, model: str | None = None
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    model: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Serve lists for the id file from the saved model, skipping users it does not know."""
-    views, run = Views(spark, archive), Run.open(spark, output)
+    views, run = Views(spark, archive, settings.training), Run.open(spark, output, settings)
     stored = FactorModel.load(spark, model or _train_and_save(views, run))
-    return _written(serving.recommend(stored.for_users(views.user_ids())), run)
+    return _written(serving.recommend(stored.for_users(views.user_ids()), settings.list_length), run)
 
 
 def recommend_unowned(
-    spark: SparkSession, archive: str, output: str | None = None, model: str | None = None
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    model: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each user's ten best games among those they do not own yet."""
-    fitted, holdings = _model_and_holdings(Views(spark, archive), model)
-    return _written(serving.recommend(fitted, owned=holdings), Run.open(spark, output))
+    fitted, holdings = _model_and_holdings(Views(spark, archive, settings.training), model)
+    return _written(serving.recommend(fitted, settings.list_length, owned=holdings), Run.open(spark, output, settings))
 
 
-def approx_recommend_games(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+def approx_recommend_games(
+    spark: SparkSession, archive: str, model: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Nearly the ten best games per user: none that is left out scores a tenth above the last one listed."""
-    return serving.recommend(Views(spark, archive).playtime_model(model), slack=0.1)
+    fitted = Views(spark, archive, settings.training).playtime_model(model)
+    return serving.recommend(fitted, settings.list_length, slack=0.1)
 
 
-def recommend_by_platform(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+def recommend_by_platform(
+    spark: SparkSession, archive: str, model: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One list per user and platform, of released full games that run there."""
-    views = Views(spark, archive)
+    views = Views(spark, archive, settings.training)
     fitted, apps = concurrently(spark, partial(views.playtime_model, model), lambda: materialize(views.apps()))
-    return serving.recommend_per_platform(fitted, apps)
+    return serving.recommend_per_platform(fitted, apps, settings.list_length)
 
 
-def app_audiences(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+def app_audiences(
+    spark: SparkSession, archive: str, model: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each game, the ten users who do not own it and are predicted to play it most."""
-    return serving.audiences(*_model_and_holdings(Views(spark, archive), model))
+    fitted, holdings = _model_and_holdings(Views(spark, archive, settings.training), model)
+    return serving.audiences(fitted, holdings, settings.list_length)
 
 
-def similar_games_by_factors(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+def similar_games_by_factors(
+    spark: SparkSession, archive: str, model: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each game's ten nearest games in the learned factor space."""
-    return serving.nearest_apps(Views(spark, archive).playtime_model(model))
+    return serving.nearest_apps(Views(spark, archive, settings.training).playtime_model(model), settings.list_length)
 
 
-def recommend_implicit(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def recommend_implicit(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Ten unowned games per user from a model that takes playtime as confidence, not as a rating."""
     holdings = materialize(holdings_in(Views(spark, archive).readings()))
-    return _written(serving.recommend(serving.fit_preferences(holdings), owned=holdings), Run.open(spark, output))
+    ranked = serving.recommend(serving.fit_preferences(holdings), settings.list_length, owned=holdings)
+    return _written(ranked, Run.open(spark, output, settings))
 
 
-def cold_user_fallback(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def cold_user_fallback(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The most played games for listed users about whom the model knows nothing."""
     views = Views(spark, archive)
     inventories = materialize(views.inventories())
     ratings = materialize(ratings_of(chosen_lines(inventories)))
-    picks = fallbacks.for_cold_users(views.user_ids(), ratings, holdings_of(inventories))
-    return _written(picks, Run.open(spark, output))
+    picks = fallbacks.for_cold_users(views.user_ids(), ratings, holdings_of(inventories), settings.list_length)
+    return _written(picks, Run.open(spark, output, settings))
 
 
 def favourite_tag_picks(spark: SparkSession, archive: str) -> DataFrame:
@@ -122,11 +158,11 @@ def favourite_tag_picks(spark: SparkSession, archive: str) -> DataFrame:
     return fallbacks.by_favourite_tag(*materialize_all(holdings_of(views.chosen_lines()), views.tags(), views.apps()))
 
 
-def hybrid_reranker(spark: SparkSession, archive: str) -> DataFrame:
+def hybrid_reranker(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One learned, varied top ten per user from factor, also-played and tag candidates."""
     views = Views(spark, archive)
     landed, apps, tags = materialize_all(hybrid.as_readings(views.inventories()), views.apps(), views.tags())
-    return hybrid.hybrid_lists(views.readings().unionByName(landed), apps, tags)
+    return hybrid.hybrid_lists(views.readings().unionByName(landed), apps, tags, settings.list_length)
 
 
 def playtime_baseline(spark: SparkSession, archive: str) -> DataFrame:
@@ -134,16 +170,18 @@ def playtime_baseline(spark: SparkSession, archive: str) -> DataFrame:
     return playtime_effects(Views(spark, archive).ratings())
 
 
-def als_convergence(spark: SparkSession, archive: str) -> DataFrame:
+def als_convergence(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The playtime model's training error after 1, 2, 5 and 10 iterations."""
-    return evaluation.convergence(materialize(Views(spark, archive).ratings()))
+    return evaluation.convergence(materialize(Views(spark, archive).ratings()), training=settings.training)
 
 
-def als_holdout(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def als_holdout(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predictions for ratings that the model did not see; the overall errors are stored and logged."""
-    predictions = materialize(evaluation.holdout_predictions(Views(spark, archive).ratings()))
-    errors = evaluation.holdout_errors(predictions)
-    report = spark.read.schema(errors.schema).json(Run.open(spark, output).output("holdout_errors", errors.write.json))
+    predictions = materialize(evaluation.holdout_predictions(Views(spark, archive).ratings(), settings.training))
+    errors, run = evaluation.holdout_errors(predictions), Run.open(spark, output, settings)
+    report = spark.read.schema(errors.schema).json(run.output("holdout_errors", errors.write.json))
     logger.info("%s held-out pairs: RMSE %s for the model, %s for the baseline", *report.first())
     return predictions
 
@@ -160,8 +198,10 @@ def ranking_backtest(spark: SparkSession, archive: str) -> DataFrame:
     return evaluation.backtest(Views(spark, archive).readings())
 
 
-def recommendation_exposure(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+def recommendation_exposure(
+    spark: SparkSession, archive: str, model: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How the recommendations spread over the catalog."""
-    views = Views(spark, archive)
+    views = Views(spark, archive, settings.training)
     ratings = materialize(views.ratings())
-    return evaluation.exposure(serving.recommend(views.playtime_model(model, ratings)), ratings)
+    return evaluation.exposure(serving.recommend(views.playtime_model(model, ratings), settings.list_length), ratings)

@@ -25,6 +25,12 @@ OUTPUT_NAMES = {
     "scores": "scores_[timestamp].parquet",
     "recommendations": "recommendations_[timestamp].[format]",
     "fetch_worklist": "fetch_worklist_[timestamp].jsonl",
+    "crawl_schedule": "crawl_schedule_[timestamp]",
+    "directory_documents": "directory_documents_[timestamp]",
+    "compacted_archive": "compacted_archive_[timestamp]",
+    "cleaned_archive": "cleaned_archive_[timestamp]",
+    "erasure_receipts": "erasure_receipts_[timestamp].jsonl",
+    "typed_apps": "typed_apps_[timestamp].parquet",
     "user_worklist": "user_worklist_[timestamp].txt",
     "model": "model_[timestamp]",
     "holdout_errors": "holdout_errors_[timestamp].jsonl",
@@ -68,6 +74,8 @@ class Settings:
     """
 
     max_attempts: int = MAX_ATTEMPTS
+    crawlers: int = 8
+    url_templates: Mapping[str, str] = field(default_factory=URL_TEMPLATES.copy)
     list_length: int = LIST_LENGTH
     exclude_owned: bool = False
     single_document: bool = False
@@ -79,8 +87,10 @@ class Settings:
     output_names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        if min(self.max_attempts, self.list_length) < 1:
-            raise ValueError("max_attempts and list_length must be at least 1")
+        if min(self.max_attempts, self.crawlers, self.list_length) < 1:
+            raise ValueError("max_attempts, crawlers and list_length must be at least 1")
+        if {kind: "[app_id]" in url for kind, url in self.url_templates.items()} != dict.fromkeys(URL_TEMPLATES, True):
+            raise ValueError(f"url_templates needs an address with [app_id] for each of {', '.join(URL_TEMPLATES)}")
         for output, template in self.output_names.items():
             if output not in OUTPUT_NAMES:
                 raise ValueError(f"unknown output {output!r}; the outputs are {', '.join(OUTPUT_NAMES)}")
@@ -99,3 +109,6 @@ class Settings:
     def output_name(self, output: str, stamp: str, output_format: str) -> str:
         template = self.output_names.get(output, OUTPUT_NAMES[output])
         return template.replace("[timestamp]", stamp).replace("[format]", output_format)
+
+
+DEFAULTS = Settings()

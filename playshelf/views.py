@@ -11,6 +11,7 @@ from playshelf.crawl.ids import listed_ids
 from playshelf.players.inventories import chosen_lines, parse_inventories, ratings_of
 from playshelf.players.readings import plays_in
 from playshelf.recommend.model import FactorModel, RatingMatrix
+from playshelf.settings import Training
 from playshelf.sources.archive import read_documents, read_table
 from playshelf.sources.quarantine import accepted
 from playshelf.sources.scratch import materialize
@@ -22,6 +23,7 @@ class Views:
 
     spark: SparkSession
     archive: str
+    training: Training = Training()
 
     def documents(self, name: str) -> DataFrame:
         """A raw table whose text is about to be parsed."""
@@ -55,7 +57,7 @@ class Views:
         """The model at the path `saved`, or else one trained now. Pass `ratings` if they are materialized already."""
         if saved:
             return FactorModel.load(self.spark, saved)
-        return RatingMatrix(materialize(self.ratings()) if ratings is None else ratings).fit()
+        return RatingMatrix(materialize(self.ratings()) if ratings is None else ratings).fit(self.training)
 
     def readings(self) -> DataFrame:
         return read_table(self.spark, self.archive, "playtime_readings")
