@@ -3,11 +3,15 @@
 Tables and checkpoints live in the folder `output`. Run again on it, a job reads only the files that are new.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playshelf.recommend.model import FactorModel
+from playshelf.settings import DEFAULTS, Settings
 from playshelf.sources import filesystem
 from playshelf.sources.archive import stream_documents, stream_table
-from playshelf.sources.scratch import materialize, scratch_folder
+from playshelf.sources.scratch import scratch_folder
 from playshelf.streaming.fetches import FetchHealth, FetchOutcomes
 from playshelf.streaming.landings import AppTable, MasterTable, UserLibraries
 from playshelf.streaming.playtime import DailyPlayers, TagPlaytime
@@ -56,14 +60,25 @@ def stream_daily_players(spark: SparkSession, archive: str, output: str | None =
 
 
 def stream_tag_playtime(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Live playtime totals per tag."""
-    job = TagPlaytime(spark, _folder(spark, output, "tag_playtime"), materialize(Views(spark, archive).tags()))
+    """Live playtime totals per tag. The tags are those of the first start, and are kept beside the checkpoint."""
+    folder = _folder(spark, output, "tag_playtime")
+    if not filesystem.exists(spark, tags := filesystem.join(folder, "tags")):
+        filesystem.publish(spark, tags, Views(spark, archive).tags().write.parquet)
+    job = TagPlaytime(spark, folder, spark.read.parquet(tags))
     return job.catch_up(stream_table(spark, archive, "playtime_readings"))
 
 
 def stream_recommendations(
-    spark: SparkSession, archive: str, output: str | None = None, model: str | None = None
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    model: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Ten games for each fresh inventory response, from fixed app vectors."""
-    job = FreshLists(spark, _folder(spark, output, "fresh_lists"), Views(spark, archive).playtime_model(model))
+    """Ten games for each fresh inventory response. The app vectors of the first start stay with the checkpoint."""
+    folder = _folder(spark, output, "fresh_lists")
+    if not filesystem.exists(spark, fixed := filesystem.join(folder, "model")):
+        fitted = Views(spark, archive, settings.training).playtime_model(model)
+        replace(fitted, users=fitted.users.limit(0)).save(fixed)
+    job = FreshLists(spark, folder, FactorModel.load(spark, fixed), settings.list_length)
     return job.catch_up(stream_documents(spark, archive, "inventory_responses"))

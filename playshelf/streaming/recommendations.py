@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.crawl.responses import deciding_responses, responses_with_games
+from playshelf.operators.retrieval import CandidateIndex
 from playshelf.players.inventories import ratings_of
 from playshelf.recommend.model import FactorModel
-from playshelf.recommend.serving import recommend
 from playshelf.settings import LIST_LENGTH
 from playshelf.sources.scratch import materialize
 from playshelf.streaming.live_table import LiveTable
@@ -26,11 +26,12 @@ class FreshLists(LiveTable):
         super().__init__(spark, folder)
         self.model = model
         self.k = k
+        self.apps = CandidateIndex(model.apps, model.training.factors)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         responses = deciding_responses(responses_with_games(rows, self.quarantine(batch)))
         users = materialize(self.model.fold_in(ratings_of(responses)))
-        ranked = recommend(FactorModel(users, self.model.apps, self.model.training), self.k)
+        ranked = self.apps.search(users, self.k)
         picks = F.sort_array(F.collect_list(F.struct("rank", "appid", "score"))).alias("picks")
         lists = responses.join(ranked.groupBy("user_id").agg(picks), "user_id", "left")
         self.table.merge(lists, deciding_responses, batch)

@@ -15,7 +15,7 @@ from playshelf.sources.archive import stream_parquet
 from playshelf.streaming import queries
 from playshelf.streaming.fetches import FetchHealth
 from playshelf.streaming.recommendations import FreshLists
-from tests.support import assert_rows, at, expected, frame, write_table
+from tests.support import assert_rows, at, expected, frame, tuples, write_table
 
 STREAMED_TABLES = {
     queries.stream_user_libraries: ["inventory_lines"],
@@ -25,8 +25,12 @@ STREAMED_TABLES = {
     queries.stream_fetch_health: ["fetch_attempts"],
     queries.stream_daily_players: ["playtime_readings"],
     queries.stream_tag_playtime: ["playtime_readings"],
+    queries.stream_recommendations: ["inventory_responses"],
 }
 
+# The tables from which a job takes its tags or its model, on its first start only.
+FIXED_TABLES = {queries.stream_tag_playtime: "page_lines", queries.stream_recommendations: "inventory_lines"}
+
 
 def deliver_half(source: str, archive: Path, name: str, half: int) -> None:
     rows = pq.read_table(f"{source}/{name}.parquet")
@@ -49,14 +53,20 @@ def test_a_crash_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, small
             deliver_half(small_archive, archive, name, half)
 
     deliver(0)
-    if "page_lines" not in STREAMED_TABLES[job]:
-        (archive / "page_lines.parquet").write_bytes(Path(small_archive, "page_lines.parquet").read_bytes())
+    if fixed := FIXED_TABLES.get(job):
+        (archive / f"{fixed}.parquet").write_bytes(Path(small_archive, f"{fixed}.parquet").read_bytes())
     job(spark, str(archive), output)
+    if fixed:
+        write_table(archive / f"{fixed}.parquet", fixed, [])
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
         patch.setattr(filesystem, "publish", crash_after_the_first_table_write)
         job(spark, str(archive), output)
-    assert_rows(job(spark, str(archive), output), expected(small_archive, job.__name__))
+    if job is queries.stream_recommendations:
+        wanted = tuples(job(spark, small_archive, model=f"{output}/fresh_lists/model"))
+    else:
+        wanted = expected(small_archive, job.__name__)
+    assert_rows(job(spark, str(archive), output), wanted)
 
 
 def test_a_late_older_response_does_not_bring_a_list_back(spark, tmp_path):
