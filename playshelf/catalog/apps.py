@@ -39,7 +39,7 @@ _MEMBERS = {
 }
 
 
-def _flatten(lines: DataFrame) -> DataFrame:
+def check_app_lines(lines: DataFrame) -> DataFrame:
     """The checked lines with the app columns in place of the document."""
     # A missing flag does not say that the app is out, so only an explicit false lets the date count.
     is_released = ~F.col("data.release_date.coming_soon")
@@ -69,7 +69,7 @@ def parse_details(lines: DataFrame, quarantine: Quarantine | None = None) -> Dat
     that is missing, empty or of the wrong type is null. With a quarantine, bad lines are stored there, and
     unreadable dates are reported there while their rows stay.
     """
-    checked = _flatten(lines)
+    checked = check_app_lines(lines)
     if quarantine is None:
         return accepted(checked).where("success").drop("success")
     details = quarantine.screen(checked, "details").where("success").drop("success")

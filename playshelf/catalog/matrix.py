@@ -6,15 +6,14 @@ Jobs join and shuffle the compact form, one list of tags per app. It is widened
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playshelf.catalog.apps import APP_COLUMNS
-from playshelf.functions.literals import array_literal
-from playshelf.functions.reuse import evaluate_once
 from playshelf.session import task_count
-from playshelf.sources.csv_files import read_csv
+
+MAX_TAG_COLUMNS = 100_000
 
 
 def master_rows(apps: DataFrame, lists: DataFrame) -> DataFrame:
@@ -30,9 +29,12 @@ class TagColumns:
     tags: Sequence[str]
 
     @classmethod
-    def of(cls, lists: DataFrame) -> "TagColumns":
-        """A column for every tag in use. What is collected is the table's header, the size of one row."""
-        return cls(sorted(row.tag for row in lists.select(F.explode("tags").alias("tag")).distinct().collect()))
+    def of(cls, lists: DataFrame, max_tags: int = MAX_TAG_COLUMNS) -> "TagColumns":
+        """A column for every tag in use. What is collected is the table's header, and it is counted first."""
+        tags = lists.select(F.explode("tags").alias("tag")).distinct()
+        if (count := tags.count()) > max_tags:
+            raise ValueError(f"{count} tags are more than the {max_tags} that a wide table can have; use app_tags")
+        return cls(sorted(row.tag for row in tags.collect()))
 
     @property
     def names(self) -> list[str]:
@@ -51,12 +53,3 @@ class TagColumns:
         # The compact rows are so small that Spark would leave the wide work to very few tasks.
         spread = rows.repartition(task_count(rows.sparkSession), "steam_appid")
         return spread.select(*kept, cells).toDF(*kept, *self.names) if self.tags else rows.select(kept)
-
-    def read(self, spark: SparkSession, path: str, leading: Sequence[str]) -> DataFrame:
-        """A written wide table in compact form: its `leading` columns as text, `tags` and `empty_cells`."""
-        cells = [f"cell_{i}" for i in range(len(self.tags))]
-        written = read_csv(spark, path, [*leading, *cells])
-        rows = evaluate_once(written, cells=F.expr(f"array({', '.join(cells)})"))
-        tags = F.filter(array_literal(self.tags, "string"), lambda _, i: F.get("cells", i) == "1")
-        empty_cells = F.size("cells") - F.size(F.array_compact("cells"))
-        return rows.select(*leading, tags.alias("tags"), empty_cells.alias("empty_cells"))

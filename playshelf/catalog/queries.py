@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playshelf.catalog import estimates, history, reports, store
+from playshelf.catalog import estimates, history, relational, reports, store
 from playshelf.catalog.matrix import master_rows
 from playshelf.catalog.similar import similar_by_tags
 from playshelf.catalog.tags import count_links, tag_lists, tag_pairs
@@ -28,7 +28,7 @@ def app_csv_load(spark: SparkSession, archive: str, output: str | None = None) -
     """Append the old CSV exports to the stored app table, which is created if absent."""
     run = Run.open(spark, output)
     table = store.open_app_table(spark, run.table_path(run.settings.stored_table))
-    apps = store.read_app_csv(spark, restore_csv_files(spark, archive), run.quarantine, line_end=None)
+    apps = store.read_app_csv(spark, restore_csv_files(spark, archive), run.quarantine, windows_ends=True)
     table.append(apps, load=run.identity)
     return table.read()
 
@@ -53,7 +53,7 @@ def app_history(spark: SparkSession, archive: str, output: str | None = None) ->
 
 def app_field_violations(spark: SparkSession, archive: str) -> DataFrame:
     """App values that a relational table could not hold, and release dates that could not be read."""
-    return store.field_violations(Views(spark, archive).apps())
+    return relational.field_violations(Views(spark, archive).apps())
 
 
 def app_alias_resolution(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- The tags that each run's pages gave each app.
+-- The tags that each landed page gave its app.
 -- Pages are cut into tags and text, and the box ends where its count of open divs returns to 0.
 -- Only the three commonest entities are decoded here.
 WITH landed AS (
@@ -26,12 +26,12 @@ WITH landed AS (
 ), inside AS (
     SELECT * FROM nested QUALIFY min(depth) OVER (PARTITION BY line_id ORDER BY position) > 0
 ), anchors AS (
-    SELECT steam_appid, run_at, string_agg(token, '' ORDER BY position) FILTER (token NOT LIKE '<%') AS text
+    SELECT line_id, steam_appid, run_at, string_agg(token, '' ORDER BY position) FILTER (token NOT LIKE '<%') AS text
     FROM inside
     GROUP BY line_id, run_at, steam_appid, stretch
     HAVING regexp_matches(first(token ORDER BY position), '^<(?i:a\s([^>]*\s)?href)=("[^"]*|''[^'']*|[^\s"'']*)/tag/')
 ), decoded AS (
-    SELECT steam_appid, run_at, replace(replace(replace(text, '&quot;', '"'), '&#x27;', ''''), '&amp;', '&') AS text
+    SELECT * REPLACE (replace(replace(replace(text, '&quot;', '"'), '&#x27;', ''''), '&amp;', '&') AS text)
     FROM anchors
 )
-SELECT DISTINCT steam_appid, run_at, translate(lower(text), ' -', '__') AS tag FROM decoded WHERE text <> ''
+SELECT DISTINCT line_id, steam_appid, run_at, translate(lower(text), ' -', '__') AS tag FROM decoded WHERE text <> ''

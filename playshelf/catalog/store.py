@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.catalog.apps import APP_COLUMNS, APP_SCHEMA, APP_TYPES, has_unreadable_date
+from playshelf.catalog.apps import APP_COLUMNS, APP_SCHEMA, APP_TYPES
 from playshelf.functions.text import blank_to_null
 from playshelf.operators.ranking import latest
-from playshelf.sources.csv_files import BAD_RECORD, LINE_END, read_csv
+from playshelf.sources.csv_files import BAD_RECORD, read_csv
 from playshelf.sources.quarantine import Quarantine
 from playshelf.sources.scratch import materialize
 from playshelf.sources.tables import AppendTable, KeyedTable
@@ -20,10 +20,6 @@ _CELL_PATTERNS = {
     "date": r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?: [0-9]{1,2}:[0-9]{2}.*)?",
 }
 
-# What the app table of a relational database holds: the widths of its VARCHAR columns, and its INT columns.
-TEXT_WIDTHS = {"name": 500, "type": 15, "header_image": 100}
-INT_COLUMNS = ("steam_appid", "score", "recommendation")
-
 
 def _typed_cell(name: str, sql_type: str) -> Column:
     if sql_type == "string":
@@ -36,9 +32,9 @@ def type_app_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumns({name: _typed_cell(name, sql_type) for name, sql_type in APP_TYPES.items()})
 
 
-def read_app_csv(spark: SparkSession, path: str, quarantine: Quarantine, line_end: str | None = LINE_END) -> DataFrame:
+def read_app_csv(spark: SparkSession, path: str, quarantine: Quarantine, windows_ends: bool = False) -> DataFrame:
     """The typed rows of exported app tables. Records without exactly eleven cells go to the quarantine."""
-    records = type_app_cells(read_csv(spark, path, APP_COLUMNS, line_end)).select(
+    records = type_app_cells(read_csv(spark, path, APP_COLUMNS, windows_ends)).select(
         *APP_COLUMNS,
         F.col("_metadata.file_path").alias("file"),
         F.when(F.col(BAD_RECORD).isNotNull(), "wrong_field_count").alias("reason"),
@@ -83,18 +79,3 @@ def upsert_apps(stored: DataFrame, fresh: DataFrame, table: KeyedTable) -> DataF
     merged = materialize(chosen.select("steam_appid", "app.*", "action"))
     table.replace(merged)
     return merged
-
-
-def field_violations(apps: DataFrame) -> DataFrame:
-    """(steam_appid, field, problem, value) for values that a relational load would cut, refuse or lose."""
-
-    def violation(applies: Column, field: str, problem: str, shown: str) -> Column:
-        value = F.col(shown).cast("string").alias("value")
-        return F.when(applies, F.struct(F.lit(field).alias("field"), F.lit(problem).alias("problem"), value))
-
-    checks = [
-        *(violation(F.length(name) > width, name, "too_long", name) for name, width in TEXT_WIDTHS.items()),
-        *(violation(~F.col(name).between(-(2**31), 2**31 - 1), name, "out_of_range", name) for name in INT_COLUMNS),
-        violation(has_unreadable_date(), "release_date", "unreadable", "release_text"),
-    ]
-    return apps.select("steam_appid", F.inline(F.array_compact(F.array(*checks))))

@@ -3,7 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playshelf.catalog import relational
 from playshelf.catalog.apps import APP_COLUMNS, current_apps, parse_details
 from playshelf.catalog.matrix import TagColumns, master_rows
 from playshelf.catalog.store import open_app_table, read_app_csv
@@ -18,6 +20,7 @@ from playshelf.sources.scratch import materialize
 from playshelf.sources.tables import AppendTable
 
 EXPORTS = ("app_table", "tag_matrix", "master_table")
+LOAD_PARTS = 4
 
 
 def read_apps(run: Run, details: str) -> DataFrame:
@@ -48,9 +51,28 @@ def _load(run: Run) -> None:
 
 
 def _copy_to_database(run: Run) -> None:
-    """A plain JDBC append, which creates its table if absent. If it is interrupted it may repeat rows."""
-    apps = read_app_csv(run.spark, run.path("app_table"), run.quarantine)
-    apps.write.save(format="jdbc", mode="append", **run.settings.jdbc)
+    """A JDBC append, which creates its table with the declared types if absent. If interrupted it may repeat rows."""
+    apps = relational.narrow(read_app_csv(run.spark, run.path("app_table"), run.quarantine), run.quarantine)
+    options = {"createTableColumnTypes": relational.DECLARATION, **run.settings.jdbc}
+    apps.write.save(format="jdbc", mode="append", **options)
+
+
+def load_typed_table(run: Run, apps: DataFrame, until_part: int = LOAD_PARTS) -> AppendTable:
+    """Append the `apps` that fit the relational column types to the folder's typed table.
+
+    They are staged as an output of the run and appended in LOAD_PARTS parts, each named after the run. A load that
+    stopped, by accident or at `until_part`, goes on from the staged rows with the first part that is missing.
+    """
+
+    def stage(path: str) -> None:
+        part = F.pmod(F.xxhash64("steam_appid"), LOAD_PARTS)
+        relational.narrow(apps, run.quarantine).withColumn("part", part).write.partitionBy("part").parquet(path)
+
+    table = relational.open_typed_table(run.spark, run.table_path("typed_apps"))
+    staged = run.spark.read.schema(f"{table.schema.toDDL()}, part int").parquet(run.output("typed_apps", stage))
+    for part in range(until_part):
+        table.append(staged.where(F.col("part") == part), load=f"{run.identity}-{part}")
+    return table
 
 
 def build_catalog(run: Run, details: str, pages: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.crawl import landing
-from playshelf.crawl.directory import read_pieces, screen_pieces
+from playshelf.crawl.directory import listed_apps, read_pieces, screen_pieces
 from playshelf.crawl.ids import read_user_ids
 from playshelf.functions.text import trim_white_space
 from playshelf.run import Run
@@ -88,8 +88,7 @@ def crawl_report(run: Run, inputs: CrawlInputs) -> DataFrame:
         requested = requests.select(F.count("*")).scalar()
         return landed.select(F.lit(stage).alias("stage"), requested.alias("requested"), "*")
 
-    # The details landing has exactly one line for every app of the directory.
-    apps = read_lines(run.spark, run.path("details"))
+    apps = listed_apps(read_parquet(run.spark, run.path("directory"), "app_directory"))
     stages = (
         counts("inventories", read_user_ids(run.spark, inputs.user_ids), line.endswith("null}")),
         counts("details", apps, trim_white_space(line) == "null"),

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.catalog.apps import APP_COLUMNS
 from playshelf.catalog.matrix import TagColumns, master_rows
-from playshelf.catalog.store import type_app_cells
 from playshelf.plans import catalog, crawl, full, recommend
 from playshelf.run import Run
 from playshelf.session import concurrently
+from playshelf.settings import DEFAULTS, Settings
 from playshelf.sources.archive import read_documents, read_table, restore_lines, table_path
+from playshelf.views import Views
 
 
 def _crawl_inputs(spark: SparkSession, archive: str) -> crawl.CrawlInputs:
@@ -31,28 +31,32 @@ def _restored_tag_lists(run: Run, archive: str) -> DataFrame:
     return catalog.read_tag_lists(run, restore_lines(run.spark, archive, "page_lines"))
 
 
-def full_run(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def full_run(spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Land the newest crawl, build and load its catalog, and recommend ten named games per user."""
-    run = full.run_all(spark, _crawl_inputs(spark, archive), output)
+    run = full.run_all(spark, _crawl_inputs(spark, archive), output, settings)
     return full.named_recommendations(run)
 
 
-def full_run_resume(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def full_run_resume(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A full run in two sittings, stopped once the catalog is loaded; counts the records of its outputs."""
     inputs = _crawl_inputs(spark, archive)
-    stopped = full.run_all(spark, inputs, output, until="catalog")
-    return full.count_outputs(full.run_all(spark, inputs, stopped.folder, stamp=stopped.stamp))
+    stopped = full.run_all(spark, inputs, output, settings, until="catalog")
+    return full.count_outputs(full.run_all(spark, inputs, stopped.folder, settings, stamp=stopped.stamp))
 
 
-def crawl_run(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def crawl_run(spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Land the newest crawl and report how many users and apps were processed."""
     inputs = _crawl_inputs(spark, archive)
-    return crawl.crawl_report(crawl.run_crawl(spark, inputs, output), inputs)
+    return crawl.crawl_report(crawl.run_crawl(spark, inputs, output, settings), inputs)
 
 
-def catalog_run(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def catalog_run(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Export the catalog of all landings and append it to the stored table, which starts as the archived one."""
-    run = Run.open(spark, output)
+    run = Run.open(spark, output, settings)
     table = catalog.stored_table(run)
     details, pages, _ = concurrently(
         spark,
@@ -60,47 +64,61 @@ def catalog_run(spark: SparkSession, archive: str, output: str | None = None) ->
         partial(restore_lines, spark, archive, "page_lines"),
         partial(table.append, read_table(spark, archive, "stored_apps"), "archive"),
     )
-    catalog.run_catalog(spark, details, pages, run.folder, stamp=run.stamp)
+    catalog.run_catalog(spark, details, pages, run.folder, settings, stamp=run.stamp)
     return table.read()
 
 
-def app_table(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def app_table(spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Export only the app table: one flat row per app."""
-    run = Run.open(spark, output)
+    run = Run.open(spark, output, settings)
     apps = _restored_apps(run, archive)
     catalog.export(run, "app_table", apps)
     return apps
 
 
-def tag_matrix(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Export only the one-hot tag matrix, and read each row back as its tags and its number of empty cells."""
-    run = Run.open(spark, output)
+def tag_matrix(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export only the one-hot tag matrix; returns each row as its tags and its number of empty cells."""
+    run = Run.open(spark, output, settings)
     lists = _restored_tag_lists(run, archive)
     columns = TagColumns.of(lists)
     catalog.export(run, "tag_matrix", columns.widen(lists))
-    written = columns.read(spark, run.path("tag_matrix"), ["steam_appid"])
-    return written.withColumn("steam_appid", F.col("steam_appid").cast("bigint"))
+    return lists.withColumn("empty_cells", len(columns.tags) - F.size("tags"))
 
 
-def master_table(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Export only the wide master table, and read each row back as the app columns and a list of tags."""
-    run = Run.open(spark, output)
+def master_table(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export only the wide master table; returns each row as the app columns and a list of tags."""
+    run = Run.open(spark, output, settings)
     apps, lists = concurrently(spark, partial(_restored_apps, run, archive), partial(_restored_tag_lists, run, archive))
-    columns = TagColumns.of(lists)
-    catalog.export(run, "master_table", columns.widen(master_rows(apps, lists)))
-    return type_app_cells(columns.read(spark, run.path("master_table"), APP_COLUMNS)).drop("empty_cells")
+    master = master_rows(apps, lists)
+    catalog.export(run, "master_table", TagColumns.of(lists).widen(master))
+    return master
+
+
+def typed_app_load(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+    """Append the apps that fit the relational column types to a typed table, with a stop and restart half-way."""
+    apps, stopped = Views(spark, archive).apps(), Run.open(spark, output)
+    catalog.load_typed_table(stopped, apps, until_part=catalog.LOAD_PARTS // 2)
+    return catalog.load_typed_table(Run.open(spark, stopped.folder, stamp=stopped.stamp), apps).read()
 
 
-def recommend_games(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def recommend_games(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train on all landed inventories and write each user's ten best games as JSON."""
     inventories = restore_lines(spark, archive, "inventory_lines")
-    return recommend.read_scores(recommend.run_recommendations(spark, inventories, output))
+    return recommend.read_scores(recommend.run_recommendations(spark, inventories, output, settings))
 
 
-def recommendation_refresh(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def recommendation_refresh(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the lists as they were a week before the newest landing, then today's, and compare them."""
-    lines, earlier = read_documents(spark, archive, "inventory_lines"), Run.open(spark, output)
-    later = Run.open(spark, earlier.folder)
+    lines, earlier = read_documents(spark, archive, "inventory_lines"), Run.open(spark, output, settings)
+    later = Run.open(spark, earlier.folder, settings)
     concurrently(
         spark,
         partial(recommend.build_recommendations, earlier, recommend.without_last(lines, recommend.REFRESH_PERIOD)),

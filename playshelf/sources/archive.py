@@ -4,10 +4,12 @@ Archived text keeps its order in an id column. The restore functions turn it bac
 crawler wrote, so that an archived crawl can be replayed through the jobs that take paths.
 """
 
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playshelf.functions.text import matches
 from playshelf.operators.ranking import place_in_task
@@ -41,6 +43,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_LAST_LINE_WINS = ("inventory_lines", "detail_lines")
+
 # Spark gives a scan task at least 4 MB, so with less than this per core, some cores get nothing.
 _SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -61,6 +65,12 @@ def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(archive, name), name)
 
 
+def write_tables(tables: Mapping[str, DataFrame], archive: str) -> None:
+    """Write tables, given by name, as an archive that the jobs can read."""
+    for name, rows in tables.items():
+        rows.select(T.StructType.fromDDL(SCHEMAS[name]).names).write.parquet(table_path(archive, name))
+
+
 def _is_small(table: DataFrame) -> bool:
     spark = table.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
@@ -104,13 +114,16 @@ def stream_documents(spark: SparkSession, archive: str, name: str) -> DataFrame:
 
 
 def restore_lines(spark: SparkSession, archive: str, name: str) -> str:
-    """Write an archived table of lines back to text files, in line order, and return their folder."""
+    """Write an archived table of lines back to text files and return their folder.
+
+    The lines are sorted only where a later one overrules an earlier one.
+    """
     path = scratch_folder(spark, name)
     # A line feed would split the line. To JSON and to trimming, a carriage return means the same.
     line = F.replace("raw_line", F.lit("\n"), F.lit("\r"))
     # A reader drops a byte order mark that happens to open a file; behind a space it stays part of its line.
     line = F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
-    write_lines(read_table(spark, archive, name), line, path, order="line_id")
+    write_lines(read_table(spark, archive, name), line, path, order="line_id" if name in _LAST_LINE_WINS else None)
     return path
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playshelf.session import prepare
@@ -26,14 +27,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, emptyValue="", lineSep=LINE_END)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str], line_end: str | None = LINE_END) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str], windows_ends: bool = False) -> DataFrame:
     """Read cells as text, by position. A record with another number of cells has its text in BAD_RECORD.
 
-    Without a `line_end`, the first line break of each file says how its records end. Spark counts a record's
-    cells only when all of them are read, so materialize the result before looking at BAD_RECORD on its own.
+    Records end at a line feed. With `windows_ends`, any of them may have a carriage return before it, and one that
+    ends the last cell is dropped. Spark counts a record's cells only when all of them are read, so materialize the
+    result before looking at BAD_RECORD on its own.
     """
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*columns, BAD_RECORD)])
     reader = prepare(spark).read.schema(schema).options(**_DIALECT, maxColumns=len(columns) + _SPARE_COLUMNS)
     # Left at its default, NUL, this option makes the parser drop that character before a quote.
     reader = reader.option("charToEscapeQuoteEscaping", '"')
-    return reader.csv(path, multiLine=True, lineSep=line_end, columnNameOfCorruptRecord=BAD_RECORD)
+    records = reader.csv(path, multiLine=True, lineSep=LINE_END, columnNameOfCorruptRecord=BAD_RECORD)
+    if not windows_ends:
+        return records
+    is_empty_line = F.col(columns[0]).eqNullSafe("\r") & F.col(BAD_RECORD).eqNullSafe("")
+    return records.where(~is_empty_line).withColumn(columns[-1], F.regexp_replace(columns[-1], r"\r\z", ""))

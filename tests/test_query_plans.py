@@ -1,15 +1,19 @@
 """Properties of the physical plans that small inputs would not reveal."""
 
+import math
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from playshelf.coplay.overlap import Overlaps
 from playshelf.jobs import JOBS
 from playshelf.operators.ranking import latest
+from playshelf.players.lookalikes import lookalike_users
 from playshelf.players.ratings_store import lines_of_month
-from playshelf.sources.archive import read_table
+from playshelf.sources.archive import read_table, restore_lines
 from playshelf.views import Views
-from tests.support import spark_setting
+from tests.support import rows_per_task, spark_setting, without_broadcasts
 
 
 @pytest.fixture
@@ -45,3 +49,25 @@ def test_later_filters_do_not_parse_a_line_again(spark, small_archive, plan_of):
 def test_a_page_goes_to_python_once_and_in_batches(spark, small_archive, plan_of):
     plan = plan_of(JOBS["app_tags"](spark, small_archive))
     assert plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
+
+
+def test_pages_are_restored_without_a_shuffle(spark, small_archive, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, _: plans.append(plan_of(writer._df)))
+    for name in ("page_lines", "detail_lines"):
+        restore_lines(spark, small_archive, name)
+    assert ["Exchange" in plan for plan in plans] == [False, True]
+
+
+def test_the_pairs_of_an_account_farm_are_made_in_all_tasks(spark):
+    farm = spark.range(30_000).selectExpr("string(id div 10) AS user_id", "id % 10 AS appid")
+    with without_broadcasts(spark):
+        made = rows_per_task(lookalike_users(farm))
+    assert sum(made) == math.comb(3000, 2) > 4 * max(made)
+
+
+def test_the_pairs_of_a_large_cohort_are_made_in_all_tasks(spark):
+    plays = spark.range(6000).selectExpr("string(id % 2) AS user_id", "id div 2 AS appid")
+    with without_broadcasts(spark):
+        made = rows_per_task(Overlaps(plays).pairs_in_large_libraries())
+    assert sum(made) == math.comb(3000, 2) > 4 * max(made)

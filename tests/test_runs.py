@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from playshelf import cli
+from playshelf.catalog.relational import DECLARATION
 from playshelf.jobs import JOBS
 from playshelf.plans import catalog, full, queries, recommend
 from playshelf.plans.crawl import CrawlInputs, crawl_report, run_crawl
@@ -172,7 +173,7 @@ def test_the_database_copy_is_offered_once_per_run(spark, finished, tmp_path, mo
     landings = finished.path("details"), finished.path("pages")
     for _ in range(2):
         catalog.run_catalog(spark, *landings, str(tmp_path), Settings(jdbc=jdbc), STAMP)
-    assert calls == [{"format": "jdbc", "mode": "append", **jdbc}]
+    assert calls == [{"format": "jdbc", "mode": "append", "createTableColumnTypes": DECLARATION, **jdbc}]
 
 
 def test_the_recommend_command_follows_its_configuration(spark, finished, tmp_path):
@@ -205,6 +206,7 @@ def test_the_readme_describes_every_job():
     "build",
     [
         lambda: Settings(list_length=0),
+        lambda: Settings(url_templates={"details": "d/[app_id]", "page": "no id"}),
         lambda: Settings(output_names={"unknown": "x_[timestamp]"}),
         lambda: Settings(output_names={"pages": "pages.jsonl"}),
         lambda: Settings(output_names={"pages": "details_[timestamp].jsonl"}),
