@@ -1,27 +1,44 @@
 """The crawl jobs, run on an archive. Those that write files put them in the folder `output`."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.crawl import landing
 from playshelf.crawl.attempts import audit_rate_limit
-from playshelf.crawl.directory import newest_entries, screen_pieces
+from playshelf.crawl.compaction import compact_details, compact_inventories, compact_pages
+from playshelf.crawl.directory import newest_entries, read_documents, screen_pieces, write_documents
+from playshelf.crawl.drift import profile_members
 from playshelf.crawl.ids import count_listings, read_user_ids
+from playshelf.crawl.schedule import schedule_requests, write_schedule
 from playshelf.crawl.validation import count_runs, count_verdicts, judge_lines, set_aside, summarise_inventories
 from playshelf.crawl.worklists import missing_fetches, users_due
 from playshelf.run import Run
-from playshelf.settings import Settings
-from playshelf.sources.archive import read_table, restore_lines
+from playshelf.session import concurrently
+from playshelf.settings import DEFAULTS, Settings
+from playshelf.sources.archive import read_table, restore_lines, write_tables
 from playshelf.sources.lines import read_lines, write_lines
 from playshelf.sources.scratch import materialize
 from playshelf.views import Views
 
+_LANDING_TABLES = {"inventories": "inventory_lines", "details": "detail_lines", "pages": "page_lines"}
+
+# Unless it is configured otherwise, a planned crawl goes to the mirrors of the two services.
+MIRROR_CRAWL = Settings(
+    url_templates={
+        "details": "https://mirror.example.com/details/[app_id]",
+        "page": "https://mirror.example.org/page/[app_id]",
+    }
+)
+
 
 def _landings(views: Views) -> dict[str, DataFrame]:
-    tables = {"inventories": "inventory_lines", "details": "detail_lines", "pages": "page_lines"}
-    return {source: views.documents(table) for source, table in tables.items()}
+    return {source: views.documents(table) for source, table in _LANDING_TABLES.items()}
+
+
+def _outstanding(views: Views, apps: DataFrame, settings: Settings) -> DataFrame:
+    return missing_fetches(apps, views.documents("detail_lines"), views.documents("page_lines"), settings.url_templates)
 
 
 def user_id_list(spark: SparkSession, archive: str) -> DataFrame:
@@ -35,6 +52,12 @@ def directory_entries(spark: SparkSession, archive: str, output: str | None = No
     return newest_entries(screen_pieces(pieces, Run.open(spark, output).quarantine))
 
 
+def land_app_directory(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+    """Land the directory's pieces as JSON text, and account for each with its document as it reads back."""
+    pieces, run = Views(spark, archive).documents("app_directory"), Run.open(spark, output)
+    return read_documents(spark, run.output("directory_documents", partial(write_documents, pieces, run.quarantine)))
+
+
 def land_inventories(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Land the listed users' inventories, and describe each line that was written."""
     run = Run.open(spark, output)
@@ -44,30 +67,48 @@ def land_inventories(spark: SparkSession, archive: str, output: str | None = Non
     return summarise_inventories(read_lines(spark, path))
 
 
-def land_app_details(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def land_app_details(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep the directory as it is and land one details line for each of its apps."""
-    views, run = Views(spark, archive), Run.open(spark, output)
+    views, run = Views(spark, archive), Run.open(spark, output, settings)
     run.output("directory", read_table(spark, archive, "app_directory").write.parquet)
-    details = landing.resolve_details(views.directory(), views.documents("fetch_attempts"))
+    details = landing.resolve_details(views.directory(), views.documents("fetch_attempts"), settings.max_attempts)
     run.output("details", partial(landing.write_details, details))
     return details
 
 
-def land_app_pages(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def land_app_pages(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Land the page of every directory app that answered."""
-    views, run = Views(spark, archive), Run.open(spark, output)
-    pages = materialize(landing.resolve_pages(views.directory(), views.documents("fetch_attempts")))
+    views, run = Views(spark, archive), Run.open(spark, output, settings)
+    attempts = views.documents("fetch_attempts")
+    pages = materialize(landing.resolve_pages(views.directory(), attempts, settings.max_attempts))
     run.output("pages", partial(landing.write_pages, pages))
     return pages
 
 
-def fetch_worklist(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+def fetch_worklist(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the details and page requests that are still to be made, so that a stopped crawl can go on."""
-    views, run = Views(spark, archive), Run.open(spark, output)
-    requests = missing_fetches(views.directory(), views.documents("detail_lines"), views.documents("page_lines"))
+    views, run = Views(spark, archive), Run.open(spark, output, settings)
+    requests = _outstanding(views, views.directory(), settings)
     return spark.read.schema(requests.schema).json(run.output("fetch_worklist", requests.write.json))
 
 
+def crawl_schedule(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = MIRROR_CRAWL
+) -> DataFrame:
+    """Share the outstanding requests among the crawlers, most owned apps first, and write each one's timetable."""
+    views, run = Views(spark, archive), Run.open(spark, output, settings)
+    apps = materialize(views.directory().select("app_id", "owners"))
+    schedule = schedule_requests(_outstanding(views, apps, settings), apps, settings.crawlers)
+    run.output("crawl_schedule", partial(write_schedule, schedule, settings.max_attempts))
+    return schedule
+
+
 def user_recrawl_worklist(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Write the ids whose inventory is missing or stale as the next crawl's id file."""
     views, run = Views(spark, archive), Run.open(spark, output)
@@ -84,6 +125,24 @@ def landing_quarantine(spark: SparkSession, archive: str, output: str | None = N
     return set_aside(judged, run.quarantine)
 
 
+def landing_compaction(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+    """Store the landed lines that still matter as a new archive, which gives the same catalog and ratings."""
+    views = Views(spark, archive)
+    steps = {"inventory_lines": compact_inventories, "detail_lines": compact_details, "page_lines": compact_pages}
+    kept = concurrently(spark, *(partial(compact, views.documents(table)) for table, compact in steps.items()))
+    compacted = Run.open(spark, output).output("compacted_archive", partial(write_tables, dict(zip(steps, kept))))
+    stored = (
+        read_table(spark, compacted, table).select(F.lit(source).alias("source"), "*")
+        for source, table in _LANDING_TABLES.items()
+    )
+    return reduce(DataFrame.union, stored)
+
+
+def details_schema_drift(spark: SparkSession, archive: str) -> DataFrame:
+    """Every member of the landed details by path and JSON type, with how often and when it was seen."""
+    return profile_members(Views(spark, archive).documents("detail_lines"))
+
+
 def landing_run_counters(spark: SparkSession, archive: str) -> DataFrame:
     """Lines, rejects and keys of every run of each landing."""
     return count_runs(_landings(Views(spark, archive)))

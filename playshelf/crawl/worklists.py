@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import micros
@@ -14,6 +14,11 @@ from playshelf.sources.quarantine import accepted
 STALE_AFTER = timedelta(days=28)
 
 
+def is_answer() -> Column:
+    """Whether a checked details line answers its request, helpfully or not."""
+    return F.col("reason").isNull() | (F.col("reason") == "no_app_id")
+
+
 def missing_fetches(
     apps: DataFrame, detail_lines: DataFrame, page_lines: DataFrame, urls: Mapping[str, str] = URL_TEMPLATES
 ) -> DataFrame:
@@ -22,7 +27,7 @@ def missing_fetches(
     An unhelpful answer, such as an error page or details without an app, is an answer: asking again would
     only repeat it.
     """
-    answered = check_details(detail_lines).where(F.col("reason").isNull() | (F.col("reason") == "no_app_id"))
+    answered = check_details(detail_lines).where(is_answer())
     landed = answered.select(F.lit("details").alias("kind"), F.col("requested_id").alias("app_id")).union(
         accepted(check_pages(page_lines)).select(F.lit("page"), "steam_appid")
     )

@@ -1,13 +1,17 @@
 """The player jobs, run on an archive. Those that write files put them in the folder `output`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.catalog.history import resolve_aliases
 from playshelf.players import acquisitions, engagement, inventories, profiles, readings
+from playshelf.players.erasure import erase_private_users
 from playshelf.players.lookalikes import lookalike_users
 from playshelf.players.ratings_store import RatingsStore, lines_of_month, months_of
 from playshelf.players.segments import segment_players
 from playshelf.run import Run
+from playshelf.sources.archive import write_tables
 from playshelf.sources.scratch import materialize, materialize_all
 from playshelf.views import Views
 
@@ -37,11 +41,22 @@ def ratings_incremental_merge(spark: SparkSession, archive: str, output: str | N
     RatingsStore(spark, path).catch_up(lines, months[:1])
     restarted = RatingsStore(spark, path)
     restarted.catch_up(lines, months)
-    if months:
-        restarted.merge(lines_of_month(lines, months[0]))
+    for oldest, _ in months[:1]:
+        restarted.merge(lines_of_month(lines, oldest))
     return restarted.read()
 
 
+def private_user_erasure(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+    """Store the landings, responses and readings without the users who are now private, and a receipt for each."""
+    views, run = Views(spark, archive), Run.open(spark, output)
+    lines, responses = views.documents("inventory_lines"), views.documents("inventory_responses")
+    kept = erase_private_users(lines, responses, views.readings())
+    tables = {"inventory_lines": kept.lines, "inventory_responses": kept.responses, "playtime_readings": kept.readings}
+    run.output("cleaned_archive", partial(write_tables, tables))
+    run.output("erasure_receipts", kept.receipts.write.json)
+    return kept.receipts
+
+
 def inventory_changes(spark: SparkSession, archive: str) -> DataFrame:
     """The games added, removed or played between each user's successive inventories."""
     return inventories.library_changes(Views(spark, archive).inventories())

@@ -13,9 +13,13 @@ from playshelf.sources.tables import KeyedTable
 _SCHEMA = f"user_id string, line_id bigint, run_at timestamp, games {GAMES_TYPE}"
 
 
-def months_of(lines: DataFrame) -> list[date]:
-    """The first days of the UTC months in which lines landed, oldest first."""
-    return sorted(row[0] for row in lines.select(utc_month("run_at")).distinct().collect())
+def months_of(lines: DataFrame) -> list[tuple[date, str]]:
+    """The first day of each UTC month in which lines landed, oldest first, and a name for its lines as they are now.
+
+    The name changes whenever a month gains a line, be it the open month or one that a late line belongs to.
+    """
+    months = lines.groupBy(utc_month("run_at")).agg(F.count("*"), F.max("line_id")).collect()
+    return [(month, f"{month:%Y-%m}_{count}_lines_to_{last}") for month, count, last in sorted(months)]
 
 
 def lines_of_month(lines: DataFrame, month: date) -> DataFrame:
@@ -36,11 +40,11 @@ class RatingsStore:
         played = parse_inventories(lines).withColumn("games", F.filter("games", is_played))
         self.table.merge(played, chosen_lines, batch)
 
-    def catch_up(self, lines: DataFrame, months: list[date]) -> None:
-        """Apply, one batch each, those of the finished `months` that the table has no record of."""
+    def catch_up(self, lines: DataFrame, months: list[tuple[date, str]]) -> None:
+        """Apply, one batch each, those of the `months` that the table has no record of under their present name."""
         applied = self.table.batches()
-        for month in months:
-            if (batch := f"{month:%Y-%m}") not in applied:
+        for month, batch in months:
+            if batch not in applied:
                 self.merge(lines_of_month(lines, month), batch)
 
     def read(self) -> DataFrame:

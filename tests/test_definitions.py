@@ -16,7 +16,7 @@ from playshelf.players import queries as players
 from playshelf.recommend import queries as recommend
 from playshelf.sources.archive import SCHEMAS
 from playshelf.streaming import queries as streaming
-from tests.support import assert_rows, by_definition, records
+from tests.support import assert_rows, by_definition, csv_rows, records
 
 EXACT_JOBS = [
     plans.crawl_run,
@@ -24,15 +24,20 @@ EXACT_JOBS = [
     plans.app_table,
     plans.tag_matrix,
     plans.master_table,
+    plans.typed_app_load,
     crawl.user_id_list,
     crawl.directory_entries,
+    crawl.land_app_directory,
     crawl.land_inventories,
     crawl.land_app_details,
     crawl.land_app_pages,
     crawl.fetch_worklist,
+    crawl.crawl_schedule,
     crawl.user_recrawl_worklist,
     crawl.landing_quarantine,
+    crawl.landing_compaction,
     crawl.landing_run_counters,
+    crawl.details_schema_drift,
     crawl.rate_limit_audit,
     catalog.app_tags,
     catalog.page_links,
@@ -48,6 +53,7 @@ EXACT_JOBS = [
     players.inventory_ratings,
     players.edition_ratings,
     players.ratings_incremental_merge,
+    players.private_user_erasure,
     players.inventory_changes,
     players.library_value,
     players.user_top_tags,
@@ -124,3 +130,11 @@ def test_on_the_sample_archive(spark, archive, job):
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
 def test_with_hot_keys_and_shuffled_rows(spark, skewed_archive, job):
     assert_matches_definition(spark, job, skewed_archive)
+
+
+@pytest.mark.parametrize(("job", "leading"), [(plans.tag_matrix, 1), (plans.master_table, 11)])
+def test_the_wide_files_hold_the_returned_tags(spark, small_archive, tmp_path, job, leading):
+    returned = {str(row["steam_appid"]): row["tags"] for row in records(job(spark, small_archive, str(tmp_path)))}
+    cells = {row["steam_appid"]: list(row.items())[leading:] for row in csv_rows(*tmp_path.glob("*.csv"))}
+    assert {cell for row in cells.values() for _, cell in row} == {"1", ""}
+    assert {app: [name.removeprefix("tag-") for name, cell in row if cell] for app, row in cells.items()} == returned

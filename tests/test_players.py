@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 
 from playshelf.catalog.apps import current_apps, parse_details
 from playshelf.players import acquisitions, engagement, inventories, profiles, readings
+from playshelf.players.queries import ratings_incremental_merge
 from playshelf.players.ratings_store import RatingsStore, months_of
 from playshelf.sources.quarantine import Quarantine
-from tests.support import assert_rows, at, details, frame, inventory, landing, table, tuples
+from tests.support import assert_rows, at, details, frame, inventory, landing, table, tuples, write_archive
 
 
 def parsed(spark, *lines: str):
@@ -112,13 +114,42 @@ def test_an_acquisition_takes_the_price_known_at_that_moment(spark):
 
 def test_acquisitions_around_a_price_change(spark):
     landed = [(at(), {"initial": 2000}), (at(days=5), None), (at(days=10), {"initial": 500})]
+    landed.append((at(days=6), {"initial": -1}))
     lines = [(number, run_at, details(1, price_overview=price)) for number, (run_at, price) in enumerate(landed)]
     moments = [at(days=day, microseconds=early) for day in (3, 10, 17) for early in (-1, 0)] + [at(days=10)]
     seen = [(f"user{n}", app, 0, moment if app else at()) for n, moment in enumerate(moments) for app in (0, 1)]
     responses = acquisitions.price_responses(
         table(spark, "playtime_readings", seen), parse_details(table(spark, "detail_lines", lines))
     )
-    assert_rows(responses, [(1, at(days=10), 20.0, 5.0, 2, 3)])
+    assert_rows(responses, [(1, at(days=10), 20.0, 5.0, 2, 3, 7.0, 7.0)])
+
+
+def test_a_period_that_the_readings_cut_off_says_so(spark):
+    lines = [(day, at(days=day), details(1, price_overview={"initial": day})) for day in (0, 2, 30)]
+    log = counter(spark, (at(hours=12), 0), (at(days=5), 0))
+    responses = acquisitions.price_responses(log, parse_details(table(spark, "detail_lines", lines)))
+    wanted = [(at(days=2), 1.5, 3.0), (at(days=30), 0.0, 0.0)]
+    assert_rows(responses.select("changed_at", "days_before", "days_after"), wanted)
+
+
+def test_a_game_tried_once_starts_a_cohort_that_does_not_return(spark):
+    rows = [("u", 1, 500, at()), ("u", 2, 20, at(weeks=1)), ("u", 2, 20, at(weeks=3))]
+    wanted = [(2, date(2024, 1, 8), later, players, float(players)) for later, players in enumerate([1, 0, 0])]
+    assert_rows(readings.retention(table(spark, "playtime_readings", rows)), wanted)
+
+
+def test_minutes_beyond_64_bits_are_an_error(spark):
+    plays = frame(spark, [("u", 1, 2**62), ("u", 2, 2**62)], "user_id string, appid bigint, minutes bigint")
+    with pytest.raises(PythonException, match="does not fit 64 bits"):
+        profiles.top_tags(plays, frame(spark, [(1, "z"), (2, "z")], "steam_appid bigint, tag string")).collect()
+
+
+def test_a_merge_takes_up_lines_that_land_in_months_it_has_seen(spark, tmp_path):
+    landed = [(1, at(), inventory("a", [(1, 1)])), (3, at(days=40), inventory("b", [(1, 1)]))]
+    ratings_incremental_merge(spark, write_archive(tmp_path / "then", inventory_lines=landed), str(tmp_path))
+    landed += [(2, at(), inventory("late", [(2, 2)])), (4, at(days=41), inventory("b", [(3, 3)]))]
+    merged = ratings_incremental_merge(spark, write_archive(tmp_path / "now", inventory_lines=landed), str(tmp_path))
+    assert_rows(merged.select("user_id", "appid", "playtime"), [("a", 1, 1), ("late", 2, 2), ("b", 3, 3)])
 
 
 def test_retention_counts_from_the_first_week_with_a_gain(spark):
@@ -140,5 +171,5 @@ def test_the_ratings_store_keeps_the_higher_line_and_its_progress(spark, tmp_pat
     RatingsStore(spark, path).catch_up(lines, months_of(lines)[:1])
     store = RatingsStore(spark, path)
     store.catch_up(lines, months_of(lines))
-    assert store.table.batches() == ["2024-01", "2024-02"]
+    assert store.table.batches() == ["2024-01_2_lines_to_5", "2024-02_2_lines_to_4"]
     assert_rows(store.read().drop("run_at"), [("late", 1, 1, 5), ("replaced", 3, 3, 2), ("replaced", 3, 4, 2)])
