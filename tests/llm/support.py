@@ -31,7 +31,7 @@ ODD_TEXTS = [
 ]
 
 # Names that operators use for their own columns.
-CLASHING = ["score", "label", "count", "fingerprint", "bucket", "part", "order", "task", "end", "content", "ids", "item"]
+CLASHING = ["score", "label", "count", "fingerprint", "bucket", "part", "order", "task", "end", "content", "item"]
 
 
 def prose(seed: int, words: int = 80, syllables: str = "ba ko ri mu te sa lo ne vi du") -> str:

@@ -24,7 +24,8 @@ def classes_of(text: str) -> list[int]:
 
 def likenesses(spark, digester: Digester, pairs) -> list[float]:
     rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
-    return [value for _, value in sorted(tuples(rows.select("n", likeness(digester.digest("a"), digester.digest("b")))))]
+    compared = rows.select("n", likeness(digester.digest("a"), digester.digest("b")))
+    return [value for _, value in sorted(tuples(compared))]
 
 
 def test_rolling_entropy_is_shannon_entropy():
