@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.operators.joins import numbered_copies
+from playshelf.sources.scratch import materialize
 
 TURN_OPEN, TEXT_OPEN, TURN_CLOSE = "<turn>", "<text>", "</turn>\n"
+PART_TURNS = 1024
 EXAMPLES_PER_TASK = 32
 
+_STRETCH = ["conversation", "stretch"]
+
 
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\|<(?=/?turn>|text>)", r"$0\\")
@@ -37,47 +41,67 @@ def trainable_text() -> Column:
     return unescape(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
 
 
+def _stretches(turns: DataFrame, trained_role: str, part_turns: int) -> DataFrame:
+    """(conversation, stretch, transcript, replies) for every `part_turns` turn numbers of a conversation.
+
+    `replies` tells where each trained turn ends in the transcript, and how long its text is.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(2**63 - 1)).alias("stretch")
+    # Inside a struct, a null id is a key like any other.
+    turns = turns.select(F.struct("conv_id").alias("conversation"), stretch, "turn", role, text)
+    body = escape(F.col("text"))
+    written = F.concat(F.lit(TURN_OPEN), escape(F.col("role")), F.lit(TEXT_OPEN), body, F.lit(TURN_CLOSE))
+    in_order = Window.partitionBy(_STRETCH).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    placed = turns.withColumns({"written": written, "end": F.sum(F.length(written)).over(in_order)})
+    reply = F.when(F.col("role") == trained_role, F.struct("end", F.length(body).alias("trained")))
+    return placed.groupBy(_STRETCH).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("end", "written")))["written"], "").alias("transcript"),
+        F.sort_array(F.collect_list(reply)).alias("replies"),
+    )
+
+
 def prefix_examples(
-    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False, per_task: int = EXAMPLES_PER_TASK
+    turns: DataFrame,
+    trained_role: str = "assistant",
+    keep_unanswered: bool = False,
+    part_turns: int = PART_TURNS,
+    per_task: int = EXAMPLES_PER_TASK,
 ) -> DataFrame:
-    """(conv_id, example, n_examples, text, loss_start, loss_end) from `turns` (conv_id, turn, role, text).
+    """(conv_id, example, n_examples, part, text, loss_start, loss_end) from `turns` (conv_id, turn, role, text).
 
-    Examples count from 1. Each `text` ends with a turn of `trained_role`, and only that turn's own text is
-    trainable: the code points from `loss_start` up to `loss_end`. Turns after the last reply are in no example,
-    unless `keep_unanswered` adds one with the whole conversation and an empty mask.
+    Examples count from 1. Each ends with a turn of `trained_role`, and only that turn's own text is trainable: the
+    code points from `loss_start` up to `loss_end`. Turns after the last reply are in no example, unless
+    `keep_unanswered` adds one with the whole conversation and an empty mask.
 
-    Null roles and texts are empty. Turns without a number come last, and those with the same number are all kept,
-    ordered by role and text. Rows without a conv_id form one conversation.
+    An example is one row, its `part` 1, unless it spans more than one stretch of `part_turns` turn numbers. It then
+    has a row for each, so that no task gathers a very long conversation. The output grows with the square of a
+    conversation's length, so a task makes only `per_task` rows from one stretch.
 
-    A conversation is gathered once, into the row that its last example needs anyway. Its examples grow with the
-    square of its length, so a task makes only `per_task` of them.
+    Null roles and texts are empty. Turns without a number come last, in a stretch of their own, and those with the
+    same number are all kept, ordered by role and text. Rows without a conv_id form one conversation.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    turns = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    body = escape(F.col("text"))
-    written = F.concat(F.lit(TURN_OPEN), escape(F.col("role")), F.lit(TEXT_OPEN), body, F.lit(TURN_CLOSE))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    placed = turns.select(
-        "conv_id",
-        written.alias("written"),
-        F.when(F.col("role") == trained_role, F.length(body)).alias("trained"),
-        F.sum(F.length(written)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
-        F.lead(F.lit(False), default=True).over(in_order).alias("is_last"),
-    )
-    ends_example = F.col("trained").isNotNull() | (F.col("is_last") & F.lit(keep_unanswered))
-    target = F.when(ends_example, F.struct("end", F.zeroifnull("trained").alias("trained")))
-    conversations = placed.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", "written")))["written"], "").alias("transcript"),
-        F.sort_array(F.collect_list(target)).alias("targets"),
+    stretches = materialize(_stretches(turns, trained_role, part_turns))
+    so_far = Window.partitionBy("conversation").orderBy("stretch")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_open = ~F.array_max("replies.end").eqNullSafe(F.length("transcript")) & F.lit(keep_unanswered)
+    outlines = stretches.select(*_STRETCH, F.size("replies").alias("own"), is_open.cast("int").alias("open")).select(
+        *_STRETCH,
+        F.row_number().over(so_far).alias("part"),
+        (F.sum("own").over(so_far) - F.col("own")).cast("int").alias("earlier"),
+        (F.sum("own").over(whole) + F.last("open").over(whole)).cast("int").alias("n_examples"),
     )
-    examples = numbered_copies(conversations.where(F.size("targets") > 0), F.size("targets"), "example", per_task)
-    target = F.element_at("targets", F.col("example"))
-    loss_end = target["end"] - len(TURN_CLOSE)
-    return examples.select(
-        "conv_id",
-        "example",
-        F.size("targets").alias("n_examples"),
-        F.left("transcript", target["end"]).alias("text"),
-        (loss_end - target["trained"]).alias("loss_start"),
+    # A stretch is cut short in the examples that end within it, and is whole context in all later ones.
+    uses = F.col("n_examples") - F.col("earlier")
+    rows = numbered_copies(stretches.join(outlines.where(uses > 0), _STRETCH), uses, "use", per_task)
+    reply = F.get("replies", F.col("use") - 1)
+    loss_end = F.zeroifnull(reply["end"] - len(TURN_CLOSE))
+    return rows.select(
+        "conversation.conv_id",
+        (F.col("earlier") + F.col("use")).alias("example"),
+        "n_examples",
+        "part",
+        F.coalesce(F.left("transcript", reply["end"]), "transcript").alias("text"),
+        (loss_end - F.zeroifnull(reply["trained"])).alias("loss_start"),
         loss_end.alias("loss_end"),
     )

@@ -1,5 +1,8 @@
 """The conversations are made up for the tests."""
 
+from itertools import groupby
+
+import pytest
 from pyspark.sql import functions as F
 
 from playshelf.llm.chat import escape, parse_turns, prefix_examples, trainable_text, unescape
@@ -14,8 +17,13 @@ def turns(spark, rows):
 
 
 def read_back(examples) -> list[tuple]:
-    rows = tuples(examples.select("example", parse_turns(F.col("text")), trainable_text()))
-    return [([tuple(turn.values()) for turn in parsed], reply) for _, parsed, reply in sorted(rows)]
+    """The turns and the trainable text of each example, with its parts put together."""
+    rows = sorted(tuples(examples.select("example", "part", parse_turns(F.col("text")), trainable_text())))
+    grouped = (list(parts) for _, parts in groupby(rows, key=lambda row: row[0]))
+    return [
+        ([tuple(turn.values()) for row in parts for turn in row[2]], "".join(row[3] for row in parts))
+        for parts in grouped
+    ]
 
 
 def test_each_reply_becomes_an_example(spark):
@@ -23,7 +31,7 @@ def test_each_reply_becomes_an_example(spark):
     rows = [(1, 3, "assistant", "B😀"), (1, 1, "assistant", "A"), *questions]
     first = "<turn>user<text>a</turn>\n<turn>assistant<text>A</turn>\n"
     second = first + "<turn>user<text>b</turn>\n<turn>assistant<text>B😀</turn>\n"
-    assert_rows(prefix_examples(turns(spark, rows)), [(1, 1, 2, first, 46, 47), (1, 2, 2, second, 101, 103)])
+    assert_rows(prefix_examples(turns(spark, rows)), [(1, 1, 2, 1, first, 46, 47), (1, 2, 2, 1, second, 101, 103)])
 
 
 def test_escaping_hides_markers_and_is_reversible(spark):
@@ -33,9 +41,12 @@ def test_escaping_hides_markers_and_is_reversible(spark):
     assert evaluate(spark, lambda text: unescape(escape(text)), texts) == texts
 
 
-def test_a_long_hostile_conversation_reads_back_exactly(spark):
+@pytest.mark.parametrize("part_turns", [1, 5, 1024])
+def test_a_long_hostile_conversation_reads_back_exactly(spark, part_turns):
     said = [(role, text) for text in [*HOSTILE, *ODD_TEXTS[1:], "é " * 200_000] for role in (text[:30], "assistant")]
-    examples = prefix_examples(turns(spark, [(5, n, *turn) for n, turn in enumerate(said)]), per_task=3)
+    rows = turns(spark, [(5, n, *turn) for n, turn in enumerate(said)])
+    examples = prefix_examples(rows, part_turns=part_turns, per_task=3)
+    assert max(tuples(examples.select(F.size(parse_turns(F.col("text")))))) == (min(part_turns, len(said)),)
     assert read_back(examples) == [(said[: n + 1], said[n][1]) for n in range(1, len(said), 2)]
     assert examples.select(F.spark_partition_id()).distinct().count() > 2
 
