@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from playshelf.llm.arrays import offsets_of, owners, ranges
 from playshelf.llm.bm25 import InvertedIndex, weighted_terms
+from playshelf.llm.selection import identified, leave_out
 from playshelf.llm.texts import arrow_schema, map_texts, small_batches, tokenize
 from playshelf.sources.scratch import materialize
 
 INDEX_WORDS = 1_000_000
 
 _PASSAGES_AT_ONCE = 2048
-_LEAKS = "doc_id bigint, item_id bigint, bm25_share double, question_overlap double, answer_overlap double"
+_EVIDENCE = "item_id bigint, bm25_share double, question_overlap double, answer_overlap double"
 
 
 @dataclass(frozen=True)
@@ -112,8 +113,8 @@ def _scan(batches: Iterator[pa.RecordBatch], indexes: list[_ItemIndex], schema:
             for text, item_id, *evidence in index.leaks(hashes, words.offsets):
                 best[text, item_id] = max(evidence, best.get((text, item_id), evidence))
         if best:
-            rows = [(batch["doc_id"][text].as_py(), item_id, *evidence) for (text, item_id), evidence in best.items()]
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
+            texts, *columns = zip(*((*pair, *evidence) for pair, evidence in best.items()))
+            yield pa.record_batch(columns, schema=schema).add_column(0, "doc_id", batch["doc_id"].take(list(texts)))
 
 
 def find_leaks(
@@ -141,13 +142,13 @@ def find_leaks(
         rows = items.where(F.col("shard") == shard).toArrow()
         strides = rows["stride"].unique().to_pylist()
         indexes = [_ItemIndex(rows.filter(pc.field("stride") == stride), stride, rule) for stride in strides]
-        scan = partial(_scan, indexes=indexes, schema=arrow_schema(_LEAKS))
-        return materialize(documents.select("doc_id", "text").mapInArrow(scan, _LEAKS))
+        scan = partial(_scan, indexes=indexes, schema=arrow_schema(_EVIDENCE))
+        schema = f"{documents.select('doc_id').schema.toDDL()}, {_EVIDENCE}"
+        return materialize(documents.select("doc_id", "text").mapInArrow(scan, schema))
 
     return reduce(DataFrame.union, map(leaks_of, range(shards)))
 
 
 def remove_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The documents that hold no item, with all their columns. Rows that share an id, or have none, go together."""
-    leaking = materialize(find_leaks(documents, items, rule).select("doc_id").distinct())
-    return documents.join(leaking, documents["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
+    """The documents that hold no item, with all their columns. Each row is judged by its own text."""
+    return leave_out(documents, find_leaks(identified(documents), items, rule).select("doc_id"))

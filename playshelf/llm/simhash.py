@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 
 from playshelf.llm.arrays import offsets_of, owners, ranges, run_starts
 from playshelf.llm.gray_index import GrayIndex
+from playshelf.llm.selection import identified, keep_once
 from playshelf.llm.texts import map_texts, spaced_words, utf8
 from playshelf.operators.graph import component_labels, unite
 from playshelf.operators.joins import large_groups, lookup
@@ -143,7 +144,6 @@ def near_duplicate_groups(
 def remove_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the least id of each group, with all its columns. Of rows that share that id, one stays."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    kept = materialize(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One row of each group, that with the least id, with all its columns. Ids may be null or repeated."""
+    groups = near_duplicate_groups(identified(documents), shingle_words, max_distance)
+    return keep_once(documents, groups.select("component_id"))

@@ -90,6 +90,11 @@ def test_questions_alone_can_count(spark, items):
     assert_rows(kept.select("doc_id"), [(1,), (2,)] * 2)
 
 
+def test_rows_with_the_same_id_or_none_are_judged_apart(spark, items):
+    rows = [(doc_id, text) for doc_id in (1, None) for text in ("clean", f"{QUESTION} {ANSWER}")]
+    assert_rows(remove_leaks(frame(spark, rows, "doc_id bigint, text string"), items), [(1, "clean"), (None, "clean")])
+
+
 def test_empty_tables(spark, items):
     assert find_leaks(documents(spark, []), items).collect() == []
     assert remove_leaks(documents(spark, [QUESTION]), frame(spark, [], ITEMS)).count() == 1

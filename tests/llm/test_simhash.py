@@ -74,11 +74,12 @@ def test_a_crowd_of_near_copies_is_divided(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 3000)
-    rows = [(7, text), (3, text.upper()), (3, text.upper()), (9, text + " more"), (5, None), (6, ""), (None, prose(2))]
-    docs = with_clashing_columns(frame(spark, rows, "doc_id bigint, text string"))
+    rows = [(7, text), (3, text.upper()), (3, text.upper()), (9, text + " more"), (5, None), (6, ""), (None, text)]
+    unrelated = [(3, prose(2)), (None, prose(3)), (None, prose(4))]
+    docs = with_clashing_columns(frame(spark, rows + unrelated, "doc_id bigint, text string"))
     kept = remove_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [(3, text.upper()), (5, None), (None, prose(2))])
+    assert_rows(kept.select("doc_id", "text"), [(3, text.upper()), (5, None), *unrelated])
 
 
 def test_no_documents(spark):
