@@ -5,10 +5,11 @@ which the classifiers learn and the benchmark is read. All stages but the last r
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playshelf.llm.corpus import THRESHOLD, benchmark_items, quality_model, read_table, toxicity_model
 from playshelf.llm.decontamination import remove_leaks
-from playshelf.llm.queries import packing_manifest
+from playshelf.llm.packing import pack_documents
 from playshelf.llm.simhash import remove_near_duplicates
 from playshelf.sources.archive import spread
 from playshelf.sources.scratch import materialize
@@ -35,8 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a training sequence. A null or empty text is its separator alone."""
-    return packing_manifest(spread(docs))
+    """The pieces of the training sequences, with their ids and a checksum. A null or empty text is one separator."""
+    return pack_documents(spread(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
