@@ -57,12 +57,21 @@ def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
     return find_leaks(read_documents(spark, corpus), benchmark_items(spark, corpus))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences, with a checksum in place of its ids."""
-    pieces = pack_documents(documents).withColumn("ids_crc32", F.crc32("ids"))
+def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
+    """Where each piece of the documents lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    pieces = pack_documents(read_documents(spark, corpus)).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
-def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
-    """The manifest of the whole corpus, packed into sequences of 1,024 tokens."""
-    return packing_manifest(read_documents(spark, corpus))
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        toxicity_scores,
+        document_languages,
+        language_model_scores,
+        near_duplicates,
+        benchmark_leaks,
+        packed_pieces,
+    )
+}

@@ -3,6 +3,8 @@
 import pytest
 
 from corpus_pipeline import STAGES, run
+from playshelf.llm.__main__ import main
+from playshelf.llm.queries import JOBS
 from tests.llm.support import ODD_TEXTS, SCHEMAS, prose, with_clashing_columns, write_corpus
 from tests.support import frame, tuples
 
@@ -36,5 +38,11 @@ def test_a_stage_takes_odd_rows(spark, corpus, name, stage):
     assert (0,) in tuples(result.select("doc_id"))
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    assert run(spark, write_corpus(tmp_path)).collect() == []
+@pytest.mark.parametrize("job", [run, *JOBS.values()])
+def test_an_empty_corpus(spark, tmp_path, job):
+    assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_job_from_the_command_line(spark, corpus, tmp_path):
+    main(["benchmark_leaks", corpus, f"{tmp_path}/leaks"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/leaks").select("doc_id", "item_id")) == [(132, 1)]
