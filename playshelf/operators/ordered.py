@@ -5,12 +5,14 @@ rises, such as the day of a timestamp. Windows run within a slice, and one or tw
 state on to the next.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import utc_day
+from playshelf.functions.reuse import evaluate_once
+from playshelf.operators.joins import lookup
 
 
 def id_slice(column: str) -> Column:
@@ -38,30 +40,18 @@ def with_previous(
     return local.withColumn("previous", F.coalesce("previous", F.lag(value).over(across))).drop("_slice", "_next")
 
 
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    column: str,
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    sliced = rows.withColumn("_slice", slice_by)
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(aggregate(column).alias(column))
-        .select(*keys, "_slice", aggregate(column).over(earlier).alias("_carried"))
-    )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = combine(F.col("_carried"), aggregate(column).over(so_far))
-    return sliced.join(carried, [*keys, "_slice"]).withColumn("running", running).drop("_slice", "_carried")
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, column: str) -> DataFrame:
     """Add `running`, the sum of `column` over the key's rows up to this one. The input is read twice."""
-    return _running(rows, keys, order, slice_by, column, F.sum, lambda before, here: F.zeroifnull(before) + here)
+    sliced = rows.withColumn("_slice", slice_by)
+    totals = sliced.groupBy(*keys, "_slice").agg(F.sum(column).alias(column))
+    carried = totals.select(*keys, "_slice", F.sum(column).over(_earlier_slices(keys)).alias("_carried"))
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = F.zeroifnull("_carried") + F.sum(column).over(so_far)
+    return sliced.join(carried, [*keys, "_slice"]).withColumn("running", running).drop("_slice", "_carried")
 
 
 def as_of_join(
@@ -69,17 +59,16 @@ def as_of_join(
 ) -> DataFrame:
     """Give each event the columns of its key's newest version at or before it; nulls if there is none.
 
-    Events and versions are sorted into one timeline per key and day, so no event is compared with more than
-    one version. `versions` holds one row per key and time. Both inputs are read twice.
+    Each key and day gets one row with that day's versions and the last one before. Events are only joined to those
+    rows and never sorted into a window, so Spark can split a hot key's day. `versions` holds one row per key and
+    time. `events` is read twice.
     """
-    values = [name for name in versions.columns if name not in (*keys, version_time)]
-    timeline = versions.select(
-        *keys,
-        F.col(version_time).alias("_at"),
-        F.lit(False).alias("_is_event"),
-        F.struct(version_time, *values).alias("_version"),
-    ).unionByName(
-        events.withColumns({"_at": F.col(event_time), "_is_event": F.lit(True)}), allowMissingColumns=True
-    )
-    matched = _running(timeline, keys, ["_at", "_is_event"], utc_day("_at"), "_version", F.max, F.greatest)
-    return matched.where("_is_event").select(*events.columns, "running.*")
+    version = F.struct(version_time, *(name for name in versions.columns if name not in (*keys, version_time)))
+    dated = events.withColumn("_slice", utc_day(event_time))
+    asked = dated.select(*keys, "_slice").distinct().withColumn("_version", F.lit(None))
+    days = asked.union(versions.select(*keys, utc_day(version_time), version))
+    listed = days.groupBy(*keys, "_slice").agg(F.collect_list("_version").alias("_versions"))
+    carried = F.max(F.array_max("_versions")).over(_earlier_slices(keys))
+    matched = lookup(dated, listed.withColumn("_versions", F.array_append("_versions", carried)), [*keys, "_slice"])
+    newest = F.array_max(F.filter("_versions", lambda each: each[version_time] <= F.col(event_time)))
+    return evaluate_once(matched, _newest=newest).select(*events.columns, "_newest.*")

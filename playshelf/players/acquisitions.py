@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from playshelf.catalog.apps import by_appid
 from playshelf.catalog.history import per_run
-from playshelf.functions.dates import micros, utc_day
+from playshelf.functions.dates import micros
 from playshelf.operators.joins import lookup
-from playshelf.operators.ordered import as_of_join, running_sum
+from playshelf.operators.ordered import as_of_join
 from playshelf.session import concurrently
 from playshelf.sources.scratch import materialize
 
@@ -57,13 +57,13 @@ def price_responses(readings: DataFrame, details: DataFrame, period: timedelta =
     """
     acquired, changes = _acquisitions_and(readings, price_changes(details))
     step, running = F.col("step"), F.col("running")
-    moments = changes.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumns(
-        {"at": F.timestamp_micros(F.unix_micros("changed_at") + step * micros(period)), "count": F.lit(0)}
-    )
-    counts = acquired.groupBy("appid", F.col("first_seen").alias("at")).count()
-    timeline = moments.unionByName(counts, allowMissingColumns=True)
-    # With its count of 0, a moment sorts before the acquisitions made at that very time.
-    counted = running_sum(timeline, ["appid"], ["at", "count"], utc_day("at"), "count").where(step.isNotNull())
+    at = F.timestamp_micros(F.unix_micros("changed_at") + step * micros(period))
+    moments = changes.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn("at", at)
+    marks = moments.select("appid", "at").distinct()
+    since_mark = as_of_join(acquired, marks, ["appid"], "first_seen", "at").groupBy("appid", "at").count()
+    earlier = Window.partitionBy("appid").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = marks.join(since_mark, ["appid", "at"], "left")
+    counted = moments.join(timeline.withColumn("running", F.zeroifnull(F.sum("count").over(earlier))), ["appid", "at"])
     at_change = F.max(F.when(step == 0, running))
     responses = counted.groupBy(changes.columns).agg(
         (at_change - F.min(running)).alias("acquired_before"), (F.max(running) - at_change).alias("acquired_after")
