@@ -1,6 +1,6 @@
 """Accounts with nearly the same library, such as the farms that would skew a model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.sets import bitmap, fingerprint
@@ -9,6 +9,28 @@ from playshelf.operators.joins import member_pairs
 from playshelf.sources.scratch import materialize
 
 _RECALL = 0.999
+_ITEMS_PER_PART = 4096
+
+
+def _halvings(size: Column) -> Column:
+    return F.greatest(F.ceil(F.log2(size / _ITEMS_PER_PART)), F.lit(0))
+
+
+def _count_shared(candidates: DataFrame, items: DataFrame, sizes: DataFrame, min_jaccard: float) -> DataFrame:
+    """Add size, other_size and the number of `shared` items to candidates (set_id, other_id) of similar size.
+
+    Libraries are intersected as arrays, halved by hash until those of the larger one are short. A library is
+    therefore kept at each degree of halving that a partner could ask for.
+    """
+    degrees = F.explode(F.sequence(_halvings(F.col("size")), _halvings(F.col("size") / min_jaccard + 1)))
+    halved = items.withColumn("halvings", degrees)
+    placed = halved.withColumn("part", F.pmod(F.xxhash64("item"), F.pow(2, "halvings").cast("bigint")))
+    parts = materialize(placed.groupBy("set_id", "halvings", "part").agg(F.collect_list("item").alias("items")))
+    sized = candidates.join(sizes, "set_id").join(sizes.toDF("other_id", "other_size"), "other_id")
+    own = sized.withColumn("halvings", _halvings(F.greatest("size", "other_size"))).join(parts, ["set_id", "halvings"])
+    both = own.join(parts.toDF("other_id", "halvings", "part", "others"), ["other_id", "halvings", "part"])
+    shared = F.sum(F.size(F.array_intersect("items", "others"))).alias("shared")
+    return both.groupBy("set_id", "other_id", "size", "other_size").agg(shared)
 
 
 def _similar_libraries(holdings: DataFrame, libraries: DataFrame, min_jaccard: float) -> DataFrame:
@@ -18,8 +40,7 @@ def _similar_libraries(holdings: DataFrame, libraries: DataFrame, min_jaccard: f
     signed = materialize(minhash.signatures(items, band_length).join(libraries.drop("user_id"), "set_id"))
     seekers = signed.withColumn("bar", F.lit(min_jaccard))
     candidates = minhash.candidate_pairs(seekers, signed, band_length, F.col("a.set_id") < F.col("b.set_id"))
-    in_both = candidates.join(items, "set_id").join(items.toDF("other_id", "other_size", "item"), ["other_id", "item"])
-    counted = in_both.groupBy("set_id", "other_id", "size", "other_size").agg(F.count("*").alias("shared"))
+    counted = _count_shared(candidates, items, libraries.select("set_id", "size"), min_jaccard)
     jaccard = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
     return counted.where(jaccard >= min_jaccard).select("set_id", "other_id", "shared", jaccard.alias("jaccard"))
 

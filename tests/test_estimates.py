@@ -109,6 +109,7 @@ def test_lookalike_users(spark, large_archive, readings):
 def test_lookalikes_in_a_farm_of_copies(spark):
     libraries = {f"copy{n}": set(range(12)) for n in range(30)}
     libraries |= {"near": set(range(15)), "far": set(range(16)), "few": set(range(9)), "few too": set(range(9))}
+    libraries |= {f"collector{size}": set(range(size)) for size in (4000, 5000, 8000, 9000)}
     rows = [(user, app) for user, apps in libraries.items() for app in apps]
     assert_rows(lookalike_users(frame(spark, rows, "user_id string, appid bigint")), brute_force_lookalikes(libraries))
 
