@@ -33,12 +33,22 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _own_folder(spark: SparkSession, root: str) -> str:
+    """A new folder for this process alone, which Hadoop removes when the process ends."""
+    path = filesystem.join(root, "playshelf", f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex}")
+    system, location = filesystem.locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A path that nothing has used yet, under playshelf/<application id> in the shared folder."""
+    """A path in the shared folder that nothing has used yet. What is written there lasts as long as the process."""
     unique = f"{name}-{uuid.uuid4().hex}"
     if block := _open_block.get():
         return filesystem.join(block, unique)
-    return filesystem.join(_shared_root(spark), "playshelf", spark.sparkContext.applicationId, unique)
+    return filesystem.join(_own_folder(spark, _shared_root(spark)), unique)
 
 
 @contextmanager
