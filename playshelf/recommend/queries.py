@@ -20,6 +20,7 @@ from playshelf.recommend.model import FactorModel, add_new_users, both_sides
 from playshelf.run import Run
 from playshelf.session import concurrently
 from playshelf.settings import DEFAULTS, Settings
+from playshelf.sources import filesystem
 from playshelf.sources.scratch import materialize, materialize_all
 from playshelf.views import Views
 
@@ -158,11 +159,16 @@ def favourite_tag_picks(spark: SparkSession, archive: str) -> DataFrame:
     return fallbacks.by_favourite_tag(*materialize_all(holdings_of(views.chosen_lines()), views.tags(), views.apps()))
 
 
-def hybrid_reranker(spark: SparkSession, archive: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One learned, varied top ten per user from factor, also-played and tag candidates."""
-    views = Views(spark, archive)
+def hybrid_reranker(
+    spark: SparkSession, archive: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A learned, varied list per user from factor, also-played and tag candidates. `output` keeps the blend."""
+    views, k, blend = Views(spark, archive), settings.list_length, None
     landed, apps, tags = materialize_all(hybrid.as_readings(views.inventories()), views.apps(), views.tags())
-    return hybrid.hybrid_lists(views.readings().unionByName(landed), apps, tags, settings.list_length)
+    readings = views.readings().unionByName(landed)
+    if output:
+        blend = hybrid.stored_blend(filesystem.join(output, "hybrid_blend"), readings, apps, tags, k)
+    return hybrid.hybrid_lists(readings, apps, tags, k, blend=blend)
 
 
 def playtime_baseline(spark: SparkSession, archive: str) -> DataFrame:

@@ -148,3 +148,10 @@ def test_a_hybrid_candidate_has_the_signals_of_sources_that_passed_it_over(spark
     assert "tags" not in second.sources and second.tags == pytest.approx(0.5)
     assert "also_played" not in third.sources and third.also_played == pytest.approx(math.log1p(2 / 4))
     assert second.factors != 0 != third.factors
+
+
+def test_a_stored_blend_is_learned_once(apps, tags, holdings, tmp_path, monkeypatch):
+    blends = iter([{"intercept": -1.0}, {"intercept": 5.0}])
+    monkeypatch.setattr(hybrid, "learn_blend", lambda *_: next(blends))
+    for _ in range(2):
+        assert hybrid.stored_blend(f"{tmp_path}/blend", holdings, apps, tags, 10) == {"intercept": -1.0}
