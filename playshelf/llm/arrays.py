@@ -71,8 +71,26 @@ def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
     order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
     ordered = hashes[order]
-    settled = np.argsort(ordered, kind="stable")
-    order, ordered = order[settled], ordered[settled]
-    firsts, which = run_starts(ordered), np.empty(len(hashes), np.int32)
-    which[order] = owners(np.append(firsts, len(hashes)))
+    if (ordered[1:] < ordered[:-1]).any():
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order[settled], ordered[settled]
+    firsts, which = run_starts(ordered), np.zeros(len(hashes), np.int32)
+    which[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
     return ordered[firsts], order[firsts], which
+
+
+class HashDirectory:
+    """`find` for sorted, evenly spread 64-bit keys: a key's first bits tell where to start looking."""
+
+    def __init__(self, keys: np.ndarray):
+        self._shift = 64 - max(len(keys).bit_length(), 1)
+        sizes = np.bincount((keys >> self._shift).view(np.int64) + 1, minlength=1 << (64 - self._shift))
+        self._starts, self._keys = np.cumsum(sizes, dtype=np.int32), np.append(keys, np.uint64(2**64 - 1))
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        positions = self._starts[(wanted >> self._shift).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._keys[positions] < wanted)
+        while len(behind):
+            positions[behind] += 1
+            behind = behind[self._keys[positions[behind]] < wanted[behind]]
+        return np.where((self._keys[positions] == wanted) & (positions < len(self._keys) - 1), positions, -1)

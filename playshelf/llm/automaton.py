@@ -10,24 +10,22 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from playshelf.llm.arrays import find
+from playshelf.llm.arrays import HashDirectory, extend_hash
 
-# The word that stands before every text, and the one that ends it.
-START, END = 0, 1
+# The hashes of the word that stands before every text, and of the one that ends it.
+START, END = np.uint64(1), np.uint64(2)
 
 _ROOT = 0
-_LANE_WORDS = 256
+_LANE_WORDS = 64
 
 
 @dataclass(frozen=True)
 class Grams:
-    """The distinct n-grams of one order. `history` and `suffix` number n-grams of the order below."""
+    """The distinct n-grams of one order, by ascending hash. `history` and `suffix` number those of the order below."""
 
     keys: np.ndarray
-    word: np.ndarray
     history: np.ndarray
     suffix: np.ndarray
-    occurrences: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -44,56 +42,62 @@ class Counts:
     total: np.ndarray | None = None
 
 
+@dataclass(frozen=True)
+class _Layer:
+    """The states whose histories have one length, numbered from `first_state`, and the arcs that leave them.
+
+    An arc is found under the hash of its n-gram, which follows from those of its state and its word.
+    """
+
+    first_state: int
+    histories: np.ndarray
+    failures: np.ndarray
+    backoffs: np.ndarray
+    arcs: HashDirectory
+    targets: np.ndarray
+    weights: np.ndarray
+
+
 class BackoffAutomaton:
     """The automaton of some n-grams, from unigrams up. `words` and `total` are the followers and total of the root.
 
-    All words that the corpus lacks share one more place in the vocabulary.
+    All words that the corpus lacks share one more place in the vocabulary, which the root's failure arc stands for.
     """
 
     def __init__(self, orders: Iterable[tuple[Grams, Counts]], words: int, total: int):
-        arcs, targets, weights, failures, backoffs = [], [], [], [np.array([_ROOT], np.int32)], []
+        self._layers, self._start, first_state = [], _ROOT, _ROOT
+        histories, failures, padding = np.zeros(1, np.uint64), np.array([_ROOT]), np.zeros(1, np.uint64)
         followers, totals, probabilities = np.array([words]), np.array([total]), np.array([1 / (words + 1)])
-        self._unknown, self._start, self._memory, first_history = np.log10(probabilities[0]), _ROOT, 0, _ROOT
         for grams, counts in orders:
             backoff = np.where(totals > 0, counts.discount * followers / np.maximum(totals, 1), 1.0)
             kept = np.maximum(counts.count - counts.discount, 0) / np.maximum(totals, 1)[grams.history]
             probabilities = kept + backoff[grams.history] * probabilities[grams.suffix]
-            backoffs.append(np.log10(backoff))
-
-            seen, first_state = np.flatnonzero(counts.count).astype(np.int32), first_history + len(totals)
-            arcs.append(self._arc(first_history + grams.history[seen], grams.word[seen]))
-            weights.append(np.log10(probabilities[seen]))
-            if counts.total is None:
-                targets.append(first_history + grams.suffix[seen])
-            else:
-                targets.append(first_state + seen)
-                failures.append(first_history + grams.suffix)
-                self._start, self._memory = first_state + int(np.argmax(grams.word == START)), self._memory + 1
-                followers, totals, first_history = counts.followers, counts.total, first_state
-
-        self._arcs = np.concatenate(arcs)
-        order = np.argsort(self._arcs)
-        self._arcs = self._arcs[order]
-        self._targets, self._weights = np.concatenate(targets)[order], np.concatenate(weights)[order]
-        self._failures, self._backoffs = np.concatenate(failures), np.concatenate(backoffs)
-
-    @staticmethod
-    def _arc(states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return states.astype(np.int64) << 32 | words
+
+            # An arc leads to the state of its n-gram, or at the highest order to that of the n-gram's suffix.
+            seen, next_first, is_highest = np.flatnonzero(counts.count), first_state + len(totals), counts.total is None
+            targets = (first_state + grams.suffix[seen] if is_highest else next_first + seen).astype(np.int32)
+            arcs, weights = HashDirectory(grams.keys[seen]), np.log10(probabilities[seen])
+            self._layers.append(_Layer(first_state, histories, failures, np.log10(backoff), arcs, targets, weights))
+            if not is_highest:
+                padding = extend_hash(padding, START)
+                self._start = next_first + int(np.searchsorted(grams.keys, padding[0]))
+                histories, failures, first_state = grams.keys, first_state + grams.suffix, next_first
+                followers, totals = counts.followers, counts.total
+        self._layers[0].backoffs[_ROOT] -= np.log10(words + 1)
 
     def read(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From each state, read one word: the states reached and the log10 probabilities."""
-        states, scores = np.where(words == START, self._start, states), np.zeros(len(words))
-        pending = np.flatnonzero(words != START)
-        while len(pending):
-            arcs = find(self._arcs, self._arc(states[pending], words[pending]))
-            matched, arcs, failed = pending[arcs >= 0], arcs[arcs >= 0], pending[arcs < 0]
-            scores[matched] += self._weights[arcs]
-            states[matched] = self._targets[arcs]
-            unknown = states[failed] == _ROOT
-            scores[failed] += self._backoffs[states[failed]] + unknown * self._unknown
-            states[failed] = self._failures[states[failed]]
-            pending = failed[~unknown]
+        """From each state, read the word with that hash: the states reached and the log10 probabilities."""
+        unread = words != START
+        states, scores = np.where(unread, states, self._start), np.zeros(len(words))
+        for layer in reversed(self._layers):
+            here = np.flatnonzero(unread & (states >= layer.first_state))
+            state = states[here] - layer.first_state
+            arcs = layer.arcs.find(extend_hash(layer.histories[state], words[here]))
+            matched, failed, state, arcs = here[arcs >= 0], here[arcs < 0], state[arcs < 0], arcs[arcs >= 0]
+            scores[matched] += layer.weights[arcs]
+            states[matched], unread[matched] = layer.targets[arcs], False
+            scores[failed] += layer.backoffs[state]
+            states[failed] = layer.failures[state]
         return states, scores
 
     def traverse(self, words: np.ndarray) -> np.ndarray:
@@ -104,7 +108,7 @@ class BackoffAutomaton:
         """
         firsts, scores = np.arange(0, len(words), _LANE_WORDS), np.zeros(len(words) + _LANE_WORDS)
         states = np.full(len(firsts), _ROOT)
-        for step in range(-self._memory, min(_LANE_WORDS, len(words))):
+        for step in range(1 - len(self._layers), min(_LANE_WORDS, len(words))):
             states, weights = self.read(states, words.take(firsts + step, mode="clip"))
             if step >= 0:
                 scores[firsts + step] = weights

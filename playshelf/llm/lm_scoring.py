@@ -9,7 +9,7 @@ Words and n-grams are identified by 64-bit hashes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,17 @@ from xxhash import xxh3_64_intdigest
 
 from playshelf.llm.arrays import distinct_hashes, extend_hash, offsets_of, ranges, row_sums
 from playshelf.llm.automaton import END, START, BackoffAutomaton, Counts, Grams
-from playshelf.llm.shared_sums import FAN_BITS, TALLIES, pack, read_sums, shared_sums, tally, unpack
+from playshelf.llm.shared_sums import FAN_BITS, SLICES, Slicer, pack, read_sums, shared_sums, unpack
 from playshelf.llm.texts import small_batches, spaced_words
 from playshelf.sources.scratch import materialize, shuffles_released
 
 BLOCK_BYTES = 6 << 20
 
+_START_NUMBER, _END_NUMBER = 0, 1
+_CENSUS_ROWS = 32
+
 _BLOCKS = "doc_ids array<bigint>, training array<boolean>, vocabulary binary, words binary"
-_CENSUS = "order int, seen bigint, once bigint, twice bigint, total bigint, occurrences bigint"
+_CENSUS = "order bigint, seen bigint, once bigint, twice bigint, total bigint, occurrences bigint"
 _SCORES = "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -39,12 +42,12 @@ def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[
         spellings, used = encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
         hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         by_frequency = np.lexsort((hashes, -np.bincount(used)))
-        vocabulary = np.append(np.array([START + 1, END + 1], np.uint64), hashes[by_frequency])
+        vocabulary = np.append([START, END], hashes[by_frequency])
 
         lengths = np.diff(offsets)
         bounds = offsets_of(lengths + 2)
-        numbers = np.full(bounds[-1], END)
-        numbers[bounds[:-1]] = START
+        numbers = np.full(bounds[-1], _END_NUMBER)
+        numbers[bounds[:-1]] = _START_NUMBER
         numbers[ranges(bounds[:-1] + 1, lengths)] = (np.argsort(by_frequency) + 2)[used]
         block = {"doc_ids": batch["doc_id"], "training": batch["training"]}
         block = {name: pa.ListArray.from_arrays([0, len(batch)], column) for name, column in block.items()}
@@ -52,8 +55,18 @@ def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[
         yield pa.record_batch(block | packed)
 
 
+class _Table(NamedTuple):
+    """A block's distinct n-grams of one order: their hashes, a word at which each ends, and which ends at each word."""
+
+    keys: np.ndarray
+    ends: np.ndarray
+    which: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Block:
+    """Some texts, one after the other, as numbers into a `vocabulary` of hashes."""
+
     part: int
     doc_ids: pa.Array
     training: np.ndarray
@@ -63,63 +76,68 @@ class _Block:
 
     @classmethod
     def of(cls, row: pa.Table) -> "_Block":
-        words = unpack(row["words"][0].as_py()).astype(np.int32)
-        return cls(
-            row["part"][0].as_py(),
-            row["doc_ids"][0].values,
-            row["training"][0].values.to_numpy(zero_copy_only=False),
-            np.cumsum(unpack(row["vocabulary"][0].as_py()).view(np.uint64)),
-            words,
-            np.append(np.flatnonzero(words == START), len(words)),
-        )
-
-    def grams(self) -> Iterator[Grams]:
-        """The n-grams of order 1, 2 and so on. As many START words as needed stand before each text."""
-        previous = np.arange(len(self.words), dtype=np.int32) - (self.words != START)
-        counted = np.repeat(self.training, np.diff(self.offsets)) & (self.words != START)
-        hashes, shorter = np.zeros(len(self.words), np.uint64), np.zeros(len(self.words), np.int32)
-        while True:
-            hashes = extend_hash(hashes[previous], self.vocabulary[self.words])
-            keys, ends, which = distinct_hashes(hashes)
-            occurrences = np.bincount(which[counted], minlength=len(keys)).astype(np.int32)
-            yield Grams(keys, self.words[ends], shorter[previous[ends]], shorter[ends], occurrences)
-            shorter = which
-
-
-def _highest_tallies(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+        vocabulary = np.cumsum(unpack(row["vocabulary"][0].as_py()).view(np.uint64))
+        words = unpack(row["words"][0].as_py())
+        offsets = np.append(np.flatnonzero(words == _START_NUMBER), len(words))
+        training = row["training"][0].values.to_numpy(zero_copy_only=False)
+        return cls(row["part"][0].as_py(), row["doc_ids"][0].values, training, vocabulary, words, offsets)
+
+    def _before(self, values: np.ndarray) -> np.ndarray:
+        """Each word's value moved on to the next word. As many START words as needed stand before each text."""
+        moved = np.roll(values, 1)
+        moved[self.offsets[:-1]] = values[self.offsets[:-1]]
+        return moved
+
+    def table(self, order: int) -> _Table:
+        if order == 1:
+            keys, _, rank = distinct_hashes(extend_hash(np.zeros(1, np.uint64), self.vocabulary))
+            which, ends = rank[self.words], np.empty(len(keys), np.int64)
+            ends[which] = np.arange(len(which))
+            return _Table(keys, ends, which)
+        hashes, words = extend_hash(np.zeros(1, np.uint64), self.vocabulary)[self.words], self.vocabulary[self.words]
+        for _ in range(order - 1):
+            hashes = extend_hash(self._before(hashes), words)
+        return _Table(*distinct_hashes(hashes))
+
+    def grams(self, table: _Table, shorter: np.ndarray) -> Grams:
+        """The n-grams of a table, given which n-gram of the order below ends at each word."""
+        return Grams(table.keys, self._before(shorter)[table.ends], shorter[table.ends])
+
+    def occurrences(self, table: _Table) -> np.ndarray:
+        counted = np.repeat(self.training, np.diff(self.offsets)) & (self.words != _START_NUMBER)
+        return np.bincount(table.which[counted], minlength=len(table.keys))
+
+
+def _highest_counts(batches: Iterator[pa.RecordBatch], slicer: Slicer, order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             block = _Block.of(batch[row : row + 1])
-            (grams,) = islice(block.grams(), order - 1, order)
-            yield pa.RecordBatch.from_pylist([tally(block.part, grams.keys, [grams.occurrences])])
+            table = block.table(order)
+            yield from slicer.slices(block.part, table.keys, [block.occurrences(table)]).to_batches()
 
 
-def _lower_tally(order: int, row: pa.Table, answers: pa.Table) -> pa.Table:
+def _lower_counts(slicer: Slicer, order: int, row: pa.Table, answers: pa.Table) -> pa.Table:
     """A block's share of (count, followers, total) for `order`, from the longer n-grams that it owns.
 
     Single words have their occurrences as a fourth value.
     """
     block = _Block.of(row)
-    grams, longer = islice(block.grams(), order - 1, order + 1)
-    owned, (count, *_) = read_sums(answers)
-    own, size = owned & (count > 0), len(grams.keys)
-    values = [
-        np.bincount(longer.suffix[own], minlength=size),
-        np.bincount(longer.history[own], minlength=size),
-        np.bincount(longer.history[own], count[own], minlength=size),
-    ]
-    return pa.Table.from_pylist([tally(block.part, grams.keys, values + [grams.occurrences] * (order == 1))])
+    table = block.table(order)
+    longer, (owned, (count, *_)) = block.grams(block.table(order + 1), table.which), read_sums(answers)
+    own, tally = np.flatnonzero(owned & (count > 0)), partial(np.bincount, minlength=len(table.keys))
+    values = [tally(longer.suffix[own]), tally(longer.history[own]), tally(longer.history[own], count[own])]
+    return slicer.slices(block.part, table.keys, [*values, block.occurrences(table)] if order == 1 else values)
 
 
 def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        figures = []
-        for row in range(len(batch)):
-            owned, sums = read_sums(batch[row : row + 1])
-            count, occurrences = sums[0][owned], sums[-1][owned]
-            figures.append([each.sum() for each in (count > 0, count == 1, count == 2, count, occurrences)])
-        names = ["order", "seen", "once", "twice", "total", "occurrences"]
-        yield pa.record_batch([batch["order"], *np.array(figures, np.int64).T], names=names)
+        for order in batch["order"].unique().to_pylist():
+            for answers in pa.table(batch).filter(pc.equal(batch["order"], order)).to_batches(_CENSUS_ROWS):
+                owned, sums = read_sums(answers)
+                count, occurrences = sums[0] * owned, sums[-1] * owned
+                figures = {"seen": count > 0, "once": count == 1, "twice": count == 2}
+                figures |= {"total": count, "occurrences": occurrences}
+                yield pa.record_batch({"order": [order]} | {name: [each.sum()] for name, each in figures.items()})
 
 
 def _discount(census: Row) -> float:
@@ -129,25 +147,27 @@ def _discount(census: Row) -> float:
 
 def _score(census: dict[int, Row], row: pa.Table, answers: pa.Table) -> pa.Table:
     block, unigrams = _Block.of(row), census[1]
-    occurrences = np.zeros(len(block.vocabulary), np.int64)
+    occurrences = np.zeros(len(block.words), np.int64)
 
     def orders() -> Iterator[tuple[Grams, Counts]]:
-        for order, grams in zip(sorted(census), block.grams()):
-            _, sums = read_sums(answers.filter(pc.equal(answers["order"], order)))
+        shorter = np.zeros(len(block.words), np.int32)
+        for order in sorted(census):
+            table, (_, sums) = block.table(order), read_sums(answers.filter(pc.equal(answers["order"], order)))
             if order == 1:
-                occurrences[grams.word] = sums[-1]
-            yield grams, Counts(_discount(census[order]), *sums[:3])
+                sums[-1].take(table.which, out=occurrences)
+            yield block.grams(table, shorter), Counts(_discount(census[order]), *sums[:3])
+            shorter = table.which
 
-    scores = BackoffAutomaton(orders(), unigrams.seen, unigrams.total).traverse(block.words)
+    scores = BackoffAutomaton(orders(), unigrams.seen, unigrams.total).traverse(block.vocabulary[block.words])
     add_one = np.log10((occurrences + 1) / (unigrams.occurrences + unigrams.seen + 1))
-    add_one[START] = 0
+    add_one[block.offsets[:-1]] = 0
     return pa.table(
         {
             "doc_id": block.doc_ids,
             "training": block.training,
             "n_tokens": np.diff(block.offsets) - 1,
-            "n_known": row_sums(np.sign(occurrences)[block.words], block.offsets),
-            "base_score": row_sums(add_one[block.words], block.offsets),
+            "n_known": row_sums(np.sign(occurrences), block.offsets),
+            "base_score": row_sums(add_one, block.offsets),
             "score": row_sums(scores, block.offsets),
         }
     )
@@ -174,7 +194,7 @@ def score_documents(
     texts = documents.select(F.col("doc_id").cast("bigint"), "text", flag)
     blocks = texts.mapInArrow(partial(_to_blocks, block_bytes=block_bytes), _BLOCKS)
     blocks = materialize(blocks.withColumn("part", F.monotonically_increasing_id()))
-    parts, answers = blocks.count(), []
+    slicer, answers = Slicer(blocks.count(), fan_bits), []
 
     def with_blocks(sums: DataFrame, work: partial, schema: str) -> DataFrame:
         both = blocks.groupBy("part").cogroup(sums.groupBy("part"))
@@ -182,11 +202,11 @@ def score_documents(
 
     for level in range(order, 0, -1):
         if answers:
-            tallies = with_blocks(answers[-1], partial(_lower_tally, level), TALLIES)
+            slices = with_blocks(answers[-1], partial(_lower_counts, slicer, level), SLICES)
         else:
-            tallies = blocks.mapInArrow(partial(_highest_tallies, order=order), TALLIES)
+            slices = blocks.mapInArrow(partial(_highest_counts, slicer=slicer, order=order), SLICES)
         with shuffles_released(spark):
-            answers.append(materialize(shared_sums(tallies, parts, fan_bits).withColumn("order", F.lit(level))))
+            answers.append(materialize(shared_sums(slices, slicer).withColumn("order", F.lit(level))))
 
     sums = reduce(DataFrame.union, answers)
     figures = sums.mapInArrow(_census, _CENSUS)

@@ -9,8 +9,8 @@ a group never outgrows a part, even if some key is in all of them.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -24,8 +24,7 @@ from playshelf.sources.scratch import materialize
 
 FAN_BITS = 8
 
-TALLIES = "part bigint, keys binary, values array<binary>"
-_SLICES = f"area bigint, {TALLIES}"
+SLICES = "area bigint, part bigint, keys binary, values array<binary>"
 _ANSWERS = "area bigint, part bigint, values array<binary>"
 
 
@@ -37,16 +36,11 @@ def pack(numbers: np.ndarray) -> bytes:
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        numbers[:, place] = plane
-    return numbers.view("<i8").ravel()
-
-
-def tally(part: int, keys: np.ndarray, values: Sequence[np.ndarray]) -> dict:
-    """A row of TALLIES: a part's distinct 64-bit hashes in ascending order, and some counts for each."""
-    return {"part": part, "keys": pack(np.diff(keys, prepend=np.uint64(0))), "values": list(map(pack, values))}
+    lowest, *higher = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = lowest.astype("<i8")
+    for place, plane in enumerate(higher, 1):
+        numbers.view(np.uint8)[place::8] = plane
+    return numbers
 
 
 def _keys(packed: bytes) -> np.ndarray:
@@ -66,19 +60,6 @@ def read_sums(answers: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, list[np.n
     return owned.astype(bool), sums
 
 
-def _cut(batches: Iterator[pa.RecordBatch], area_bits: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            part, keys = batch["part"][row].as_py(), _keys(batch["keys"][row].as_py())
-            values, areas = _values(batch[row : row + 1]), keys >> (64 - area_bits)
-            yield from pa.Table.from_pylist(
-                [
-                    {"area": int(areas[start]), **tally(part, keys[start:end], [each[start:end] for each in values])}
-                    for start, end in pairwise([*run_starts(areas), len(keys)])
-                ]
-            ).to_batches()
-
-
 class _Merger:
     """The slices that some parts sent for one area of keys."""
 
@@ -109,29 +90,50 @@ def _answer(slices: pa.Table) -> pa.Table:
     return merger.answers(True, merger.sums())
 
 
-def _merge(slices: pa.Table) -> pa.Table:
-    merger = _Merger(slices)
-    return pa.Table.from_pylist([tally(slices["team"][0].as_py(), merger.keys, merger.sums())])
-
-
 def _hand_back(slices: pa.Table, answers: pa.Table) -> pa.Table:
     return _Merger(slices).answers(*read_sums(answers))
 
 
-def shared_sums(tallies: DataFrame, parts: int, fan_bits: int = FAN_BITS) -> DataFrame:
-    """Answers (part, area, values) to `tallies`, which has one row for each of `parts` parts. See `read_sums`."""
-
-    def hop(tallies: DataFrame, parts: int, spent_bits: int) -> DataFrame:
-        bits = min(max((parts - 1).bit_length(), 1), fan_bits)
-        slices = tallies.mapInArrow(partial(_cut, area_bits=spent_bits + bits), _SLICES)
-        teams = math.ceil(parts / 2**fan_bits)
-        if teams <= 1:
-            answers = slices.groupBy("area").applyInArrow(_answer, _ANSWERS)
-        else:
-            slices = materialize(slices.withColumn("team", F.pmod(F.xxhash64("part"), teams)))
-            merged = slices.groupBy("area", "team").applyInArrow(_merge, TALLIES)
-            onward = materialize(hop(merged, teams, spent_bits + bits)).groupBy("origin", "part")
-            answers = slices.groupBy("area", "team").cogroup(onward).applyInArrow(_hand_back, _ANSWERS)
-        return answers.withColumn("origin", F.shiftright("area", bits))
-
-    return hop(tallies, parts, 0).drop("origin")
+@dataclass(frozen=True)
+class Slicer:
+    """How each of `parts` parts cuts its keys into areas: by the `bits` that follow those spent on earlier hops."""
+
+    parts: int
+    fan_bits: int = FAN_BITS
+    spent_bits: int = 0
+
+    @property
+    def bits(self) -> int:
+        return min(max((self.parts - 1).bit_length(), 1), self.fan_bits)
+
+    def slices(self, part: int, keys: np.ndarray, values: Sequence[np.ndarray]) -> pa.Table:
+        """Rows of SLICES for a part's distinct 64-bit hashes, in ascending order, and some counts for each."""
+        areas, steps = keys >> (64 - self.spent_bits - self.bits), np.diff(keys, prepend=np.uint64(0))
+        starts = run_starts(areas)
+        steps[starts] = keys[starts]
+        spans = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
+        return pa.table(
+            {
+                "area": areas[starts].view(np.int64),
+                "part": [part] * len(spans),
+                "keys": [pack(steps[span]) for span in spans],
+                "values": [[pack(each[span]) for each in values] for span in spans],
+            }
+        )
+
+
+def shared_sums(slices: DataFrame, slicer: Slicer) -> DataFrame:
+    """(area, part, values): the answer to each of the `slices` that the parts cut with `slicer`. See `read_sums`."""
+    teams = math.ceil(slicer.parts / 2**slicer.fan_bits)
+    if teams <= 1:
+        return slices.groupBy("area").applyInArrow(_answer, _ANSWERS)
+    next_hop = Slicer(teams, slicer.fan_bits, slicer.spent_bits + slicer.bits)
+
+    def merge(own_slices: pa.Table) -> pa.Table:
+        merger = _Merger(own_slices)
+        return next_hop.slices(own_slices["team"][0].as_py(), merger.keys, merger.sums())
+
+    by_team = materialize(slices.withColumn("team", F.pmod(F.xxhash64("part"), teams))).groupBy("area", "team")
+    returned = materialize(shared_sums(by_team.applyInArrow(merge, SLICES), next_hop))
+    by_origin = returned.withColumn("origin", F.shiftright("area", next_hop.bits)).groupBy("origin", "part")
+    return by_team.cogroup(by_origin).applyInArrow(_hand_back, _ANSWERS)

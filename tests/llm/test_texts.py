@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playshelf.llm.arrays import distinct_hashes, portions
+from playshelf.llm.arrays import HashDirectory, distinct_hashes, find, portions
 from playshelf.llm.texts import spaced_words, tokenize
 from tests.llm.support import ODD_TEXTS
 
@@ -44,5 +44,12 @@ def test_distinct_hashes_equal_unique(values):
         assert found.tolist() == wanted.tolist()
 
 
+@settings(deadline=None)
+@given(st.sets(st.integers(0, 2**64 - 1)))
+def test_a_directory_finds_what_a_binary_search_does(values):
+    keys, wanted = np.array(sorted(values)[::2], np.uint64), np.array([0, *values, 2**64 - 1], np.uint64)
+    assert HashDirectory(keys).find(wanted).tolist() == find(keys, wanted).tolist()
+
+
 def test_a_long_row_is_a_portion_of_its_own():
     assert list(portions(np.array([0, 2, 4, 20, 20, 25]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
