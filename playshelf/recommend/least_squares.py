@@ -26,6 +26,7 @@ from playshelf.sources.scratch import materialize
 
 RATINGS_PER_BLOCK = 250_000
 
+_LEAST_RATINGS_PER_TASK, _MOST_RATINGS_PER_TASK = 25_000, 10_000_000
 _ITERATIONS_PER_WRITE = 5
 _EQUATIONS = "ratings bigint, equations array<double>"
 _VECTORS = "ratings bigint, factors array<double>"
@@ -75,7 +76,6 @@ class Side:
 
     def __init__(self, ratings: DataFrame, key: str, per_block: int = RATINGS_PER_BLOCK):
         self.key, self._key_type = key, ratings.schema[key].dataType.simpleString()
-        self._tasks = task_count(ratings.sparkSession)
         rows = ratings.select(key, "appid" if key == "user_id" else "user_id", "rating").toDF("key", "other", "rating")
         sizes = rows.groupBy("key").count()
         total, hottest = sizes.select(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
@@ -83,8 +83,10 @@ class Side:
         if self._has_hot_keys:
             rows = rows.join(materialize(sizes.where(F.col("count") > per_block)), "key", "left")
             part = F.pmod(F.xxhash64("other", "rating"), F.ceil(F.col("count") / per_block))
-        # With several blocks for each task, hashing them to tasks comes out about even.
-        block = F.pmod(F.xxhash64("key", part), max(ceil(total / per_block), 2 * self._tasks))
+        wanted = ceil(total / per_block)
+        worth_sharing = min(task_count(ratings.sparkSession), total // _LEAST_RATINGS_PER_TASK)
+        self._tasks = max(worth_sharing, ceil(total / _MOST_RATINGS_PER_TASK), 1)
+        block = F.pmod(F.xxhash64("key", part), self._tasks * max(ceil(wanted / self._tasks), 1)).cast("int")
         self._blocks = rows.select(block.alias("block"), "key", "other", "rating")
         self._routes = materialize(self._blocks.select("block", "other").distinct())
 
@@ -98,7 +100,7 @@ class Side:
         common = np.zeros((size, size)) if confidence is None else _outer_products(fixed, size)
         solve = partial(_solve, common=common, regularisation=training.regularisation)
         sent = fixed.select(F.col(fixed.columns[0]).alias("other"), "factors").join(self._routes, "other")
-        left, right = (rows.repartition(self._tasks, "block").toDF(*rows.columns) for rows in (self._blocks, sent))
+        left, right = (rows.repartitionById(self._tasks, "block").toDF(*rows.columns) for rows in (self._blocks, sent))
         blocks, key = left.groupBy("block").cogroup(right.groupBy("block")), f"key {self._key_type}"
 
         def equations(ratings: pa.Table, known: pa.Table) -> pa.Table:
@@ -120,11 +122,14 @@ class Side:
 def _start(ratings: DataFrame, training: Training) -> DataFrame:
     """User vectors from hashes of the ids, about as long as the root of the user's highest target.
 
-    The apps' vectors then come out as long as the users', which keeps the equations well conditioned.
+    The apps' vectors then come out as long as the users', which keeps the equations well conditioned. Explicit
+    ratings are all positive, and so is their start. Implicit targets are mostly 0, so there it points every way.
     """
-    target = F.max(F.abs("rating")) if training.confidence is None else F.lit(1.0)
-    hashes = (F.xxhash64("user_id", F.lit(training.seed), F.lit(i)) / 2.0**64 + 0.5 for i in range(training.factors))
-    factors = F.array(*(share * F.sqrt(target / training.factors) for share in hashes))
+    draws = [F.xxhash64("user_id", F.lit(training.seed), F.lit(i)) / 2.0**63 for i in range(training.factors)]
+    target = F.lit(1.0)
+    if training.confidence is None:
+        draws, target = map(F.abs, draws), F.max(F.abs("rating"))
+    factors = F.array(*(draw * F.sqrt(target / training.factors) for draw in draws))
     return ratings.groupBy("user_id").agg(factors.alias("factors"))
 
 
