@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.operators.joins import lookup
+from playshelf.sources.scratch import materialize
 
 
 def identity() -> Column:
@@ -18,7 +18,9 @@ def identified(documents: DataFrame) -> DataFrame:
 
 def _matched(documents: DataFrame, identities: DataFrame, how: str) -> tuple[DataFrame, str]:
     key = "identity" + "_" * max(map(len, documents.columns))
-    return lookup(documents.withColumn(key, identity()), identities.toDF(key).distinct(), key, how), key
+    wanted = materialize(identities.toDF(key).distinct())
+    # Stored fields are nullable. Were the join left to cast them, it would not leave the rows partitioned by the key.
+    return documents.withColumn(key, identity().cast(wanted.schema[key].dataType)).join(wanted, key, how), key
 
 
 def keep_once(documents: DataFrame, identities: DataFrame) -> DataFrame:

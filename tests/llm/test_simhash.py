@@ -8,7 +8,7 @@ from playshelf.llm.gray_index import GrayIndex, gray_rank
 from playshelf.llm.queries import near_duplicates
 from playshelf.llm.simhash import bounded_buckets, fingerprint_components, remove_near_duplicates, simhash
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_clashing_columns
-from tests.support import assert_rows, evaluate, frame, tuples
+from tests.support import assert_rows, evaluate, frame, tuples, without_broadcasts
 
 
 def plain_simhash(text: str | None) -> int:
@@ -82,6 +82,12 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), [(3, text.upper()), (5, None), *unrelated])
 
 
+def test_the_texts_are_shuffled_once(spark, small_archive, capsys):
+    with without_broadcasts(spark):
+        remove_near_duplicates(spark.read.parquet(f"{small_archive}/documents.parquet")).explain()
+    assert capsys.readouterr().out.count("Exchange") == len(["documents", "kept identities"])
+
+
 def test_no_documents(spark):
     assert remove_near_duplicates(documents(spark, [])).collect() == []
 
