@@ -22,7 +22,7 @@ from playshelf.llm.arrays import distinct_hashes, extend_hash, offsets_of, range
 from playshelf.llm.automaton import END, START, BackoffAutomaton, Counts, Grams
 from playshelf.llm.shared_sums import FAN_BITS, SLICES, Slicer, pack, read_sums, shared_sums, unpack
 from playshelf.llm.texts import small_batches, spaced_words
-from playshelf.sources.scratch import materialize, shuffles_released
+from playshelf.sources.scratch import materialize, scratch_folder, shuffles_released, temporary_scratch
 
 BLOCK_BYTES = 6 << 20
 
@@ -205,8 +205,11 @@ def score_documents(
             slices = with_blocks(answers[-1], partial(_lower_counts, slicer, level), SLICES)
         else:
             slices = blocks.mapInArrow(partial(_highest_counts, slicer=slicer, order=order), SLICES)
-        with shuffles_released(spark):
-            answers.append(materialize(shared_sums(slices, slicer).withColumn("order", F.lit(level))))
+        # The slices are far larger than their answers, so nothing else is kept from one order to the next.
+        path = scratch_folder(spark, "sums")
+        with temporary_scratch(spark), shuffles_released(spark):
+            shared_sums(slices, slicer).write.parquet(path)
+        answers.append(spark.read.parquet(path).withColumn("order", F.lit(level)))
 
     sums = reduce(DataFrame.union, answers)
     figures = sums.mapInArrow(_census, _CENSUS)

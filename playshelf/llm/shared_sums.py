@@ -5,7 +5,7 @@ several times the space of the text, so they travel as sorted, compressed arrays
 
 A part is cut into at most 2 ** FAN_BITS slices, and as many slices are merged at a time. A corpus with more parts
 than that takes further hops, like a tree aggregation. Slices therefore stay long enough to be worth packing, and
-a group never outgrows a part, even if some key is in all of them.
+a group stays about as large as a part, even if some key is in all of them.
 """
 
 import math
