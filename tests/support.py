@@ -4,6 +4,8 @@ import csv
 import json
 import math
 from collections import defaultdict
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -79,6 +81,18 @@ def spark_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, previous)
 
 
+def side_by_side(request, parameter: str, work: Callable) -> Iterator[dict[object, Future]]:
+    """For a module's fixture: `work` begun on each value of `parameter` in the selected tests that use the fixture.
+
+    A job on small data keeps little more than one core busy, so several run at a time.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    values = [test.callspec.params[parameter] for test in tests if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {value: pool.submit(work, value) for value in values}
+        pool.shutdown(cancel_futures=True)
+
+
 def without_broadcasts(spark: SparkSession):
     """Plans as they are for inputs of any size."""
     return spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")

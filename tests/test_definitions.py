@@ -16,7 +16,7 @@ from playshelf.players import queries as players
 from playshelf.recommend import queries as recommend
 from playshelf.sources.archive import SCHEMAS
 from playshelf.streaming import queries as streaming
-from tests.support import assert_rows, by_definition, csv_rows, records
+from tests.support import assert_rows, by_definition, csv_rows, records, side_by_side
 
 EXACT_JOBS = [
     plans.crawl_run,
@@ -116,20 +116,30 @@ def comparable(rows: pa.Table) -> list[tuple]:
     ]
 
 
-def assert_matches_definition(spark, job, archive: str) -> None:
-    actual, wanted = job(spark, archive).toArrow(), by_definition(archive, job.__name__)
+def assert_matches_definition(actual: pa.Table, job, archive: str) -> None:
+    wanted = by_definition(archive, job.__name__)
     assert actual.column_names == wanted.column_names
     assert_rows(comparable(actual), comparable(wanted))
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, archive):
+    yield from side_by_side(request, "job", lambda job: job(spark, archive).toArrow())
+
+
+@pytest.fixture(scope="module")
+def skewed_results(request, spark, skewed_archive):
+    yield from side_by_side(request, "job", lambda job: job(spark, skewed_archive).toArrow())
+
+
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
-def test_on_the_sample_archive(spark, archive, job):
-    assert_matches_definition(spark, job, archive)
+def test_on_the_sample_archive(sample_results, archive, job):
+    assert_matches_definition(sample_results[job].result(), job, archive)
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
-def test_with_hot_keys_and_shuffled_rows(spark, skewed_archive, job):
-    assert_matches_definition(spark, job, skewed_archive)
+def test_with_hot_keys_and_shuffled_rows(skewed_results, skewed_archive, job):
+    assert_matches_definition(skewed_results[job].result(), job, skewed_archive)
 
 
 @pytest.mark.parametrize(("job", "leading"), [(plans.tag_matrix, 1), (plans.master_table, 11)])

@@ -3,7 +3,7 @@
 import pytest
 
 from playshelf.jobs import JOBS
-from tests.support import tuples, write_archive
+from tests.support import side_by_side, tuples, write_archive
 
 # The jobs that count their outputs, with the number of counts.
 REPORTS = {"crawl_run": 3, "full_run_resume": 8}
@@ -14,9 +14,14 @@ def empty_archive(spark, tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_archive):
+    yield from side_by_side(request, "name", lambda name: JOBS[name](spark, empty_archive).collect())
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in (*REPORTS, "als_tuning")])
-def test_no_rows(spark, empty_archive, name):
-    assert JOBS[name](spark, empty_archive).collect() == []
+def test_no_rows(results, name):
+    assert results[name].result() == []
 
 
 @pytest.mark.parametrize("name", REPORTS)
