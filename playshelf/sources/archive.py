@@ -43,8 +43,6 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-_LAST_LINE_WINS = ("inventory_lines", "detail_lines")
-
 # Spark gives a scan task at least 4 MB, so with less than this per core, some cores get nothing.
 _SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -116,14 +114,14 @@ def stream_documents(spark: SparkSession, archive: str, name: str) -> DataFrame:
 def restore_lines(spark: SparkSession, archive: str, name: str) -> str:
     """Write an archived table of lines back to text files and return their folder.
 
-    The lines are sorted only where a later one overrules an earlier one.
+    The lines keep their order, except for pages: their tags add up in any order, so they are not shuffled.
     """
     path = scratch_folder(spark, name)
     # A line feed would split the line. To JSON and to trimming, a carriage return means the same.
     line = F.replace("raw_line", F.lit("\n"), F.lit("\r"))
     # A reader drops a byte order mark that happens to open a file; behind a space it stays part of its line.
     line = F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
-    write_lines(read_table(spark, archive, name), line, path, order="line_id" if name in _LAST_LINE_WINS else None)
+    write_lines(read_table(spark, archive, name), line, path, order=None if name == "page_lines" else "line_id")
     return path
 
 
