@@ -1,31 +1,41 @@
 """A model without taste: how absorbing each game is, and how much each user plays in general."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.functions import vectors
+from playshelf.recommend.least_squares import RATINGS_PER_BLOCK, Side, take_turns
 from playshelf.recommend.model import both_sides
+from playshelf.session import concurrently
 from playshelf.sources.scratch import materialize
 
 
-def playtime_effects(ratings: DataFrame, iterations: int = 10, shrinkage: float = 5.0) -> DataFrame:
+def _shrunk_means(systems: pa.RecordBatch, shrinkage: float) -> pa.RecordBatch:
+    """An effect travels as the vector (1, effect), so the first of a key's equations holds its plain sums."""
+    count, explained, residuals = vectors.as_matrix(systems["equations"])[:, :3].T
+    factors = np.column_stack([np.ones_like(count), (residuals - explained) / (count + shrinkage)])
+    return systems.drop_columns("equations").append_column("factors", vectors.as_lists(factors))
+
+
+def playtime_effects(
+    ratings: DataFrame, iterations: int = 10, shrinkage: float = 5.0, per_block: int = RATINGS_PER_BLOCK
+) -> DataFrame:
     """(side, id, ratings, multiplier): by how much each user and app multiplies the typical playtime.
 
     Effects on log minutes are fitted for apps and users in turn. Each is averaged as if there were
-    `shrinkage` more ratings without any effect, so that a key with few ratings stays near 1.
+    `shrinkage` more ratings without any effect, so that a key with few ratings stays near 1. The ratings
+    lie in blocks as they do for the factor model, and only effects move between them.
     """
     logged = materialize(ratings.select("user_id", "appid", F.log1p("playtime").alias("log_minutes")))
     mean = logged.select(F.avg("log_minutes")).first()[0] or 0.0
-
-    def effects(key: str, rows: DataFrame) -> DataFrame:
-        unexplained = F.sum(F.col("log_minutes") - mean - F.col("effect"))
-        fitted = rows.groupBy(key).agg(
-            F.count("*").alias("ratings"), (unexplained / (F.count("*") + shrinkage)).alias("effect")
-        )
-        return materialize(fitted)
-
-    with_user_effects = logged.withColumn("effect", F.lit(0.0))
-    for _ in range(iterations):
-        apps = effects("appid", with_user_effects)
-        users = effects("user_id", logged.join(apps, "appid"))
-        with_user_effects = logged.join(users, "user_id")
-    return both_sides(users, apps).select("side", "id", "ratings", F.exp("effect").alias("multiplier"))
+    residuals = logged.withColumn("rating", F.col("log_minutes") - mean)
+    arrange = (partial(Side, residuals, key, per_block) for key in ("user_id", "appid"))
+    by_user, by_app = concurrently(ratings.sparkSession, *arrange)
+    neutral = logged.select("user_id").distinct().withColumn("factors", F.lit([1.0, 0.0]))
+    step = partial(Side.update, solve=partial(_shrunk_means, shrinkage=shrinkage))
+    effects = both_sides(*take_turns(neutral, by_user, by_app, step, iterations))
+    return effects.select("side", "id", "ratings", F.exp(F.col("factors")[1]).alias("multiplier"))

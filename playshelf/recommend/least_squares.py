@@ -8,19 +8,24 @@ Spark ML's ALS cannot divide a hot key, needs 32-bit ids, and fails on extreme p
 vectors that depend on its number of blocks, whereas here they depend on the ratings and the seed alone.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from copy import copy
 from functools import partial
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions import vectors
-from playshelf.session import task_count
+from playshelf.session import concurrently, task_count
 from playshelf.settings import Training
 from playshelf.sources.scratch import materialize
 
@@ -31,6 +36,9 @@ _ITERATIONS_PER_WRITE = 5
 _EQUATIONS = "ratings bigint, equations array<double>"
 _VECTORS = "ratings bigint, factors array<double>"
 
+# From a batch of (key, ratings, equations) to one of (key, ratings, factors).
+Solver = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 def _equations(ratings: pa.Table, fixed: pa.Table, confidence: float | None) -> pa.RecordBatch:
     """(key, ratings, equations) from (key, other, rating) and (other, factors).
@@ -87,8 +95,26 @@ class Side:
         worth_sharing = min(task_count(ratings.sparkSession), total // _LEAST_RATINGS_PER_TASK)
         self._tasks = max(worth_sharing, ceil(total / _MOST_RATINGS_PER_TASK), 1)
         block = F.pmod(F.xxhash64("key", part), self._tasks * max(ceil(wanted / self._tasks), 1)).cast("int")
-        self._blocks = rows.select(block.alias("block"), "key", "other", "rating")
-        self._routes = materialize(self._blocks.select("block", "other").distinct())
+        placed = rows.select(block.alias("block"), "key", "other", "rating")
+        self._routes = materialize(placed.select("block", "other").distinct())
+        self._blocks = placed.repartitionById(self._tasks, "block")
+
+    @contextmanager
+    def kept(self) -> Iterator[Self]:
+        """This side with its blocks and routes left on the executors' disks, so that no query shuffles them again.
+
+        What a lost executor held is made again from the ratings.
+        """
+        side = copy(self)
+        arranged = self._blocks.sortWithinPartitions("block"), self._routes.repartition(self._tasks, "other")
+        side._blocks, side._routes = (rows.persist(StorageLevel.DISK_ONLY) for rows in arranged)
+        try:
+            # Spark relies on the partitioning of a cached frame only once that has been computed.
+            concurrently(self._blocks.sparkSession, *(rows.count for rows in arranged))
+            yield side
+        finally:
+            for rows in arranged:
+                rows.unpersist()
 
     def solve(self, fixed: DataFrame, training: Training) -> DataFrame:
         """(key, ratings, factors) that minimise the training loss while the other side's vectors stay as they are.
@@ -98,9 +124,12 @@ class Side:
         size, confidence = training.factors, training.confidence
         # With implicit feedback every pair, rated or not, has at least weight 1; that share is the same for all keys.
         common = np.zeros((size, size)) if confidence is None else _outer_products(fixed, size)
-        solve = partial(_solve, common=common, regularisation=training.regularisation)
+        return self.update(fixed, partial(_solve, common=common, regularisation=training.regularisation), confidence)
+
+    def update(self, fixed: DataFrame, solve: Solver, confidence: float | None = None) -> DataFrame:
+        """(key, ratings, factors): what `solve` makes of each key's normal equations under the `fixed` vectors."""
         sent = fixed.select(F.col(fixed.columns[0]).alias("other"), "factors").join(self._routes, "other")
-        left, right = (rows.repartitionById(self._tasks, "block").toDF(*rows.columns) for rows in (self._blocks, sent))
+        left, right = (rows.toDF(*rows.columns) for rows in (self._blocks, sent.repartitionById(self._tasks, "block")))
         blocks, key = left.groupBy("block").cogroup(right.groupBy("block")), f"key {self._key_type}"
 
         def equations(ratings: pa.Table, known: pa.Table) -> pa.Table:
@@ -133,17 +162,31 @@ def _start(ratings: DataFrame, training: Training) -> DataFrame:
     return ratings.groupBy("user_id").agg(factors.alias("factors"))
 
 
-def alternate(ratings: DataFrame, by_user: Side, by_app: Side, training: Training) -> tuple[DataFrame, DataFrame]:
-    """User and app vectors from solving the two sides of the `ratings` in turn.
+def take_turns(
+    users: DataFrame, by_user: Side, by_app: Side, step: Callable[[Side, DataFrame], DataFrame], iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    """User and app vectors from applying `step`, which reads the other side's vectors once, to the sides in turn.
 
     Several iterations make up one query, within which Spark shuffles each side's blocks only once.
     """
-    users, is_read_twice = _start(ratings, training), training.confidence is not None
-    for remaining in reversed(range(training.iterations)):
-        apps = by_app.solve(users, training)
-        if is_read_twice or remaining % _ITERATIONS_PER_WRITE == 0:
+    for remaining in reversed(range(iterations)):
+        apps = step(by_app, users)
+        if remaining % _ITERATIONS_PER_WRITE == 0:
             apps = materialize(apps)
-        users = by_user.solve(apps, training)
-        if is_read_twice or remaining == 0:
-            users = materialize(users)
+        users = step(by_user, apps)
+    return materialize(users), apps
+
+
+def alternate(ratings: DataFrame, by_user: Side, by_app: Side, training: Training) -> tuple[DataFrame, DataFrame]:
+    """User and app vectors from solving the two sides in turn.
+
+    With implicit feedback each step needs a sum over all vectors of the step before, and so is a query of its own.
+    """
+    users = _start(ratings, training)
+    if training.confidence is None:
+        return take_turns(users, by_user, by_app, partial(Side.solve, training=training), training.iterations)
+    with by_user.kept() as kept_by_user, by_app.kept() as kept_by_app:
+        for _ in range(training.iterations):
+            apps = materialize(kept_by_app.solve(users, training))
+            users = materialize(kept_by_user.solve(apps, training))
     return users, apps

@@ -11,9 +11,12 @@ from playshelf.jobs import JOBS
 from playshelf.operators.ranking import latest
 from playshelf.players.lookalikes import lookalike_users
 from playshelf.players.ratings_store import lines_of_month
+from playshelf.recommend.baseline import playtime_effects
+from playshelf.recommend.least_squares import Side
+from playshelf.settings import Training
 from playshelf.sources.archive import read_table, restore_lines
 from playshelf.views import Views
-from tests.support import rows_per_task, spark_setting, without_broadcasts
+from tests.support import rows_per_task, spark_setting, tuples, without_broadcasts
 
 
 @pytest.fixture
@@ -71,3 +74,21 @@ def test_the_pairs_of_a_large_cohort_are_made_in_all_tasks(spark):
     with without_broadcasts(spark):
         made = rows_per_task(Overlaps(plays).pairs_in_large_libraries())
     assert sum(made) == math.comb(3000, 2) > 4 * max(made)
+
+
+def test_a_kept_side_shuffles_only_vectors(spark, plan_of):
+    ratings = spark.range(80_000).selectExpr("string(id div 20) user_id", "id % 97 appid", "1d + id % 5 rating")
+    apps = spark.range(97).selectExpr("id AS appid", "array(1d, id / 97) AS factors")
+    side, training = Side(ratings, "user_id"), Training(factors=2, confidence=1.0)
+    with without_broadcasts(spark), side.kept() as kept:
+        solved = kept.solve(apps, training)
+        plan, rows = plan_of(solved), sorted(tuples(solved))
+    assert plan.count("InMemoryTableScan") == 2 and plan.count("ENSURE_REQUIREMENTS") == 1
+    assert rows == sorted(tuples(side.solve(apps, training)))
+
+
+def test_effects_are_the_same_when_a_hot_game_is_summed_in_parts(spark):
+    ratings = spark.range(300).selectExpr("string(id div 3) AS user_id", "id % 3 * (id % 7) AS appid", "id AS playtime")
+    whole, divided = (sorted(tuples(playtime_effects(ratings, 2, per_block=size))) for size in (1000, 40))
+    assert [row[:3] for row in divided] == [row[:3] for row in whole]
+    assert [row[3] for row in divided] == pytest.approx([row[3] for row in whole])
