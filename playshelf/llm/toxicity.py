@@ -89,17 +89,18 @@ class Descent:
     """Adagrad on batches of one portion of text each, with rates that fall linearly to zero.
 
     Abuse is a few words in a long text. Embeddings are therefore kept non-negative and are pulled to zero by
-    `sparsity`: a subword can only add evidence, and most add none. `caution` is how many times more a false
-    alarm counts against a subword than a miss counts for it.
+    `sparsity`: a subword can only add evidence, and most add none. Like the noise that it has to outweigh, the pull
+    falls with the root of the number of texts. `caution` is how many times more a false alarm counts against a
+    subword than a miss counts for it.
     """
 
     dimensions: int = 8
     steps: int = 100
-    embedding_rate: float = 200.0
+    embedding_rate: float = 300.0
     output_rate: float = 0.1
-    damping: float = 2e-4
-    sparsity: float = 1.5e-5
-    caution: float = 2.0
+    damping: float = 4e-5
+    sparsity: float = 2e-4
+    caution: float = 3.0
     seed: int = 0
 
 
@@ -123,19 +124,27 @@ class ToxicityModel:
         embeddings = np.zeros((1 << subwords.bits, descent.dimensions), np.float32)
         output = np.abs(np.random.default_rng(descent.seed).normal(0, descent.dimensions**-0.5, descent.dimensions))
         intercept, squares, output_squares = 0.0, np.zeros(len(embeddings), np.float32), 1e-18
+        pull = descent.sparsity / max(len(texts), 1) ** 0.5
+        # Most embeddings are zero and stay so, and a step need not touch them.
+        is_set = np.zeros(len(embeddings), bool)
         for step, (bags, rows, toxic) in enumerate(islice(cycle(batches), descent.steps)):
-            vectors, remaining = embeddings[rows], 1 - step / descent.steps
-            logits = bags.average(vectors @ output)
+            in_use, evidence, remaining = is_set[rows], np.zeros(len(rows)), 1 - step / descent.steps
+            vectors = embeddings[rows[in_use]]
+            evidence[in_use] = vectors @ output
+            logits = bags.average(evidence)
             intercept = _best_intercept(logits, toxic, intercept)
             errors = _softmax(logits + intercept) - toxic
             # Scaled by their sum, the last few mistakes move the model as far as the first many did.
             slopes = bags.spread(np.where(toxic, 1, descent.caution) * errors / (np.abs(errors).sum() + 1e-9))
 
-            output_slope = slopes @ vectors
+            output_slope = slopes[in_use] @ vectors
             output_squares += output_slope @ output_slope
             squares[rows] += slopes**2
-            rates = remaining * descent.embedding_rate / (np.sqrt(squares[rows]) + descent.damping)
-            embeddings[rows] = np.maximum(vectors - np.outer(rates * (slopes + descent.sparsity), output), 0)
+            moves = in_use | (slopes < -pull)
+            moved = rows[moves]
+            rates = remaining * descent.embedding_rate / (np.sqrt(squares[moved]) + descent.damping)
+            embeddings[moved] = np.maximum(embeddings[moved] - np.outer(rates * (slopes[moves] + pull), output), 0)
+            is_set[moved] = embeddings[moved].any(axis=1)
             output = np.maximum(output - remaining * descent.output_rate * output_slope / np.sqrt(output_squares), 0)
         return cls(subwords, embeddings, output, intercept if batches else -np.inf)
 
