@@ -44,7 +44,8 @@ def trainable_text() -> Column:
 def _stretches(turns: DataFrame, trained_role: str, part_turns: int) -> DataFrame:
     """(conversation, stretch, transcript, replies) for every `part_turns` turn numbers of a conversation.
 
-    `replies` tells where each trained turn ends in the transcript, and how long its text is.
+    Where numbers are missing or repeated, a stretch is divided further, so that none has more than `part_turns`
+    turns. `replies` tells where each trained turn ends in the transcript, and how long its text is.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(2**63 - 1)).alias("stretch")
@@ -53,12 +54,17 @@ def _stretches(turns: DataFrame, trained_role: str, part_turns: int) -> DataFram
     body = escape(F.col("text"))
     written = F.concat(F.lit(TURN_OPEN), escape(F.col("role")), F.lit(TEXT_OPEN), body, F.lit(TURN_CLOSE))
     in_order = Window.partitionBy(_STRETCH).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    placed = turns.withColumns({"written": written, "end": F.sum(F.length(written)).over(in_order)})
+    overflow = F.floor((F.row_number().over(in_order) - 1) / part_turns)
+    end = F.sum(F.length(written)).over(in_order)
+    placed = turns.withColumns({"end": end, "overflow": overflow}).withColumn("written", written)
     reply = F.when(F.col("role") == trained_role, F.struct("end", F.length(body).alias("trained")))
-    return placed.groupBy(_STRETCH).agg(
+    gathered = placed.groupBy(*_STRETCH, "overflow").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "written")))["written"], "").alias("transcript"),
         F.sort_array(F.collect_list(reply)).alias("replies"),
+        F.min(F.col("end") - F.length("written")).alias("start"),
     )
+    replies = F.transform("replies", lambda each: each.withField("end", each["end"] - F.col("start"))).alias("replies")
+    return gathered.select("conversation", F.struct("stretch", "overflow").alias("stretch"), "transcript", replies)
 
 
 def prefix_examples(
@@ -74,11 +80,11 @@ def prefix_examples(
     code points from `loss_start` up to `loss_end`. Turns after the last reply are in no example, unless
     `keep_unanswered` adds one with the whole conversation and an empty mask.
 
-    An example is one row, its `part` 1, unless it spans more than one stretch of `part_turns` turn numbers. It then
-    has a row for each, so that no task gathers a very long conversation. The output grows with the square of a
-    conversation's length, so a task makes only `per_task` rows from one stretch.
+    An example is one row, its `part` 1, unless it spans more than one stretch of `part_turns` turns or turn
+    numbers. It then has a row for each, so that no task gathers a very long conversation. The output grows with the
+    square of a conversation's length, so a task makes only `per_task` rows from one stretch.
 
-    Null roles and texts are empty. Turns without a number come last, in a stretch of their own, and those with the
+    Null roles and texts are empty. Turns without a number come last, in stretches of their own, and those with the
     same number are all kept, ordered by role and text. Rows without a conv_id form one conversation.
     """
     stretches = materialize(_stretches(turns, trained_role, part_turns))

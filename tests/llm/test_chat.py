@@ -58,6 +58,14 @@ def test_nulls_ties_and_repeats(spark):
     assert read_back(examples) == [(context, ""), ([*context, ("user", "z")], "")]
 
 
+@pytest.mark.parametrize("number", [None, 3])
+def test_turns_that_all_have_one_number_still_come_in_parts(spark, number):
+    said = [("", "first")] * 3 + [("assistant", "é" * n) for n in (1, 1, 2, 3, 3, 4)]
+    examples = prefix_examples(turns(spark, [(1, number, *turn) for turn in reversed(said)]), part_turns=2)
+    assert max(tuples(examples.select(F.size(parse_turns(F.col("text")))))) == (2,)
+    assert read_back(examples) == [(said[: n + 1], said[n][1]) for n in range(3, len(said))]
+
+
 def test_nothing_to_train_on(spark):
     assert prefix_examples(turns(spark, [(1, 0, "user", "anyone?")])).collect() == []
     assert prefix_examples(turns(spark, []), keep_unanswered=True).collect() == []
