@@ -3,22 +3,18 @@
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions import vectors
-from playshelf.recommend.least_squares import RATINGS_PER_BLOCK, Side, take_turns
+from playshelf.recommend.least_squares import RATINGS_PER_BLOCK, Rule, Side, take_turns
 from playshelf.recommend.model import both_sides
-from playshelf.session import concurrently
 from playshelf.sources.scratch import materialize
 
 
-def _shrunk_means(systems: pa.RecordBatch, shrinkage: float) -> pa.RecordBatch:
+def _shrunk_means(counts: np.ndarray, equations: np.ndarray, shrinkage: float) -> np.ndarray:
     """An effect travels as the vector (1, effect), so the first of a key's equations holds its plain sums."""
-    count, explained, residuals = vectors.as_matrix(systems["equations"])[:, :3].T
-    factors = np.column_stack([np.ones_like(count), (residuals - explained) / (count + shrinkage)])
-    return systems.drop_columns("equations").append_column("factors", vectors.as_lists(factors))
+    _, explained, residuals = equations[:, 0].T
+    return np.column_stack([np.ones(len(counts)), (residuals - explained) / (counts + shrinkage)])
 
 
 def playtime_effects(
@@ -33,9 +29,8 @@ def playtime_effects(
     logged = materialize(ratings.select("user_id", "appid", F.log1p("playtime").alias("log_minutes")))
     mean = logged.select(F.avg("log_minutes")).first()[0] or 0.0
     residuals = logged.withColumn("rating", F.col("log_minutes") - mean)
-    arrange = (partial(Side, residuals, key, per_block) for key in ("user_id", "appid"))
-    by_user, by_app = concurrently(ratings.sparkSession, *arrange)
+    by_user = Side(residuals, "user_id", per_block)
     neutral = logged.select("user_id").distinct().withColumn("factors", F.lit([1.0, 0.0]))
-    step = partial(Side.update, solve=partial(_shrunk_means, shrinkage=shrinkage))
-    effects = both_sides(*take_turns(neutral, by_user, by_app, step, iterations))
+    rule = Rule(2, partial(_shrunk_means, shrinkage=shrinkage))
+    effects = both_sides(*take_turns(neutral, by_user, by_user.opposite(), rule, iterations))
     return effects.select("side", "id", "ratings", F.exp(F.col("factors")[1]).alias("multiplier"))
