@@ -40,3 +40,14 @@ def test_tuning_keeps_the_shuffles_of_two_fits_at_most(spark, ratings, monkeypat
     monkeypatch.setattr(RatingMatrix, "fit", fit)
     evaluation.tune(ratings.withColumnRenamed("rating", "playtime"))
     assert len(seen) == 6 and all(fits <= 2 and released == "true" for fits, released in seen)
+
+
+def test_an_implicit_model_is_the_same_in_many_blocks_with_a_divided_game(spark, ratings):
+    training = Training(factors=3, iterations=2, regularisation=0.1, confidence=2.0)
+    whole = RatingMatrix(ratings, "rating").fit(training)
+    with spark_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        divided = RatingMatrix(ratings, "rating", per_block=60).fit(training)
+    for one, other in ((whole.users, divided.users), (whole.apps, divided.apps)):
+        wanted, found = sorted(tuples(one)), sorted(tuples(other))
+        assert [row[:2] for row in found] == [row[:2] for row in wanted]
+        assert np.array([row[2] for row in found]) == pytest.approx(np.array([row[2] for row in wanted]), rel=1e-9)
