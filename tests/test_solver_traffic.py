@@ -51,3 +51,11 @@ def test_an_implicit_model_is_the_same_in_many_blocks_with_a_divided_game(spark,
         wanted, found = sorted(tuples(one)), sorted(tuples(other))
         assert [row[:2] for row in found] == [row[:2] for row in wanted]
         assert np.array([row[2] for row in found]) == pytest.approx(np.array([row[2] for row in wanted]), rel=1e-9)
+
+
+def test_only_a_divided_game_travels_as_equations(spark, ratings):
+    users = ratings.selectExpr("user_id", "array(1d, double(user_id)) AS factors").distinct()
+    side = Side(ratings, "appid", per_block=60)
+    messages = side.answer(side.send(users), Rule.of(Training(factors=2)))
+    numbers = [number for kind, number in tuples(messages.select("kind", "number")) if kind == blocks.HOT_EQUATIONS]
+    assert set(numbers) == {0} and len(numbers) <= 2 * 5
