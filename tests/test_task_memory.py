@@ -38,3 +38,8 @@ def searchable(queries: np.ndarray, candidates: np.ndarray) -> tuple[dict, pa.Re
 def test_a_batch_of_long_lists_is_tallied_in_little_memory():
     batch = listed(2000, 500)
     assert peak_mb(lambda: sum(map(len, tally._tally_batches([batch], None)))) < 20
+
+
+def test_queries_that_all_want_one_box_are_searched_in_little_memory():
+    block, batch = searchable(np.ones((10_000, 3)), np.random.default_rng(1).normal(size=(60_000, 3)))
+    assert peak_mb(lambda: inner_products.search_block(block, batch, 10, 0.0)) < 30
