@@ -43,3 +43,12 @@ def test_a_batch_of_long_lists_is_tallied_in_little_memory():
 def test_queries_that_all_want_one_box_are_searched_in_little_memory():
     block, batch = searchable(np.ones((10_000, 3)), np.random.default_rng(1).normal(size=(60_000, 3)))
     assert peak_mb(lambda: inner_products.search_block(block, batch, 10, 0.0)) < 30
+
+
+def test_a_search_in_small_stretches_is_exact(monkeypatch):
+    monkeypatch.setattr(inner_products, "_CELLS", 200)
+    queries, candidates = np.split(np.random.default_rng(2).normal(size=(900, 3)), [100])
+    block, batch = searchable(queries, candidates)
+    order = np.argsort(-queries @ candidates.T)
+    found = inner_products.search_block(block, batch.set_column(2, "excluded", vectors.as_lists(order[:, :2])), 4, 0.0)
+    assert found["candidate"].to_pylist() == order[:, 2:6].ravel().tolist()
