@@ -52,3 +52,9 @@ def test_a_search_in_small_stretches_is_exact(monkeypatch):
     order = np.argsort(-queries @ candidates.T)
     found = inner_products.search_block(block, batch.set_column(2, "excluded", vectors.as_lists(order[:, :2])), 4, 0.0)
     assert found["candidate"].to_pylist() == order[:, 2:6].ravel().tolist()
+
+
+def test_a_key_with_more_items_than_fit_a_stretch_is_tallied_whole():
+    batches = list(tally._tally_batches([listed(3, 60_000)], None))
+    assert [batch["key"].to_pylist() for batch in batches] == [[0], [1], [2]]
+    assert all(batch["tally"].flatten().field("count").to_pylist() == [2] * 60_000 for batch in batches)
