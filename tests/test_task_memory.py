@@ -58,3 +58,9 @@ def test_a_key_with_more_items_than_fit_a_stretch_is_tallied_whole():
     batches = list(tally._tally_batches([listed(3, 60_000)], None))
     assert [batch["key"].to_pylist() for batch in batches] == [[0], [1], [2]]
     assert all(batch["tally"].flatten().field("count").to_pylist() == [2] * 60_000 for batch in batches)
+
+
+def test_the_heaviest_items_are_picked_in_little_memory():
+    batch, found = listed(2000, 500), []
+    assert peak_mb(lambda: found.extend(tally._tally_batches([batch], 2))) < 20
+    assert [item for each in found for item in each["tally"].flatten().field("item").to_pylist()] == [0, 1] * 2000
