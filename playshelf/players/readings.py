@@ -1,6 +1,8 @@
 """Playtime readings: cumulative counters of minutes, polled now and then for each user and app."""
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import utc_day, utc_week
@@ -99,17 +101,29 @@ def trending_games(readings: DataFrame, k: int = 20) -> DataFrame:
     return chart.select("week_start", "rank", "appid", "minutes", "players", "rise")
 
 
-def suspicious_users(readings: DataFrame, slack_minutes: int = 1, hot_pair: int = 20_000) -> DataFrame:
+def _steps(values: DataFrame, slices: Column | None) -> DataFrame:
+    """(user_id, appid, read_at, minutes, previous): each counter's greatest value at each time, and the one before."""
+    counters = values.groupBy(*_PAIR, "read_at").agg(F.max("playtime_forever").alias("minutes"))
+    return with_previous(counters, _PAIR, "read_at", slices, ["read_at", "minutes"])
+
+
+def suspicious_users(
+    readings: DataFrame, slack_minutes: int = 1, hot_pair: int = 20_000, per_task: int = 250_000
+) -> DataFrame:
     """(user_id, steps, too_fast, drops, apps) for users with a counter that outran the clock or fell.
 
-    One shuffle brings each counter's readings together. If any counter has more than `hot_pair` of them, they
-    are compared day by day instead.
+    One shuffle brings each counter's readings together, about `per_task` of them in a task. A counter with more
+    than `hot_pair` readings is compared day by day instead.
     """
-    values, slices = _counters(readings), utc_day("read_at")
-    if large_groups(values, _PAIR, hot_pair).isEmpty():
-        values, slices = values.repartition(*_PAIR), None
-    counters = values.groupBy(*_PAIR, "read_at").agg(F.max("playtime_forever").alias("minutes"))
-    steps = with_previous(counters, _PAIR, "read_at", slices, ["read_at", "minutes"])
+    values = _counters(readings)
+    hot = large_groups(values, _PAIR, hot_pair)
+    # Readings compress so well that tasks sized by shuffled bytes would get far more than they can sort and group.
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, ceil(values.count() / per_task))
+    if hot.isEmpty():
+        steps = _steps(values.repartition(tasks, *_PAIR), None)
+    else:
+        steps = _steps(values.join(hot, _PAIR, "left_anti").repartition(tasks, *_PAIR), None)
+        steps = steps.union(_steps(values.join(hot, _PAIR, "left_semi"), utc_day("read_at")))
     rise = F.col("minutes") - F.col("previous.minutes")
     elapsed = (F.unix_micros("read_at") - F.unix_micros("previous.read_at")) / _MICROS_PER_MINUTE
     per_app = steps.groupBy(_PAIR).agg(
