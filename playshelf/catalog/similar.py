@@ -24,6 +24,21 @@ def _band_lengths(min_jaccard: float) -> list[int]:
     return [n for n in _BAND_LENGTHS if n >= last]
 
 
+def _join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join two tables that grow with the catalog, broadcasting neither.
+
+    Their files are so much smaller than their rows that Spark would collect and broadcast them in every pass.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
+def _buckets(items: DataFrame, band_lengths: list[int]) -> DataFrame:
+    """One row per set with its size, its bitmap and, for each band length n, the list `buckets_n`."""
+    lists = (F.collect_list(minhash.bucket(length)).alias(f"buckets_{length}") for length in band_lengths)
+    buckets = minhash.signatures(items, band_lengths[0]).groupBy("set_id").agg(*lists)
+    return _join(buckets, items.groupBy("set_id", "size").agg(bitmap("item").alias("bitmap")), "set_id")
+
+
 def similar_by_tags(tags: DataFrame, k: int = 10, min_jaccard: float = 0.5) -> DataFrame:
     """(steam_appid, rank, neighbour, jaccard): up to `k` other apps with the most similar tag sets.
 
@@ -35,25 +50,26 @@ def similar_by_tags(tags: DataFrame, k: int = 10, min_jaccard: float = 0.5) -> D
     lowest = top_k(apps, ["set_id"], ["steam_appid"], k + 1).groupBy("set_id", "tags")
     sets = materialize(lowest.agg(F.collect_list("steam_appid").alias("members")))
     items = sets.select("set_id", F.size("tags").alias("size"), F.explode("tags").alias("item"))
-    summaries = items.groupBy("set_id", "size").agg(bitmap("item").alias("bitmap"))
-    signed = materialize(minhash.signatures(items, _BAND_LENGTHS[0]).join(summaries, "set_id"))
+    signed = materialize(_buckets(items, _band_lengths(min_jaccard)))
 
     best = sets.select("set_id", F.explode("members").alias("neighbour"), F.lit(1.0).alias("jaccard"))
     bars = sets.select("set_id", F.when(F.size("members") > k, 1.0).otherwise(min_jaccard).alias("bar"))
     settled_from = 1.0
     for band_length in _band_lengths(min_jaccard):
-        seekers = signed.join(bars.where(F.col("bar") < settled_from), "set_id")
-        pairs = minhash.candidate_pairs(seekers, signed, band_length, F.col("a.set_id") != F.col("b.set_id"))
-        with_own_tags = pairs.join(sets.drop("members"), "set_id")
-        described = with_own_tags.join(sets.toDF("other_id", "other", "members"), "other_id")
+        seekers = _join(signed, bars.where(F.col("bar") < settled_from), "set_id")
+        placed = "set_id", "size", "bitmap", F.explode(f"buckets_{band_length}").alias("bucket")
+        differ = F.col("a.set_id") != F.col("b.set_id")
+        pairs = minhash.pairs_in_buckets(seekers.select("bar", *placed), signed.select(*placed), differ)
+        with_own_tags = _join(pairs, sets.drop("members"), "set_id")
+        described = _join(with_own_tags, sets.toDF("other_id", "other", "members"), "other_id")
         shared = F.size(F.array_intersect("tags", "other"))
         verified = described.withColumn("jaccard", shared / (F.size("tags") + F.size("other") - shared))
         found = verified.where(F.col("jaccard") >= min_jaccard).select("set_id", F.explode("members"), "jaccard")
         ranked = materialize(top_k(best.union(found).distinct(), ["set_id"], [F.desc("jaccard"), "neighbour"], k + 1))
-        full = sets.join(ranked.where(F.col("rank") > k), "set_id", "left")
+        full = _join(sets, ranked.where(F.col("rank") > k), "set_id", "left")
         best, bars = ranked.drop("rank"), full.select("set_id", F.coalesce("jaccard", F.lit(min_jaccard)).alias("bar"))
         settled_from = minhash.reliable_from(band_length, _RECALL)
 
-    others = apps.join(best, "set_id").where(F.col("steam_appid") != F.col("neighbour"))
+    others = _join(apps, best, "set_id").where(F.col("steam_appid") != F.col("neighbour"))
     lists = top_k(others, ["steam_appid"], [F.desc("jaccard"), "neighbour"], k)
     return lists.select("steam_appid", "rank", "neighbour", "jaccard")

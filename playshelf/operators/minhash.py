@@ -41,7 +41,11 @@ def candidate_pairs(seekers: DataFrame, signed: DataFrame, band_length: int, wan
     `signed` are signatures with each set's size and bitmap, and `seekers` are some of them with a `bar`. The
     bitmaps reject most chance meetings inside the join, before they become rows.
     """
+    return pairs_in_buckets(*(side.select("*", bucket(band_length)) for side in (seekers, signed)), wanted)
+
+
+def pairs_in_buckets(left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    """`candidate_pairs` of seekers and signatures that have their `bucket` already."""
     condition = wanted & (jaccard_ceiling("a", "b") >= F.col("a.bar"))
-    left, right = (side.select("*", bucket(band_length)) for side in (seekers, signed))
     met = tiled_join(left, right, "bucket", "set_id", condition)
     return met.select("a.set_id", F.col("b.set_id").alias("other_id")).distinct()
