@@ -64,3 +64,9 @@ def test_the_heaviest_items_are_picked_in_little_memory():
     batch, found = listed(2000, 500), []
     assert peak_mb(lambda: found.extend(tally._tally_batches([batch], 2))) < 20
     assert [item for each in found for item in each["tally"].flatten().field("item").to_pylist()] == [0, 1] * 2000
+
+
+def test_tallies_leave_a_task_in_small_batches():
+    batches = list(tally._tally_batches([listed(1000, 300)], None))
+    assert max(len(batch["tally"].flatten()) for batch in batches) <= 100_000
+    assert [key for batch in batches for key in batch["key"].to_pylist()] == list(range(1000))
