@@ -70,3 +70,14 @@ def test_tallies_leave_a_task_in_small_batches():
     batches = list(tally._tally_batches([listed(1000, 300)], None))
     assert max(len(batch["tally"].flatten()) for batch in batches) <= 100_000
     assert [key for batch in batches for key in batch["key"].to_pylist()] == list(range(1000))
+
+
+def test_the_equations_of_a_block_are_summed_in_little_memory():
+    ids = np.arange(200_000)
+    zeros = np.zeros(len(ids), np.int32)
+    placed = {"block": zeros, "other_block": zeros, "hot": zeros - 1, "other_hot": zeros - 1}
+    pieces = blocks.arrange(pa.table({"key": ids // 4, "other": ids % 50, "rating": np.ones(len(ids)), **placed}))
+    received, sums = blocks.Received(blocks.as_messages(0, [(0, blocks.VECTORS, 0, np.ones((50, 10)))]), 10), []
+    systems = blocks.equations(pieces, received, np.empty((0, 10)), None)
+    assert peak_mb(lambda: sums.extend(equations.sum() for _, equations in systems)) < 15
+    assert sum(sums) == pytest.approx(len(ids) * 10 * 11)
