@@ -81,3 +81,11 @@ def test_the_equations_of_a_block_are_summed_in_little_memory():
     systems = blocks.equations(pieces, received, np.empty((0, 10)), None)
     assert peak_mb(lambda: sums.extend(equations.sum() for _, equations in systems)) < 15
     assert sum(sums) == pytest.approx(len(ids) * 10 * 11)
+
+
+def test_a_later_shard_returns_only_what_beats_the_list():
+    queries, candidates = np.split(np.random.default_rng(3).normal(size=(900, 3)), [100])
+    block, batch = searchable(queries, candidates)
+    scores = -np.sort(-queries @ candidates.T)
+    found = inner_products.search_block(block, batch.append_column("to_beat", scores[:, 1:3].mean(axis=1)), 10, 0.0)
+    assert found["score"].to_pylist() == pytest.approx(scores[:, :2].ravel())
