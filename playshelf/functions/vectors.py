@@ -30,3 +30,26 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def compact_type(size: int) -> np.dtype:
+    """A vector as 56-bit integers that share one exponent."""
+    return np.dtype([("digits", "u1", (size, 7)), ("exponent", "<i2", (1,))])
+
+
+def compacted(matrix: np.ndarray) -> np.ndarray:
+    """The rows in their `compact_type`. No number moves by over an eighth of the last bit of its row's largest."""
+    largest = np.abs(matrix).max(axis=1, keepdims=True)
+    if not np.isfinite(largest).all():
+        raise ValueError("vectors must be finite")
+    exponent = np.frexp(largest)[1] - 55
+    whole = np.rint(np.ldexp(matrix, -exponent)).astype("<i8", order="C")
+    compact = np.empty(len(matrix), compact_type(matrix.shape[1]))
+    compact["digits"], compact["exponent"] = whole[:, :, None].view(np.uint8)[:, :, :7], exponent
+    return compact
+
+
+def expanded(compact: np.ndarray) -> np.ndarray:
+    padded = np.zeros((*compact["digits"].shape[:2], 8), np.uint8)
+    padded[:, :, 1:] = compact["digits"]
+    return np.ldexp(padded.view("<i8")[:, :, 0] / 256, compact["exponent"])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playshelf.functions import vectors
 from playshelf.recommend import blocks, evaluation
 from playshelf.recommend.least_squares import Rule, Side
 from playshelf.recommend.model import RatingMatrix
@@ -59,3 +60,27 @@ def test_only_a_divided_game_travels_as_equations(spark, ratings):
     messages = side.answer(side.send(users), Rule.of(Training(factors=2)))
     numbers = [number for kind, number in tuples(messages.select("kind", "number")) if kind == blocks.HOT_EQUATIONS]
     assert set(numbers) == {0} and len(numbers) <= 2 * 5
+
+
+def test_an_implicit_vector_travels_in_seven_bytes_a_number(spark, ratings):
+    apps = ratings.selectExpr("appid", "transform(sequence(1, 16), i -> sin(i + appid)) AS factors").distinct()
+    side = Side(ratings, "user_id")
+    messages = side.answer(side.send(apps), Rule.of(Training(factors=16, confidence=2.0)))
+    assert tuples(messages.where(F.col("kind") != blocks.PRODUCTS).select(F.length("values"))) == [(100 * 114,)]
+
+
+def test_compact_vectors_keep_double_precision_at_any_magnitude():
+    matrix = np.random.default_rng(5).normal(size=(601, 4)) * np.logspace(-300, 300, 601)[:, None]
+    matrix = np.vstack([matrix, np.zeros(4), np.nextafter([1, -1, 1, -1], 0)])
+    errors = np.abs(vectors.expanded(vectors.compacted(matrix)) - matrix)
+    assert (errors.max(axis=1) <= 2.0**-55 * np.abs(matrix).max(axis=1)).all()
+    with pytest.raises(ValueError, match="finite"):
+        vectors.compacted(np.array([[1.0, np.nan]]))
+
+
+def test_compact_vectors_give_the_same_model_as_plain_ones(spark, ratings, monkeypatch):
+    matrix, training = RatingMatrix(ratings, "rating"), Training(factors=3, iterations=3, confidence=2.0)
+    compact = [row[2] for row in sorted(tuples(matrix.fit(training).users))]
+    monkeypatch.setattr(Rule, "compact", False)
+    plain = [row[2] for row in sorted(tuples(matrix.fit(training).users))]
+    assert np.array(compact) == pytest.approx(np.array(plain), abs=1e-12)
