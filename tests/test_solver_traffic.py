@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playshelf.functions import vectors
 from playshelf.recommend import blocks, evaluation
 from playshelf.recommend.least_squares import Rule, Side
-from playshelf.recommend.model import RatingMatrix
+from playshelf.recommend.model import FactorModel, RatingMatrix
 from playshelf.settings import Training
 from tests.support import spark_setting, tuples
 
@@ -84,3 +84,22 @@ def test_compact_vectors_give_the_same_model_as_plain_ones(spark, ratings, monke
     monkeypatch.setattr(Rule, "compact", False)
     plain = [row[2] for row in sorted(tuples(matrix.fit(training).users))]
     assert np.array(compact) == pytest.approx(np.array(plain), abs=1e-12)
+
+
+def test_convergence_runs_no_iteration_twice_and_joins_no_rating(spark, ratings, monkeypatch):
+    steps = []
+    for name in ("answer", "finish"):
+        step = getattr(Side, name)
+        monkeypatch.setattr(Side, name, lambda side, *rest, step=step: steps.append(side.key) or step(side, *rest))
+    monkeypatch.delattr(FactorModel, "predict")
+    report = evaluation.convergence(ratings.withColumnRenamed("rating", "playtime"), (3, 1))
+    assert [row[:2] for row in tuples(report)] == [(3, 300), (1, 300)]
+    assert steps == ["appid", "user_id"] * 3
+
+
+def test_errors_summed_in_blocks_are_those_of_the_predictions(spark, ratings):
+    collectors = spark.range(150).selectExpr("concat('c', id % 2) user_id", "id % 70 appid", "2d + id % 7 rating")
+    matrix = RatingMatrix(ratings.union(collectors), "rating", per_block=60)
+    _, (_, error) = matrix.fit_in_stages(Training(factors=2), (1, 2))
+    predicted = matrix.fit(Training(factors=2, iterations=2)).predict(matrix.ratings)
+    assert error == pytest.approx(predicted.selectExpr("sum(pow(rating - score, 2))").first()[0], rel=1e-9)
