@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from playshelf.functions import vectors
+from playshelf.operators import retrieval
 from playshelf.recommend import blocks, evaluation
 from playshelf.recommend.least_squares import Rule, Side
 from playshelf.recommend.model import FactorModel, RatingMatrix
 from playshelf.settings import Training
-from tests.support import spark_setting, tuples
+from tests.support import frame, spark_setting, tuples
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,20 @@ def test_errors_summed_in_blocks_are_those_of_the_predictions(spark, ratings):
     _, (_, error) = matrix.fit_in_stages(Training(factors=2), (1, 2))
     predicted = matrix.fit(Training(factors=2, iterations=2)).predict(matrix.ratings)
     assert error == pytest.approx(predicted.selectExpr("sum(pow(rating - score, 2))").first()[0], rel=1e-9)
+
+
+def test_a_query_visits_one_shard_when_the_long_vectors_hold_its_list(spark, monkeypatch):
+    chance, search, visits = np.random.default_rng(6), retrieval._search_routes, []
+    queries, candidates = chance.normal(size=(100, 3)), chance.normal(size=(600, 3))
+    candidates[:80] *= 1000
+
+    def counted(found, routes, *rest):
+        visits.append(routes.count())
+        return search(found, routes, *rest)
+
+    monkeypatch.setattr(retrieval, "_search_routes", counted)
+    asking = frame(spark, enumerate(queries.tolist()), "asker int, factors array<double>")
+    offered = frame(spark, enumerate(candidates.tolist()), "other int, factors array<double>")
+    lists = sorted(tuples(retrieval.best_matches(asking, offered, 3, 4, block_values=800)))
+    assert [row[2] for row in lists] == np.argsort(-queries @ candidates.T)[:, :4].ravel().tolist()
+    assert visits == [100, 0]
