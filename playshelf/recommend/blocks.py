@@ -20,6 +20,7 @@ VECTORS, COMPACT_VECTORS, HOT_VECTOR, HOT_EQUATIONS, PRODUCTS = range(5)
 
 _MESSAGE_FIELDS = [*((name, pa.int32()) for name in ("block", "kind", "sender", "number")), ("values", pa.binary())]
 _RATINGS_PER_ROW, _RATINGS_AT_ONCE, _VECTORS_PER_MESSAGE, _MESSAGES_PER_BATCH = 32_768, 8192, 2048, 32
+_RATINGS_PER_SORT = 100_000
 
 
 def _ranked(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
@@ -28,6 +29,43 @@ def _ranked(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return distinct, np.asarray(pc.index_in(ids, distinct))
 
 
+def _stretches(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """Masks for ascending ranges of `codes`, each with a bounded number of rows or with a single code."""
+    for some in bounded_slices(np.bincount(codes), _RATINGS_PER_SORT):
+        if (is_within := (codes >= some.start) & (codes < some.stop)).any():
+            yield is_within
+
+
+def _slots_and_routes(rows: pa.Table, key: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's slot, the keys to send, and how many go to each block, for a few of the other blocks at a time."""
+    other_blocks = np.asarray(rows["other_block"])
+    slots, taken, sent, sent_counts = np.empty(len(rows), np.int32), 0, [], np.zeros(other_blocks.max() + 1, np.int32)
+    for some in _stretches(other_blocks):
+        part, own = rows.select(["other", "other_hot"]).filter(some), key[some]
+        (others, other), other_block = _ranked(part["other"]), other_blocks[some].astype(np.int64)
+        found = -1 - np.asarray(part["other_hot"])
+        is_whole = found == 0
+        needed, places = np.unique((other_block * len(others) + other)[is_whole], return_inverse=True)
+        found[is_whole] = taken + places
+        slots[some], taken = found, taken + len(needed)
+        routes = np.sort((other_block * len(hot) + own)[hot[own] < 0])
+        receivers, keys = np.divmod(routes[np.diff(routes, prepend=-1) > 0], len(hot))
+        sent.append(keys.astype(np.int32))
+        sent_counts += np.bincount(receivers, minlength=len(sent_counts))
+    return slots, np.concatenate(sent), sent_counts
+
+
+def _in_order(rows: pa.Table, key: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots and ratings by key, other id and rating, sorted for a few keys at a time."""
+    ordered, ratings, done = np.empty_like(slots), np.empty(len(rows)), 0
+    for some in _stretches(key):
+        part = rows.select(["other", "rating"]).filter(some)
+        rating, place = np.asarray(part["rating"]), slice(done, done + len(part))
+        order = np.lexsort((rating, _ranked(part["other"])[1], key[some]))
+        ordered[place], ratings[place], done = slots[some][order], rating[order], place.stop
+    return ordered, ratings
+
+
 def arrange(rows: pa.Table) -> pa.Table:
     """One block's (key, hot, other, other_hot, other_block, rating) as lists that are cut into numbered pieces.
 
@@ -35,18 +73,14 @@ def arrange(rows: pa.Table) -> pa.Table:
     hold its value and the slot of the other side's vector. `sent` lists the keys that each other block needs, and
     `sent_counts` how many those are. Ratings are in a fixed order, so no rounding depends on how they arrived.
     """
-    (keys, key), (others, other) = _ranked(rows["key"]), _ranked(rows["other"])
-    rating, other_block = np.asarray(rows["rating"]), np.asarray(rows["other_block"]).astype(np.int64)
-    hot, slots = np.empty(len(keys), np.int32), -1 - np.asarray(rows["other_hot"])
+    keys, key = _ranked(rows["key"])
+    counts, hot = np.bincount(key), np.empty(len(keys), np.int32)
     hot[key] = rows["hot"]
-    is_whole = slots == 0
-    slots[is_whole] = np.unique((other_block * len(others) + other)[is_whole], return_inverse=True)[1]
-    routes = np.sort((other_block * len(keys) + key)[hot[key] < 0])
-    receivers, sent = np.divmod(routes[np.diff(routes, prepend=-1) > 0], len(keys))
-    order = np.lexsort((rating, other, key))
-    numbers = {"counts": np.bincount(key), "hot": hot, "slots": slots[order], "sent": sent}
+    slots, sent, sent_counts = _slots_and_routes(rows, key, hot)
+    slots, ratings = _in_order(rows, key, slots)
+    numbers = {"counts": counts, "hot": hot, "slots": slots, "sent": sent, "sent_counts": sent_counts}
     lists = {name: pa.array(values, pa.int32()) for name, values in numbers.items()}
-    lists |= {"sent_counts": pa.array(np.bincount(receivers), pa.int32()), "ratings": rating[order], "keys": keys}
+    lists |= {"ratings": ratings, "keys": keys}
     pieces = np.arange(len(rows) // _RATINGS_PER_ROW + 1, dtype=np.int32)
     columns = {"block": pa.repeat(rows["block"][0], len(pieces)), "piece": pieces}
     for name, values in lists.items():

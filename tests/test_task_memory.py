@@ -89,3 +89,21 @@ def test_a_later_shard_returns_only_what_beats_the_list():
     scores = -np.sort(-queries @ candidates.T)
     found = inner_products.search_block(block, batch.append_column("to_beat", scores[:, 1:3].mean(axis=1)), 10, 0.0)
     assert found["score"].to_pylist() == pytest.approx(scores[:, :2].ravel())
+
+
+def block_of(keys: np.ndarray, others: np.ndarray, other_blocks: int = 1) -> pa.Table:
+    zeros = np.zeros(len(keys), np.int32)
+    placed = {"block": zeros, "other_block": np.int32(others % other_blocks), "hot": zeros - 1, "other_hot": zeros - 1}
+    return pa.table({"key": keys, "other": others, "rating": 1.0 + np.arange(len(keys)) % 3, **placed})
+
+
+def test_a_block_is_arranged_in_less_memory_than_its_rows_take():
+    rows = block_of(*np.random.default_rng(7).integers(100_000, size=(2, 1_000_000)), other_blocks=12)
+    assert peak_mb(lambda: blocks.arrange(rows)) < rows.nbytes / 1e6
+
+
+def test_a_block_is_arranged_alike_in_any_stretches(monkeypatch):
+    rows = block_of(*2 * np.random.default_rng(8).integers(60, size=(2, 3000)), other_blocks=12)
+    at_once = blocks.arrange(rows)
+    monkeypatch.setattr(blocks, "_RATINGS_PER_SORT", 120)
+    assert blocks.arrange(rows) == at_once
