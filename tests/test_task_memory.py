@@ -9,6 +9,7 @@ import pytest
 from playshelf.functions import inner_products, vectors
 from playshelf.operators import tally
 from playshelf.recommend import blocks
+from tests.support import frame, spark_setting, tuples
 
 
 def peak_mb(work) -> float:
@@ -107,3 +108,32 @@ def test_a_block_is_arranged_alike_in_any_stretches(monkeypatch):
     at_once = blocks.arrange(rows)
     monkeypatch.setattr(blocks, "_RATINGS_PER_SORT", 120)
     assert blocks.arrange(rows) == at_once
+
+
+@pytest.fixture
+def at_most_60_rows_held(monkeypatch):
+    """Fail any task that holds more rows than that for tallying."""
+    add_up = tally._tally_batches
+
+    def watched(batches, *settings, **named):
+        for batch in batches:
+            if len(batch["listed"].flatten()) > 60:
+                raise MemoryError("too many rows at once")
+            yield from add_up([batch], *settings, **named)
+
+    monkeypatch.setattr(tally, "_tally_batches", watched)
+
+
+def test_a_batch_does_not_grow_with_the_rows_of_its_keys(spark, at_most_60_rows_held):
+    rows = spark.range(3000).selectExpr("nullif(id % 100, 0) AS key", "array(id % 100) AS items", "2 AS weight")
+    with spark_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"):
+        found = tuples(tally.tally(rows, "key").selectExpr("inline(tally)", "key", "rows", "total"))
+    assert sorted(found) == [(key, 60, 30, key or None, 30, 60.0) for key in range(100)]
+
+
+def test_rows_without_items_or_weight_are_counted_across_batches(spark):
+    rows = [("a", None, 2.0), ("a", [], None), ("a", [7], 1.0), ("b", None, None)]
+    with spark_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        found = tally.tally(frame(spark, rows, "key string, items array<int>, weight double"), "key")
+        found = tuples(found.select("key", "rows", "total", "tally.item"))
+    assert sorted(found) == [("a", 3, 3.0, [7]), ("b", 1, None, [])]
