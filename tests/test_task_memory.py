@@ -137,3 +137,9 @@ def test_rows_without_items_or_weight_are_counted_across_batches(spark):
         found = tally.tally(frame(spark, rows, "key string, items array<int>, weight double"), "key")
         found = tuples(found.select("key", "rows", "total", "tally.item"))
     assert sorted(found) == [("a", 3, 3.0, [7]), ("b", 1, None, [])]
+
+
+def test_only_the_heaviest_items_of_a_large_key_are_gathered(spark, at_most_60_rows_held):
+    votes = "array(id) AS items", "array(id div 2) AS amounts", "1 AS weight", "-id AS source"
+    found = tally.tally(spark.range(500).selectExpr("'u' AS key", *votes), "key", 3, large_group=10)
+    assert tuples(found.select("rows", "tally.item", "tally.source")) == [(500, [498, 499, 496], [-498, -499, -496])]
