@@ -143,3 +143,10 @@ def test_only_the_heaviest_items_of_a_large_key_are_gathered(spark, at_most_60_r
     votes = "array(id) AS items", "array(id div 2) AS amounts", "1 AS weight", "-id AS source"
     found = tally.tally(spark.range(500).selectExpr("'u' AS key", *votes), "key", 3, large_group=10)
     assert tuples(found.select("rows", "tally.item", "tally.source")) == [(500, [498, 499, 496], [-498, -499, -496])]
+
+
+@pytest.mark.parametrize(("players", "large_group"), [(50, 100), (500, 10)], ids=["gathered", "reduced_first"])
+def test_partners_that_are_met_once_are_not_held(spark, at_most_60_rows_held, players, large_group):
+    rows = spark.range(players).selectExpr("0 AS game", "array(-1, greatest(id, 1)) AS items", "1 AS weight")
+    found = tally.tally(rows, "game", large_group=large_group, min_count=2)
+    assert tuples(found.select("rows", "tally.item", "tally.count")) == [(players, [-1, 1], [players, 2])]
