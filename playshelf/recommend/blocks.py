@@ -5,6 +5,7 @@ ascending order, so the vectors travel as bare numbers and no step has to look u
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import islice, pairwise
 
 import numpy as np
@@ -143,12 +144,18 @@ def equations(
     """The normal equations, a square matrix and its right side, of a few of the block's keys at a time."""
     counts, slots, ratings = (np.asarray(whole(pieces, name)) for name in ("counts", "slots", "ratings"))
     starts = np.append(0, counts.cumsum())
-    for keys in bounded_slices(counts, _RATINGS_AT_ONCE):
-        own = slice(starts[keys.start], starts[keys.stop])
+
+    def summed(own: slice, edges: np.ndarray) -> np.ndarray:
         known, rating = received.vectors(slots[own], hot_vectors).T.copy(), ratings[own]
         terms = [known, rating] if confidence is None else [confidence * rating * known, 1 + confidence * rating]
-        terms, edges = np.vstack(terms), starts[keys] - own.start
-        yield keys, np.stack([np.add.reduceat(factor * terms, edges, axis=1).T for factor in known], axis=1)
+        terms = np.vstack(terms)
+        return np.stack([np.add.reduceat(factor * terms, edges, axis=1).T for factor in known], axis=1)
+
+    for keys in bounded_slices(counts, _RATINGS_AT_ONCE):
+        first, end = starts[keys.start], starts[keys.stop]
+        # Only a key that has a slice to itself can take more than one stretch.
+        stretches = pairwise([*range(first, end, _RATINGS_AT_ONCE), end])
+        yield keys, reduce(np.add, (summed(slice(*own), starts[keys] - first) for own in stretches))
 
 
 def squared_error(pieces: pa.Table, received: Received, hot_vectors: np.ndarray, factors: np.ndarray) -> float:

@@ -150,3 +150,12 @@ def test_partners_that_are_met_once_are_not_held(spark, at_most_60_rows_held, pl
     rows = spark.range(players).selectExpr("0 AS game", "array(-1, greatest(id, 1)) AS items", "1 AS weight")
     found = tally.tally(rows, "game", large_group=large_group, min_count=2)
     assert tuples(found.select("rows", "tally.item", "tally.count")) == [(players, [-1, 1], [players, 2])]
+
+
+def test_the_equations_of_a_popular_game_are_summed_in_little_memory():
+    ids, known = np.arange(240_000), np.random.default_rng(9).normal(size=(50, 10))
+    pieces = blocks.arrange(block_of(ids * 0, ids % 50))
+    received, found = blocks.Received(blocks.as_messages(0, [(0, blocks.VECTORS, 0, known)]), 10), []
+    assert peak_mb(lambda: found.extend(blocks.equations(pieces, received, np.empty((0, 10)), None))) < 10
+    [(_, equations)] = found
+    assert equations[0] == pytest.approx(known[ids % 50].T @ np.column_stack([known[ids % 50], 1 + ids % 3]))
