@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import micros
-from playshelf.players.inventories import chosen_lines, holdings_of, parse_inventories, ratings_of
+from playshelf.players.inventories import chosen_lines, holdings_of, parse_inventories, played_only, ratings_of
 from playshelf.recommend.evaluation import compare_lists
 from playshelf.recommend.model import FactorModel, RatingMatrix
-from playshelf.recommend.serving import as_lists, recommend, write_lists
+from playshelf.recommend.serving import read_lists, recommend, write_lists
 from playshelf.run import Run
 from playshelf.settings import Settings
 from playshelf.sources import filesystem
@@ -33,14 +33,15 @@ def build_recommendations(run: Run, inventory_lines: DataFrame) -> None:
     settings = run.settings
 
     @cache
-    def libraries() -> DataFrame:
-        return chosen_lines(parse_inventories(inventory_lines, run.quarantine))
+    def inventories() -> DataFrame:
+        return parse_inventories(inventory_lines, run.quarantine)
 
     def write_model(path: str) -> None:
-        RatingMatrix(materialize(ratings_of(libraries()))).fit(settings.training).save(path)
+        ratings = materialize(ratings_of(chosen_lines(played_only(inventories()))))
+        RatingMatrix(ratings).fit(settings.training, read_once=True).save(path)
 
     def write_scores(path: str) -> None:
-        owned = holdings_of(libraries()) if settings.exclude_owned else None
+        owned = holdings_of(chosen_lines(inventories())) if settings.exclude_owned else None
         recommend(FactorModel.load(run.spark, run.path("model")), settings.list_length, owned).write.parquet(path)
 
     run.output("model", write_model)
@@ -78,5 +79,5 @@ def published_lists(spark: SparkSession, output: str) -> KeyedTable:
 def publish_lists(run: Run) -> DataFrame:
     """Replace all published lists at once by those of the run, and return how each user's list changed."""
     table = published_lists(run.spark, run.folder)
-    table.replace(as_lists(read_scores(run)), batch=run.identity)
+    table.replace(read_lists(run.spark, run.path("recommendations")), batch=run.identity)
     return compare_lists(table.read(before=run.identity), table.read())

@@ -56,3 +56,14 @@ def write_json_document(rows: DataFrame, key: str, value: str, path: str) -> Non
     opening = F.when(F.col(key) == lowest, "{").otherwise(" ")
     closing = F.when(F.col(key) == highest, "}").otherwise(",")
     write_lines(rows, F.concat(opening, member, closing), path, order=key)
+
+
+def read_json_members(spark: SparkSession, path: str, value_type: str) -> DataFrame:
+    """(key, value) from the files of `write_keyed_json` or `write_json_document`.
+
+    Both put one member on each line, between a single opening and a single closing character.
+    """
+    line = F.col("raw_line")
+    entry = F.concat(F.lit("{"), F.substring(line, 2, F.length(line) - 2), F.lit("}"))
+    members = F.from_json(entry, f"map<string,{value_type}>", {"mode": "FAILFAST"})
+    return read_lines(spark, path).select(F.explode(members))
