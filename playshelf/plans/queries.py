@@ -119,10 +119,6 @@ def recommendation_refresh(
     """Publish the lists as they were a week before the newest landing, then today's, and compare them."""
     lines, earlier = read_documents(spark, archive, "inventory_lines"), Run.open(spark, output, settings)
     later = Run.open(spark, earlier.folder, settings)
-    concurrently(
-        spark,
-        partial(recommend.build_recommendations, earlier, recommend.without_last(lines, recommend.REFRESH_PERIOD)),
-        partial(recommend.build_recommendations, later, lines),
-    )
+    recommend.build_refresh(earlier, later, lines)
     recommend.publish_lists(earlier)
     return recommend.publish_lists(later)

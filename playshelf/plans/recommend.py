@@ -1,20 +1,31 @@
 """The recommendation run: from landed inventories to each user's best games."""
 
+from collections.abc import Callable
 from datetime import timedelta
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.dates import micros
-from playshelf.players.inventories import chosen_lines, holdings_of, parse_inventories, played_only, ratings_of
+from playshelf.players.inventories import (
+    chosen_lines,
+    holdings_of,
+    parse_inventories,
+    played_only,
+    ratings_of,
+    screen_inventories,
+)
 from playshelf.recommend.evaluation import compare_lists
 from playshelf.recommend.model import FactorModel, RatingMatrix
 from playshelf.recommend.serving import read_lists, recommend, write_lists
 from playshelf.run import Run
+from playshelf.session import concurrently
 from playshelf.settings import Settings
 from playshelf.sources import filesystem
+from playshelf.sources.landings import check_inventories
 from playshelf.sources.lines import read_lines
+from playshelf.sources.quarantine import Quarantine
 from playshelf.sources.scratch import materialize
 from playshelf.sources.tables import KeyedTable
 
@@ -28,13 +39,18 @@ def read_scores(run: Run) -> DataFrame:
     return run.spark.read.schema(_SCORES_SCHEMA).parquet(run.path("scores"))
 
 
-def build_recommendations(run: Run, inventory_lines: DataFrame) -> None:
-    """The stages 'model', 'scores', which ranks the apps for every user, and 'recommendations', their JSON."""
+def build_recommendations(
+    run: Run, inventory_lines: DataFrame, accept: Callable[[DataFrame, Quarantine], DataFrame] = parse_inventories
+) -> None:
+    """The stages 'model', 'scores', which ranks the apps for every user, and 'recommendations', their JSON.
+
+    `accept` sets the bad lines aside and returns the inventories in the others.
+    """
     settings = run.settings
 
     @cache
     def inventories() -> DataFrame:
-        return parse_inventories(inventory_lines, run.quarantine)
+        return accept(inventory_lines, run.quarantine)
 
     def write_model(path: str) -> None:
         ratings = materialize(ratings_of(chosen_lines(played_only(inventories()))))
@@ -42,11 +58,15 @@ def build_recommendations(run: Run, inventory_lines: DataFrame) -> None:
 
     def write_scores(path: str) -> None:
         owned = holdings_of(chosen_lines(inventories())) if settings.exclude_owned else None
-        recommend(FactorModel.load(run.spark, run.path("model")), settings.list_length, owned).write.parquet(path)
+        scores = recommend(FactorModel.load(run.spark, run.path("model")), settings.list_length, owned)
+        scores.write.parquet(path, compression="zstd")
+
+    def write_json(path: str) -> None:
+        write_lists(read_scores(run), path, settings.single_document, stored=True)
 
     run.output("model", write_model)
     run.output("scores", write_scores)
-    run.output("recommendations", lambda path: write_lists(read_scores(run), path, settings.single_document))
+    run.output("recommendations", write_json)
 
 
 def run_recommendations(
@@ -70,6 +90,16 @@ def without_last(lines: DataFrame, period: timedelta) -> DataFrame:
     return lines.where(F.unix_micros("run_at") <= newest - micros(period))
 
 
+def build_refresh(earlier: Run, later: Run, inventory_lines: DataFrame) -> None:
+    """Build `later` from all lines, and `earlier` from those before the last period. Each line is parsed once."""
+    checked = materialize(check_inventories(inventory_lines))
+    concurrently(
+        later.spark,
+        partial(build_recommendations, earlier, without_last(checked, REFRESH_PERIOD), screen_inventories),
+        partial(build_recommendations, later, checked, screen_inventories),
+    )
+
+
 def published_lists(spark: SparkSession, output: str) -> KeyedTable:
     """The table (user_id, appids) from which the lists of an output folder are served."""
     path = filesystem.join(output, "published_lists")

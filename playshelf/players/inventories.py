@@ -26,9 +26,13 @@ def parse_inventories(lines: DataFrame, quarantine: Quarantine | None = None) ->
     With a quarantine, bad lines are stored there, and so are the entries of good lines that name no app.
     """
     checked = check_inventories(lines)
-    if quarantine is None:
-        return accepted(checked)
-    inventories = quarantine.screen(checked, "inventories")
+    return accepted(checked) if quarantine is None else screen_inventories(materialize(checked), quarantine)
+
+
+def screen_inventories(checked: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """`parse_inventories` for lines that `check_inventories` has already read. They should be materialized."""
+    quarantine.keep(checked, "inventories")
+    inventories = accepted(checked)
     entries = inventories.select("line_id", "user_id", F.posexplode("games").alias("position", "entry"))
     nameless = entries.withColumn("reason", F.when(F.col("entry.appid").isNull(), "no_app_id"))
     quarantine.note(nameless, "inventory_entries", entries.columns)

@@ -1,7 +1,11 @@
 """Ranked lists from a factor model. `owned` is any frame of (user_id, appid)."""
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,18 +72,37 @@ def fit_preferences(holdings: DataFrame, training: Training = IMPLICIT_TRAINING)
     return RatingMatrix(plays, "strength").fit(training)
 
 
-def as_lists(ranked: DataFrame) -> DataFrame:
-    """(user_id, appids), best first, from rows with user_id, rank and appid."""
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "appid")))
-    return ranked.groupBy("user_id").agg(in_order["appid"].alias("appids"))
+def _adjacent_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(user_id, entries) for each stretch of (user_id, entry) rows that share their user."""
+    for batch in batches:
+        users = pc.run_end_encode(batch["user_id"])
+        entries = pa.ListArray.from_arrays(np.append(0, users.run_ends), batch["entry"])
+        yield pa.record_batch({"user_id": users.values, "entries": entries})
 
 
-def write_lists(ranked: DataFrame, path: str, single_document: bool = False) -> None:
+def as_lists(ranked: DataFrame, stored: bool = False) -> DataFrame:
+    """(user_id, appids), best first, from rows with user_id, appid and a rank that numbers each user's rows from 1.
+
+    Rows that are `stored` come straight from files, so they can be read repeatedly in the same order. Full lists that
+    lie together there are gathered in place, and only the others are shuffled.
+    """
+    rows = ranked.select("user_id", F.struct("rank", "appid").alias("entry"))
+    lists = rows.groupBy("user_id").agg(F.collect_list("entry").alias("entries"))
+    if stored:
+        stretches = rows.mapInArrow(_adjacent_entries, lists.schema.simpleString())
+        is_full = F.size("entries") == (ranked.select(F.max("rank")).first()[0] or 0)
+        others = stretches.where(~is_full).groupBy("user_id").agg(F.flatten(F.collect_list("entries")))
+        lists = stretches.where(is_full).union(others)
+    return lists.select("user_id", F.sort_array("entries")["appid"].alias("appids"))
+
+
+def write_lists(ranked: DataFrame, path: str, single_document: bool = False, stored: bool = False) -> None:
     """Write {user id: [appid, ...]}, best first, as one JSON line per user or as the parts of one document."""
+    lists = as_lists(ranked, stored)
     if single_document:
-        write_json_document(materialize(as_lists(ranked)), "user_id", "appids", path)
+        write_json_document(materialize(lists), "user_id", "appids", path)
     else:
-        write_keyed_json(as_lists(ranked), "user_id", "appids", path)
+        write_keyed_json(lists, "user_id", "appids", path)
 
 
 def read_lists(spark: SparkSession, path: str) -> DataFrame:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from playshelf.functions import parcels
 from playshelf.operators.retrieval import best_matches
-from playshelf.plans import recommend
+from playshelf.plans import queries, recommend
 from playshelf.recommend import blocks, least_squares
 from playshelf.recommend.least_squares import Rule, Side
 from playshelf.recommend.model import RatingMatrix
-from playshelf.recommend.serving import write_lists
+from playshelf.recommend.serving import as_lists, write_lists
 from playshelf.run import Run
 from playshelf.settings import Training
 from playshelf.sources.scratch import materialize
-from tests.support import frame, spark_setting, tuples
+from tests.support import at, frame, inventory, spark_setting, tuples, write_archive
 
 
 def shuffled_by(spark, action):
@@ -102,3 +102,33 @@ def test_publishing_does_not_gather_the_lists_again(spark, tmp_path, single_docu
     changes, moved = shuffled_by(spark, lambda: recommend.publish_lists(run))
     assert {row["user_id"]: row["new_apps"] for row in changes.collect()} == dict.fromkeys(users, apps)
     assert moved == 0
+
+
+def test_a_refresh_reads_each_line_once_and_quarantines_per_run(spark, tmp_path, monkeypatch):
+    landed = [(0, inventory("a", [(1, 5)])), (1, "{"), (2, inventory("b", [(1, 9)])), (8, "[]")]
+    archive = write_archive(tmp_path, inventory_lines=[(day, at(days=day), line) for day, line in landed])
+    lines, seen = queries.read_documents(spark, archive, "inventory_lines"), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: seen.add(1) or line, "string")
+    monkeypatch.setattr(queries, "read_documents", lambda *_: lines.withColumn("raw_line", counted("raw_line")))
+    changes = queries.recommendation_refresh(spark, archive, str(tmp_path / "out"))
+    assert {row["user_id"]: row["old_apps"] for row in changes.collect()} == {"a": [1], "b": None}
+    bad = (spark.read.parquet(str(folder)) for folder in sorted((tmp_path / "out").glob("*quarantine*/inventories")))
+    assert [sorted(row["line_id"] for row in rows.collect()) for rows in bad] == [[1], [1, 8]]
+    assert seen.value == len(landed)
+
+
+def test_stored_lists_that_lie_together_are_not_shuffled(spark):
+    columns = "string(id div 10) user_id", "int(10 - id % 10) rank", "id appid"
+    ranked = materialize(spark.range(0, 20_000, 1, 2).selectExpr(*columns))
+    lists, moved = shuffled_by(spark, lambda: dict(as_lists(ranked, stored=True).collect()))
+    assert lists == {str(user): [10 * user + 9 - place for place in range(10)] for user in range(2000)}
+    assert moved < 1000
+
+
+@pytest.mark.parametrize("users", ["", "aaabbbcdcdc", "abcabcaab"], ids=["empty", "cut_and_short", "scattered"])
+def test_stored_lists_come_out_whole_however_their_rows_lie(spark, users):
+    rows = [(user, users[: place + 1].count(user), place) for place, user in enumerate(users)]
+    ranked = materialize(frame(spark, rows, "user_id string, rank int, appid bigint").coalesce(1))
+    with spark_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
+        lists = sorted(as_lists(ranked, stored=True).collect())
+    assert lists == [(user, [app for owner, _, app in rows if owner == user]) for user in sorted(set(users))]
