@@ -30,11 +30,13 @@ class TagColumns:
 
     @classmethod
     def of(cls, lists: DataFrame, max_tags: int = MAX_TAG_COLUMNS) -> "TagColumns":
-        """A column for every tag in use. What is collected is the table's header, and it is counted first."""
+        """A column for every tag in use. What is collected is the table's header; one tag too many is an error."""
         tags = lists.select(F.explode("tags").alias("tag")).distinct()
-        if (count := tags.count()) > max_tags:
+        header = tags.take(max_tags + 1)
+        if len(header) > max_tags:
+            count = tags.count()
             raise ValueError(f"{count} tags are more than the {max_tags} that a wide table can have; use app_tags")
-        return cls(sorted(row.tag for row in tags.collect()))
+        return cls(sorted(row.tag for row in header))
 
     @property
     def names(self) -> list[str]:

@@ -15,6 +15,7 @@ from playshelf.players.inventories import (
     played_only,
     ratings_of,
     screen_inventories,
+    with_rating_summary,
 )
 from playshelf.recommend.evaluation import compare_lists
 from playshelf.recommend.model import FactorModel, RatingMatrix
@@ -53,8 +54,9 @@ def build_recommendations(
         return accept(inventory_lines, run.quarantine)
 
     def write_model(path: str) -> None:
-        ratings = materialize(ratings_of(chosen_lines(played_only(inventories()))))
-        RatingMatrix(ratings).fit(settings.training, read_once=True).save(path)
+        chosen = chosen_lines(played_only(inventories())).select("user_id", "games")
+        users = materialize(with_rating_summary(chosen))
+        RatingMatrix(ratings_of(users), users=users).fit(settings.training, read_once=True).save(path)
 
     def write_scores(path: str) -> None:
         owned = holdings_of(chosen_lines(inventories())) if settings.exclude_owned else None

@@ -60,6 +60,12 @@ def ratings_of(lines: DataFrame, *kept: str) -> DataFrame:
     return entries.select("user_id", "entry.appid", F.col("entry.playtime_forever").alias("playtime"), *kept)
 
 
+def with_rating_summary(lines: DataFrame) -> DataFrame:
+    """Add the `count` of each line's ratings and the `highest` of them."""
+    playtimes = F.filter("games", is_played)["playtime_forever"]
+    return lines.withColumns({"count": F.array_size(playtimes), "highest": F.array_max(playtimes)})
+
+
 def holdings_of(lines: DataFrame) -> DataFrame:
     """Distinct (user_id, appid) listed in the lines, with the greatest `minutes`, 0 if never played."""
     entries = lines.select("user_id", F.inline("games")).where(F.col("appid").isNotNull())

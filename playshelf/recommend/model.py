@@ -99,11 +99,22 @@ class RatingMatrix:
 
     `ratings` has user_id, appid and the `rating` column, and is read several times, so it should be
     materialized. A model depends on the ratings and its settings alone, not on their layout or the cluster.
+
+    A caller that has one row per user_id with the `count` of its ratings and the `highest` of them in absolute value
+    can pass those as `users`. The ratings are then not grouped by user to find them.
     """
 
-    def __init__(self, ratings: DataFrame, rating: str = "playtime", per_block: int = RATINGS_PER_BLOCK):
+    def __init__(
+        self,
+        ratings: DataFrame,
+        rating: str = "playtime",
+        per_block: int = RATINGS_PER_BLOCK,
+        users: DataFrame | None = None,
+    ):
         self.ratings = _as_ratings(ratings, rating)
-        self._by_user = Side(self.ratings, "user_id", per_block)
+        # A user's starting vector depends on no rating but the highest.
+        self._start_from = users.selectExpr("user_id", "double(highest) AS rating") if users else self.ratings
+        self._by_user = Side(self.ratings, "user_id", per_block, users)
         self._by_app = self._by_user.opposite()
 
     def fit(self, training: Training = Training(), read_once: bool = False) -> FactorModel:
@@ -111,11 +122,11 @@ class RatingMatrix:
 
         A model that is only `read_once`, say to be saved, may leave that last step to its reader and so spare a copy.
         """
-        return FactorModel(*alternate(self.ratings, self._by_user, self._by_app, training, read_once), training)
+        return FactorModel(*alternate(self._start_from, self._by_user, self._by_app, training, read_once), training)
 
     def fit_in_stages(self, training: Training, iterations: Sequence[int]) -> list[tuple[FactorModel, float]]:
         """The model after each number of `iterations` and its summed squared training error, from one training."""
         stages = [replace(training, iterations=count) for count in iterations]
-        reached = alternate_with_stops(self.ratings, self._by_user, self._by_app, training, iterations)
+        reached = alternate_with_stops(self._start_from, self._by_user, self._by_app, training, iterations)
         in_order = (reached[count] for count in iterations)
         return [(FactorModel(users, apps, stage), error) for stage, (users, apps, error) in zip(stages, in_order)]

@@ -83,16 +83,18 @@ def _adjacent_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def as_lists(ranked: DataFrame, stored: bool = False) -> DataFrame:
     """(user_id, appids), best first, from rows with user_id, appid and a rank that numbers each user's rows from 1.
 
-    Rows that are `stored` come straight from files, so they can be read repeatedly in the same order. Full lists that
-    lie together there are gathered in place, and only the others are shuffled.
+    Rows that are `stored` come straight from files, where a user's rows mostly lie together. They are read once and
+    gathered in place, and only the stretches that are not a full list are shuffled.
     """
     rows = ranked.select("user_id", F.struct("rank", "appid").alias("entry"))
     lists = rows.groupBy("user_id").agg(F.collect_list("entry").alias("entries"))
     if stored:
-        stretches = rows.mapInArrow(_adjacent_entries, lists.schema.simpleString())
-        is_full = F.size("entries") == (ranked.select(F.max("rank")).first()[0] or 0)
+        gathered = rows.mapInArrow(_adjacent_entries, lists.schema.simpleString())
+        extent = {"length": F.size("entries"), "last_rank": F.array_max("entries.rank")}
+        stretches = materialize(gathered.withColumns(extent))
+        is_full = F.col("length") == (stretches.select(F.max("last_rank")).first()[0] or 0)
         others = stretches.where(~is_full).groupBy("user_id").agg(F.flatten(F.collect_list("entries")))
-        lists = stretches.where(is_full).union(others)
+        lists = stretches.where(is_full).select(lists.columns).union(others)
     return lists.select("user_id", F.sort_array("entries")["appid"].alias("appids"))
 
 
