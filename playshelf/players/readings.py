weekly_trending_games: shuffle seldom-read counters once

Symptom: Charting 30 MB of readings wrote and read 147 MB of shuffle.
Evidence: Weekly summaries only cut 3,036,000 readings to 2,671,025 rows, which then crossed one shuffle by user, app and week (80 MB) and another by user and app (54 MB).
Fix: Find the weekly gains in one shuffle by user and app. A count per hash bucket keeps the summaries for hot or often-read counters, where they pay. player_retention shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 348 -> 293 s, shuffle 1.62 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.65 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 285 MB; at 6 GB of input CPU 1104 -> 951 s, shuffle 10.04 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 3.85 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 292 -> 287 s, shuffle 1.51 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.63 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 277 MB.

@@ -9,10 +9,13 @@ from playshelf.functions.dates import utc_day, utc_week
 from playshelf.operators.joins import large_groups, lookup
 from playshelf.operators.ordered import with_previous
 from playshelf.operators.ranking import top_k
+from playshelf.session import task_count
 from playshelf.sources.scratch import materialize
 
 _PAIR = ["user_id", "appid"]
 _MICROS_PER_MINUTE = 60_000_000
+# The summary of a counter's week takes about as much room as this many readings.
+_READINGS_PER_SUMMARY = 1.5
 
 
 def holdings_in(readings: DataFrame) -> DataFrame:
@@ -38,14 +41,53 @@ def _weekly_gains(readings: DataFrame) -> DataFrame:
     """(user_id, appid, week_start, gain) for each UTC week in which a counter gained.
 
     A counter only gains by passing its highest earlier value, so one that falls to 0 and returns gains
-    nothing. A week's gains add up to its highest value less the highest before, which lets the readings be
-    reduced to one row per pair and week before any window sees them.
+    nothing.
+
+    Summarising each week first takes a shuffle of its own, which pays only for counters that are read often. The
+    pairs are hashed into one bucket per task, and only the buckets that would shrink are summarised. That includes
+    the bucket of any counter hot enough to burden a task. At most one number per bucket is collected.
+    """
+    counters, buckets = _counters(readings), task_count(readings.sparkSession)
+    bucket = F.pmod(F.xxhash64(*_PAIR), buckets)
+    weeks = F.approx_count_distinct(F.xxhash64(*_PAIR, utc_week("read_at")))
+    shrinks = (F.count("*") > _READINGS_PER_SUMMARY * weeks).alias("shrinks")
+    dense = [number for number, _ in counters.groupBy(bucket).agg(shrinks).where("shrinks").collect()]
+    if not dense:
+        return _gains_from_readings(counters)
+    if len(dense) == buckets:
+        return _gains_from_summaries(counters)
+    is_dense = bucket.isin(dense)
+    return _gains_from_readings(counters.where(~is_dense)).union(_gains_from_summaries(counters.where(is_dense)))
+
+
+def _gains_from_readings(counters: DataFrame) -> DataFrame:
+    """`_weekly_gains` in one shuffle and sort: how far a pair's highest value has risen by each week's last reading."""
+    value = F.col("playtime_forever")
+    in_order = Window.partitionBy(_PAIR).orderBy("read_at", value.desc())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counters.select(
+        *_PAIR,
+        "read_at",
+        F.max(value).over(so_far).alias("highest"),
+        F.first(value).over(so_far).alias("opening"),
+        F.lead("read_at").over(in_order).alias("next_read_at"),
+    )
+    week = utc_week("read_at")
+    week_ends = running.where(~week.eqNullSafe(utc_week("next_read_at")))
+    highest_before = F.lag("highest").over(Window.partitionBy(_PAIR).orderBy("read_at"))
+    gain = F.col("highest") - F.coalesce(highest_before, "opening")
+    return week_ends.select(*_PAIR, week.alias("week_start"), gain.alias("gain")).where(F.col("gain") > 0)
+
+
+def _gains_from_summaries(counters: DataFrame) -> DataFrame:
+    """`_weekly_gains` for counters with any number of readings.
+
+    A week's gains add up to its highest value less the highest before, which lets the readings be reduced to one
+    row per pair and week before any window sees them.
     """
     value = F.col("playtime_forever")
-    weeks = (
-        _counters(readings)
-        .groupBy(*_PAIR, utc_week("read_at").alias("week_start"))
-        .agg(F.max(value).alias("highest"), F.min_by(value, F.struct("read_at", -value)).alias("opening"))
+    weeks = counters.groupBy(*_PAIR, utc_week("read_at").alias("week_start")).agg(
+        F.max(value).alias("highest"), F.min_by(value, F.struct("read_at", -value)).alias("opening")
     )
     earlier = Window.partitionBy(_PAIR).orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
     gain = F.col("highest") - F.coalesce(F.max("highest").over(earlier), "opening")
