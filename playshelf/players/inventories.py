inventory_changes: shuffle libraries once

Symptom: Comparing 19 MB of inventory lines wrote and read 64 MB of shuffle.
Evidence: All 211,164 libraries crossed two shuffles of 32 MB each, because every user was cut into slices as if hot.
Fix: Write the parsed lists down, count them per hash bucket, and slice only buckets with a hot user; all others are paired in one shuffle, without a join or broadcast. Per-app maps are now built only for lines that differ, which pays for the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 267 -> 308 s, shuffle 0.64 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.36 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1076 -> 920 s, shuffle 3.88 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 2.26 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 313 -> 312 s, shuffle 0.64 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.36 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -7,10 +7,13 @@ from playshelf.functions.reuse import evaluate_once
 from playshelf.operators.joins import lookup
 from playshelf.operators.ordered import id_slice, with_previous
 from playshelf.operators.ranking import dense_index, latest
+from playshelf.session import task_count
 from playshelf.sources.landings import check_inventories
 from playshelf.sources.quarantine import Quarantine, accepted
 from playshelf.sources.scratch import materialize
 
+_BUCKETS_PER_TASK = 8
+
 
 def is_played(entry: Column) -> Column:
     return entry["appid"].isNotNull() & (entry["playtime_forever"] > 0)
@@ -92,28 +95,50 @@ def index_users(inventories: DataFrame) -> DataFrame:
     return numbered.select("user_id", F.col("user_idx").cast("int"), "lines", "has_ratings")
 
 
-def _with_minutes_by_app(lines: DataFrame) -> DataFrame:
-    """Replace `games` by `library`, a map from each listed app to its greatest minutes, at least 0."""
-    named = F.filter("games", lambda entry: entry["appid"].isNotNull())
-    clipped = F.transform(
-        named, lambda entry: F.struct(entry["appid"].alias("appid"), F.greatest(entry["playtime_forever"], F.lit(0)))
+def _with_minutes_by_app(lines: DataFrame, name: str, appids: str, playtimes: str) -> DataFrame:
+    """Add `name`, a map from each of a line's `appids` to the greatest of its `playtimes`, at least 0."""
+    clipped = F.zip_with(
+        appids, playtimes, lambda appid, minutes: F.struct(appid.alias("appid"), F.greatest(minutes, F.lit(0)))
     )
-    ascending = evaluate_once(lines, entries=F.sort_array(clipped))
+    named = F.filter(clipped, lambda entry: entry["appid"].isNotNull())
+    ascending = evaluate_once(lines, entries=F.sort_array(named))
     last_of_app = F.filter("entries", lambda entry, i: ~entry["appid"].eqNullSafe(F.get("entries", i + 1)["appid"]))
-    return ascending.withColumn("library", F.map_from_entries(last_of_app)).drop("games", "entries")
+    return ascending.withColumn(name, F.map_from_entries(last_of_app)).drop("entries")
+
 
+def _with_previous_line(lines: DataFrame, columns: list[str], hot_user: int) -> DataFrame:
+    """Add `previous`, the `columns` of the user's line before. `lines` should be materialized.
 
-def library_changes(inventories: DataFrame) -> DataFrame:
+    Users are hashed into a few buckets per task, and one count per bucket is collected. A hot user shows as a bucket
+    with more than `hot_user` lines and more than twice the average. Only such buckets are cut into slices.
+    """
+    user, tasks = ["user_id"], task_count(lines.sparkSession)
+    buckets = _BUCKETS_PER_TASK * tasks
+    bucket = F.pmod(F.xxhash64(*user), buckets)
+    sizes = dict(lines.groupBy(bucket).count().collect())
+    limit = max(hot_user, 2 * sum(sizes.values()) / buckets)
+    hot = [number for number, size in sizes.items() if size > limit]
+    if not hot:
+        return with_previous(lines, user, "line_id", None, columns)
+    whole = with_previous(lines.where(~bucket.isin(hot)).repartition(tasks, *user), user, "line_id", None, columns)
+    return whole.union(with_previous(lines.where(bucket.isin(hot)), user, "line_id", id_slice("line_id"), columns))
+
+
+def library_changes(inventories: DataFrame, hot_user: int = 10_000) -> DataFrame:
     """The apps 'added', 'removed', 'played' or 'lowered' between each visible line and the user's last one.
 
-    Libraries are shuffled whole and compared within the row, so only the differences become rows.
+    Libraries are shuffled whole and compared within the row, so only the differences become rows. One shuffle
+    brings a user's lines together; sharing those of a hot user among tasks takes a second one.
     """
-    libraries = _with_minutes_by_app(visible_lines(inventories))
-    paired = with_previous(libraries, ["user_id"], "line_id", id_slice("line_id"), ["library"])
+    listed = {"appids": F.col("games.appid"), "playtimes": F.col("games.playtime_forever")}
+    lines = materialize(visible_lines(inventories).withColumns(listed).select("line_id", "user_id", "run_at", *listed))
+    changed = _with_previous_line(lines, list(listed), hot_user).where(F.col("previous") != F.struct(*listed))
+    changed = _with_minutes_by_app(changed, "earlier", "previous.appids", "previous.playtimes")
+    changed = _with_minutes_by_app(changed, "later", "appids", "playtimes")
     side_by_side = F.map_zip_with(
-        "previous.library", "library", lambda _, before, after: F.struct(before.alias("before"), after.alias("after"))
+        "earlier", "later", lambda _, before, after: F.struct(before.alias("before"), after.alias("after"))
     )
-    apps = paired.select("line_id", "user_id", "run_at", F.explode(side_by_side).alias("appid", "minutes"))
+    apps = changed.select("line_id", "user_id", "run_at", F.explode(side_by_side).alias("appid", "minutes"))
     before, after = F.col("minutes.before"), F.col("minutes.after")
     change = (
         F.when(before.isNull(), "added")
